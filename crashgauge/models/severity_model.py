@@ -1,0 +1,95 @@
+"""A fitted classifier together with the encoding that it was fitted on."""
+
+import json
+from dataclasses import dataclass
+
+from pyspark.ml.classification import (
+    ClassificationModel,
+    LinearSVCModel,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+
+from crashgauge.functions.metrics import logistic
+from crashgauge.models.encoding import FeatureEncoding
+from crashgauge.sources.folders import read_text, write_text
+
+_CLASSES = {"logistic": LogisticRegressionModel, "svm": LinearSVCModel, "forest": RandomForestClassificationModel}
+
+# The margin of a linear model that saw one label only; as log odds, certainty to double precision.
+_SURE_MARGIN = 40
+
+
+def with_vectors(rows: DataFrame, encoding: FeatureEncoding) -> DataFrame:
+    """Add ``features``, the scaled vector in MLlib's type. Stating its size spares MLlib a look at the data."""
+    vector = array_to_vector("_scaled").alias("features", metadata={"ml_attr": {"num_attrs": len(encoding.slots)}})
+    return encoding.encode(rows, "_scaled").select("*", vector).drop("_scaled", "weather_index")
+
+
+def with_raw_score(vectors: DataFrame, classifier: ClassificationModel, name: str) -> DataFrame:
+    """Add a classifier's raw score for label 1: a linear model's margin, or the sum of a forest's leaf shares."""
+    scored = classifier.transform(vectors).withColumn("_raw", vector_to_array("rawPrediction"))
+    return scored.selectExpr(*vectors.columns, f"_raw[1] AS {name}")
+
+
+@dataclass(frozen=True)
+class SeverityModel:
+    """``kind`` is 'logistic', 'svm' or 'forest'.
+
+    ``classifier`` is None if the training rows lacked a label; the model then always predicts the one it saw.
+    """
+
+    kind: str
+    encoding: FeatureEncoding
+    classifier: ClassificationModel | None
+
+    @property
+    def threshold(self) -> float:
+        """A score above this predicts severe."""
+        return 0.0 if self.kind == "svm" else 0.5
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``score`` and ``prediction`` to batch or streaming rows, and ``margin`` for a linear model.
+
+        The score is the margin for 'svm', else the chance of label 1.
+        """
+        if self.kind == "forest":
+            trees = self.classifier.getNumTrees if self.classifier else 1
+            scored = self._raw(rows, "_votes", mild=0, severe=1).selectExpr("*", f"_votes / {trees} AS score")
+        else:
+            score = "margin" if self.kind == "svm" else logistic("margin")
+            scored = self._raw(rows, "margin", -_SURE_MARGIN, _SURE_MARGIN).selectExpr("*", f"{score} AS score")
+        return scored.drop("_votes").selectExpr("*", f"int(score > {self.threshold}D) AS prediction")
+
+    def _raw(self, rows: DataFrame, name: str, mild: int, severe: int) -> DataFrame:
+        if self.classifier is None:
+            return rows.selectExpr("*", f"{severe if self.encoding.severe_count else mild}D AS {name}")
+        return with_raw_score(with_vectors(rows, self.encoding), self.classifier, name).drop("features")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder; the classifier is in MLlib's own format."""
+        if self.classifier is not None:
+            self.classifier.write().session(spark).save(f"{folder}/classifier")
+        write_text(spark, f"{folder}/encoding.json", self.encoding.to_json())
+        write_text(spark, f"{folder}/model.json", json.dumps({"kind": self.kind}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SeverityModel":
+        kind = json.loads(read_text(spark, f"{folder}/model.json"))["kind"]
+        encoding = FeatureEncoding.from_json(read_text(spark, f"{folder}/encoding.json"))
+        if not encoding.has_both_labels:
+            return cls(kind, encoding, None)
+        return cls(kind, encoding, _CLASSES[kind].read().session(spark).load(f"{folder}/classifier"))
+
+
+def predict_each(models: dict[str, SeverityModel], rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Score rows with several models in one scan: the columns ``keep``, then ``model``, ``score`` and ``prediction``."""
+    for number, model in enumerate(models.values()):
+        rows = model.predict(rows).selectExpr(*rows.columns, f"score AS _score_{number}")
+    answers = ", ".join(
+        f"'{name}', _score_{number}, int(_score_{number} > {model.threshold}D)"
+        for number, (name, model) in enumerate(models.items())
+    )
+    return rows.selectExpr(*keep, f"stack({len(models)}, {answers}) AS (model, score, prediction)")

@@ -5,25 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crashgauge.functions.chance import DEFAULT_SEED
-from crashgauge.models.encoding import FeatureEncoding, fit_encoding
-from crashgauge.models.severity_model import SeverityModel, predict_each
+from crashgauge.models.encoding import fit_encoding
+from crashgauge.models.severity_model import SeverityModel, load_encoding, predict_each, save_encoding
 from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_standard
 from crashgauge.operators.model_input import scoring_input
 from crashgauge.session import checkpoint, in_parallel
-from crashgauge.sources.folders import new_version, read_text, require_version, write_text
+from crashgauge.sources.folders import new_version, require_version
 from crashgauge.sources.tables import publish_tables
 
 
 def publish_encoding(rows: DataFrame, output: str) -> None:
     """Fit the weather encoding and the scales on model input, and store them."""
     with new_version(rows.sparkSession, output) as folder:
-        write_text(rows.sparkSession, f"{folder}/encoding.json", fit_encoding(rows).to_json())
+        save_encoding(rows.sparkSession, fit_encoding(rows), folder)
 
 
 def encode_reports(reports: DataFrame, weather_groups: DataFrame, encoding_folder: str) -> DataFrame:
     """The ``scaled`` vector of each scorable new accident, by the stored encoding."""
     spark = reports.sparkSession
-    encoding = FeatureEncoding.from_json(read_text(spark, f"{require_version(spark, encoding_folder)}/encoding.json"))
+    encoding = load_encoding(spark, require_version(spark, encoding_folder))
     rows = scoring_input(reports, weather_groups).where("scorable")
     return encoding.encode(rows, "scaled").selectExpr("accident_id", "weather_group", "scaled")
 

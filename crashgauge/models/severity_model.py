@@ -28,10 +28,14 @@ def with_vectors(rows: DataFrame, encoding: FeatureEncoding) -> DataFrame:
     return encoding.encode(rows, "_scaled").select("*", vector).drop("_scaled", "weather_index")
 
 
-def with_raw_score(vectors: DataFrame, classifier: ClassificationModel, name: str) -> DataFrame:
-    """Add a classifier's raw score for label 1: a linear model's margin, or the sum of a forest's leaf shares."""
-    scored = classifier.transform(vectors).withColumn("_raw", vector_to_array("rawPrediction"))
-    return scored.selectExpr(*vectors.columns, f"_raw[1] AS {name}")
+def save_encoding(spark: SparkSession, encoding: FeatureEncoding, folder: str) -> None:
+    """Store an encoding in a folder, alone or beside its classifier."""
+    write_text(spark, f"{folder}/encoding.json", encoding.to_json())
+
+
+def load_encoding(spark: SparkSession, folder: str) -> FeatureEncoding:
+    """The encoding that is stored in a folder."""
+    return FeatureEncoding.from_json(read_text(spark, f"{folder}/encoding.json"))
 
 
 @dataclass(frozen=True)
@@ -64,21 +68,23 @@ class SeverityModel:
         return scored.drop("_votes").selectExpr("*", f"int(score > {self.threshold}D) AS prediction")
 
     def _raw(self, rows: DataFrame, name: str, mild: int, severe: int) -> DataFrame:
+        """Add MLlib's raw score for label 1: a linear model's margin, or the sum of a forest's leaf shares."""
         if self.classifier is None:
             return rows.selectExpr("*", f"{severe if self.encoding.severe_count else mild}D AS {name}")
-        return with_raw_score(with_vectors(rows, self.encoding), self.classifier, name).drop("features")
+        scored = self.classifier.transform(with_vectors(rows, self.encoding))
+        return scored.withColumn("_raw", vector_to_array("rawPrediction")).selectExpr(*rows.columns, f"_raw[1] AS {name}")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a new folder; the classifier is in MLlib's own format."""
         if self.classifier is not None:
             self.classifier.write().session(spark).save(f"{folder}/classifier")
-        write_text(spark, f"{folder}/encoding.json", self.encoding.to_json())
+        save_encoding(spark, self.encoding, folder)
         write_text(spark, f"{folder}/model.json", json.dumps({"kind": self.kind}))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SeverityModel":
         kind = json.loads(read_text(spark, f"{folder}/model.json"))["kind"]
-        encoding = FeatureEncoding.from_json(read_text(spark, f"{folder}/encoding.json"))
+        encoding = load_encoding(spark, folder)
         if not encoding.has_both_labels:
             return cls(kind, encoding, None)
         return cls(kind, encoding, _CLASSES[kind].read().session(spark).load(f"{folder}/classifier"))

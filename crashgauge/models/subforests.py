@@ -1,0 +1,97 @@
+"""Scoring the smaller forests that lie inside a saved one.
+
+Trees are independent, and each is grown from the top without regard to how deep it may get. The first 50 trees of a
+large forest, cut off at depth 5, therefore are a forest of 50 trees of depth 5, and one fit serves a whole grid.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from crashgauge.models.severity_model import load_encoding
+
+
+class _Nodes(NamedTuple):
+    """The nodes of all trees in flat arrays. A leaf is its own left and right child."""
+
+    roots: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    severe_share: np.ndarray
+
+
+def _read_nodes(spark: SparkSession, model_folder: str) -> _Nodes:
+    """Read MLlib's node table. It has fewer than 2^(depth + 1) rows per tree, however many rows were fitted."""
+    saved = spark.read.parquet(f"{model_folder}/classifier/data").selectExpr("treeID", "nodeData.*")
+    table = saved.selectExpr(
+        "treeID",
+        "id",
+        "if(leftChild < 0, 0, leftChild - id) AS to_left",
+        "if(leftChild < 0, 0, rightChild - id) AS to_right",
+        "greatest(split.featureIndex, 0) AS feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D) AS severe_share",
+    ).toArrow()
+    ordered = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    _, ids, to_left, to_right, *facts = (column.to_numpy() for column in ordered.columns)
+    position = np.arange(len(ids), dtype=np.int32)
+    return _Nodes(position[ids == 0], position + to_left, position + to_right, *facts)
+
+
+def _shares_when_cut(nodes: _Nodes, depth: int) -> np.ndarray:
+    """For each node, the severe share of the leaf that it belongs to once the trees are cut off at ``depth``."""
+    levels = [nodes.roots]
+    while (splits := levels[-1][nodes.left[levels[-1]] != levels[-1]]).size:
+        levels.append(np.concatenate([nodes.left[splits], nodes.right[splits]]))
+
+    # MLlib merges two leaves that predict the same class, so a cut can remove splits above it as well.
+    severe = nodes.severe_share > 0.5
+    in_leaf = np.ones(len(severe), dtype=bool)
+    for level in reversed(levels[:depth]):
+        left, right = nodes.left[level], nodes.right[level]
+        in_leaf[level] = in_leaf[left] & in_leaf[right] & (severe[left] == severe[right])
+
+    shares = nodes.severe_share.copy()
+    for level in levels:
+        ended = level[in_leaf[level]]
+        shares[nodes.left[ended]] = shares[nodes.right[ended]] = shares[ended]
+    return shares
+
+
+def score_subforests(rows: DataFrame, model_folder: str, settings: Sequence[tuple[int, int]]) -> DataFrame:
+    """Score model input with each (trees, depth) of ``settings``, sending each row down each tree only once.
+
+    Returns ``label``, ``setting`` (its position in ``settings``) and ``score``, the chance of label 1.
+    """
+    spark = rows.sparkSession
+    nodes = _read_nodes(spark, model_folder)
+    depths = sorted({depth for _, depth in settings})
+    picks = [(trees, depths.index(depth)) for trees, depth in settings]
+    leaf_shares = np.column_stack([_shares_when_cut(nodes, depth) for depth in depths])
+    forest = spark.sparkContext.broadcast(tuple(nodes._replace(severe_share=leaf_shares)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        roots, left, right, feature, threshold, shares = forest.value
+        for batch in batches:
+            values = batch["scaled"].values.to_numpy()
+            row_starts = batch["scaled"].offsets.to_numpy()[:-1]
+            votes, scores = np.zeros((len(batch), len(depths))), np.empty((len(batch), len(picks)))
+            for grown, root in enumerate(roots, start=1):
+                at = np.full(len(batch), root)
+                for _ in range(depths[-1]):
+                    at = np.where(values[row_starts + feature[at]] <= threshold[at], left[at], right[at])
+                votes += shares[at]
+                for position, (trees, column) in enumerate(picks):
+                    if trees == grown:
+                        scores[:, position] = votes[:, column] / trees
+            offsets = np.arange(len(batch) + 1) * len(picks)
+            yield pa.record_batch({"label": batch["label"], "scores": pa.ListArray.from_arrays(offsets, scores.ravel())})
+
+    vectors = load_encoding(spark, model_folder).encode(rows, "scaled").selectExpr("label", "scaled")
+    scored = vectors.mapInArrow(score, "label int, scores array<double>")
+    return scored.selectExpr("label", "posexplode(scores) AS (setting, score)")

@@ -26,10 +26,10 @@ def with_side(
 
 
 def with_fold(
-    sided: DataFrame, key: Sequence[str] = ACCIDENT_KEY, seed: int = DEFAULT_SEED, folds: int = FOLDS
+    rows: DataFrame, key: Sequence[str] = ACCIDENT_KEY, seed: int = DEFAULT_SEED, folds: int = FOLDS
 ) -> DataFrame:
-    """Add ``fold_no``: 0 to ``folds`` - 1 with equal chance on the training side, null on the test side."""
-    return sided.selectExpr("*", f"if(side = 'train', int({random_below(folds, 'fold', seed, key)}), NULL) AS fold_no")
+    """Add ``fold_no``: 0 to ``folds`` - 1 with equal chance, independently of the row's side."""
+    return rows.selectExpr("*", f"int({random_below(folds, 'fold', seed, key)}) AS fold_no")
 
 
 def train_and_test(sided: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -72,7 +72,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accident's side and, on the training side, which of three folds it is in."""
-    return with_fold(train_test_split(spark, data_dir))
+    folded = with_fold(train_test_split(spark, data_dir))
+    return folded.selectExpr("accident_id", "label", "side", "if(side = 'train', fold_no, NULL) AS fold_no")
 
 
 def balance_then_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 12
+CONCURRENT_ACTIONS = 4
 
 
 def build_session(name: str = "crashgauge") -> SparkSession:
@@ -75,8 +75,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+def in_parallel(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_ACTIONS
+) -> dict[Item, Result]:
     """Submit one Spark action per item at the same time, so that short stages fill the cluster together."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
         return {item: future.result() for item, future in futures.items()}

@@ -1,4 +1,4 @@
-"""Missing and finite values."""
+"""Names and values in SQL text, and tests for missing and finite values."""
 
 
 def identifier(name: str) -> str:
@@ -6,6 +6,13 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: str | float) -> str:
+    """Any text, or any double in full precision, as SQL text."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"double('{float(value)!r}')"
+
+
 def is_present(value: str, kind: str) -> str:
     """True unless the value is null or NaN. Empty text and infinities are values."""
     if kind in ("double", "float"):

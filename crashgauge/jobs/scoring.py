@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crashgauge.functions.chance import DEFAULT_SEED
-from crashgauge.models.encoding import fit_encoding
-from crashgauge.models.severity_model import SeverityModel, load_encoding, predict_each, save_encoding
+from crashgauge.models.classifiers import SeverityModel, load_model, predict_each
+from crashgauge.models.encoding import FeatureEncoding, fit_encoding
 from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_standard
 from crashgauge.operators.model_input import scoring_input
 from crashgauge.session import checkpoint, in_parallel
@@ -17,15 +17,15 @@ from crashgauge.sources.tables import publish_tables
 def publish_encoding(rows: DataFrame, output: str) -> None:
     """Fit the weather encoding and the scales on model input, and store them."""
     with new_version(rows.sparkSession, output) as folder:
-        save_encoding(rows.sparkSession, fit_encoding(rows), folder)
+        fit_encoding(rows).save(rows.sparkSession, folder)
 
 
 def encode_reports(reports: DataFrame, weather_groups: DataFrame, encoding_folder: str) -> DataFrame:
     """The ``scaled`` vector of each scorable new accident, by the stored encoding."""
     spark = reports.sparkSession
-    encoding = load_encoding(spark, require_version(spark, encoding_folder))
+    encoding = FeatureEncoding.load(spark, require_version(spark, encoding_folder))
     rows = scoring_input(reports, weather_groups).where("scorable")
-    return encoding.encode(rows, "scaled").selectExpr("accident_id", "weather_group", "scaled")
+    return encoding.with_array(rows, "scaled").selectExpr("accident_id", "weather_group", "scaled")
 
 
 def publish_models(
@@ -33,7 +33,7 @@ def publish_models(
 ) -> None:
     """Fit standard models on all of the model input, and store each with its encoding."""
     spark = rows.sparkSession
-    training = TrainingSet.of(checkpoint(rows) if len(kinds) > 1 else rows)
+    training = TrainingSet.of(checkpoint(rows))
     with new_version(spark, output) as folder:
         in_parallel(spark, lambda kind: fit_standard(kind, training, seed).save(spark, f"{folder}/{kind}"), kinds)
 
@@ -41,7 +41,7 @@ def publish_models(
 def load_models(spark: SparkSession, models: str, kinds: Sequence[str] = STANDARD_MODELS) -> dict[str, SeverityModel]:
     """The models that ``publish_models`` stored last."""
     folder = require_version(spark, models)
-    return in_parallel(spark, lambda kind: SeverityModel.load(spark, f"{folder}/{kind}"), kinds)
+    return in_parallel(spark, lambda kind: load_model(spark, f"{folder}/{kind}"), kinds)
 
 
 def score_reports(

@@ -8,12 +8,15 @@ import json
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from crashgauge.functions.values import literal
 from crashgauge.operators.basics import aggregate
 from crashgauge.schema import MEASURES, NUMERIC_FEATURES
+from crashgauge.sources.folders import read_text, write_text
 
 WEATHER = "weather_group"
 
@@ -32,12 +35,15 @@ class Slot:
         """The model column that the slot is made from."""
         return self.feature if self.weather_index is None else WEATHER
 
-    def expression(self, scaled: bool) -> str:
-        """The slot's value as SQL. Scaling does not centre, and turns a constant feature into 0."""
-        value = self.feature if self.weather_index is None else f"double(weather_index = {self.weather_index})"
-        if not scaled:
-            return value
-        return f"{value} / {self.deviation!r}D" if self.deviation else "0D"
+    @property
+    def unscaled(self) -> str:
+        """The slot's value as SQL."""
+        return self.feature if self.weather_index is None else f"double(weather_index = {self.weather_index})"
+
+    @property
+    def scaled(self) -> str:
+        """The value over its deviation as SQL. Scaling does not centre, and turns a constant feature into 0."""
+        return f"({self.unscaled} / {literal(self.deviation)})" if self.deviation else "0D"
 
 
 @dataclass(frozen=True)
@@ -51,29 +57,46 @@ class FeatureEncoding:
 
     @property
     def row_count(self) -> int:
+        """The number of fitted rows."""
         return sum(self.group_sizes)
 
+    @property
+    def severe_rate(self) -> float:
+        """The share of the fitted rows with label 1; 0 without rows."""
+        return self.severe_count / max(self.row_count, 1)
+
     @property
     def has_both_labels(self) -> bool:
+        """Whether there is anything for a classifier to tell apart."""
         return 0 < self.severe_count < self.row_count
 
-    def only(self, columns: Collection[str]) -> "FeatureEncoding":
+    def only(self, columns: Collection[str]) -> Self:
         """The same encoding for some of the model columns."""
         return replace(self, slots=tuple(slot for slot in self.slots if slot.column in columns))
 
-    def encode(self, rows: DataFrame, name: str, scaled: bool = True) -> DataFrame:
-        """Add ``weather_index`` and the array column ``name``. An unseen group has index -1 and no slot."""
-        groups = F.lit(list(self.groups)).cast("array<string>")
-        indexed = rows.withColumn("weather_index", (F.array_position(groups, F.col(WEATHER)) - 1).cast("int"))
-        values = ", ".join(slot.expression(scaled) for slot in self.slots)
-        return indexed.selectExpr("*", f"cast(array({values}) AS array<double>) AS {name}")
+    def with_index(self, rows: DataFrame) -> DataFrame:
+        """Add ``weather_index``. A group unseen in fitting gets -1, which sets no slot."""
+        groups = f"cast(array({', '.join(map(literal, self.groups))}) AS array<string>)"
+        return rows.selectExpr("*", f"int(array_position({groups}, {WEATHER})) - 1 AS weather_index")
+
+    def with_array(self, rows: DataFrame, name: str, scaled: bool = True) -> DataFrame:
+        """Add ``weather_index`` and the slots as the array column ``name``."""
+        values = ", ".join(slot.scaled if scaled else slot.unscaled for slot in self.slots)
+        return self.with_index(rows).selectExpr("*", f"cast(array({values}) AS array<double>) AS {name}")
+
+    def with_vectors(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``, the scaled vector in MLlib's type. Stating its size spares MLlib a look at the data."""
+        vector = array_to_vector("_scaled").alias("features", metadata={"ml_attr": {"num_attrs": len(self.slots)}})
+        return self.with_array(rows, "_scaled").select("*", vector).drop("_scaled", "weather_index")
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), indent=1)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the encoding in a folder, alone or beside its classifier."""
+        write_text(spark, f"{folder}/encoding.json", json.dumps(asdict(self), indent=1))
 
     @classmethod
-    def from_json(cls, text: str) -> "FeatureEncoding":
-        fields = json.loads(text)
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The encoding that was saved in a folder."""
+        fields = json.loads(read_text(spark, f"{folder}/encoding.json"))
         slots = tuple(Slot(**slot) for slot in fields["slots"])
         return cls(tuple(fields["groups"]), tuple(fields["group_sizes"]), fields["severe_count"], slots)
 
@@ -86,8 +109,8 @@ def _numeric_slot(feature: str, groups: Sequence[Row]) -> Slot:
     if low == high:
         return Slot(feature, low, 0.0)
     mean = sum(size * part["mean"] for size, part in parts) / total
-    squares = sum(size * (part["variance"] + (part["mean"] - mean) ** 2) for size, part in parts)
-    return Slot(feature, mean, math.sqrt(squares / (total - 1)))
+    spreads = (math.sqrt(size) * math.hypot(part["deviation"], part["mean"] - mean) for size, part in parts)
+    return Slot(feature, mean, math.hypot(*spreads) / math.sqrt(total - 1))
 
 
 def _weather_slot(index: int, group: Row, total: int) -> Slot:
@@ -99,7 +122,7 @@ def _weather_slot(index: int, group: Row, total: int) -> Slot:
 def fit_encoding(rows: DataFrame) -> FeatureEncoding:
     """Fit on model input in one pass. Only one row per weather group is collected."""
     moments = (
-        f"struct(avg({name}) AS mean, var_pop({name}) AS variance, min({name}) AS low, max({name}) AS high) AS {name}"
+        f"struct(avg({name}) mean, stddev_pop({name}) deviation, min({name}) low, max({name}) high) AS {name}"
         for name in NUMERIC_FEATURES
     )
     groups = aggregate(rows, [WEATHER], "count(*) AS size", "sum(label) AS severe", *moments).collect()

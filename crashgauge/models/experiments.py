@@ -10,8 +10,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from crashgauge.functions.chance import DEFAULT_SEED
+from crashgauge.models.classifiers import SeverityModel
 from crashgauge.models.scorecard import SCORECARD_COLUMNS, scorecard
-from crashgauge.models.severity_model import SeverityModel
 from crashgauge.models.training import TrainingSet, fit_forest, fit_logistic
 from crashgauge.operators.balancing import oversample
 from crashgauge.operators.basics import aggregate

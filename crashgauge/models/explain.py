@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from crashgauge.functions.metrics import log_loss
 from crashgauge.models.encoding import WEATHER
-from crashgauge.models.severity_model import SeverityModel
+from crashgauge.models.classifiers import SeverityModel
 from crashgauge.models.training import TrainingSet, fit_logistic
 from crashgauge.operators.basics import aggregate
 from crashgauge.schema import NUMERIC_FEATURES

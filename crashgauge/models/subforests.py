@@ -1,21 +1,26 @@
-"""Scoring the smaller forests that lie inside a saved one.
+"""Scoring the smaller forests that lie inside a large one.
 
 Trees are independent, and each is grown from the top without regard to how deep it may get. The first 50 trees of a
 large forest, cut off at depth 5, therefore are a forest of 50 trees of depth 5, and one fit serves a whole grid.
+MLlib cannot score a tree that is cut off, so the rows are sent down its saved nodes in Arrow batches.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from crashgauge.models.severity_model import load_encoding
+from crashgauge.operators.basics import aggregate
+
+# Votes are whole numbers, so that their sum does not depend on the order in which the groves arrive.
+FULL_VOTE = 2**40
 
 
 class _Nodes(NamedTuple):
-    """The nodes of all trees in flat arrays. A leaf is its own left and right child."""
+    """The nodes of several trees in flat arrays. A leaf is its own left and right child."""
 
     roots: np.ndarray
     left: np.ndarray
@@ -25,9 +30,9 @@ class _Nodes(NamedTuple):
     severe_share: np.ndarray
 
 
-def _read_nodes(spark: SparkSession, model_folder: str) -> _Nodes:
+def _read_nodes(spark: SparkSession, grove_folder: str) -> _Nodes:
     """Read MLlib's node table. It has fewer than 2^(depth + 1) rows per tree, however many rows were fitted."""
-    saved = spark.read.parquet(f"{model_folder}/classifier/data").selectExpr("treeID", "nodeData.*")
+    saved = spark.read.parquet(f"{grove_folder}/data").selectExpr("treeID", "nodeData.*")
     table = saved.selectExpr(
         "treeID",
         "id",
@@ -43,8 +48,8 @@ def _read_nodes(spark: SparkSession, model_folder: str) -> _Nodes:
     return _Nodes(position[ids == 0], position + to_left, position + to_right, *facts)
 
 
-def _shares_when_cut(nodes: _Nodes, depth: int) -> np.ndarray:
-    """For each node, the severe share of the leaf that it belongs to once the trees are cut off at ``depth``."""
+def _votes_when_cut(nodes: _Nodes, depth: int) -> np.ndarray:
+    """For each node, the vote of the leaf that it belongs to once the trees are cut off at ``depth``."""
     levels = [nodes.roots]
     while (splits := levels[-1][nodes.left[levels[-1]] != levels[-1]]).size:
         levels.append(np.concatenate([nodes.left[splits], nodes.right[splits]]))
@@ -56,42 +61,48 @@ def _shares_when_cut(nodes: _Nodes, depth: int) -> np.ndarray:
         left, right = nodes.left[level], nodes.right[level]
         in_leaf[level] = in_leaf[left] & in_leaf[right] & (severe[left] == severe[right])
 
-    shares = nodes.severe_share.copy()
+    votes = np.rint(nodes.severe_share * FULL_VOTE).astype(np.int64)
     for level in levels:
         ended = level[in_leaf[level]]
-        shares[nodes.left[ended]] = shares[nodes.right[ended]] = shares[ended]
-    return shares
-
+        votes[nodes.left[ended]] = votes[nodes.right[ended]] = votes[ended]
+    return votes
 
-def score_subforests(rows: DataFrame, model_folder: str, settings: Sequence[tuple[int, int]]) -> DataFrame:
-    """Score model input with each (trees, depth) of ``settings``, sending each row down each tree only once.
 
-    Returns ``label``, ``setting`` (its position in ``settings``) and ``score``, the chance of label 1.
-    """
+def grove_votes(rows: DataFrame, grove_folder: str, depths: Sequence[int]) -> DataFrame:
+    """Replace the array ``scaled`` with ``votes_<depth>``: the summed votes of a saved grove, cut off at each depth."""
     spark = rows.sparkSession
-    nodes = _read_nodes(spark, model_folder)
-    depths = sorted({depth for _, depth in settings})
-    picks = [(trees, depths.index(depth)) for trees, depth in settings]
-    leaf_shares = np.column_stack([_shares_when_cut(nodes, depth) for depth in depths])
-    forest = spark.sparkContext.broadcast(tuple(nodes._replace(severe_share=leaf_shares)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roots, left, right, feature, threshold, shares = forest.value
+    nodes = _read_nodes(spark, grove_folder)
+    node_votes = np.column_stack([_votes_when_cut(nodes, depth) for depth in depths])
+    grove = spark.sparkContext.broadcast(tuple(nodes._replace(severe_share=node_votes)))
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        roots, left, right, feature, threshold, votes = grove.value
         for batch in batches:
-            values = batch["scaled"].values.to_numpy()
-            row_starts = batch["scaled"].offsets.to_numpy()[:-1]
-            votes, scores = np.zeros((len(batch), len(depths))), np.empty((len(batch), len(picks)))
-            for grown, root in enumerate(roots, start=1):
+            values, row_starts = batch["scaled"].values.to_numpy(), batch["scaled"].offsets.to_numpy()[:-1]
+            totals = np.zeros((len(batch), len(depths)), dtype=np.int64)
+            for root in roots:
                 at = np.full(len(batch), root)
-                for _ in range(depths[-1]):
+                for _ in range(max(depths)):
                     at = np.where(values[row_starts + feature[at]] <= threshold[at], left[at], right[at])
-                votes += shares[at]
-                for position, (trees, column) in enumerate(picks):
-                    if trees == grown:
-                        scores[:, position] = votes[:, column] / trees
-            offsets = np.arange(len(batch) + 1) * len(picks)
-            yield pa.record_batch({"label": batch["label"], "scores": pa.ListArray.from_arrays(offsets, scores.ravel())})
-
-    vectors = load_encoding(spark, model_folder).encode(rows, "scaled").selectExpr("label", "scaled")
-    scored = vectors.mapInArrow(score, "label int, scores array<double>")
-    return scored.selectExpr("label", "posexplode(scores) AS (setting, score)")
+                totals += votes[at]
+            kept = {name: batch[name] for name in batch.column_names if name != "scaled"}
+            yield pa.record_batch(kept | {f"votes_{depth}": sums for depth, sums in zip(depths, totals.T, strict=True)})
+
+    schema = rows.drop("scaled").selectExpr("*", *(f"0L AS votes_{depth}" for depth in depths)).schema
+    return rows.mapInArrow(vote, schema.toNullable())
+
+
+def score_subforests(
+    votes: Mapping[int, DataFrame], row: Sequence[str], settings: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Add up ``grove_votes`` into the ``score`` of each row under each setting of ``num_trees`` and ``max_depth``.
+
+    Each grove's votes are listed under the size of the forest that ends with it. The columns ``row`` identify a row.
+    """
+    ballots = reduce(DataFrame.union, (part.selectExpr("*", f"{end} AS grove_end") for end, part in votes.items()))
+    scores = ", ".join(
+        f"struct({trees} AS num_trees, {depth} AS max_depth, "
+        f"sum(votes_{depth}) FILTER (WHERE grove_end <= {trees}) / {trees * FULL_VOTE}L AS score)"
+        for trees, depth in settings
+    )
+    return aggregate(ballots, row, f"array({scores}) AS scores").selectExpr(*row, "inline(scores)")

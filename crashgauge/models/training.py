@@ -3,16 +3,26 @@
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-
-from pyspark.ml.classification import Classifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from itertools import pairwise
+from typing import NamedTuple, Self
+
+from pyspark.ml.classification import (
+    LinearSVC,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashgauge.functions.chance import DEFAULT_SEED
+from crashgauge.models.classifiers import Forest, LinearModel, SeverityModel
 from crashgauge.models.encoding import FeatureEncoding, fit_encoding
-from crashgauge.models.severity_model import SeverityModel, with_vectors
 from crashgauge.operators.splits import ACCIDENT_KEY
 from crashgauge.schema import MODEL_COLUMNS
+from crashgauge.session import checkpoint, in_parallel
+
+STANDARD_MODELS = ("logistic", "svm", "forest")
 
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
@@ -24,8 +34,20 @@ FOREST_BINS = 32
 LINEAR_PARTITION_ROWS = 150_000
 # From this size on, the partitions of the input are full enough as they are, and a linear fit shuffles nothing.
 LINEAR_REGROUP_LIMIT = 10_000_000
-FOREST_PARTITION_ROWS = (1_500, 500_000)
 
+# Every partition sends a histogram for every tree node, which costs as much as sending this many rows down the tree.
+ROWS_PER_HISTOGRAM = 50
+FOREST_PARTITION_ROWS = 250_000
+SMALL_FOREST_PARTITIONS = 8
+
+# MLlib keeps all growing trees in the application's memory and handles their nodes in one thread. A deep forest is
+# therefore grown in groves, of which as many run side by side as hold this many rows between them.
+GROVE_TREES = 25
+SIDE_BY_SIDE_ROWS = 3_000_000
+SIDE_BY_SIDE_GROVES = 12
+
+# The margin of a linear model that saw one label only; as log odds, certainty to double precision.
+_SURE_MARGIN = 40.0
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -38,71 +60,116 @@ class TrainingSet:
     encoding: FeatureEncoding
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str] = ACCIDENT_KEY) -> "TrainingSet":
+    def of(cls, rows: DataFrame, key: Sequence[str] = ACCIDENT_KEY) -> Self:
+        """Learn the encoding. Every fit reads ``rows`` again, so they should be stored or checkpointed."""
         return cls(rows.selectExpr(*key, *MODEL_COLUMNS), key, fit_encoding(rows))
 
-    def only(self, columns: Collection[str]) -> "TrainingSet":
+    @property
+    def size(self) -> int:
+        """The number of rows."""
+        return self.encoding.row_count
+
+    def only(self, columns: Collection[str]) -> Self:
         """The same rows with only some of the model columns as features."""
         return replace(self, encoding=self.encoding.only(columns))
 
-    def arranged(self, partitions: int) -> DataFrame:
-        """The rows in partitions and an order that follow from their keys, so that a fit ignores the input's layout."""
-        return self.rows.repartition(max(partitions, 1), *self.key).sortWithinPartitions(*self.key)
+    def vectors(self) -> DataFrame:
+        """``label`` and ``features`` as MLlib takes them."""
+        label = F.expr("double(label)").alias("label", metadata=_TWO_CLASSES)
+        return self.encoding.with_vectors(self.rows).select(label, "features")
 
+    def arranged_vectors(self, partitions: int) -> DataFrame:
+        """The vectors in partitions and an order that follow from the keys, so that a fit ignores the input's layout.
 
-def _fit(kind: str, estimator: Classifier, training: TrainingSet, rows: DataFrame) -> SeverityModel:
-    if not training.encoding.has_both_labels:
-        return SeverityModel(kind, training.encoding, None)
-    label = F.expr("double(label)").alias("label", metadata=_TWO_CLASSES)
-    vectors = with_vectors(rows, training.encoding).select(label, "features")
-    return SeverityModel(kind, training.encoding, estimator.fit(vectors))
-
-
-def _linear_rows(training: TrainingSet) -> DataFrame:
-    size = training.encoding.row_count
-    return training.rows if size >= LINEAR_REGROUP_LIMIT else training.arranged(math.ceil(size / LINEAR_PARTITION_ROWS))
+        The checkpoint lets a replaced executor read its share back, and keeps the query out of every iteration's tasks.
+        """
+        arranged = self.rows.repartition(partitions, *self.key).sortWithinPartitions(*self.key)
+        return checkpoint(replace(self, rows=arranged).vectors())
 
 
-def _forest_rows(training: TrainingSet) -> DataFrame:
-    # Every partition sends a histogram for every tree node, so their number should grow more slowly than the rows.
-    size = training.encoding.row_count
-    least, most = FOREST_PARTITION_ROWS
-    return training.arranged(max(math.isqrt(size // least), math.ceil(size / most)))
+def _fit_linear(kind: str, estimator: LogisticRegression | LinearSVC, training: TrainingSet) -> LinearModel:
+    encoding = training.encoding
+    if not encoding.has_both_labels:
+        margin = _SURE_MARGIN if encoding.severe_count else -_SURE_MARGIN
+        return LinearModel(kind, encoding, (0.0,) * len(encoding.slots), margin)
+    if training.size >= LINEAR_REGROUP_LIMIT:
+        fitted = estimator.fit(training.vectors())
+    else:
+        fitted = estimator.fit(training.arranged_vectors(math.ceil(training.size / LINEAR_PARTITION_ROWS)))
+    return LinearModel(kind, encoding, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
 
 def fit_logistic(
     training: TrainingSet, max_iterations: int = MAX_ITERATIONS, tolerance: float = TOLERANCE
-) -> SeverityModel:
+) -> LinearModel:
     """Logistic regression with an intercept and no penalty."""
     estimator = LogisticRegression(maxIter=max_iterations, tol=tolerance, family="binomial")
-    return _fit("logistic", estimator, training, _linear_rows(training))
+    return _fit_linear("logistic", estimator, training)
 
 
-def fit_svm(training: TrainingSet, max_iterations: int = MAX_ITERATIONS) -> SeverityModel:
+def fit_svm(training: TrainingSet, max_iterations: int = MAX_ITERATIONS) -> LinearModel:
     """A linear support vector machine with hinge loss, an intercept and no penalty."""
-    return _fit("svm", LinearSVC(maxIter=max_iterations, tol=TOLERANCE), training, _linear_rows(training))
+    return _fit_linear("svm", LinearSVC(maxIter=max_iterations, tol=TOLERANCE), training)
+
+
+class Grove(NamedTuple):
+    """The trees of a forest from number ``start`` up to, but not including, ``end``."""
+
+    start: int
+    end: int
+    depth: int
+
+    def fit(self, vectors: DataFrame, seed: int) -> RandomForestClassificationModel:
+        """Grow the trees: bootstrap samples, Gini impurity, and the square root of the features tried per split."""
+        estimator = RandomForestClassifier(
+            numTrees=self.end - self.start,
+            maxDepth=self.depth,
+            maxBins=FOREST_BINS,
+            featureSubsetStrategy="sqrt",
+            # MLlib adds the partition number to the seed, so the seeds of two groves have to lie far apart.
+            seed=seed ^ (self.start << 32),
+            cacheNodeIds=self.depth > FOREST_DEPTH,
+        )
+        return estimator.fit(vectors)
+
+
+def plan_groves(tree_counts: Collection[int], depth: int) -> list[Grove]:
+    """Groves of which the first ones make up a forest of each of the sizes."""
+    step = GROVE_TREES if depth > FOREST_DEPTH else max(tree_counts)
+    edges = sorted({*range(0, max(tree_counts), step), *tree_counts})
+    return [Grove(start, end, depth) for start, end in pairwise(edges)]
+
+
+def groves_at_once(training: TrainingSet) -> int:
+    """How many groves may grow side by side; one alone fills the cluster if the rows are many."""
+    return min(SIDE_BY_SIDE_GROVES, math.ceil(SIDE_BY_SIDE_ROWS / max(training.size, 1)))
+
+
+def forest_vectors(training: TrainingSet, depth: int) -> DataFrame:
+    """The vectors in partitions of bounded size, or in smaller ones where those are worth their histograms."""
+    worthwhile = min(training.size // (ROWS_PER_HISTOGRAM * 2**depth), SMALL_FOREST_PARTITIONS)
+    return training.arranged_vectors(max(worthwhile, math.ceil(training.size / FOREST_PARTITION_ROWS)))
 
 
 def fit_forest(
     training: TrainingSet, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = DEFAULT_SEED
-) -> SeverityModel:
-    """A random forest: bootstrap samples, Gini impurity, and the square root of the features tried per split."""
-    estimator = RandomForestClassifier(
-        numTrees=trees,
-        maxDepth=depth,
-        maxBins=FOREST_BINS,
-        featureSubsetStrategy="sqrt",
-        seed=seed,
-        cacheNodeIds=depth > FOREST_DEPTH,
-    )
-    return _fit("forest", estimator, training, _forest_rows(training))
+) -> Forest:
+    """A random forest, which depends on the rows and the seed but not on the cluster or the input's partitioning."""
+    if not training.encoding.has_both_labels:
+        return Forest(training.encoding, ())
+    vectors = forest_vectors(training, depth)
+    groves = plan_groves([trees], depth)
+    grown = in_parallel(vectors.sparkSession, lambda grove: grove.fit(vectors, seed), groves, groves_at_once(training))
+    return Forest(training.encoding, tuple(grown.values()))
 
 
 def fit_standard(kind: str, training: TrainingSet, seed: int = DEFAULT_SEED) -> SeverityModel:
     """Fit one of ``STANDARD_MODELS`` with its standard settings."""
-    if kind == "forest":
-        return fit_forest(training, seed=seed)
-    return {"logistic": fit_logistic, "svm": fit_svm}[kind](training)
-
-
-STANDARD_MODELS = ("logistic", "svm", "forest")
+    match kind:
+        case "logistic":
+            return fit_logistic(training)
+        case "svm":
+            return fit_svm(training)
+        case "forest":
+            return fit_forest(training, seed=seed)
+    raise ValueError(f"unknown model {kind!r}; choose from {', '.join(STANDARD_MODELS)}")

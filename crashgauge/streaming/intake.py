@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashgauge.models.severity_model import SeverityModel
+from crashgauge.models.classifiers import load_model
 from crashgauge.operators.basics import compute_once
 from crashgauge.operators.model_input import UNUSABLE_REASON, scoring_input, with_model_columns
 from crashgauge.operators.records import parse_lines, with_bad_field
@@ -55,9 +55,9 @@ def severity_scoring(reports: DataFrame, weather_groups: DataFrame, models: str,
     spark = reports.sparkSession
 
     def copy_model(target: str) -> None:
-        SeverityModel.load(spark, f"{require_version(spark, models)}/logistic").save(spark, target)
+        load_model(spark, f"{require_version(spark, models)}/logistic").save(spark, target)
 
-    model = SeverityModel.load(spark, finish_once(spark, f"{folder}/model", copy_model))
+    model = load_model(spark, finish_once(spark, f"{folder}/model", copy_model))
     scores = model.predict(scoring_input(reports, weather_groups)).selectExpr(
         "accident_id",
         "scorable",

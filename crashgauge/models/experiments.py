@@ -65,7 +65,7 @@ def backtest(rows: DataFrame) -> DataFrame:
 
     def score_year(year: int) -> DataFrame | None:
         model = fit_logistic(TrainingSet.of(rows.where(f"year < {year}")))
-        if model.classifier is None:
+        if not model.encoding.has_both_labels:
             return None
         return model.predict(rows.where(f"year = {year}")).selectExpr("year", "label", "score")
 

@@ -1,12 +1,11 @@
 """What a fitted model says about severity."""
 
-import math
-
+import numpy as np
 from pyspark.sql import DataFrame
 
 from crashgauge.functions.metrics import log_loss
+from crashgauge.models.classifiers import Forest, LinearModel
 from crashgauge.models.encoding import WEATHER
-from crashgauge.models.classifiers import SeverityModel
 from crashgauge.models.training import TrainingSet, fit_logistic
 from crashgauge.operators.basics import aggregate
 from crashgauge.schema import NUMERIC_FEATURES
@@ -21,30 +20,29 @@ CONVERGED_ITERATIONS = 1_000
 CONVERGED_TOLERANCE = 1e-9
 
 
-def unscaled_weights(model: SeverityModel) -> dict[str, float]:
+def unscaled_weights(model: LinearModel) -> dict[str, float]:
     """A linear model's weight per unscaled unit of each feature.
 
     Every row has exactly one weather slot set, so only the sum of the intercept and a slot's weight is determined.
     That sum is reported for each group.
     """
-    slots = model.encoding.slots
-    if model.classifier is None:
-        return {slot.feature: 0.0 for slot in slots}
-    intercept = model.classifier.intercept
-    return {
-        slot.feature: (weight / slot.deviation if slot.deviation else 0.0) + (intercept if slot.column == WEATHER else 0)
-        for slot, weight in zip(slots, model.classifier.coefficients.toArray().tolist(), strict=True)
-    }
+    weights = {}
+    for slot, weight in zip(model.encoding.slots, model.weights, strict=True):
+        per_unit = weight / slot.deviation if slot.deviation else 0.0
+        weights[slot.feature] = per_unit + model.intercept if slot.column == WEATHER else per_unit
+    return weights
 
 
-def importances(model: SeverityModel) -> dict[str, float]:
+def importances(forest: Forest) -> dict[str, float]:
     """Each feature's share of the impurity that a forest's splits remove, greatest first."""
-    features = [slot.feature for slot in model.encoding.slots]
-    shares = model.classifier.featureImportances.toArray().tolist() if model.classifier else [0.0] * len(features)
-    return dict(sorted(zip(features, shares, strict=True), key=lambda item: -item[1]))
+    features = [slot.feature for slot in forest.encoding.slots]
+    shares = np.zeros(len(features))
+    for grove in forest.groves:
+        shares += grove.featureImportances.toArray() * grove.getNumTrees / forest.tree_count
+    return dict(sorted(zip(features, shares.tolist(), strict=True), key=lambda item: -item[1]))
 
 
-def fit_per_weather(model: SeverityModel, rows: DataFrame) -> DataFrame:
+def fit_per_weather(model: LinearModel, rows: DataFrame) -> DataFrame:
     """Per weather group: observed severe rate, mean predicted chance and log loss of a logistic model."""
     return aggregate(
         model.predict(rows),
@@ -58,16 +56,12 @@ def fit_per_weather(model: SeverityModel, rows: DataFrame) -> DataFrame:
 
 def least_log_losses(training: TrainingSet) -> dict[str, float]:
     """The least mean log loss that logistic regression reaches with each of ``FEATURE_SETS``."""
-    encoding = training.encoding
-    if not encoding.has_both_labels:
+    if not training.encoding.has_both_labels:
         return dict.fromkeys(FEATURE_SETS, 0.0)
-    rate = encoding.severe_count / encoding.row_count
 
     def loss(columns: frozenset[str]) -> float:
-        subset = training.only(columns)
-        if not any(slot.deviation for slot in subset.encoding.slots):
-            return -rate * math.log(rate) - (1 - rate) * math.log1p(-rate)
-        return fit_logistic(subset, CONVERGED_ITERATIONS, CONVERGED_TOLERANCE).classifier.summary.objectiveHistory[-1]
+        model = fit_logistic(training.only(columns), CONVERGED_ITERATIONS, CONVERGED_TOLERANCE)
+        return model.predict(training.rows).selectExpr(f"avg({log_loss('margin', 'label')})").first()[0]
 
     reached = in_parallel(training.rows.sparkSession, loss, FEATURE_SETS.values())
     # What a part of the features reaches, all of them reach too, with the other weights at 0.

@@ -103,6 +103,9 @@ def fit_logistic(
     training: TrainingSet, max_iterations: int = MAX_ITERATIONS, tolerance: float = TOLERANCE
 ) -> LinearModel:
     """Logistic regression with an intercept and no penalty."""
+    encoding = training.encoding
+    if encoding.has_both_labels and not encoding.slots:
+        return LinearModel("logistic", encoding, (), math.log(encoding.severe_rate / (1 - encoding.severe_rate)))
     estimator = LogisticRegression(maxIter=max_iterations, tol=tolerance, family="binomial")
     return _fit_linear("logistic", estimator, training)
 

@@ -1,5 +1,4 @@
-"""Row-level rules as Spark SQL expressions.
+"""Row-level rules as column expressions.
 
-Every function takes and returns SQL text, for ``selectExpr``, ``where``, ``F.expr`` or ``spark.sql``.
-They use built-in functions only, so they compile with the rest of their stage.
+They use built-in functions only, so they compile with the rest of their stage and work on batches and streams alike.
 """

@@ -6,21 +6,25 @@ after a repartition, in a retried task, and when other rows come or go.
 
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 DEFAULT_SEED = 599
+RANDOM_BITS = 63
 
 
-def random_bits(purpose: str, seed: int, key: Sequence[str]) -> str:
+def random_bits(purpose: str, seed: int, key: Sequence[str]) -> Column:
     """A number from 0 to 2^63 - 1. Draws for different purposes or seeds are independent."""
-    return f"shiftrightunsigned(xxhash64('{purpose}:{seed:d}', {', '.join(key)}), 1)"
+    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}:{seed:d}"), *key), 1)
 
 
-def random_below(bound: int, purpose: str, seed: int, key: Sequence[str]) -> str:
+def random_below(bound: int, purpose: str, seed: int, key: Sequence[str]) -> Column:
     """A whole number from 0 to ``bound`` - 1, each equally likely."""
-    return f"({random_bits(purpose, seed, key)} % {bound:d})"
+    return random_bits(purpose, seed, key) % bound
 
 
-def with_chance(chance: float, purpose: str, seed: int, key: Sequence[str]) -> str:
+def with_chance(chance: float, purpose: str, seed: int, key: Sequence[str]) -> Column:
     """True with the given chance."""
     if not 0 <= chance <= 1:
         raise ValueError(f"a chance must lie from 0 to 1, not {chance}")
-    return f"({random_bits(purpose, seed, key)} <= {int(chance * 2**63) - 1}L)"
+    return random_bits(purpose, seed, key) <= int(chance * 2**RANDOM_BITS) - 1

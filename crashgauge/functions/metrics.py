@@ -1,40 +1,42 @@
 """Classification metrics, with label 1 (severe) as the positive class."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Cell of the confusion matrix: (label, prediction).
 OUTCOMES = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
+METRICS = ("accuracy", "precision", "recall", "f1")
 METRIC_DECIMALS = 4
 
-_RATIOS = {
-    "accuracy": ("tp + tn", "tp + tn + fp + fn"),
-    "precision": ("tp", "tp + fp"),
-    "recall": ("tp", "tp + fn"),
-    "f1": ("2 * tp", "2 * tp + fp + fn"),
-}
-
-# Unrounded metrics over the columns tn, fp, fn and tp. A zero denominator gives 0.
-METRICS = {name: f"coalesce(try_divide({top}, {bottom}), 0D)" for name, (top, bottom) in _RATIOS.items()}
-
 
-def outcome_counts() -> list[str]:
+def outcome_counts() -> list[Column]:
     """Aggregates that count the four outcomes over the columns label and prediction."""
+    label, prediction = F.col("label"), F.col("prediction")
     return [
-        f"count_if(label = {label} AND prediction = {prediction}) AS {name}"
-        for name, (label, prediction) in OUTCOMES.items()
+        F.count_if((label == observed) & (prediction == predicted)).alias(name)
+        for name, (observed, predicted) in OUTCOMES.items()
     ]
 
 
-def rounded_metrics() -> list[str]:
-    """The four metrics as they are reported: rounded half up."""
-    return [f"round({formula}, {METRIC_DECIMALS}) AS {name}" for name, formula in METRICS.items()]
+def metric_values() -> dict[str, Column]:
+    """The unrounded ``METRICS`` over the columns tn, fp, fn and tp. A zero denominator gives 0."""
+    tn, fp, fn, tp = map(F.col, OUTCOMES)
+    ratios = {
+        "accuracy": (tp + tn, tp + tn + fp + fn),
+        "precision": (tp, tp + fp),
+        "recall": (tp, tp + fn),
+        "f1": (2 * tp, 2 * tp + fp + fn),
+    }
+    return {name: F.coalesce(F.try_divide(*ratio), F.lit(0.0)) for name, ratio in ratios.items()}
 
 
-def logistic(margin: str) -> str:
+def logistic(margin: Column) -> Column:
     """Log odds as a probability."""
-    return f"(1 / (1 + exp(-{margin})))"
+    return 1 / (1 + F.exp(-margin))
 
 
-def log_loss(margin: str, label: str) -> str:
+def log_loss(margin: Column, label: Column) -> Column:
     """Minus the logarithm of the chance given to the true label; finite for any finite margin."""
-    against = f"({margin} * (1 - 2 * {label}))"
-    return f"(greatest({against}, 0D) + log1p(exp(-abs({against}))))"
+    against = margin * (1 - 2 * label)
+    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))

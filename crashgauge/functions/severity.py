@@ -1,10 +1,23 @@
-"""What the severity levels mean: 1 and 2 are mild, 3 and 4 severe."""
+"""What the levels in the column ``severity`` mean."""
 
-IS_MILD = "(severity IN (1, 2))"
-IS_SEVERE = "(severity IN (3, 4))"
-HAS_CLASS = "(severity IN (1, 2, 3, 4))"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Whatever is not known to be mild gets label 1, null included. Jobs that train drop null severities first.
-LABEL = f"CASE WHEN {IS_MILD} THEN 0 ELSE 1 END"
+MILD_LEVELS = (1, 2)
+SEVERE_LEVELS = (3, 4)
 
-SEVERITY_CLASS = f"CASE WHEN {IS_MILD} THEN 'mild' WHEN {IS_SEVERE} THEN 'severe' ELSE 'other' END"
+
+def has_class() -> Column:
+    """True for a mild or severe level, false for any other, null for none."""
+    return F.col("severity").isin(*MILD_LEVELS, *SEVERE_LEVELS)
+
+
+def binary_label() -> Column:
+    """0 for a mild level, and 1 for anything else, null included. Jobs that train drop null severities first."""
+    return F.when(F.col("severity").isin(*MILD_LEVELS), 0).otherwise(1)
+
+
+def severity_class() -> Column:
+    """'mild', 'severe', or 'other' for null and for levels that do not exist."""
+    level = F.col("severity")
+    return F.when(level.isin(*MILD_LEVELS), "mild").when(level.isin(*SEVERE_LEVELS), "severe").otherwise("other")

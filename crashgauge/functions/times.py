@@ -1,39 +1,39 @@
 """Report times. Nothing here depends on the session's time zone."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # yyyy-MM-dd HH:mm:ss; the calendar has no year 0.
 TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 TIME_LENGTH = 19
 SECONDS_PER_DAY = 86_400
 
 
-def wall_clock(text: str) -> str:
+def wall_clock(text: Column | str) -> Column:
     """The time that the text starts with, without zone; null if it is in another form or not a real time.
 
     Whatever follows the seconds, such as a fraction, is dropped.
     """
-    return (
-        rf"CASE WHEN {text} RLIKE r'\A{TIME_PATTERN}' "
-        f"THEN try_cast(substring({text}, 1, {TIME_LENGTH}) AS timestamp_ntz) END"
-    )
+    well_formed = F.rlike(text, F.lit(rf"\A{TIME_PATTERN}"))
+    return F.when(well_formed, F.substring(text, 1, TIME_LENGTH).try_cast("timestamp_ntz"))
 
 
-def seconds_between(start: str, end: str) -> str:
-    """Signed whole seconds from one wall-clock time to another."""
-    return f"cast({end} - {start} AS bigint)"
+def minutes_between(start: Column, end: Column) -> Column:
+    """Signed whole seconds from one wall-clock time to another, as unrounded minutes."""
+    return (end - start).cast("bigint") / 60
 
 
-def duration_minutes(start_text: str = "start_time", end_text: str = "end_time") -> str:
-    """Signed, unrounded minutes between two report times; null unless both are valid."""
-    return f"({seconds_between(wall_clock(start_text), wall_clock(end_text))} / 60)"
+def duration_minutes(start_text: Column | str = "start_time", end_text: Column | str = "end_time") -> Column:
+    """The minutes between two report times; null unless both are valid."""
+    return minutes_between(wall_clock(start_text), wall_clock(end_text))
 
 
-def as_utc(clock: str) -> str:
+def as_utc(clock: Column) -> Column:
     """The instant at which clocks in UTC show this wall-clock time."""
-    epoch = "timestamp_ntz '1970-01-01 00:00:00'"
-    return f"timestamp_seconds({seconds_between(epoch, clock)})"
+    since_epoch = clock - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
 
 
-def utc_date(instant: str) -> str:
+def utc_date(instant: Column | str) -> Column:
     """The date in UTC at an instant."""
-    micros, day = f"unix_micros({instant})", SECONDS_PER_DAY * 1_000_000
-    return f"date_from_unix_date(int(({micros} - pmod({micros}, {day})) div {day}))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

@@ -1,25 +1,26 @@
-"""Names and values in SQL text, and tests for missing and finite values."""
+"""Tests for missing and finite values."""
 
+import math
+import operator
+from collections.abc import Iterable
+from functools import reduce
 
-def identifier(name: str) -> str:
-    """A column name made safe for SQL text; CSV headers hold brackets, dots and spaces."""
-    return "`" + name.replace("`", "``") + "`"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def literal(value: str | float) -> str:
-    """Any text, or any double in full precision, as SQL text."""
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return f"double('{float(value)!r}')"
-
-
-def is_present(value: str, kind: str) -> str:
-    """True unless the value is null or NaN. Empty text and infinities are values."""
+def is_present(value: Column | str, kind: str) -> Column:
+    """True unless the value, of the Spark type ``kind``, is null or NaN. Empty text and infinities are values."""
     if kind in ("double", "float"):
-        return f"({value} IS NOT NULL AND NOT isnan({value}))"
-    return f"({value} IS NOT NULL)"
+        return F.isnotnull(value) & ~F.isnan(value)
+    return F.isnotnull(value)
 
 
-def is_finite(number: str) -> str:
+def is_finite(number: Column | str) -> Column:
     """True unless the number is null, NaN or infinite. Spark orders NaN above infinity."""
-    return f"({number} IS NOT NULL AND abs({number}) < double('inf'))"
+    return F.isnotnull(number) & (F.abs(number) < math.inf)
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True where each of one or more conditions is."""
+    return reduce(operator.and_, conditions)

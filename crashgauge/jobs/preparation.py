@@ -1,21 +1,22 @@
 """Jobs that write balanced training data."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashgauge.functions.chance import DEFAULT_SEED
+from crashgauge.jobs.ingest import store_csv
 from crashgauge.operators.balancing import DEFAULT_SAMPLE_SIZE, balanced_sample, classified, oversample
 from crashgauge.operators.cleaning import drop_incomplete
-from crashgauge.operators.profiling import count_severities, table_shape
-from crashgauge.operators.records import accepted_records, rejected_lines
+from crashgauge.operators.profiling import PREVIEW_ROWS, count_severities, table_shape
 from crashgauge.operators.splits import train_and_test, with_side
-from crashgauge.reporting import log_table
-from crashgauge.sources.csv_files import STANDARD_LAYOUT, Layout, read_csv, read_lines, write_csv
+from crashgauge.reporting import report
+from crashgauge.session import checkpoint, together
+from crashgauge.sources.csv_files import STANDARD_LAYOUT, Layout, read_csv, write_csv
 from crashgauge.sources.folders import new_version, scratch_folder
-from crashgauge.sources.tables import publish_tables, save_table
-
-PREVIEW_ROWS = 5
+from crashgauge.sources.tables import save_table, save_tables
 
 
 class Sample(NamedTuple):
@@ -27,18 +28,22 @@ class Sample(NamedTuple):
 
 def write_sample(spark: SparkSession, csv_path: str, folder: str, size: int, seed: int, layout: Layout) -> None:
     """Write ``sample`` (CSV) and ``rejected_lines`` into a new folder, reporting the class mix before and after."""
-    lines = read_lines(spark, csv_path)
     # Sampling reads the records several times, which is cheaper from Parquet than from text.
-    complete = save_table(drop_incomplete(accepted_records(lines, layout)), f"{scratch_folder(spark, 'sample')}/complete")
-    log_table("Severity counts before balancing", count_severities(complete))
-
-    write_csv(balanced_sample(complete, size, seed), f"{folder}/sample", layout)
-    save_table(rejected_lines(lines, layout), f"{folder}/rejected_lines")
+    records, rejected = store_csv(spark, csv_path, f"{scratch_folder(spark, 'sample')}/records", layout)
+    together(
+        spark,
+        lambda: report("Severity counts before balancing", count_severities(drop_incomplete(records)), folder),
+        lambda: write_csv(balanced_sample(records, size, seed), f"{folder}/sample", layout),
+        lambda: save_table(rejected, f"{folder}/rejected_lines"),
+    )
 
     sample = open_sample(spark, folder, layout).rows
-    log_table("Severity counts in the sample", count_severities(sample))
-    log_table("Shape of the sample", table_shape(sample))
-    log_table("Rows of the sample", sample, PREVIEW_ROWS)
+    together(
+        spark,
+        lambda: report("Severity counts in the sample", count_severities(sample), folder),
+        lambda: report("Shape of the sample", table_shape(sample), folder),
+        lambda: report("Rows of the sample", sample, folder, PREVIEW_ROWS),
+    )
 
 
 def open_sample(spark: SparkSession, folder: str, layout: Layout) -> Sample:
@@ -62,11 +67,14 @@ def prepare_sample(
 
 def balance_history(accidents: DataFrame, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write the whole balanced set as the table ``balanced``, and return it."""
-    labelled = classified(accidents)
-    log_table("Severity counts before balancing", count_severities(labelled))
-    rows = oversample(labelled, seed=seed).rows().drop("label")
-    balanced = publish_tables(output, {"balanced": rows})["balanced"]
-    log_table("Severity counts after balancing", count_severities(balanced))
+    spark, labelled = accidents.sparkSession, classified(accidents)
+    with new_version(spark, output) as folder:
+        _, balanced = together(
+            spark,
+            lambda: report("Severity counts before balancing", count_severities(labelled), folder),
+            lambda: save_table(oversample(labelled, seed=seed).rows().drop("label"), f"{folder}/balanced"),
+        )
+        report("Severity counts after balancing", count_severities(balanced), folder)
     return balanced
 
 
@@ -77,5 +85,8 @@ def split_and_balance(accidents: DataFrame, output: str, seed: int = DEFAULT_SEE
     """
     train, test = train_and_test(with_side(classified(accidents), seed=seed))
     balanced = oversample(train, seed=seed)
-    tables = publish_tables(output, {"train": balanced.rows(), "test": test})
-    return balanced.counted().unionByName(tables["test"].selectExpr("*", "1L AS copies"))
+    balanced = replace(balanced, severe=checkpoint(balanced.severe))
+    with new_version(accidents.sparkSession, output) as folder:
+        stored = save_tables(folder, {"train": balanced.rows(), "test": test})
+    taken_once = stored["train"].where("label = 0").drop("copy_no").unionByName(stored["test"])
+    return balanced.severe.unionByName(taken_once.withColumn("copies", F.lit(1)))

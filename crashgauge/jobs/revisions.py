@@ -4,13 +4,15 @@ Applying a version that is already stored changes nothing, so after a stop these
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crashgauge.operators.model_input import IS_USABLE, model_input, with_model_columns
-from crashgauge.schema import MODEL_COLUMNS, REPORT_COLUMNS
+from crashgauge.operators.basics import null_unless
+from crashgauge.operators.model_input import is_usable, model_input, with_model_columns
+from crashgauge.schema import MODEL_COLUMNS, REPORT_COLUMNS, VERSION_COLUMNS
 from crashgauge.sources.deliveries import DELIVERIES, split_by_arrival
 from crashgauge.sources.folders import scratch_folder
 from crashgauge.sources.revised_table import RevisedTable
-from crashgauge.sources.tables import publish_tables, save_table
+from crashgauge.sources.tables import publish_table, save_table
 
 
 def merge_updates(accidents: DataFrame, updates: DataFrame, folder: str, batches: int = DELIVERIES) -> DataFrame:
@@ -27,20 +29,20 @@ def merge_updates(accidents: DataFrame, updates: DataFrame, folder: str, batches
 
 def _model_versions(updates: DataFrame, weather_groups: DataFrame) -> DataFrame:
     """Updates as versions of model input. For training, a report that is no longer usable is as good as withdrawn."""
-    rows = with_model_columns(updates, weather_groups).selectExpr("*", f"withdrawn OR NOT {IS_USABLE} AS gone")
-    values = (f"if(gone, NULL, {name}) AS {name}" for name in MODEL_COLUMNS)
-    return rows.selectExpr("accident_id", "update_id", "revised_at", "gone AS withdrawn", *values)
+    rows = with_model_columns(updates, weather_groups).withColumn("withdrawn", F.col("withdrawn") | ~is_usable())
+    return null_unless(rows, ~F.col("withdrawn"), MODEL_COLUMNS).select(*VERSION_COLUMNS, *MODEL_COLUMNS)
 
 
 def _differences(newer: DataFrame, replaced: DataFrame) -> DataFrame:
-    values = f"struct({', '.join(MODEL_COLUMNS)})"
+    values, before, withdrawn = F.struct(*MODEL_COLUMNS), F.col("before"), F.col("withdrawn")
     change_kind = (
-        "CASE WHEN before IS NULL THEN if(withdrawn, NULL, 'added') "
-        f"WHEN withdrawn THEN 'removed' WHEN before != {values} THEN 'changed' END"
+        F.when(before.isNull() & ~withdrawn, "added")
+        .when(before.isNotNull() & withdrawn, "removed")
+        .when(before != values, "changed")
     )
     return (
-        newer.join(replaced.selectExpr("accident_id", f"{values} AS before"), "accident_id", "left")
-        .selectExpr("accident_id", f"{change_kind} AS change_kind", *MODEL_COLUMNS)
+        newer.join(replaced.select("accident_id", values.alias("before")), "accident_id", "left")
+        .select("accident_id", change_kind.alias("change_kind"), *MODEL_COLUMNS)
         .where("change_kind IS NOT NULL")
     )
 
@@ -48,8 +50,8 @@ def _differences(newer: DataFrame, replaced: DataFrame) -> DataFrame:
 def update_model_input(accidents: DataFrame, updates: DataFrame, weather_groups: DataFrame, folder: str) -> DataFrame:
     """Apply updates to the table in ``<folder>/model_input``. Returns the rows added, changed or removed by this run.
 
-    Only revised accidents are derived again; ``accidents`` is read only by the first run. The list of changes is
-    published in ``<folder>/changes`` before the table moves on, so that a stop cannot lose it.
+    Only revised accidents are derived again; ``accidents`` is read only by the first run. The table ``changes`` is
+    published in ``folder`` before the model input moves on, so that a stop cannot lose it.
     """
     spark = accidents.sparkSession
     table = RevisedTable(spark, f"{folder}/model_input", MODEL_COLUMNS)
@@ -58,6 +60,6 @@ def update_model_input(accidents: DataFrame, updates: DataFrame, weather_groups:
     batch = table.next_batch()
     newer = table.newer_versions(_model_versions(updates, weather_groups), batch)
     newer = save_table(newer, f"{scratch_folder(spark, 'refresh')}/newer")
-    changes = publish_tables(f"{folder}/changes", {"changes": _differences(newer, table.replaced_by(newer, batch))})
+    changes = publish_table(_differences(newer, table.replaced_by(newer, batch)), folder, "changes")
     table.store(newer, batch)
-    return changes["changes"]
+    return changes

@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashgauge.functions.chance import DEFAULT_SEED
 from crashgauge.models.classifiers import SeverityModel, load_model, predict_each
 from crashgauge.models.encoding import FeatureEncoding, fit_encoding
 from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_standard
+from crashgauge.operators.basics import null_unless
 from crashgauge.operators.model_input import scoring_input
 from crashgauge.session import checkpoint, in_parallel
 from crashgauge.sources.folders import new_version, require_version
-from crashgauge.sources.tables import publish_tables
+from crashgauge.sources.tables import publish_table
 
 
 def publish_encoding(rows: DataFrame, output: str) -> None:
@@ -21,11 +23,11 @@ def publish_encoding(rows: DataFrame, output: str) -> None:
 
 
 def encode_reports(reports: DataFrame, weather_groups: DataFrame, encoding_folder: str) -> DataFrame:
-    """The ``scaled`` vector of each scorable new accident, by the stored encoding."""
+    """The ``scaled`` vector of each scorable new accident, however often delivered, by the stored encoding."""
     spark = reports.sparkSession
     encoding = FeatureEncoding.load(spark, require_version(spark, encoding_folder))
-    rows = scoring_input(reports, weather_groups).where("scorable")
-    return encoding.with_array(rows, "scaled").selectExpr("accident_id", "weather_group", "scaled")
+    rows = scoring_input(reports, weather_groups).where("scorable").distinct()
+    return rows.select("accident_id", "weather_group", encoding.array().alias("scaled"))
 
 
 def publish_models(
@@ -47,16 +49,11 @@ def load_models(spark: SparkSession, models: str, kinds: Sequence[str] = STANDAR
 def score_reports(
     reports: DataFrame, weather_groups: DataFrame, models: str, output: str, kinds: Sequence[str] = STANDARD_MODELS
 ) -> DataFrame:
-    """Score each new accident with the stored models into the table ``scores``, and return it.
+    """Score each new accident once with the stored models into the table ``scores``, and return it.
 
     An accident without finite measures and valid times stays, with ``scorable`` false and no score.
     """
     loaded = load_models(reports.sparkSession, models, kinds)
-    scores = predict_each(loaded, scoring_input(reports, weather_groups), ["accident_id", "scorable"]).selectExpr(
-        "accident_id",
-        "model",
-        "scorable",
-        "if(scorable, score, NULL) AS score",
-        "if(scorable, prediction, NULL) AS prediction",
-    )
-    return publish_tables(output, {"scores": scores})["scores"]
+    scores = predict_each(loaded, scoring_input(reports, weather_groups).distinct(), ["accident_id", "scorable"])
+    answered = null_unless(scores, F.col("scorable"), ["score", "prediction"])
+    return publish_table(answered.select("accident_id", "model", "scorable", "score", "prediction"), output, "scores")

@@ -9,30 +9,29 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashgauge.functions.metrics import logistic
-from crashgauge.functions.values import literal
 from crashgauge.models.encoding import FeatureEncoding
 from crashgauge.session import in_parallel
 from crashgauge.sources.folders import read_text, write_text
 
 
-def _prediction(score: str, threshold: float) -> str:
-    return f"int({score} > {literal(threshold)})"
+def _prediction(score: str, threshold: float) -> Column:
+    return (F.col(score) > threshold).cast("int")
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A 'logistic' or 'svm' model, with one weight per scaled slot.
+    """A 'logistic' or 'svm' model, with a weight per unscaled unit of each feature.
 
-    Its score is a SQL expression, so applying it builds no vectors and compiles with the rest of its stage.
+    Its score is a plain expression, so applying it builds no vectors and compiles with the rest of its stage.
     """
 
     kind: str
     encoding: FeatureEncoding
-    weights: tuple[float, ...]
+    weights: Mapping[str, float]
     intercept: float
 
     @property
@@ -40,26 +39,32 @@ class LinearModel:
         """A score above this predicts severe."""
         return 0.0 if self.kind == "svm" else 0.5
 
+    def margin(self) -> Column:
+        """The intercept plus the weighted features; for 'logistic', the log odds of label 1."""
+        terms = (slot.unscaled() * self.weights[slot.feature] for slot in self.encoding.slots)
+        return sum(terms, start=F.lit(self.intercept))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Also adds ``margin``. The score is that margin for 'svm', and the chance of label 1 for 'logistic'."""
-        weighted = zip(self.weights, self.encoding.slots, strict=True)
-        terms = [literal(self.intercept), *(f"{literal(weight)} * {slot.scaled}" for weight, slot in weighted)]
-        margins = self.encoding.with_index(rows).selectExpr(*rows.columns, f"{' + '.join(terms)} AS margin")
-        score = "margin" if self.kind == "svm" else logistic("margin")
-        return margins.selectExpr("*", f"{score} AS score", f"{_prediction(score, self.threshold)} AS prediction")
+        margin = F.col("margin")
+        return (
+            rows.withColumn("margin", self.margin())
+            .withColumn("score", margin if self.kind == "svm" else logistic(margin))
+            .withColumn("prediction", _prediction("score", self.threshold))
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a new folder."""
         self.encoding.save(spark, folder)
         fields = {"kind": self.kind, "weights": self.weights, "intercept": self.intercept}
-        write_text(spark, f"{folder}/model.json", json.dumps(fields))
+        write_text(spark, f"{folder}/model.json", json.dumps(fields, indent=1))
 
 
 @dataclass(frozen=True)
 class Forest:
     """A random forest whose trees were grown in groves: independent MLlib forests that vote together.
 
-    There are no groves if the training rows lacked a label; the forest then always predicts the one that it saw.
+    There are no groves if there was nothing to learn; every score is then the severe rate of the training rows.
     """
 
     encoding: FeatureEncoding
@@ -75,13 +80,13 @@ class Forest:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The score is the mean, over all trees, of the severe share in the row's leaf."""
-        voted = self.encoding.with_vectors(rows).selectExpr("*", "0D AS _votes")
+        votes, voted = F.col("_votes"), rows.select("*", self.encoding.vector(), F.lit(0.0).alias("_votes"))
         for grove in self.groves:
-            votes = F.col("_votes") + vector_to_array("rawPrediction")[1]
-            voted = grove.transform(voted).withColumn("_votes", votes).selectExpr(*voted.columns)
-        score = f"_votes / {self.tree_count}" if self.groves else literal(self.encoding.severe_rate)
-        scored = voted.selectExpr(*rows.columns, f"{score} AS score")
-        return scored.selectExpr("*", f"{_prediction('score', self.threshold)} AS prediction")
+            counted = grove.transform(voted).withColumn("_votes", votes + vector_to_array("rawPrediction")[1])
+            voted = counted.select(*voted.columns)
+        score = votes / self.tree_count if self.groves else F.lit(self.encoding.severe_rate)
+        scored = voted.select(*rows.columns, score.alias("score"))
+        return scored.withColumn("prediction", _prediction("score", self.threshold))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a new folder, with each grove in MLlib's own format."""
@@ -99,7 +104,7 @@ def load_model(spark: SparkSession, folder: str) -> SeverityModel:
     fields = json.loads(read_text(spark, f"{folder}/model.json"))
     encoding = FeatureEncoding.load(spark, folder)
     if fields["kind"] != Forest.kind:
-        return LinearModel(fields["kind"], encoding, tuple(fields["weights"]), fields["intercept"])
+        return LinearModel(fields["kind"], encoding, fields["weights"], fields["intercept"])
 
     def load_grove(at: int) -> RandomForestClassificationModel:
         return RandomForestClassificationModel.read().session(spark).load(f"{folder}/grove-{at}")
@@ -112,6 +117,6 @@ def predict_each(models: Mapping[str, SeverityModel], rows: DataFrame, keep: Seq
     answers = []
     for number, (name, model) in enumerate(models.items()):
         score = f"_score_{number}"
-        rows = model.predict(rows).selectExpr(*rows.columns, f"score AS {score}")
-        answers.append(f"{literal(name)}, {score}, {_prediction(score, model.threshold)}")
-    return rows.selectExpr(*keep, f"stack({len(models)}, {', '.join(answers)}) AS (model, score, prediction)")
+        rows = model.predict(rows).select(*rows.columns, F.col("score").alias(score))
+        answers += [F.lit(name), score, _prediction(score, model.threshold)]
+    return rows.select(*keep, F.stack(F.lit(len(models)), *answers).alias("model", "score", "prediction"))

@@ -10,11 +10,11 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Self
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from crashgauge.functions.values import literal
-from crashgauge.operators.basics import aggregate
 from crashgauge.schema import MEASURES, NUMERIC_FEATURES
 from crashgauge.sources.folders import read_text, write_text
 
@@ -23,27 +23,25 @@ WEATHER = "weather_group"
 
 @dataclass(frozen=True)
 class Slot:
-    """One element of the vector. ``weather_index`` is set for the 0/1 slot of a weather group."""
+    """One element of the vector. ``group`` is set for the 0/1 slot of a weather group."""
 
     feature: str
     mean: float
     deviation: float
-    weather_index: int | None = None
+    group: str | None = None
 
     @property
-    def column(self) -> str:
+    def source(self) -> str:
         """The model column that the slot is made from."""
-        return self.feature if self.weather_index is None else WEATHER
+        return self.feature if self.group is None else WEATHER
 
-    @property
-    def unscaled(self) -> str:
-        """The slot's value as SQL."""
-        return self.feature if self.weather_index is None else f"double(weather_index = {self.weather_index})"
+    def unscaled(self) -> Column:
+        """The slot's value in its own unit."""
+        return F.col(self.feature) if self.group is None else (F.col(WEATHER) == self.group).cast("double")
 
-    @property
-    def scaled(self) -> str:
-        """The value over its deviation as SQL. Scaling does not centre, and turns a constant feature into 0."""
-        return f"({self.unscaled} / {literal(self.deviation)})" if self.deviation else "0D"
+    def scaled(self) -> Column:
+        """The value over its deviation. Scaling does not centre, and turns a constant feature into 0."""
+        return self.unscaled() / self.deviation if self.deviation else F.lit(0.0)
 
 
 @dataclass(frozen=True)
@@ -67,27 +65,30 @@ class FeatureEncoding:
 
     @property
     def has_both_labels(self) -> bool:
-        """Whether there is anything for a classifier to tell apart."""
+        """Whether the fitted rows include mild and severe ones."""
         return 0 < self.severe_count < self.row_count
 
+    @property
+    def can_tell_labels_apart(self) -> bool:
+        """Whether a classifier has anything to learn: both labels, and a feature that varies."""
+        return self.has_both_labels and any(slot.deviation for slot in self.slots)
+
     def only(self, columns: Collection[str]) -> Self:
         """The same encoding for some of the model columns."""
-        return replace(self, slots=tuple(slot for slot in self.slots if slot.column in columns))
+        return replace(self, slots=tuple(slot for slot in self.slots if slot.source in columns))
 
-    def with_index(self, rows: DataFrame) -> DataFrame:
-        """Add ``weather_index``. A group unseen in fitting gets -1, which sets no slot."""
-        groups = f"cast(array({', '.join(map(literal, self.groups))}) AS array<string>)"
-        return rows.selectExpr("*", f"int(array_position({groups}, {WEATHER})) - 1 AS weather_index")
+    def weather_index(self) -> Column:
+        """The number of the row's weather group, from 0. With k fitted groups, an unseen one gets k."""
+        numbers = (F.when(F.col(WEATHER) == group, number) for number, group in enumerate(self.groups))
+        return F.coalesce(*numbers, F.lit(len(self.groups)))
 
-    def with_array(self, rows: DataFrame, name: str, scaled: bool = True) -> DataFrame:
-        """Add ``weather_index`` and the slots as the array column ``name``."""
-        values = ", ".join(slot.scaled if scaled else slot.unscaled for slot in self.slots)
-        return self.with_index(rows).selectExpr("*", f"cast(array({values}) AS array<double>) AS {name}")
+    def array(self, scaled: bool = True) -> Column:
+        """The slots as an array. A weather group unseen in fitting sets none of them."""
+        return F.array(*(slot.scaled() if scaled else slot.unscaled() for slot in self.slots)).cast("array<double>")
 
-    def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``, the scaled vector in MLlib's type. Stating its size spares MLlib a look at the data."""
-        vector = array_to_vector("_scaled").alias("features", metadata={"ml_attr": {"num_attrs": len(self.slots)}})
-        return self.with_array(rows, "_scaled").select("*", vector).drop("_scaled", "weather_index")
+    def vector(self) -> Column:
+        """The column ``features``: the scaled slots in MLlib's type. Stating its size spares MLlib a look at a row."""
+        return array_to_vector(self.array()).alias("features", metadata={"ml_attr": {"num_attrs": len(self.slots)}})
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the encoding in a folder, alone or beside its classifier."""
@@ -103,29 +104,25 @@ class FeatureEncoding:
 
 def _numeric_slot(feature: str, groups: Sequence[Row]) -> Slot:
     """Pool the groups' moments: the total spread is that within the groups plus that between their means."""
-    parts = [(group["size"], group[feature]) for group in groups]
-    total = sum(size for size, _ in parts)
-    low, high = min(part["low"] for _, part in parts), max(part["high"] for _, part in parts)
-    if low == high:
-        return Slot(feature, low, 0.0)
-    mean = sum(size * part["mean"] for size, part in parts) / total
-    spreads = (math.sqrt(size) * math.hypot(part["deviation"], part["mean"] - mean) for size, part in parts)
-    return Slot(feature, mean, math.hypot(*spreads) / math.sqrt(total - 1))
+    sizes = np.array([group["size"] for group in groups])
+    means, variances, lows, highs = np.array([group[feature] for group in groups]).T
+    if lows.min() == highs.max():
+        return Slot(feature, float(lows[0]), 0.0)
+    mean = float(np.average(means, weights=sizes))
+    squares = sizes @ (variances + (means - mean) ** 2)
+    return Slot(feature, mean, math.sqrt(squares / (sizes.sum() - 1)))
 
 
-def _weather_slot(index: int, group: Row, total: int) -> Slot:
+def _weather_slot(group: Row, total: int) -> Slot:
     size = group["size"]
     deviation = math.sqrt(size * (total - size) / (total * (total - 1))) if size < total else 0.0
-    return Slot(f"weather={group[WEATHER]}", size / total, deviation, index)
+    return Slot(f"weather={group[WEATHER]}", size / total, deviation, group[WEATHER])
 
 
 def fit_encoding(rows: DataFrame) -> FeatureEncoding:
     """Fit on model input in one pass. Only one row per weather group is collected."""
-    moments = (
-        f"struct(avg({name}) mean, stddev_pop({name}) deviation, min({name}) low, max({name}) high) AS {name}"
-        for name in NUMERIC_FEATURES
-    )
-    groups = aggregate(rows, [WEATHER], "count(*) AS size", "sum(label) AS severe", *moments).collect()
+    moments = (F.array(F.avg(name), F.var_pop(name), F.min(name), F.max(name)).alias(name) for name in NUMERIC_FEATURES)
+    groups = rows.groupBy(WEATHER).agg(F.count("*").alias("size"), F.sum("label").alias("severe"), *moments).collect()
     if not groups:
         return FeatureEncoding((), (), 0, tuple(Slot(feature, 0.0, 0.0) for feature in NUMERIC_FEATURES))
 
@@ -138,7 +135,7 @@ def fit_encoding(rows: DataFrame) -> FeatureEncoding:
         severe_count=sum(group["severe"] for group in groups),
         slots=(
             *(_numeric_slot(feature, groups) for feature in MEASURES.values()),
-            *(_weather_slot(index, group, total) for index, group in enumerate(groups)),
+            *(_weather_slot(group, total) for group in groups),
             _numeric_slot("duration_minutes", groups),
         ),
     )

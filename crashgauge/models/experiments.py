@@ -5,23 +5,28 @@ Each takes model input, stores it once with a checkpoint, and runs its fits side
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crashgauge.functions.chance import DEFAULT_SEED
 from crashgauge.models.classifiers import SeverityModel
 from crashgauge.models.scorecard import SCORECARD_COLUMNS, scorecard
 from crashgauge.models.training import TrainingSet, fit_forest, fit_logistic
 from crashgauge.operators.balancing import oversample
-from crashgauge.operators.basics import aggregate
-from crashgauge.operators.ranking import ROC_AREA, score_steps
+from crashgauge.operators.basics import row_count_column
+from crashgauge.operators.ranking import area_under_steps, score_steps
 from crashgauge.operators.sampling import sample_exactly
 from crashgauge.operators.splits import ACCIDENT_KEY, train_and_test, with_side
 from crashgauge.session import checkpoint, in_parallel, small_table
 
 SAMPLE_SIZES = (1_000, 10_000, 100_000)
 
+_COPY_KEY = (*ACCIDENT_KEY, "copy_no")
+_BACKTEST_SCHEMA = (
+    "test_year int, train_rows bigint, test_rows bigint, severe_rate double, mean_probability double, auc double"
+)
+
 
 def balancing_effect(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Logistic regression on the plain and on the balanced training side, judged on the same untouched test rows."""
@@ -31,18 +36,18 @@ def balancing_effect(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     def fit(name: str) -> SeverityModel:
         if name == "plain":
             return fit_logistic(TrainingSet.of(train))
-        balanced = checkpoint(oversample(train, seed=seed).rows())
-        return fit_logistic(TrainingSet.of(balanced, [*ACCIDENT_KEY, "copy_no"]))
+        return fit_logistic(TrainingSet.of(checkpoint(oversample(train, seed=seed).rows()), _COPY_KEY))
 
-    card = scorecard(in_parallel(rows.sparkSession, fit, ["plain", "balanced"]), test)
-    return card.selectExpr("model AS training_set", f"{rows.count()}L AS input_rows", *SCORECARD_COLUMNS)
+    return scorecard(in_parallel(rows.sparkSession, fit, ["plain", "balanced"]), test).select(
+        F.col("model").alias("training_set"), row_count_column("input_rows", rows.count()), *SCORECARD_COLUMNS
+    )
 
 
 def learning_curve(rows: DataFrame, sizes: Sequence[int] = SAMPLE_SIZES, seed: int = DEFAULT_SEED) -> DataFrame:
     """The test ROC area of forests fitted on nested samples of the training side, and on all of it."""
     rows = checkpoint(with_side(rows, seed=seed))
     train, test = train_and_test(rows)
-    input_rows, train_rows = rows.selectExpr("count(*)", "count_if(side = 'train')").first()
+    input_rows, train_rows = rows.select(F.count("*"), F.count_if(F.col("side") == "train")).first()
 
     def fit(size: int) -> SeverityModel:
         sample = sample_exactly(train, ACCIDENT_KEY, size, seed) if size < train_rows else train
@@ -51,38 +56,44 @@ def learning_curve(rows: DataFrame, sizes: Sequence[int] = SAMPLE_SIZES, seed: i
     # Samples that would hold the whole training side share one fit.
     actual = {**{str(size): min(size, train_rows) for size in sizes}, "all": train_rows}
     forests = in_parallel(rows.sparkSession, fit, set(actual.values()))
-    return scorecard({name: forests[size] for name, size in actual.items()}, test).selectExpr(
-        "model AS sample_name", f"{input_rows}L AS input_rows", "train_rows", "tn + fp + fn + tp AS test_rows", "auc"
+    return scorecard({name: forests[size] for name, size in actual.items()}, test).select(
+        F.col("model").alias("sample_name"), row_count_column("input_rows", input_rows), "train_rows", "test_rows", "auc"
     )
 
 
 def backtest(rows: DataFrame) -> DataFrame:
-    """For each ``year`` but the first: how a logistic model of all earlier years does on it."""
-    spark = rows.sparkSession
+    """For each ``year`` but the first: how a logistic model of all earlier years does on it.
+
+    The mean probability and the ROC area are null if those earlier years lack a label.
+    """
+    spark, year = rows.sparkSession, F.col("year")
     rows = checkpoint(rows)
-    # Years have four digits, which bounds what is collected here and below.
-    years = sorted(aggregate(rows, ["year"], "count(*) AS size", "avg(label) AS rate").collect())
-
-    def score_year(year: int) -> DataFrame | None:
-        model = fit_logistic(TrainingSet.of(rows.where(f"year < {year}")))
-        if not model.encoding.has_both_labels:
-            return None
-        return model.predict(rows.where(f"year = {year}")).selectExpr("year", "label", "score")
-
-    per_year = in_parallel(spark, score_year, [row["year"] for row in years[1:]])
-    scored = [scores for scores in per_year.values() if scores is not None]
-    results = {}
-    if scored:
-        steps = score_steps(reduce(DataFrame.union, scored), ["year"])
-        mean_score = "sum(score * (positives + negatives)) / sum(positives + negatives)"
-        results = {year: figures for year, *figures in aggregate(steps, ["year"], mean_score, ROC_AREA).collect()}
-
-    earlier_rows = accumulate(row["size"] for row in years[:-1])
-    return small_table(
-        spark,
-        [
-            (year, train_rows, size, rate, *results.get(year, (None, None)))
-            for (year, size, rate), train_rows in zip(years[1:], earlier_rows, strict=True)
-        ],
-        "test_year int, train_rows bigint, test_rows bigint, severe_rate double, mean_probability double, auc double",
+
+    def score_year(test_year: int) -> DataFrame:
+        model = fit_logistic(TrainingSet.of(rows.where(year < test_year)))
+        return model.predict(rows.where(year == test_year)).select(
+            year.alias("test_year"),
+            row_count_column("train_rows", model.encoding.row_count),
+            F.lit(model.encoding.has_both_labels).alias("fitted"),
+            "label",
+            "score",
+        )
+
+    # Years have four digits, which bounds what is collected.
+    test_years = sorted(found["year"] for found in rows.select(year).distinct().collect())[1:]
+    if not test_years:
+        return small_table(spark, [], _BACKTEST_SCHEMA)
+
+    scored = reduce(DataFrame.union, in_parallel(spark, score_year, test_years).values())
+    by, fitted, tied = ["test_year", "train_rows", "fitted"], F.col("fitted"), F.col("positives") + F.col("negatives")
+    return (
+        score_steps(scored, by)
+        .groupBy(*by)
+        .agg(
+            F.sum(tied).alias("test_rows"),
+            (F.sum("positives") / F.sum(tied)).alias("severe_rate"),
+            F.when(fitted, F.sum(F.col("score") * tied) / F.sum(tied)).alias("mean_probability"),
+            F.when(fitted, area_under_steps()).alias("auc"),
+        )
+        .drop("fitted")
     )

@@ -2,35 +2,38 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crashgauge.functions.metrics import log_loss
 from crashgauge.models.classifiers import Forest, LinearModel
 from crashgauge.models.encoding import WEATHER
 from crashgauge.models.training import TrainingSet, fit_logistic
-from crashgauge.operators.basics import aggregate
 from crashgauge.schema import NUMERIC_FEATURES
 from crashgauge.session import in_parallel
 
 _ALL_COLUMNS = frozenset({*NUMERIC_FEATURES, WEATHER})
 _ROAD_COLUMNS = frozenset({"distance", "duration_minutes"})
 
-FEATURE_SETS = {"none": frozenset(), "road": _ROAD_COLUMNS, "weather": _ALL_COLUMNS - _ROAD_COLUMNS, "all": _ALL_COLUMNS}
+FEATURE_SETS = {
+    "none": frozenset(),
+    "road": _ROAD_COLUMNS,
+    "weather": _ALL_COLUMNS - _ROAD_COLUMNS,
+    "all": _ALL_COLUMNS,
+}
 
 CONVERGED_ITERATIONS = 1_000
 CONVERGED_TOLERANCE = 1e-9
 
 
-def unscaled_weights(model: LinearModel) -> dict[str, float]:
-    """A linear model's weight per unscaled unit of each feature.
+def effects(model: LinearModel) -> dict[str, float]:
+    """A linear model's weight per unit of each numeric feature, and its margin at zero for each weather group.
 
     Every row has exactly one weather slot set, so only the sum of the intercept and a slot's weight is determined.
-    That sum is reported for each group.
     """
-    weights = {}
-    for slot, weight in zip(model.encoding.slots, model.weights, strict=True):
-        per_unit = weight / slot.deviation if slot.deviation else 0.0
-        weights[slot.feature] = per_unit + model.intercept if slot.column == WEATHER else per_unit
-    return weights
+    return {
+        slot.feature: model.weights[slot.feature] + (0.0 if slot.group is None else model.intercept)
+        for slot in model.encoding.slots
+    }
 
 
 def importances(forest: Forest) -> dict[str, float]:
@@ -44,13 +47,11 @@ def importances(forest: Forest) -> dict[str, float]:
 
 def fit_per_weather(model: LinearModel, rows: DataFrame) -> DataFrame:
     """Per weather group: observed severe rate, mean predicted chance and log loss of a logistic model."""
-    return aggregate(
-        model.predict(rows),
-        [WEATHER],
-        "count(*) AS row_count",
-        "avg(label) AS severe_rate",
-        "avg(score) AS mean_probability",
-        f"avg({log_loss('margin', 'label')}) AS log_loss",
+    return model.predict(rows).groupBy(WEATHER).agg(
+        F.count("*").alias("row_count"),
+        F.avg("label").alias("severe_rate"),
+        F.avg("score").alias("mean_probability"),
+        F.avg(log_loss(F.col("margin"), F.col("label"))).alias("log_loss"),
     )
 
 
@@ -59,10 +60,11 @@ def least_log_losses(training: TrainingSet) -> dict[str, float]:
     if not training.encoding.has_both_labels:
         return dict.fromkeys(FEATURE_SETS, 0.0)
 
-    def loss(columns: frozenset[str]) -> float:
-        model = fit_logistic(training.only(columns), CONVERGED_ITERATIONS, CONVERGED_TOLERANCE)
-        return model.predict(training.rows).selectExpr(f"avg({log_loss('margin', 'label')})").first()[0]
+    def fit(columns: frozenset[str]) -> LinearModel:
+        return fit_logistic(training.only(columns), CONVERGED_ITERATIONS, CONVERGED_TOLERANCE)
 
-    reached = in_parallel(training.rows.sparkSession, loss, FEATURE_SETS.values())
+    models = in_parallel(training.rows.sparkSession, fit, FEATURE_SETS.values())
+    losses = training.rows.select(*(F.avg(log_loss(model.margin(), F.col("label"))) for model in models.values()))
+    reached = dict(zip(models, losses.first(), strict=True))
     # What a part of the features reaches, all of them reach too, with the other weights at 0.
     return {name: min(reached[part] for part in reached if part <= columns) for name, columns in FEATURE_SETS.items()}

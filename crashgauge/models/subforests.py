@@ -12,8 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-
-from crashgauge.operators.basics import aggregate
+from pyspark.sql import functions as F
 
 # Votes are whole numbers, so that their sum does not depend on the order in which the groves arrive.
 FULL_VOTE = 2**40
@@ -32,17 +31,18 @@ class _Nodes(NamedTuple):
 
 def _read_nodes(spark: SparkSession, grove_folder: str) -> _Nodes:
     """Read MLlib's node table. It has fewer than 2^(depth + 1) rows per tree, however many rows were fitted."""
-    saved = spark.read.parquet(f"{grove_folder}/data").selectExpr("treeID", "nodeData.*")
-    table = saved.selectExpr(
+    saved = spark.read.parquet(f"{grove_folder}/data").select("treeID", "nodeData.*")
+    mild, severe = F.get("impurityStats", 0), F.get("impurityStats", 1)
+    table = saved.select(
         "treeID",
         "id",
-        "if(leftChild < 0, 0, leftChild - id) AS to_left",
-        "if(leftChild < 0, 0, rightChild - id) AS to_right",
-        "greatest(split.featureIndex, 0) AS feature",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D) AS severe_share",
-    ).toArrow()
-    ordered = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+        (F.greatest("leftChild", "id") - F.col("id")).alias("to_left"),
+        (F.greatest("rightChild", "id") - F.col("id")).alias("to_right"),
+        F.greatest("split.featureIndex", F.lit(0)).alias("feature"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        F.try_divide(severe, mild + severe).alias("severe_share"),
+    )
+    ordered = table.fillna(0).toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
     _, ids, to_left, to_right, *facts = (column.to_numpy() for column in ordered.columns)
     position = np.arange(len(ids), dtype=np.int32)
     return _Nodes(position[ids == 0], position + to_left, position + to_right, *facts)
@@ -88,8 +88,8 @@ def grove_votes(rows: DataFrame, grove_folder: str, depths: Sequence[int]) -> Da
             kept = {name: batch[name] for name in batch.column_names if name != "scaled"}
             yield pa.record_batch(kept | {f"votes_{depth}": sums for depth, sums in zip(depths, totals.T, strict=True)})
 
-    schema = rows.drop("scaled").selectExpr("*", *(f"0L AS votes_{depth}" for depth in depths)).schema
-    return rows.mapInArrow(vote, schema.toNullable())
+    voted = rows.drop("scaled").withColumns({f"votes_{depth}": F.lit(None).cast("bigint") for depth in depths})
+    return rows.mapInArrow(vote, voted.schema.toNullable())
 
 
 def score_subforests(
@@ -99,10 +99,10 @@ def score_subforests(
 
     Each grove's votes are listed under the size of the forest that ends with it. The columns ``row`` identify a row.
     """
-    ballots = reduce(DataFrame.union, (part.selectExpr("*", f"{end} AS grove_end") for end, part in votes.items()))
-    scores = ", ".join(
-        f"struct({trees} AS num_trees, {depth} AS max_depth, "
-        f"sum(votes_{depth}) FILTER (WHERE grove_end <= {trees}) / {trees * FULL_VOTE}L AS score)"
-        for trees, depth in settings
-    )
-    return aggregate(ballots, row, f"array({scores}) AS scores").selectExpr(*row, "inline(scores)")
+    ballots = reduce(DataFrame.union, (part.withColumn("grove_end", F.lit(end)) for end, part in votes.items()))
+    scores = []
+    for trees, depth in settings:
+        total = F.sum(F.when(F.col("grove_end") <= trees, F.col(f"votes_{depth}")))
+        scores.append(F.struct(F.lit(trees), F.lit(depth), total / (trees * FULL_VOTE)))
+    per_row = ballots.groupBy(*row).agg(F.array(*scores).alias("scores"))
+    return per_row.select(*row, F.inline("scores").alias("num_trees", "max_depth", "score"))

@@ -33,12 +33,13 @@ FOREST_BINS = 32
 # A linear fit runs a job per iteration, in which this many rows take about as long as scheduling their task.
 LINEAR_PARTITION_ROWS = 150_000
 # From this size on, the partitions of the input are full enough as they are, and a linear fit shuffles nothing.
-LINEAR_REGROUP_LIMIT = 10_000_000
+LINEAR_REGROUP_LIMIT = 2_000_000
 
 # Every partition sends a histogram for every tree node, which costs as much as sending this many rows down the tree.
 ROWS_PER_HISTOGRAM = 50
 FOREST_PARTITION_ROWS = 250_000
 SMALL_FOREST_PARTITIONS = 8
+MAX_FOREST_PARTITIONS = 100_000
 
 # MLlib keeps all growing trees in the application's memory and handles their nodes in one thread. A deep forest is
 # therefore grown in groves, of which as many run side by side as hold this many rows between them.
@@ -46,7 +47,7 @@ GROVE_TREES = 25
 SIDE_BY_SIDE_ROWS = 3_000_000
 SIDE_BY_SIDE_GROVES = 12
 
-# The margin of a linear model that saw one label only; as log odds, certainty to double precision.
+# The log odds of a logistic model that saw one label only: certainty, to double precision.
 _SURE_MARGIN = 40.0
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -62,7 +63,7 @@ class TrainingSet:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str] = ACCIDENT_KEY) -> Self:
         """Learn the encoding. Every fit reads ``rows`` again, so they should be stored or checkpointed."""
-        return cls(rows.selectExpr(*key, *MODEL_COLUMNS), key, fit_encoding(rows))
+        return cls(rows.select(*key, *MODEL_COLUMNS), key, fit_encoding(rows))
 
     @property
     def size(self) -> int:
@@ -75,8 +76,8 @@ class TrainingSet:
 
     def vectors(self) -> DataFrame:
         """``label`` and ``features`` as MLlib takes them."""
-        label = F.expr("double(label)").alias("label", metadata=_TWO_CLASSES)
-        return self.encoding.with_vectors(self.rows).select(label, "features")
+        label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
+        return self.rows.select(label, self.encoding.vector())
 
     def arranged_vectors(self, partitions: int) -> DataFrame:
         """The vectors in partitions and an order that follow from the keys, so that a fit ignores the input's layout.
@@ -87,25 +88,34 @@ class TrainingSet:
         return checkpoint(replace(self, rows=arranged).vectors())
 
 
+def _best_constant_margin(kind: str, severe_rate: float) -> float:
+    if kind == "svm":
+        return 1.0 if severe_rate > 0.5 else -1.0
+    if severe_rate in (0, 1):
+        return _SURE_MARGIN if severe_rate else -_SURE_MARGIN
+    return math.log(severe_rate / (1 - severe_rate))
+
+
 def _fit_linear(kind: str, estimator: LogisticRegression | LinearSVC, training: TrainingSet) -> LinearModel:
     encoding = training.encoding
-    if not encoding.has_both_labels:
-        margin = _SURE_MARGIN if encoding.severe_count else -_SURE_MARGIN
-        return LinearModel(kind, encoding, (0.0,) * len(encoding.slots), margin)
+    weights = {slot.feature: 0.0 for slot in encoding.slots}
+    if not encoding.can_tell_labels_apart:
+        return LinearModel(kind, encoding, weights, _best_constant_margin(kind, encoding.severe_rate))
+
     if training.size >= LINEAR_REGROUP_LIMIT:
         fitted = estimator.fit(training.vectors())
     else:
         fitted = estimator.fit(training.arranged_vectors(math.ceil(training.size / LINEAR_PARTITION_ROWS)))
-    return LinearModel(kind, encoding, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+    for slot, per_deviation in zip(encoding.slots, fitted.coefficients.toArray().tolist(), strict=True):
+        if slot.deviation:
+            weights[slot.feature] = per_deviation / slot.deviation
+    return LinearModel(kind, encoding, weights, fitted.intercept)
 
 
 def fit_logistic(
     training: TrainingSet, max_iterations: int = MAX_ITERATIONS, tolerance: float = TOLERANCE
 ) -> LinearModel:
     """Logistic regression with an intercept and no penalty."""
-    encoding = training.encoding
-    if encoding.has_both_labels and not encoding.slots:
-        return LinearModel("logistic", encoding, (), math.log(encoding.severe_rate / (1 - encoding.severe_rate)))
     estimator = LogisticRegression(maxIter=max_iterations, tol=tolerance, family="binomial")
     return _fit_linear("logistic", estimator, training)
 
@@ -151,14 +161,15 @@ def groves_at_once(training: TrainingSet) -> int:
 def forest_vectors(training: TrainingSet, depth: int) -> DataFrame:
     """The vectors in partitions of bounded size, or in smaller ones where those are worth their histograms."""
     worthwhile = min(training.size // (ROWS_PER_HISTOGRAM * 2**depth), SMALL_FOREST_PARTITIONS)
-    return training.arranged_vectors(max(worthwhile, math.ceil(training.size / FOREST_PARTITION_ROWS)))
+    needed = min(math.ceil(training.size / FOREST_PARTITION_ROWS), MAX_FOREST_PARTITIONS)
+    return training.arranged_vectors(max(worthwhile, needed))
 
 
 def fit_forest(
     training: TrainingSet, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = DEFAULT_SEED
 ) -> Forest:
     """A random forest, which depends on the rows and the seed but not on the cluster or the input's partitioning."""
-    if not training.encoding.has_both_labels:
+    if not training.encoding.can_tell_labels_apart:
         return Forest(training.encoding, ())
     vectors = forest_vectors(training, depth)
     groves = plan_groves([trees], depth)

@@ -4,16 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashgauge.functions.chance import DEFAULT_SEED
-from crashgauge.functions.severity import HAS_CLASS, LABEL, SEVERITY_CLASS
-from crashgauge.functions.values import identifier
-from crashgauge.operators.basics import aggregate, repeat_rows
+from crashgauge.functions.severity import binary_label, has_class, severity_class
+from crashgauge.operators.basics import CONTENT_HASH, repeat_rows, with_content_hash
 from crashgauge.operators.cleaning import drop_incomplete
 from crashgauge.operators.sampling import draw_with_replacement, histogram, pool_bucket, sample_exactly
-from crashgauge.operators.splits import ACCIDENT_KEY, goes_to_train
+from crashgauge.operators.splits import ACCIDENT_KEY, CONTENT_KEY, goes_to_train
 from crashgauge.session import checkpoint
 
 DEFAULT_SAMPLE_SIZE = 10_000
@@ -26,13 +25,13 @@ class NoSevereRows(ValueError):
 
 def classified(reports: DataFrame) -> DataFrame:
     """The complete reports that are mild or severe, with their ``label``."""
-    return drop_incomplete(reports).where(HAS_CLASS).selectExpr("*", f"{LABEL} AS label")
+    return drop_incomplete(reports).where(has_class()).withColumn("label", binary_label())
 
 
 def with_class_sizes(reports: DataFrame) -> DataFrame:
     """The ``classified`` reports with their ``severity_class`` and its ``class_size``."""
-    members = classified(reports).selectExpr("*", f"{SEVERITY_CLASS} AS severity_class")
-    two_sizes = aggregate(members, ["severity_class"], "count(*) AS class_size")
+    members = classified(reports).withColumn("severity_class", severity_class())
+    two_sizes = members.groupBy("severity_class").agg(F.count("*").alias("class_size"))
     return members.join(F.broadcast(two_sizes), "severity_class")
 
 
@@ -52,39 +51,47 @@ class Oversampling:
 
     def rows(self) -> DataFrame:
         """The 2m rows of the balanced set; ``copy_no`` numbers those of one input row from 1."""
-        mild = self.mild.selectExpr("*", "1L AS copy_no")
-        return mild.unionByName(self._repeat(self.severe, "copies")).drop("copies")
+        severe = self._severe_copies(F.col("copies")).drop("copies")
+        return self.mild.withColumnRenamed("copies", "copy_no").unionByName(severe)
+
+    def per_severity(self) -> DataFrame:
+        """Per severity level: the rows before and after balancing, and those that were never drawn."""
+        return self.counted().groupBy("severity").agg(
+            F.count("*").alias("rows_before"),
+            F.sum("copies").alias("rows_after"),
+            F.count_if(F.col("copies") == 0).alias("left_out"),
+        )
 
     def split_copies(self, seed: int = DEFAULT_SEED) -> DataFrame:
         """Split the balanced rows one by one, and count for each input row its copies on either side."""
-        in_train = goes_to_train([*self.key, "copy_no"], seed)
-        row = [*self.key, "label"]
-        mild = self.mild.selectExpr("*", "1L AS copy_no").selectExpr(
-            *row, f"bigint({in_train}) AS train_copies", f"bigint(NOT {in_train}) AS test_copies"
+        copies, in_train = F.col("copies"), goes_to_train([*self.key, "copy_no"], seed)
+        sides = {"train_copies": (copies > 0) & in_train, "test_copies": (copies > 0) & ~in_train}
+        mild = self.mild.withColumn("copy_no", copies).select(
+            *self.key, "label", *(on_side.cast("bigint").alias(name) for name, on_side in sides.items())
         )
         # A row that was never drawn gets one stand-in copy, which counts on neither side.
-        severe = aggregate(
-            self._repeat(self.severe, "greatest(copies, 1)"),
-            row,
-            f"count_if(copies > 0 AND {in_train}) AS train_copies",
-            f"count_if(copies > 0 AND NOT {in_train}) AS test_copies",
+        severe = (
+            self._severe_copies(F.greatest(copies, F.lit(1)))
+            .groupBy(*self.key, "label")
+            .agg(*(F.count_if(on_side).alias(name) for name, on_side in sides.items()))
         )
-        return mild.unionByName(severe).selectExpr("*", "train_copies > 0 AND test_copies > 0 AS leaked")
+        return mild.unionByName(severe).withColumn("leaked", F.least(*sides) > 0)
 
-    def _repeat(self, severe: DataFrame, times: str) -> DataFrame:
+    def _severe_copies(self, times: Column) -> DataFrame:
         # Uniform draws leave every count close to the mean.
-        return repeat_rows(severe, self.key, times, self.mild_count // max(self.severe_count, 1))
+        return repeat_rows(self.severe, self.key, times, self.mild_count // max(self.severe_count, 1))
 
 
 def oversample(labelled: DataFrame, key: Sequence[str] = ACCIDENT_KEY, seed: int = DEFAULT_SEED) -> Oversampling:
     """Balance rows that have a unique key and a ``label``. One pass sizes both classes and the pool's buckets."""
-    bucket_sizes = histogram(labelled, f"if(label = 1, {pool_bucket(key)}, NULL)")
+    is_severe = F.col("label") == 1
+    bucket_sizes = histogram(labelled, F.when(is_severe, pool_bucket(key)))
     mild_count = bucket_sizes.pop(None, 0)
     if mild_count and not bucket_sizes:
         raise NoSevereRows(f"cannot balance {mild_count} mild accidents: there is no severe one")
-    drawn = draw_with_replacement(labelled.where("label = 1"), key, mild_count, seed, bucket_sizes)
+    drawn = draw_with_replacement(labelled.where(is_severe), key, mild_count, seed, bucket_sizes)
     return Oversampling(
-        mild=labelled.where("label = 0").selectExpr("*", "1L AS copies"),
+        mild=labelled.where(~is_severe).withColumn("copies", F.lit(1).cast("bigint")),
         severe=drawn.withColumnRenamed("draws", "copies"),
         key=key,
         mild_count=mild_count,
@@ -92,39 +99,38 @@ def oversample(labelled: DataFrame, key: Sequence[str] = ACCIDENT_KEY, seed: int
     )
 
 
+def _choose_records(hashed: DataFrame, size: int, seed: int) -> DataFrame:
+    """The content hashes of the records in the sample, each with the ``_times`` that it appears there."""
+    copies, is_severe = F.col("count"), F.col("label") == 1
+    counted = checkpoint(hashed.groupBy("label", *CONTENT_HASH).count())
+    totals = counted.select(F.sum(F.when(~is_severe, copies)), F.count_if(is_severe), F.max(copies)).first()
+    mild_count, severe_records, most_copies = (total or 0 for total in totals)
+    if mild_count and not severe_records:
+        raise NoSevereRows(f"cannot balance {mild_count} mild records: there is no severe one")
+
+    size = min(size, 2 * mild_count)
+    severe_rows = int(np.random.RandomState(seed % 2**32).hypergeometric(mild_count, mild_count, size)) if size else 0
+    tickets = repeat_rows(counted, CONTENT_HASH, copies, most_copies)
+    mild = sample_exactly(tickets.where(~is_severe), CONTENT_KEY, size - severe_rows, seed)
+    severe = draw_with_replacement(tickets.where(is_severe), CONTENT_KEY, severe_rows, seed).where("draws > 0")
+    drawn = mild.withColumn("draws", F.lit(1)).unionByName(severe)
+    return checkpoint(drawn.groupBy(*CONTENT_HASH).agg(F.sum("draws").alias("_times")))
+
+
 def balanced_sample(records: DataFrame, size: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """A uniform sample of min(``size``, 2m) rows of the balanced set, for records that have no key and may repeat.
 
     The balanced set itself is never built. The number of severe rows in such a sample is hypergeometric, and those
-    rows are independent draws, so only that many are drawn. Records are chosen by a 128-bit hash of their values,
-    and only the chosen ones are shuffled whole. ``records`` is read twice.
+    rows are independent draws, so only that many are drawn. Records are chosen by a hash of their values, and only
+    the chosen ones are shuffled whole. ``records`` is read twice.
     """
-    content = ["_hash_a", "_hash_b"]
-    values = [identifier(name) for name in records.columns]
-    hashed = classified(records).selectExpr(
-        "*", *(f"xxhash64('{name}', {', '.join(values)}) AS {name}" for name in content)
-    )
-    counted = checkpoint(aggregate(hashed, ["label", *content], "count(*) AS copies"))
-    mild_count, severe_count, most_copies = counted.selectExpr(
-        "sum(copies) FILTER (WHERE label = 0)", "sum(copies) FILTER (WHERE label = 1)", "max(copies)"
-    ).first()
-    if not mild_count or size == 0:
-        return records.where("false")
-    if not severe_count:
-        raise NoSevereRows(f"cannot balance {mild_count} mild records: there is no severe one")
-
-    size = min(size, 2 * mild_count)
-    severe_rows = int(np.random.RandomState(seed % 2**32).hypergeometric(mild_count, mild_count, size))
-    tickets, ticket_key = repeat_rows(counted, content, "copies", most_copies), [*content, "copy_no"]
-    mild = sample_exactly(tickets.where("label = 0"), ticket_key, size - severe_rows, seed)
-    severe = draw_with_replacement(tickets.where("label = 1"), ticket_key, severe_rows, seed).where("draws > 0")
-    chosen = checkpoint(
-        aggregate(mild.selectExpr("*", "1L AS draws").unionByName(severe), content, "sum(draws) AS _times")
-    )
-
-    chosen_count, most_times = chosen.selectExpr("count(*)", "max(_times)").first()
-    if chosen_count <= BROADCAST_LIMIT_ROWS:
-        originals = hashed.join(F.broadcast(chosen), content).distinct()
+    if size < 0:
+        raise ValueError(f"a sample cannot have {size} rows")
+    content, hashed = list(CONTENT_HASH), with_content_hash(classified(records))
+    chosen = _choose_records(hashed, size, seed)
+    if size <= BROADCAST_LIMIT_ROWS:
+        originals = hashed.join(F.broadcast(chosen), content).dropDuplicates([*content, "_times"])
     else:
-        originals = hashed.distinct().join(chosen, content)
-    return repeat_rows(originals, content, "_times", most_times).selectExpr(*values)
+        originals = hashed.dropDuplicates(content).join(chosen, content)
+    most_times = chosen.select(F.max("_times")).first()[0] or 0
+    return repeat_rows(originals, content, F.col("_times"), most_times).select(*records.columns)

@@ -1,28 +1,37 @@
 """Small DataFrame idioms that the other operators share."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 * 2**20
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+SMALLEST_SHARE_BYTES = 2**19
 COPIES_IN_PLACE = 128
 MAX_SKETCHING_TASKS = 16_384
 
+CONTENT_HASH = ("content_a", "content_b")
 
-def aggregate(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
-    """``groupBy`` and ``agg`` with SQL text, as ``selectExpr`` is to ``select``."""
-    return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, aggregates))
 
-
-def compute_once(rows: DataFrame, **columns: str) -> DataFrame:
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that are evaluated once per row.
 
     Catalyst copies a plain column's expression into every filter on it. It does not look into a generator.
     """
-    fields = ", ".join(f"'{name}', {expression}" for name, expression in columns.items())
-    return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
+    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(fields)))
+
+
+def null_unless(rows: DataFrame, condition: Column, columns: Iterable[str]) -> DataFrame:
+    """Keep the values of ``columns`` where the condition holds, and make them null elsewhere."""
+    return rows.withColumns({name: F.when(condition, F.col(name)) for name in columns})
+
+
+def row_count_column(name: str, count: int) -> Column:
+    """A known number of rows as a column of the type that ``count`` has."""
+    return F.lit(count).cast("bigint").alias(name)
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -39,6 +48,13 @@ def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) ->
     return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
 
 
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out a table whose files are too small to give every core a split, ahead of costly work on each row."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, size_in_bytes(rows)
+    shares = min(cores, size // SMALLEST_SHARE_BYTES)
+    return rows.repartition(shares, key) if shares > 2 * math.ceil(size / SMALLEST_SPLIT_BYTES) else rows
+
+
 def merge_splits(rows: DataFrame) -> DataFrame:
     """Let each task read several input splits if there are very many, without a shuffle.
 
@@ -47,26 +63,25 @@ def merge_splits(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MAX_SKETCHING_TASKS)
 
 
-def repeat_rows(rows: DataFrame, key: Sequence[str], times: str, largest: int) -> DataFrame:
-    """Repeat each row as often as its column ``times`` says; ``copy_no`` numbers the copies from 1.
+def with_content_hash(rows: DataFrame) -> DataFrame:
+    """Add ``CONTENT_HASH``: 128 bits that are the same for equal rows without nulls, and differ for any others."""
+    return rows.select("*", *(F.xxhash64(F.lit(name), "*").alias(name) for name in CONTENT_HASH))
+
+
+def repeat_rows(rows: DataFrame, key: Sequence[str], times: Column, largest: int) -> DataFrame:
+    """Repeat each row as often as ``times`` says; ``copy_no`` numbers the copies from 1.
 
     ``largest`` is about the greatest count, and only shapes the plan. If it is high, the copies of a row are made in
     runs that are dealt out over the cluster, so that one much-repeated row is not one task's work.
     """
-    wanted = rows.where(f"{times} > 0")
+    wanted, one = rows.where(times > 0), F.lit(1).cast("bigint")
     if largest <= COPIES_IN_PLACE:
-        return wanted.selectExpr("*", f"explode(sequence(1L, {times})) AS copy_no")
-    run = max(COPIES_IN_PLACE, math.isqrt(largest))
+        return wanted.withColumn("copy_no", F.explode(F.sequence(one, times)))
+    run, first = max(COPIES_IN_PLACE, math.isqrt(largest)), F.col("_first")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        wanted.selectExpr("*", f"explode(sequence(1L, {times}, {run}L)) AS _first")
+        wanted.withColumn("_first", F.explode(F.sequence(one, times, F.lit(run))))
         .repartition(partitions, *key, "_first")
-        .selectExpr("*", f"explode(sequence(_first, least(_first + {run - 1}, {times}))) AS copy_no")
+        .withColumn("copy_no", F.explode(F.sequence(first, F.least(first + (run - 1), times))))
         .drop("_first")
     )
-
-
-def unpivot(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
-    """One row per input row and column, with the column's name in ``name`` and its content in ``value``."""
-    pairs = ", ".join(f"'{column}', {column}" for column in columns)
-    return rows.selectExpr(*keep, f"stack({len(columns)}, {pairs}) AS ({name}, value)")

@@ -2,46 +2,47 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from crashgauge.functions.severity import SEVERITY_CLASS
+from crashgauge.functions.severity import severity_class
 from crashgauge.functions.times import wall_clock
-from crashgauge.functions.values import identifier, is_present
-from crashgauge.operators.basics import aggregate
+from crashgauge.functions.values import all_of, is_present
 from crashgauge.schema import REPORT_COLUMNS
 
 
-def _is_complete(rows: DataFrame, columns: Collection[str] | None = None) -> str:
+def is_complete(rows: DataFrame, columns: Collection[str] | None = None) -> Column:
+    """True for the rows with no null or NaN in any column, or in any of ``columns``."""
     kinds = dict(rows.dtypes)
-    return " AND ".join(is_present(identifier(name), kinds[name]) for name in columns or kinds)
+    return all_of(is_present(name, kinds[name]) for name in columns or kinds)
 
 
 def drop_incomplete(rows: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
-    """Keep the rows with no null or NaN in any column, or in any of ``columns``.
-
-    Unlike ``dropna``, the null tests reach the Parquet scan.
-    """
-    return rows.where(_is_complete(rows, columns))
+    """Keep the complete rows. Unlike with ``dropna``, the null tests reach the Parquet scan."""
+    return rows.where(is_complete(rows, columns))
 
 
 def missing_values(reports: DataFrame) -> DataFrame:
     """Per report column: the rows that lack it, and those that lack nothing else."""
-    gaps = reports.selectExpr(*(f"NOT {is_present(name, kind)} AS {name}" for name, kind in REPORT_COLUMNS.items()))
-    gap_count = " + ".join(f"int({name})" for name in REPORT_COLUMNS)
-    per_column = ", ".join(
-        f"struct('{name}' AS column_name, count_if({name}) AS missing_count, "
-        f"count_if({name} AND one_gap) AS sole_cause_count, try_divide(count_if({name}), count(*)) AS missing_share)"
-        for name in REPORT_COLUMNS
+    gaps = reports.select(*((~is_present(name, kind)).alias(name) for name, kind in REPORT_COLUMNS.items()))
+    gap_count = sum(F.col(name).cast("int") for name in REPORT_COLUMNS)
+    one_gap, row_count = F.col("one_gap"), F.count("*")
+    per_column = (
+        F.struct(F.lit(name), F.count_if(name), F.count_if(F.col(name) & one_gap), row_count) for name in REPORT_COLUMNS
+    )
+    return (
+        gaps.withColumn("one_gap", gap_count == 1)
+        .select(F.array(*per_column).alias("columns"))
+        .select(F.inline("columns").alias("column_name", "missing_count", "sole_cause_count", "row_count"))
+        .withColumn("missing_share", F.try_divide("missing_count", "row_count"))
+        .drop("row_count")
     )
-    totals = gaps.selectExpr("*", f"{gap_count} = 1 AS one_gap").selectExpr(f"array({per_column}) AS columns")
-    return totals.selectExpr("inline(columns)")
 
 
 def cleaning_loss(reports: DataFrame) -> DataFrame:
     """Per year and severity class: how many reports there are, and how many survive ``drop_incomplete``."""
-    return aggregate(
-        reports,
-        [f"year({wall_clock('start_time')}) AS start_year", f"{SEVERITY_CLASS} AS severity_class"],
-        "count(*) AS row_count",
-        f"count_if({_is_complete(reports)}) AS kept_count",
-    ).selectExpr("*", "kept_count / row_count AS kept_share")
+    return (
+        reports.groupBy(F.year(wall_clock("start_time")).alias("start_year"), severity_class().alias("severity_class"))
+        .agg(F.count("*").alias("row_count"), F.count_if(is_complete(reports)).alias("kept_count"))
+        .withColumn("kept_share", F.col("kept_count") / F.col("row_count"))
+    )

@@ -11,38 +11,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashgauge.functions.chance import DEFAULT_SEED, random_bits
-from crashgauge.functions.metrics import METRICS, OUTCOMES, outcome_counts, rounded_metrics
-from crashgauge.operators.basics import aggregate
+from crashgauge.functions.metrics import METRIC_DECIMALS, OUTCOMES, metric_values, outcome_counts
 
 RESAMPLES = 4_000
+INTERVAL_ENDS = {"low_value": 0.025, "high_value": 0.975}
 
 
 def count_outcomes(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The counts tn, fp, fn and tp per group."""
-    return aggregate(predictions, by, *outcome_counts())
+    return predictions.groupBy(*by).agg(*outcome_counts())
 
 
 def sum_outcomes(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add up outcome counts into coarser groups."""
-    return aggregate(outcomes, by, *(f"sum({name}) AS {name}" for name in OUTCOMES))
+    return outcomes.groupBy(*by).agg(*(F.sum(name).alias(name) for name in OUTCOMES))
 
 
 def with_metrics(outcomes: DataFrame, swapped: bool = False) -> DataFrame:
-    """Add accuracy, precision, recall and F1, rounded, to outcome counts.
+    """Add accuracy, precision, recall and F1, rounded half up, to outcome counts.
 
     ``swapped`` takes predictions for labels and labels for predictions, which exchanges fp with fn and precision with
     recall. That reproduces the figures of tools that were handed their pairs in the wrong order.
     """
     if swapped:
-        exchange = {"fp": "fn AS fp", "fn": "fp AS fn"}
-        outcomes = outcomes.selectExpr(*(exchange.get(name, name) for name in outcomes.columns))
-    return outcomes.selectExpr("*", *rounded_metrics())
+        outcomes = outcomes.withColumns({"fp": F.col("fn"), "fn": F.col("fp")})
+    return outcomes.withColumns({name: F.round(value, METRIC_DECIMALS) for name, value in metric_values().items()})
 
 
 def matrix_cells(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Outcome counts as four rows per group: label, prediction and ``row_count``."""
-    cells = ", ".join(f"{label}, {prediction}, {name}" for name, (label, prediction) in OUTCOMES.items())
-    return outcomes.selectExpr(*by, f"stack({len(OUTCOMES)}, {cells}) AS (label, prediction, row_count)")
+    cells = [part for name, cell in OUTCOMES.items() for part in (*map(F.lit, cell), name)]
+    return outcomes.select(*by, F.stack(F.lit(len(OUTCOMES)), *cells).alias("label", "prediction", "row_count"))
 
 
 def bootstrap_intervals(outcomes: DataFrame, by: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
@@ -59,16 +58,12 @@ def bootstrap_intervals(outcomes: DataFrame, by: Sequence[str], seed: int = DEFA
             for group_seed, counts in zip(seeds, observed, strict=True)
         )
 
-    drawn = resample(F.expr(random_bits("bootstrap", seed, by)), F.array(*OUTCOMES))
-    resamples = outcomes.select("*", F.explode(drawn).alias("drawn")).selectExpr(
-        *by,
-        *(f"{formula} AS observed_{metric}" for metric, formula in METRICS.items()),
-        *(f"drawn[{position}] AS {name}" for position, name in enumerate(OUTCOMES)),
-    )
-    values = ", ".join(f"'{metric}', observed_{metric}, {formula}" for metric, formula in METRICS.items())
-    return aggregate(
-        resamples.selectExpr(*by, f"stack({len(METRICS)}, {values}) AS (metric, estimate, value)"),
-        [*by, "metric", "estimate"],
-        "percentile_disc(0.025) WITHIN GROUP (ORDER BY value) AS low_value",
-        "percentile_disc(0.975) WITHIN GROUP (ORDER BY value) AS high_value",
+    metrics = F.create_map(*(part for name, value in metric_values().items() for part in (F.lit(name), value)))
+    drawn = resample(random_bits("bootstrap", seed, by), F.array(*OUTCOMES))
+    return (
+        outcomes.select(*by, metrics.alias("estimates"), F.explode(drawn).alias("drawn"))
+        .withColumns({name: F.get("drawn", position) for position, name in enumerate(OUTCOMES)})
+        .select(*by, "estimates", F.explode(metrics).alias("metric", "value"))
+        .groupBy(*by, "metric", F.element_at("estimates", F.col("metric")).alias("estimate"))
+        .agg(*(F.percentile("value", share).alias(name) for name, share in INTERVAL_ENDS.items()))
     )

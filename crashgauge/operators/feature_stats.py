@@ -2,10 +2,11 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crashgauge.functions.values import is_finite
-from crashgauge.operators.basics import aggregate, merge_splits, unpivot
+from crashgauge.operators.basics import merge_splits
 from crashgauge.operators.ordered import running_totals
 from crashgauge.schema import MEASURES, NUMERIC_FEATURES
 from crashgauge.session import small_table
@@ -13,82 +14,97 @@ from crashgauge.session import small_table
 # Cuts are off by at most one part in this many of the rows.
 CUT_ACCURACY = 4_000
 
+_SUMMARY = {"row_count": F.count, "mean_value": F.avg, "std_value": F.stddev, "min_value": F.min, "max_value": F.max}
+
 
 def summary_by_label(rows: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation and range of each numeric feature of the model input, per label."""
-    features = ", ".join(
-        f"struct('{name}' AS feature, count(*) AS row_count, avg({name}) AS mean_value, "
-        f"stddev_samp({name}) AS std_value, min({name}) AS min_value, max({name}) AS max_value)"
-        for name in NUMERIC_FEATURES
-    )
-    return aggregate(rows, ["label"], f"array({features}) AS features").selectExpr("label", "inline(features)")
+    features = (F.struct(F.lit(name), *(figure(name) for figure in _SUMMARY.values())) for name in NUMERIC_FEATURES)
+    summaries = rows.groupBy("label").agg(F.array(*features).alias("features"))
+    return summaries.select("label", F.inline("features").alias("feature", *_SUMMARY))
 
 
 def correlations(rows: DataFrame) -> DataFrame:
-    """Pearson correlation of every two of the numeric features and the label, in one pass; null for a constant."""
+    """Pearson correlation of every two of the numeric features and the label, in one pass; null for a constant.
+
+    The pairs share plain sums, which keeps the aggregate narrow enough to be compiled. Values are measured from those
+    of one of the rows, so that the sums lose no precision to a large mean and those of a constant are exactly 0.
+    """
     variables = (*NUMERIC_FEATURES, "label")
-    # Merging partial moments can leave a constant with a tiny spread, so its range decides.
-    spread = {name: f"if(min({name}) < max({name}), stddev_pop({name}), NULL)" for name in variables}
-    pairs = ", ".join(
-        f"struct('{a}' AS variable_a, '{b}' AS variable_b, "
-        f"try_divide(covar_pop({a}, {b}), {spread[a]} * {spread[b]}) AS correlation)"
+    origin = rows.first() or dict.fromkeys(variables, 0)
+    shifted = rows.select(*((F.col(name) - float(origin[name])).alias(name) for name in variables))
+    values, means = {name: F.col(name) for name in variables}, {name: F.avg(name) for name in variables}
+    count = F.count("*")
+
+    def covariance(a: str, b: str) -> Column:
+        return F.try_divide(F.sum(values[a] * values[b]), count) - means[a] * means[b]
+
+    spread = {name: F.sqrt(covariance(name, name)) for name in variables}
+    pairs = (
+        F.struct(F.lit(a), F.lit(b), F.try_divide(covariance(a, b), spread[a] * spread[b]))
         for a, b in combinations(variables, 2)
     )
-    return rows.selectExpr(f"array({pairs}) AS pairs").selectExpr("inline(pairs)")
+    totals = shifted.select(F.array(*pairs).alias("pairs"))
+    return totals.select(F.inline("pairs").alias("variable_a", "variable_b", "correlation"))
 
 
 def severe_rate_bands(rows: DataFrame, bands: int = 10) -> DataFrame:
     """The severe rate in exact equal-frequency bands of each numeric feature. Equal values share a band."""
-    values = aggregate(
-        unpivot(rows, ["label"], NUMERIC_FEATURES, "feature"),
-        ["feature", "value"],
-        "count(*) AS rows",
-        "sum(label) AS severe",
+    values = (
+        rows.unpivot("label", NUMERIC_FEATURES, "feature", "value")
+        .groupBy("feature", "value")
+        .agg(F.count("*").alias("rows"), F.sum("label").alias("severe"))
     )
-    return aggregate(
-        running_totals(values, ["feature"], ["value"], ["rows"]),
-        ["feature", f"int({bands} * (rows_so_far - rows) div rows_total) AS band_no"],
-        "min(value) AS low_value",
-        "max(value) AS high_value",
-        "sum(rows) AS row_count",
-        "sum(severe) / sum(rows) AS severe_rate",
+    smaller = F.col("rows_so_far") - F.col("rows")
+    return (
+        running_totals(values, ["feature"], ["value"], ["rows"])
+        .groupBy("feature", F.floor(bands * smaller / F.col("rows_total")).cast("int").alias("band_no"))
+        .agg(
+            F.min("value").alias("low_value"),
+            F.max("value").alias("high_value"),
+            F.sum("rows").alias("row_count"),
+            (F.sum("severe") / F.sum("rows")).alias("severe_rate"),
+        )
     )
 
 
 def estimate_cuts(rows: DataFrame, bins: int) -> DataFrame:
     """The values that divide each numeric feature into ``bins`` bins of about equal frequency, from sketches."""
-    quantiles = ", ".join(f"{number / bins}D" for number in range(1, bins))
-    sketched = aggregate(
-        unpivot(merge_splits(rows), [], NUMERIC_FEATURES, "feature"),
-        ["feature"],
-        "count(*) AS row_count",
-        f"percentile_approx(value, array({quantiles}), {CUT_ACCURACY}) AS cuts",
+    cuts = F.percentile_approx("value", [number / bins for number in range(1, bins)], CUT_ACCURACY)
+    return (
+        merge_splits(rows)
+        .unpivot([], NUMERIC_FEATURES, "feature", "value")
+        .groupBy("feature")
+        .agg(F.count("*").alias("row_count"), cuts.alias("cuts"))
+        .select("feature", "row_count", F.posexplode("cuts").alias("position", "cut_value"))
+        .select("feature", (F.col("position") + 1).alias("cut_no"), "row_count", "cut_value")
     )
-    cuts = sketched.selectExpr("feature", "row_count", "posexplode(cuts) AS (position, cut_value)")
-    return cuts.selectExpr("feature", "position + 1 AS cut_no", "row_count", "cut_value")
 
 
 def drift(history: DataFrame, new_reports: DataFrame) -> DataFrame:
     """Per measure: counts and means of the finite old and new values, and their exact Kolmogorov-Smirnov distance."""
-    old = history.selectExpr("false AS is_new", *MEASURES)
-    new = new_reports.selectExpr("accident_id", *MEASURES).distinct().selectExpr("true AS is_new", *MEASURES)
-    values = aggregate(
-        unpivot(old.union(new), ["is_new"], list(MEASURES), "measure").where(is_finite("value")),
-        ["measure", "value"],
-        "count_if(NOT is_new) AS old",
-        "count_if(is_new) AS new",
+    sides = ("old", "new")
+    old = history.select(F.lit("old").alias("side"), *MEASURES)
+    new = new_reports.select("accident_id", *MEASURES).distinct().select(F.lit("new").alias("side"), *MEASURES)
+    values = (
+        old.union(new)
+        .unpivot("side", list(MEASURES), "measure", "value")
+        .where(is_finite("value"))
+        .groupBy("measure", "value")
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
     )
     # An empty row per measure keeps those without values in the result.
     placeholders = small_table(
         history.sparkSession, [(name, 0, 0) for name in MEASURES], "measure string, old bigint, new bigint"
     )
-    steps = running_totals(values, ["measure"], ["value"], ["old", "new"])
-    return aggregate(
-        steps.unionByName(placeholders, allowMissingColumns=True),
-        ["measure"],
-        "sum(old) AS old_count",
-        "sum(new) AS new_count",
-        "try_divide(sum(value * old), sum(old)) AS old_mean",
-        "try_divide(sum(value * new), sum(new)) AS new_mean",
-        "max(abs(try_divide(old_so_far, old_total) - try_divide(new_so_far, new_total))) AS ks_distance",
+    old_share, new_share = (F.try_divide(f"{side}_so_far", f"{side}_total") for side in sides)
+    return (
+        running_totals(values, ["measure"], ["value"], sides)
+        .unionByName(placeholders, allowMissingColumns=True)
+        .groupBy("measure")
+        .agg(
+            *(F.sum(side).alias(f"{side}_count") for side in sides),
+            *(F.try_divide(F.sum(F.col("value") * F.col(side)), F.sum(side)).alias(f"{side}_mean") for side in sides),
+            F.max(F.abs(old_share - new_share)).alias("ks_distance"),
+        )
     )

@@ -2,64 +2,73 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from crashgauge.functions.severity import LABEL
+from crashgauge.functions.severity import binary_label
 from crashgauge.functions.times import duration_minutes, wall_clock
-from crashgauge.functions.values import is_finite
+from crashgauge.functions.values import all_of, is_finite
 from crashgauge.operators.basics import compute_once
 from crashgauge.operators.weather import with_weather_group
 from crashgauge.schema import MEASURES, MODEL_COLUMNS, NUMERIC_FEATURES, REPORT_COLUMNS, require_columns
 
 _FEATURE_SOURCES = {name: REPORT_COLUMNS[name] for name in (*MEASURES, "start_time", "end_time", "weather_condition")}
-_FINITE_MEASURES = " AND ".join(map(is_finite, MEASURES))
 
-# Conditions on the output of with_features.
-IS_SCORABLE = f"({_FINITE_MEASURES} AND duration_minutes IS NOT NULL)"
-IS_USABLE = f"(severity IS NOT NULL AND {IS_SCORABLE})"
 
-# The first thing that keeps a report from being usable, or null if nothing does.
-UNUSABLE_REASON = " ".join(
-    [
-        f"CASE WHEN {IS_USABLE} THEN NULL WHEN severity IS NULL THEN 'no_severity'",
-        *(f"WHEN NOT {is_finite(column)} THEN 'no_{feature}'" for column, feature in MEASURES.items()),
-        f"WHEN {wall_clock('start_time')} IS NULL THEN 'bad_start_time' ELSE 'bad_end_time' END",
-    ]
-)
+def _with_numbers(reports: DataFrame) -> DataFrame:
+    require_columns(reports, _FEATURE_SOURCES, "reports")
+    return compute_once(reports, duration_minutes=duration_minutes()).withColumnsRenamed(MEASURES)
 
 
 def with_features(reports: DataFrame, weather_groups: DataFrame) -> DataFrame:
-    """Add the measures under their feature names, the weather group and the duration. No row is dropped."""
-    require_columns(reports, _FEATURE_SOURCES, "reports")
-    timed = compute_once(reports, duration_minutes=duration_minutes())
-    renamed = (f"{column} AS {feature}" for column, feature in MEASURES.items())
-    return with_weather_group(timed, weather_groups).selectExpr("*", *renamed)
+    """Give the measures their feature names, and add the weather group and the duration. No row is dropped."""
+    return with_weather_group(_with_numbers(reports), weather_groups)
 
 
 def with_model_columns(reports: DataFrame, weather_groups: DataFrame) -> DataFrame:
     """``with_features`` and the label."""
     require_columns(reports, {"severity": "int", **_FEATURE_SOURCES}, "reports")
-    return with_features(reports, weather_groups).selectExpr("*", f"{LABEL} AS label")
+    return with_features(reports, weather_groups).withColumn("label", binary_label())
+
+
+def is_scorable() -> Column:
+    """True for the rows of ``with_features`` that have finite measures and valid times."""
+    return all_of([*map(is_finite, MEASURES.values()), F.isnotnull("duration_minutes")])
+
+
+def is_usable() -> Column:
+    """True for the scorable rows that also have a severity to learn from."""
+    return F.isnotnull("severity") & is_scorable()
+
+
+def unusable_reason() -> Column:
+    """The first thing that keeps a row from being usable, or null if nothing does."""
+    reason = F.when(F.isnull("severity"), "no_severity")
+    for feature in MEASURES.values():
+        reason = reason.when(~is_finite(feature), f"no_{feature}")
+    bad_time = F.when(wall_clock("start_time").isNull(), "bad_start_time").otherwise("bad_end_time")
+    return reason.when(F.isnull("duration_minutes"), bad_time)
 
 
-def model_input(reports: DataFrame, weather_groups: DataFrame, keep: Sequence[str] = ("accident_id",)) -> DataFrame:
-    """The expressions in ``keep`` and the model columns, for reports with a severity, finite measures and valid times."""
-    return with_model_columns(reports, weather_groups).where(IS_USABLE).selectExpr(*keep, *MODEL_COLUMNS)
+def model_input(
+    reports: DataFrame, weather_groups: DataFrame, keep: Sequence[Column | str] = ("accident_id",)
+) -> DataFrame:
+    """The columns ``keep`` and the model columns, for the reports with a severity, finite measures and valid times."""
+    return with_model_columns(reports, weather_groups).where(is_usable()).select(*keep, *MODEL_COLUMNS)
 
 
 def unusable_reports(reports: DataFrame) -> DataFrame:
     """The reports that ``model_input`` leaves out, unchanged, each with a ``reason``."""
-    timed = compute_once(reports, duration_minutes=duration_minutes())
-    return timed.where(f"NOT {IS_USABLE}").selectExpr("*", f"{UNUSABLE_REASON} AS reason").drop("duration_minutes")
+    unusable = _with_numbers(reports).withColumn("reason", unusable_reason()).where("reason IS NOT NULL")
+    return unusable.drop("duration_minutes").toDF(*reports.columns, "reason")
 
 
 def scoring_input(reports: DataFrame, weather_groups: DataFrame) -> DataFrame:
-    """One row per accident that awaits a severity, however often it was delivered.
+    """``accident_id``, ``scorable`` and the features of reports that await a severity.
 
     Where ``scorable`` is false the numbers are 0, so that the row can pass through a model whose answer is ignored.
     """
-    featured = with_features(reports, weather_groups).selectExpr("*", f"{IS_SCORABLE} AS scorable")
-    numbers = (f"if(scorable, {feature}, 0D) AS {feature}" for feature in NUMERIC_FEATURES)
-    rows = featured.selectExpr("accident_id", "scorable", "weather_group", *numbers)
-    # Copies are equal, so a batch can use the cheaper hash aggregate; a stream keeps only the ids as state.
-    return rows.dropDuplicates(["accident_id"]) if rows.isStreaming else rows.distinct()
+    scorable = F.col("scorable")
+    numbers = (F.when(scorable, F.col(feature)).otherwise(0.0).alias(feature) for feature in NUMERIC_FEATURES)
+    featured = with_features(reports, weather_groups).withColumn("scorable", is_scorable())
+    return featured.select("accident_id", "scorable", "weather_group", *numbers)

@@ -6,45 +6,50 @@ size instead. Each range is summed by itself, starting from the total of the ran
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashgauge.operators.basics import aggregate
 from crashgauge.session import checkpoint
 
 
-def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+def running_totals(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
     """Add ``<amount>_so_far`` (the row itself included) and ``<amount>_total`` within each ``by`` group.
 
-    ``order`` holds expressions that sort ascending and are unique within a group, so aggregate ties first.
+    No two rows of a group may tie in ``order``, so aggregate ties first.
     """
     # Range bounds come from a sample. The checkpoint makes both readers below see the same ranges.
-    ranged = checkpoint(
-        rows.repartitionByRange(*map(F.expr, [*by, *order])).selectExpr("*", "spark_partition_id() AS _range")
-    )
-    group_range = [*by, "_range"]
+    ranged = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
 
     # One opening row per group and range. A group has at most as many of them as there are partitions.
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
-    earlier = f"{group} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    openings = aggregate(ranged, group_range, *(f"sum({amount}) AS {amount}" for amount in amounts)).selectExpr(
-        *group_range,
-        "true AS _opening",
-        *(f"sum({amount}) OVER ({group}) AS _{amount}_total" for amount in amounts),
-        *(f"sum({amount}) OVER ({earlier}) AS {amount}" for amount in amounts),
+    group = Window.partitionBy(*by)
+    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = {amount: F.sum(amount) for amount in amounts}
+    openings = (
+        ranged.groupBy(*by, "_range")
+        .agg(*(total.alias(amount) for amount, total in sums.items()))
+        .select(
+            *by,
+            "_range",
+            F.lit(True).alias("_opening"),
+            *(total.over(group).alias(f"{amount}_total") for amount, total in sums.items()),
+            *(total.over(earlier_ranges).alias(amount) for amount, total in sums.items()),
+        )
     )
 
     so_far = (
-        f"PARTITION BY {', '.join(group_range)} ORDER BY _opening NULLS LAST, {', '.join(order)} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+        Window.partitionBy(*by, "_range")
+        .orderBy(F.asc_nulls_last("_opening"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         ranged.unionByName(openings, allowMissingColumns=True)
-        .selectExpr(
+        .select(
             *rows.columns,
             "_opening",
-            *(f"sum({amount}) OVER ({so_far}) AS {amount}_so_far" for amount in amounts),
-            *(f"first(_{amount}_total) OVER ({so_far}) AS {amount}_total" for amount in amounts),
+            *(total.over(so_far).alias(f"{amount}_so_far") for amount, total in sums.items()),
+            *(F.first(f"{amount}_total").over(so_far).alias(f"{amount}_total") for amount in amounts),
         )
         .where("_opening IS NULL")
         .drop("_opening")
@@ -53,19 +58,16 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amo
 
 def ranked_values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct value, with ``rows``, ``rows_so_far`` and ``rows_total`` in rising order."""
-    return running_totals(aggregate(rows, [*by, value], "count(*) AS rows"), by, [value], ["rows"])
-
-
-def value_at(value: str, position: str) -> str:
-    """An aggregate over ``ranked_values``: the value at a position, counted from 1 with repeats."""
-    return f"min({value}) FILTER (WHERE rows_so_far >= {position})"
+    return running_totals(rows.groupBy(*by, value).agg(F.count("*").alias("rows")), by, [value], ["rows"])
 
 
-def percentile(value: str, percent: int) -> str:
+def percentile(value: str, percent: int) -> Column:
     """An aggregate over ``ranked_values``: the exact percentile by nearest rank, without interpolation."""
-    return value_at(value, f"({percent} * rows_total + 99) div 100")
+    reached = 100 * F.col("rows_so_far") >= percent * F.col("rows_total")
+    return F.min(F.when(reached, F.col(value)))
 
 
-def median(value: str) -> str:
+def median(value: str) -> Column:
     """An aggregate over ``ranked_values``: the middle value, or the mean of the middle two."""
-    return f"(({value_at(value, '(rows_total + 1) div 2')} + {value_at(value, 'rows_total div 2 + 1')}) / 2)"
+    past_middle = 2 * F.col("rows_so_far") > F.col("rows_total")
+    return (percentile(value, 50) + F.min(F.when(past_middle, F.col(value)))) / 2

@@ -7,24 +7,22 @@ seed and the rows' keys, which must be unique and not null.
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from crashgauge.functions.chance import DEFAULT_SEED, random_below, random_bits
-from crashgauge.operators.basics import aggregate
+from crashgauge.functions.chance import DEFAULT_SEED, RANDOM_BITS, random_below, random_bits
 from crashgauge.reporting import log
 from crashgauge.session import small_table
 
-PRIORITY_BITS = 63
 HISTOGRAM_BITS = 12
 SORTABLE_ROWS = 50_000
 POOL_BUCKETS = 2**14
 
 
-def histogram(rows: DataFrame, bin_number: str) -> dict[int | None, int]:
+def histogram(rows: DataFrame, bin_number: Column) -> dict[int | None, int]:
     """Count the rows per value of an expression that has a fixed number of values."""
-    counts = aggregate(rows, [f"{bin_number} AS bin"], "count(*) AS rows").toArrow()
-    return dict(zip(counts["bin"].to_pylist(), counts["rows"].to_pylist(), strict=True))
+    counts = rows.groupBy(bin_number.alias("bin")).count().toArrow()
+    return dict(zip(counts["bin"].to_pylist(), counts["count"].to_pylist(), strict=True))
 
 
 def _nth_ticket(tickets: DataFrame, position: int) -> Row | None:
@@ -32,17 +30,18 @@ def _nth_ticket(tickets: DataFrame, position: int) -> Row | None:
 
     Each pass narrows the search to one bin of a histogram, until so few tickets are left that they can be sorted.
     """
-    shift = PRIORITY_BITS
+    shift = RANDOM_BITS
     while True:
         shift = max(shift - HISTOGRAM_BITS, 0)
-        counts = histogram(tickets, f"shiftright(_priority, {shift})")
+        leading_bits = F.shiftright("_priority", shift)
+        counts = histogram(tickets, leading_bits)
         for bin_number in sorted(counts):
             if position <= counts[bin_number]:
                 break
             position -= counts[bin_number]
         else:
             return None
-        tickets = tickets.where(f"shiftright(_priority, {shift}) = {bin_number}")
+        tickets = tickets.where(leading_bits == bin_number)
         if counts[bin_number] <= SORTABLE_ROWS or shift == 0:
             return tickets.orderBy(*tickets.columns).offset(position - 1).first()
 
@@ -56,17 +55,16 @@ def sample_exactly(rows: DataFrame, key: Sequence[str], size: int, seed: int = D
     if size < 0:
         raise ValueError(f"a sample cannot have {size} rows")
     if size == 0:
-        return rows.where("false")
-    ticket = [f"{random_bits('sample', seed, key)} AS _priority", *key]
-    last = _nth_ticket(rows.selectExpr(*ticket), size)
+        return rows.limit(0)
+    ticket = [random_bits("sample", seed, key).alias("_priority"), *key]
+    last = _nth_ticket(rows.select(*ticket), size)
     if last is None:
         log.warning("The input has fewer than the %d rows asked for; the sample is all of it.", size)
         return rows
-    limit = F.struct(*(F.lit(value).alias(name) for name, value in last.asDict().items()))
-    return rows.where(F.struct(*map(F.expr, ticket)) <= limit)
+    return rows.where(F.struct(*ticket) <= F.struct(*(F.lit(last[name]).alias(name) for name in ("_priority", *key))))
 
 
-def pool_bucket(key: Sequence[str]) -> str:
+def pool_bucket(key: Sequence[str]) -> Column:
     """The bucket within which ``draw_with_replacement`` numbers a row."""
     return random_below(POOL_BUCKETS, "pool", 0, key)
 
@@ -84,23 +82,27 @@ def draw_with_replacement(
     number in that range, and the draws are counted before they meet the pool. A caller that already has the
     histogram of ``pool_bucket`` saves a pass by handing it in.
     """
-    spark = pool.sparkSession
-    sizes = dict(sorted((histogram(pool, pool_bucket(key)) if bucket_sizes is None else bucket_sizes).items()))
-    *starts, pool_size = accumulate(sizes.values(), initial=0)
     if draws == 0:
-        return pool.selectExpr("*", "0L AS draws")
+        return pool.withColumn("draws", F.lit(0).cast("bigint"))
+    spark, bucket = pool.sparkSession, pool_bucket(key)
+    sizes = dict(sorted((histogram(pool, bucket) if bucket_sizes is None else bucket_sizes).items()))
+    *starts, pool_size = accumulate(sizes.values(), initial=0)
     if pool_size == 0:
         raise ValueError(f"cannot make {draws} draws from no rows")
 
     # At most POOL_BUCKETS rows.
     offsets = F.broadcast(small_table(spark, zip(sizes, starts, strict=True), "_bucket bigint, _start bigint"))
-    position = f"row_number() OVER (PARTITION BY _bucket ORDER BY {', '.join(key)})"
-    numbered = (
-        pool.selectExpr("*", f"{pool_bucket(key)} AS _bucket")
-        .join(offsets, "_bucket")
-        .selectExpr("*", f"_start + {position} - 1 AS _number")
+    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key)) - 1
+    hits = (
+        spark.range(draws)
+        .groupBy(random_below(pool_size, "draw", seed, ["id"]).alias("_number"))
+        .agg(F.count("*").alias("draws"))
     )
-    hits = aggregate(
-        spark.range(draws), [f"{random_below(pool_size, 'draw', seed, ['id'])} AS _number"], "count(*) AS draws"
+    return (
+        pool.withColumn("_bucket", bucket)
+        .join(offsets, "_bucket")
+        .withColumn("_number", F.col("_start") + position)
+        .join(hits, "_number", "left")
+        .fillna({"draws": 0})
+        .drop("_bucket", "_start", "_number")
     )
-    return numbered.join(hits, "_number", "left").fillna({"draws": 0}).drop("_bucket", "_start", "_number")

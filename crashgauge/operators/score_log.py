@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from crashgauge.functions.metrics import OUTCOMES
-from crashgauge.functions.severity import LABEL
+from crashgauge.functions.severity import binary_label
 from crashgauge.functions.values import is_finite
-from crashgauge.operators.basics import aggregate, broadcast_if_small
+from crashgauge.operators.basics import broadcast_if_small
 from crashgauge.operators.confusion import count_outcomes, sum_outcomes
 from crashgauge.operators.ranking import roc_area
 from crashgauge.operators.weather import with_weather_group
@@ -15,16 +16,19 @@ from crashgauge.session import small_table
 
 CALIBRATION_BINS = 10
 
+# Mean areas that agree to this many decimals are a tie, whatever the order in which they were added up.
+LEADERBOARD_DECIMALS = 9
+
 
 def judged_scores(score_log: DataFrame) -> DataFrame:
     """The logged rows with a known severity and a finite score, with their ``label``."""
-    return score_log.where(f"severity IS NOT NULL AND {is_finite('score')}").selectExpr("*", f"{LABEL} AS label")
+    return score_log.where(F.isnotnull("severity") & is_finite("score")).withColumn("label", binary_label())
 
 
 def logged_predictions(score_log: DataFrame, runs: DataFrame) -> DataFrame:
     """The ``judged_scores`` of the given runs; ``prediction`` is 1 if the score is above its run's threshold."""
-    thresholds = broadcast_if_small(runs.selectExpr("run_id", "threshold"))
-    return judged_scores(score_log).join(thresholds, "run_id").selectExpr("*", "int(score > threshold) AS prediction")
+    scores = judged_scores(score_log).join(broadcast_if_small(runs.select("run_id", "threshold")), "run_id")
+    return scores.withColumn("prediction", (F.col("score") > F.col("threshold")).cast("int"))
 
 
 def holdout_runs(runs: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def holdout_runs(runs: DataFrame) -> DataFrame:
 def outcomes_per_run(score_log: DataFrame, runs: DataFrame) -> DataFrame:
     """The outcome counts of every run; all 0 for one that logged nothing."""
     outcomes = count_outcomes(logged_predictions(score_log, runs), ["run_id"])
-    return runs.selectExpr("run_id", "model_name").join(outcomes, "run_id", "left").fillna(0, list(OUTCOMES))
+    return runs.select("run_id", "model_name").join(outcomes, "run_id", "left").fillna(0, list(OUTCOMES))
 
 
 def outcomes_per_weather(
@@ -46,21 +50,25 @@ def outcomes_per_weather(
     Counting per accident first leaves the join at most one row per run and accident, however often it was scored.
     """
     scored = logged_predictions(score_log, runs).where("accident_id IS NOT NULL")
-    weather = with_weather_group(accidents, weather_groups).selectExpr("accident_id", "weather_group")
+    weather = with_weather_group(accidents, weather_groups).select("accident_id", "weather_group")
     per_accident = count_outcomes(scored, ["accident_id", "run_id"])
     return sum_outcomes(per_accident.join(weather, "accident_id"), ["run_id", "weather_group"])
 
 
 def calibration(score_log: DataFrame, runs: DataFrame) -> DataFrame:
     """Per probability run and tenth of the score range: mean score, observed severe rate and Brier score."""
-    scored = logged_predictions(score_log, runs.where("score_kind = 'probability'")).where("score BETWEEN 0 AND 1")
-    return aggregate(
-        scored,
-        ["run_id", f"least(int({CALIBRATION_BINS} * score), {CALIBRATION_BINS - 1}) AS bin_no"],
-        "count(*) AS row_count",
-        "avg(score) AS mean_score",
-        "avg(label) AS severe_rate",
-        "avg((score - label) * (score - label)) AS brier",
+    score = F.col("score")
+    bin_no, error = F.least((CALIBRATION_BINS * score).cast("int"), F.lit(CALIBRATION_BINS - 1)), score - F.col("label")
+    return (
+        logged_predictions(score_log, runs.where("score_kind = 'probability'"))
+        .where(score.between(0, 1))
+        .groupBy("run_id", bin_no.alias("bin_no"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg(score).alias("mean_score"),
+            F.avg("label").alias("severe_rate"),
+            F.avg(error * error).alias("brier"),
+        )
     )
 
 
@@ -69,11 +77,15 @@ def grid_leaderboard(score_log: DataFrame, runs: DataFrame, settings: Sequence[t
     setting = ["num_trees", "max_depth"]
     folds = runs.where("run_stage = 'fold'")
     areas = roc_area(logged_predictions(score_log, folds), ["run_id"]).join(broadcast_if_small(folds), "run_id")
-    placeholders = small_table(runs.sparkSession, settings, "num_trees int, max_depth int")
-    means = aggregate(placeholders.join(areas, setting, "left"), setting, "count(auc) AS fold_count", "avg(auc) AS mean_auc")
     # The window holds one row per setting.
-    order = "round(mean_auc, 9) DESC NULLS LAST, num_trees, max_depth"
-    return means.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS place")
+    best_first = Window.orderBy(F.round("mean_auc", LEADERBOARD_DECIMALS).desc_nulls_last(), *setting)
+    return (
+        small_table(runs.sparkSession, settings, "num_trees int, max_depth int")
+        .join(areas, setting, "left")
+        .groupBy(*setting)
+        .agg(F.count("auc").alias("fold_count"), F.avg("auc").alias("mean_auc"))
+        .withColumn("place", F.row_number().over(best_first))
+    )
 
 
 def compare_runs(score_log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -82,24 +94,25 @@ def compare_runs(score_log: DataFrame, runs: DataFrame) -> DataFrame:
     Pairs are not formed per accident. Accidents are first counted by their pattern of right and wrong runs, and only
     the distinct patterns, whose number depends on the runs alone, are taken apart into pairs.
     """
-    latest = aggregate(
-        logged_predictions(score_log, runs).where("accident_id IS NOT NULL"),
-        ["accident_id", "run_id"],
-        "max_by(prediction = label, struct(scored_at, score, severity)) AS hit",
-    )
-    per_accident = aggregate(latest, ["accident_id"], "sort_array(collect_list(struct(run_id, hit))) AS pattern")
-    pairs = (
-        aggregate(per_accident, ["pattern"], "count(*) AS accidents")
-        .selectExpr("accidents", "pattern", "posexplode(pattern) AS (position, a)")
-        .selectExpr("accidents", "a", "explode(slice(pattern, position + 2, size(pattern))) AS b")
+    latest_hit = F.max_by(F.col("prediction") == F.col("label"), F.struct("scored_at", "score", "severity"))
+    patterns = (
+        logged_predictions(score_log, runs)
+        .where("accident_id IS NOT NULL")
+        .groupBy("accident_id", "run_id")
+        .agg(latest_hit.alias("hit"))
+        .groupBy("accident_id")
+        .agg(F.sort_array(F.collect_list(F.struct("run_id", "hit"))).alias("pattern"))
+        .groupBy("pattern")
+        .count()
     )
-    counts = aggregate(
-        pairs,
-        ["a.run_id AS run_a", "b.run_id AS run_b"],
-        "sum(if(a.hit AND b.hit, accidents, 0)) AS both_right",
-        "sum(if(a.hit AND NOT b.hit, accidents, 0)) AS only_a_right",
-        "sum(if(NOT a.hit AND b.hit, accidents, 0)) AS only_b_right",
-        "sum(if(NOT a.hit AND NOT b.hit, accidents, 0)) AS both_wrong",
+    later_runs = F.slice("pattern", F.col("position") + 2, F.size("pattern"))
+    pairs = patterns.select("*", F.posexplode("pattern").alias("position", "a")).withColumn("b", F.explode(later_runs))
+
+    a, b, accidents = F.col("a.hit"), F.col("b.hit"), F.col("count")
+    cases = {"both_right": a & b, "only_a_right": a & ~b, "only_b_right": ~a & b, "both_wrong": ~a & ~b}
+    only_a, only_b = F.col("only_a_right"), F.col("only_b_right")
+    return (
+        pairs.groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b"))
+        .agg(*(F.sum(F.when(case, accidents).otherwise(0)).alias(name) for name, case in cases.items()))
+        .withColumn("mcnemar", F.try_divide((only_a - only_b) ** 2, only_a + only_b))
     )
-    statistic = "try_divide(pow(only_a_right - only_b_right, 2), only_a_right + only_b_right)"
-    return counts.selectExpr("*", f"{statistic} AS mcnemar")

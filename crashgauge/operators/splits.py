@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crashgauge.functions.chance import DEFAULT_SEED, random_below, with_chance
-from crashgauge.operators.basics import aggregate, repeat_rows
+from crashgauge.operators.basics import CONTENT_HASH, repeat_rows, with_content_hash
 from crashgauge.session import checkpoint
 
 ACCIDENT_KEY = ("accident_id",)
+CONTENT_KEY = (*CONTENT_HASH, "copy_no")
 TRAIN_SHARE = 0.8
 FOLDS = 3
 
 
-def goes_to_train(key: Sequence[str], seed: int = DEFAULT_SEED, train_share: float = TRAIN_SHARE) -> str:
+def goes_to_train(key: Sequence[str], seed: int = DEFAULT_SEED, train_share: float = TRAIN_SHARE) -> Column:
     """The condition that puts a row on the training side."""
     return with_chance(train_share, "side", seed, key)
 
@@ -22,14 +24,14 @@ def with_side(
     rows: DataFrame, key: Sequence[str] = ACCIDENT_KEY, seed: int = DEFAULT_SEED, train_share: float = TRAIN_SHARE
 ) -> DataFrame:
     """Add ``side``: 'train' with chance ``train_share``, else 'test'."""
-    return rows.selectExpr("*", f"if({goes_to_train(key, seed, train_share)}, 'train', 'test') AS side")
+    return rows.withColumn("side", F.when(goes_to_train(key, seed, train_share), "train").otherwise("test"))
 
 
 def with_fold(
     rows: DataFrame, key: Sequence[str] = ACCIDENT_KEY, seed: int = DEFAULT_SEED, folds: int = FOLDS
 ) -> DataFrame:
     """Add ``fold_no``: 0 to ``folds`` - 1 with equal chance, independently of the row's side."""
-    return rows.selectExpr("*", f"int({random_below(folds, 'fold', seed, key)}) AS fold_no")
+    return rows.withColumn("fold_no", random_below(folds, "fold", seed, key).cast("int"))
 
 
 def train_and_test(sided: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -38,11 +40,10 @@ def train_and_test(sided: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def with_content_key(rows: DataFrame) -> DataFrame:
-    """Key rows that have no id by ``content``, a hash of their values, and ``copy_no``, which tells copies apart.
+    """Give rows that have no id the ``CONTENT_KEY``: a hash of their values, and a number that tells copies apart.
 
     Copies are counted and made again rather than numbered in a window, since one row may have very many.
     """
-    counted = checkpoint(aggregate(rows, rows.columns, "count(*) AS copies"))
-    largest = counted.selectExpr("coalesce(max(copies), 0)").first()[0]
-    hashed = counted.selectExpr("*", f"xxhash64({', '.join(rows.columns)}) AS content")
-    return repeat_rows(hashed, ["content"], "copies", largest).drop("copies")
+    counted = checkpoint(with_content_hash(rows).groupBy(*CONTENT_HASH, *rows.columns).count())
+    largest = counted.select(F.max("count")).first()[0] or 0
+    return repeat_rows(counted, CONTENT_HASH, F.col("count"), largest).drop("count")

@@ -6,25 +6,48 @@ from pyspark.sql import functions as F
 from crashgauge.operators.basics import BROADCAST_LIMIT_BYTES
 from crashgauge.operators.ordered import running_totals
 from crashgauge.operators.profiling import count_conditions
+from crashgauge.session import checkpoint
 
 ROW_OVERHEAD_BYTES = 32
+COMMON_SPELLINGS = 10_000
 
+_SPELLING = "weather_condition"
 
-def index_conditions(history: DataFrame, new_reports: DataFrame) -> DataFrame:
+
+def _join_large_vocabulary(reports: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """A left join in which the reports' commonest spellings are broadcast, so that no shuffled spelling is hot."""
+    reports = checkpoint(reports)
+    spelled = reports.where(F.isnotnull(_SPELLING))
+    commonest = count_conditions(spelled).orderBy(F.desc("row_count"), _SPELLING).limit(COMMON_SPELLINGS)
+    common = F.broadcast(checkpoint(commonest.select(_SPELLING).join(vocabulary, _SPELLING, "left")))
+    return (
+        spelled.join(common, _SPELLING)
+        .unionByName(spelled.join(common, _SPELLING, "left_anti").join(vocabulary, _SPELLING, "left"))
+        .unionByName(reports.where(F.isnull(_SPELLING)), allowMissingColumns=True)
+    )
+
+
+def index_conditions(
+    history: DataFrame, new_reports: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
     """Give each new accident the number of its weather spelling in the history.
 
     The k spellings count from 0, most frequent first, ties by code point. Null and unseen spellings get k.
     """
-    spellings = count_conditions(history.where("weather_condition IS NOT NULL")).selectExpr("*", "1L AS spellings")
-    vocabulary = running_totals(spellings, [], ["-row_count", "weather_condition"], ["spellings"]).selectExpr(
-        "weather_condition", "int(spellings_so_far - 1) AS number"
+    spellings = checkpoint(count_conditions(history.where(F.isnotnull(_SPELLING))).withColumn("spellings", F.lit(1)))
+    known, size = spellings.select(F.count("*"), F.sum(F.octet_length(_SPELLING) + ROW_OVERHEAD_BYTES)).first()
+    vocabulary = running_totals(spellings, [], [F.desc("row_count"), _SPELLING], ["spellings"]).select(
+        _SPELLING, (F.col("spellings_so_far") - 1).cast("int").alias("number")
     )
-    known, size = vocabulary.selectExpr(
-        "count(*)", f"coalesce(sum(octet_length(weather_condition) + {ROW_OVERHEAD_BYTES}), 0)"
-    ).first()
-    reports = new_reports.selectExpr("accident_id", "weather_condition").distinct()
-    if size <= BROADCAST_LIMIT_BYTES:
-        vocabulary = F.broadcast(vocabulary)
-    return reports.join(vocabulary, "weather_condition", "left").selectExpr(
-        "accident_id", "weather_condition", f"coalesce(number, {known}) AS condition_index", "number IS NOT NULL AS seen"
+
+    reports = new_reports.select("accident_id", _SPELLING).distinct()
+    if (size or 0) <= broadcast_limit:
+        numbered = reports.join(F.broadcast(vocabulary), _SPELLING, "left")
+    else:
+        numbered = _join_large_vocabulary(reports, vocabulary)
+    return numbered.select(
+        "accident_id",
+        _SPELLING,
+        F.coalesce("number", F.lit(known)).alias("condition_index"),
+        F.isnotnull("number").alias("seen"),
     )

@@ -1,8 +1,9 @@
 """Grouping free weather text into a few categories."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crashgauge.operators.basics import aggregate, broadcast_if_small
+from crashgauge.operators.basics import broadcast_if_small
 from crashgauge.operators.profiling import count_conditions
 from crashgauge.schema import TABLES, ddl
 from crashgauge.session import small_table
@@ -34,8 +35,6 @@ STANDARD_GROUPS = {
     ),
 }
 
-_LOOSE_FORM = "lower(regexp_replace(weather_condition, '[^A-Za-z]+', '')) AS loose_form"
-
 
 def standard_weather_groups(spark: SparkSession) -> DataFrame:
     """The standard rule as a table, for callers that keep none of their own."""
@@ -57,10 +56,11 @@ def only_unmapped(reports: DataFrame, weather_groups: DataFrame) -> DataFrame:
 
 def suggest_groups(reports: DataFrame, weather_groups: DataFrame) -> DataFrame:
     """Count the unlisted spellings, and suggest a group for those with the same letters as a listed one."""
-    suggestions = aggregate(weather_groups, [_LOOSE_FORM], "min(weather_group) AS suggested_group")
+    loose_form = F.lower(F.regexp_replace("weather_condition", "[^A-Za-z]+", "")).alias("loose_form")
+    suggestions = weather_groups.groupBy(loose_form).agg(F.min("weather_group").alias("suggested_group"))
     return (
         only_unmapped(count_conditions(reports), weather_groups)
-        .selectExpr("*", _LOOSE_FORM)
-        .join(broadcast_if_small(suggestions), "loose_form", "left")
+        .select("*", loose_form)
+        .join(broadcast_if_small(suggestions, bounded_by=weather_groups), "loose_form", "left")
         .drop("loose_form")
     )

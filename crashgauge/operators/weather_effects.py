@@ -4,11 +4,13 @@ Windows in this module run over rows that are already aggregated per weather gro
 grouping rule and the calendar, not by the number of accidents.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from crashgauge.functions.severity import LABEL
+from crashgauge.functions.severity import binary_label
 from crashgauge.functions.times import duration_minutes, wall_clock
-from crashgauge.operators.basics import aggregate, broadcast_if_small, compute_once
+from crashgauge.operators.basics import broadcast_if_small, compute_once
 from crashgauge.operators.model_input import model_input
 from crashgauge.operators.ordered import median, percentile, ranked_values
 from crashgauge.operators.weather import with_weather_group
@@ -17,12 +19,10 @@ from crashgauge.session import checkpoint
 DURATION_PERCENTILES = (50, 90, 99)
 TRAILING_MONTHS = 12
 
-_COUNTS = ("count(*) AS row_count", "sum(label) AS severe_count")
-
 
 def labelled_weather(accidents: DataFrame, weather_groups: DataFrame) -> DataFrame:
     """The accidents with a known severity, with ``label`` and ``weather_group``."""
-    labelled = accidents.where("severity IS NOT NULL").selectExpr("*", f"{LABEL} AS label")
+    labelled = accidents.where("severity IS NOT NULL").withColumn("label", binary_label())
     return with_weather_group(labelled, weather_groups)
 
 
@@ -31,11 +31,20 @@ def with_valid_start(accidents: DataFrame) -> DataFrame:
     return compute_once(accidents, started=wall_clock("start_time")).where("started IS NOT NULL")
 
 
+def _count_severe(labelled: DataFrame, *by: Column | str) -> DataFrame:
+    return labelled.groupBy(*by).agg(F.count("*").alias("row_count"), F.sum("label").alias("severe_count"))
+
+
+def _pooled_rate(window: WindowSpec) -> Column:
+    return F.sum("severe_count").over(window) / F.sum("row_count").over(window)
+
+
 def severe_rates(accidents: DataFrame, weather_groups: DataFrame) -> DataFrame:
     """Per weather group: the severe rate, and its lift over that of all accidents."""
-    overall = "sum(severe_count) OVER () / sum(row_count) OVER ()"
-    return aggregate(labelled_weather(accidents, weather_groups), ["weather_group"], *_COUNTS).selectExpr(
-        "*", "severe_count / row_count AS severe_rate", f"try_divide(severe_count / row_count, {overall}) AS lift"
+    return (
+        _count_severe(labelled_weather(accidents, weather_groups), "weather_group")
+        .withColumn("severe_rate", F.col("severe_count") / F.col("row_count"))
+        .withColumn("lift", F.try_divide("severe_rate", _pooled_rate(Window.partitionBy())))
     )
 
 
@@ -43,69 +52,69 @@ def duration_quantiles(accidents: DataFrame, weather_groups: DataFrame) -> DataF
     """Per weather group and label: the mean and exact percentiles of the duration."""
     by = ["weather_group", "label"]
     timed = compute_once(labelled_weather(accidents, weather_groups), minutes=duration_minutes())
-    return aggregate(
-        ranked_values(timed.where("minutes IS NOT NULL"), by, "minutes"),
-        by,
-        "sum(rows) AS row_count",
-        "sum(minutes * rows) / sum(rows) AS mean_minutes",
-        *(f"{percentile('minutes', percent)} AS p{percent}" for percent in DURATION_PERCENTILES),
+    return (
+        ranked_values(timed.where("minutes IS NOT NULL"), by, "minutes")
+        .groupBy(*by)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            (F.sum(F.col("minutes") * F.col("rows")) / F.sum("rows")).alias("mean_minutes"),
+            *(percentile("minutes", percent).alias(f"p{percent}") for percent in DURATION_PERCENTILES),
+        )
     )
 
 
 def independence_by_state(accidents: DataFrame, weather_groups: DataFrame) -> DataFrame:
     """Per state: Pearson's chi-square of weather group against label, and Cramér's V."""
     placed = labelled_weather(accidents, weather_groups).where("state_code IS NOT NULL")
-    state = "OVER (PARTITION BY state_code)"
-    groups = aggregate(placed, ["state_code", "weather_group"], *_COUNTS).selectExpr(
-        "*", f"sum(severe_count) {state} / sum(row_count) {state} AS rate"
+    rate = F.col("state_rate")
+    expected = F.col("row_count") * rate
+    # With two classes, the two cells of a group together contribute this term. With one class it is null.
+    term = F.try_divide((F.col("severe_count") - expected) ** 2, expected * (1 - rate))
+    freedom = F.greatest(F.count(term) - 1, F.lit(0)).cast("int")
+    return (
+        _count_severe(placed, "state_code", "weather_group")
+        .withColumn("state_rate", _pooled_rate(Window.partitionBy("state_code")))
+        .groupBy("state_code")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            freedom.alias("freedom"),
+            F.when(freedom > 0, F.sum(term)).alias("chi_square"),
+        )
+        .withColumn("cramers_v", F.sqrt(F.col("chi_square") / F.col("row_count")))
     )
-    # With two classes, the two cells of a group together contribute this term.
-    term = "try_divide(pow(severe_count - row_count * rate, 2), row_count * rate * (1 - rate))"
-    tests = aggregate(
-        groups,
-        ["state_code"],
-        "sum(row_count) AS row_count",
-        "if(max(rate) IN (0, 1), 0, int(count(*)) - 1) AS freedom",
-        f"if(count(*) > 1, sum({term}), NULL) AS chi_square",
-    )
-    return tests.selectExpr("*", "sqrt(chi_square / row_count) AS cramers_v")
 
 
 def monthly_trend(accidents: DataFrame, weather_groups: DataFrame) -> DataFrame:
     """Per weather group and month: the severe rate, and the pooled rate of the year that ends with the month."""
-    months = aggregate(
-        with_valid_start(labelled_weather(accidents, weather_groups)),
-        ["weather_group", "trunc(date(started), 'month') AS month_start"],
-        *_COUNTS,
-    )
+    dated = with_valid_start(labelled_weather(accidents, weather_groups))
+    months = _count_severe(dated, "weather_group", F.trunc(F.to_date("started"), "month").alias("month_start"))
     trailing = (
-        "OVER (PARTITION BY weather_group ORDER BY year(month_start) * 12 + month(month_start) "
-        f"RANGE BETWEEN {TRAILING_MONTHS - 1} PRECEDING AND CURRENT ROW)"
-    )
-    return months.selectExpr(
-        "weather_group",
-        "month_start",
-        "row_count",
-        "severe_count / row_count AS severe_rate",
-        f"sum(severe_count) {trailing} / sum(row_count) {trailing} AS trailing_rate",
+        Window.partitionBy("weather_group")
+        .orderBy(F.year("month_start") * 12 + F.month("month_start"))
+        .rangeBetween(1 - TRAILING_MONTHS, Window.currentRow)
     )
+    rates = {"severe_rate": F.col("severe_count") / F.col("row_count"), "trailing_rate": _pooled_rate(trailing)}
+    return months.withColumns(rates).drop("severe_count")
 
 
 def city_risk(accidents: DataFrame, weather_groups: DataFrame) -> DataFrame:
     """Per city: severe accidents against the number that its mix of weather explains, and the median duration."""
-    place = ["state_code", "city"]
-    has_place = "state_code IS NOT NULL AND city IS NOT NULL"
+    place, has_place = ["state_code", "city"], F.isnotnull("state_code") & F.isnotnull("city")
     rows = model_input(accidents, weather_groups, keep=place)
 
-    cells = checkpoint(aggregate(rows, [*place, "weather_group"], *_COUNTS))
-    rates = aggregate(cells, ["weather_group"], "sum(severe_count) / sum(row_count) AS rate")
-    risks = aggregate(
-        cells.where(has_place).join(broadcast_if_small(rates, bounded_by=weather_groups), "weather_group"),
-        place,
-        "sum(row_count) AS row_count",
-        "sum(severe_count) AS severe_count",
-        "sum(row_count * rate) AS expected_count",
-    ).selectExpr("*", "try_divide(severe_count, expected_count) AS risk_ratio")
+    cells = checkpoint(_count_severe(rows, *place, "weather_group"))
+    rates = cells.groupBy("weather_group").agg((F.sum("severe_count") / F.sum("row_count")).alias("rate"))
+    risks = (
+        cells.where(has_place)
+        .join(broadcast_if_small(rates, bounded_by=weather_groups), "weather_group")
+        .groupBy(*place)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("severe_count").alias("severe_count"),
+            F.sum(F.col("row_count") * F.col("rate")).alias("expected_count"),
+        )
+        .withColumn("risk_ratio", F.try_divide("severe_count", "expected_count"))
+    )
 
     durations = ranked_values(rows.where(has_place), place, "duration_minutes")
-    return risks.join(aggregate(durations, place, f"{median('duration_minutes')} AS median_minutes"), place)
+    return risks.join(durations.groupBy(*place).agg(median("duration_minutes").alias("median_minutes")), place)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crashgauge.jobs.ingest import build_model_input
-from crashgauge.jobs.preparation import PREVIEW_ROWS
 from crashgauge.operators import cleaning, profiling, weather
 from crashgauge.operators.model_input import unusable_reports
 from crashgauge.plans.inputs import (
@@ -32,7 +31,7 @@ FROM accidents WHERE {IS_COMPLETE_SQL}
 
 def preview_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five complete accidents by id, for a look at the data."""
-    return complete_accidents(spark, data_dir).drop("received_at").orderBy("accident_id").limit(PREVIEW_ROWS)
+    return complete_accidents(spark, data_dir).drop("received_at").orderBy("accident_id").limit(profiling.PREVIEW_ROWS)
 
 
 PREVIEW_HEAD_SQL = f"SELECT * EXCLUDE (received_at) FROM accidents WHERE {IS_COMPLETE_SQL} ORDER BY accident_id LIMIT 5"
@@ -118,7 +117,7 @@ DISTINCT_WEATHER_CONDITIONS_SQL = "SELECT weather_condition, count(*) AS row_cou
 def weather_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accident's weather group."""
     grouped = weather.with_weather_group(*history_and_rule(spark, data_dir))
-    return grouped.selectExpr("accident_id", "weather_condition", "weather_group")
+    return grouped.select("accident_id", "weather_condition", "weather_group")
 
 
 WEATHER_GROUPING_SQL = f"SELECT accident_id, weather_condition, weather_group FROM {DESCRIBED_HISTORY_SQL}"
@@ -172,7 +171,7 @@ MODEL_INPUT_TABLE_SQL = f"SELECT * FROM {USABLE_HISTORY_SQL}"
 
 def unusable_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accidents that no model can use, each with the first reason."""
-    return unusable_reports(load_table(spark, data_dir, "accidents")).selectExpr("accident_id", "provider", "reason")
+    return unusable_reports(load_table(spark, data_dir, "accidents")).select("accident_id", "provider", "reason")
 
 
 UNUSABLE_ACCIDENTS_SQL = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashgauge.functions.csv_text import MISSING_TOKENS
 from crashgauge.jobs.ingest import export_history, load_csv, quarantine_lines
 from crashgauge.operators.records import audit_files, infer_field_types
-from crashgauge.plans.inputs import restored_csv, valid_time_sql
+from crashgauge.plans.inputs import archived_lines, restored_csv, valid_time_sql
 from crashgauge.schema import REPORT_COLUMNS
 from crashgauge.sources.csv_files import STANDARD_LAYOUT
 from crashgauge.sources.folders import scratch_folder
@@ -42,7 +42,7 @@ PARSED_LINES_SQL = f"""(
 def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw accident CSV as a typed table, with the usual spellings of a missing value as null."""
     work = scratch_folder(spark, "load")
-    return load_csv(spark, restored_csv(spark, data_dir, work), f"{work}/output")
+    return load_csv(spark, restored_csv(spark, data_dir, work), f"{work}/output").records
 
 
 CSV_TYPED_LOAD_SQL = f"SELECT report_id, {', '.join(REPORT_COLUMNS)} FROM {PARSED_LINES_SQL} WHERE status = 'accepted'"
@@ -50,7 +50,7 @@ CSV_TYPED_LOAD_SQL = f"SELECT report_id, {', '.join(REPORT_COLUMNS)} FROM {PARSE
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that cannot be loaded, with the reason, for the sender to repair."""
-    return quarantine_lines(load_table(spark, data_dir, "accident_lines"), scratch_folder(spark, "quarantine"))
+    return quarantine_lines(archived_lines(spark, data_dir), scratch_folder(spark, "quarantine"))
 
 
 CSV_REJECTED_LINES_SQL = f"""
@@ -60,7 +60,7 @@ SELECT line_id, file_name, status AS reason, bad_field, line_text FROM {PARSED_L
 
 def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's field types, to find files in which junk would turn a number column into text."""
-    return infer_field_types(load_table(spark, data_dir, "accident_lines"))
+    return infer_field_types(archived_lines(spark, data_dir))
 
 
 CSV_INFERRED_TYPES_SQL = rf"""
@@ -84,7 +84,7 @@ FROM fields GROUP BY file_name, field_no
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of every line of every delivered file."""
-    return audit_files(load_table(spark, data_dir, "accident_lines"))
+    return audit_files(archived_lines(spark, data_dir))
 
 
 CSV_FILE_AUDIT_SQL = f"""

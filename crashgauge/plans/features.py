@@ -50,8 +50,9 @@ WEATHER_INDEX_SQL = f"{_FITTED_SQL} SELECT * FROM indexed"
 def weather_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable accident's weather group as a one-hot vector."""
     rows = usable_history(spark, data_dir)
-    encoded = fit_encoding(rows).only([WEATHER]).with_array(rows, "weather_slots", scaled=False)
-    return encoded.selectExpr("accident_id", "weather_index", "weather_slots")
+    weather = fit_encoding(rows).only([WEATHER])
+    slots = weather.array(scaled=False).alias("weather_slots")
+    return rows.select("accident_id", weather.weather_index().alias("weather_index"), slots)
 
 
 WEATHER_ONE_HOT_SQL = f"""{_FITTED_SQL}
@@ -62,7 +63,7 @@ SELECT accident_id, weather_index, {_SLOTS_SQL} AS weather_slots FROM vectors JO
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable accident's measures, weather slots and duration as one unscaled vector."""
     rows = usable_history(spark, data_dir)
-    return fit_encoding(rows).with_array(rows, "features", scaled=False).selectExpr("accident_id", "label", "features")
+    return rows.select("accident_id", "label", fit_encoding(rows).array(scaled=False).alias("features"))
 
 
 FEATURE_VECTORS_SQL = f"{_FITTED_SQL} SELECT accident_id, label, features FROM vectors"
@@ -82,7 +83,7 @@ FEATURE_SCALES_SQL = f"{_FITTED_SQL} SELECT * FROM scales"
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled vectors that the classifiers train on."""
     rows = usable_history(spark, data_dir)
-    return fit_encoding(rows).with_array(rows, "scaled").selectExpr("accident_id", "label", "scaled")
+    return rows.select("accident_id", "label", fit_encoding(rows).array().alias("scaled"))
 
 
 SCALED_FEATURES_SQL = f"""{_FITTED_SQL}

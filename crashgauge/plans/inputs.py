@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from crashgauge.operators.basics import spread_if_small
 from crashgauge.operators.model_input import model_input
 from crashgauge.schema import MEASURES, REPORT_COLUMNS
 from crashgauge.sources.csv_files import write_lines
@@ -20,11 +21,16 @@ def new_reports_and_rule(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return load_table(spark, data_dir, "new_accidents"), load_table(spark, data_dir, "weather_groups")
 
 
-def usable_history(spark: SparkSession, data_dir: str, keep: Sequence[str] = ("accident_id",)) -> DataFrame:
+def usable_history(spark: SparkSession, data_dir: str, keep: Sequence[Column | str] = ("accident_id",)) -> DataFrame:
     """The history as model input."""
     return model_input(*history_and_rule(spark, data_dir), keep)
 
 
+def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table accident_lines, ready to be parsed on all cores."""
+    return spread_if_small(load_table(spark, data_dir, "accident_lines"), "line_id")
+
+
 def restored_csv(spark: SparkSession, data_dir: str, work: str) -> str:
     """The path of the archived CSV lines, restored as files in a work folder."""
     return write_lines(load_table(spark, data_dir, "accident_lines"), f"{work}/csv")

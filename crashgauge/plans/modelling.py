@@ -1,6 +1,7 @@
 """Training, tuning, explaining and applying the classifiers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashgauge.functions.times import wall_clock
 from crashgauge.jobs.modelling import compare_models, sample_and_compare, train_and_predict, tune_forest
@@ -8,7 +9,7 @@ from crashgauge.jobs.scoring import publish_models, score_reports
 from crashgauge.models import experiments, explain
 from crashgauge.models.training import TrainingSet, fit_forest, fit_logistic
 from crashgauge.plans.inputs import new_reports_and_rule, restored_csv, usable_history
-from crashgauge.session import small_table
+from crashgauge.session import checkpoint, small_table
 from crashgauge.sources.folders import scratch_folder
 from crashgauge.sources.tables import load_table
 
@@ -30,19 +31,19 @@ def sample_then_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable accident's chance of being severe, by logistic regression on the training side."""
     scored = train_and_predict("logistic", usable_history(spark, data_dir))
-    return scored.selectExpr("accident_id", "label", "side", "margin", "score AS probability", "prediction")
+    return scored.select("accident_id", "label", "side", "margin", F.col("score").alias("probability"), "prediction")
 
 
 def svm_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable accident's margin and class, by a linear SVM on the training side."""
     scored = train_and_predict("svm", usable_history(spark, data_dir))
-    return scored.selectExpr("accident_id", "label", "side", "margin", "prediction")
+    return scored.select("accident_id", "label", "side", "margin", "prediction")
 
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable accident's chance of being severe, by a forest of 100 trees on the training side."""
     scored = train_and_predict("forest", usable_history(spark, data_dir))
-    return scored.selectExpr("accident_id", "label", "side", "score AS probability", "prediction")
+    return scored.select("accident_id", "label", "side", F.col("score").alias("probability"), "prediction")
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def score_new_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's effect on the log odds of a severe accident, in the feature's own unit."""
     model = fit_logistic(TrainingSet.of(usable_history(spark, data_dir)))
-    rows = [(term, model.encoding.row_count, weight) for term, weight in explain.unscaled_weights(model).items()]
+    rows = [(term, model.encoding.row_count, weight) for term, weight in explain.effects(model).items()]
     return small_table(spark, rows, "term string, train_rows bigint, weight double")
 
 
@@ -72,9 +73,9 @@ def logistic_fit_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_ablation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much weather adds to predicting severity, beyond distance and duration."""
-    training = TrainingSet.of(usable_history(spark, data_dir))
-    size = training.encoding.row_count
-    rows = [(name, size, loss) for name, loss in explain.least_log_losses(training).items()] if size else []
+    training = TrainingSet.of(checkpoint(usable_history(spark, data_dir)))
+    losses = explain.least_log_losses(training) if training.size else {}
+    rows = [(name, training.size, loss) for name, loss in losses.items()]
     return small_table(spark, rows, "feature_set string, train_rows bigint, log_loss double")
 
 
@@ -97,5 +98,5 @@ def sample_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a model of earlier years predicts the next year's accidents."""
-    keep = ("accident_id", f"year({wall_clock('start_time')}) AS year")
+    keep = ("accident_id", F.year(wall_clock("start_time")).alias("year"))
     return experiments.backtest(usable_history(spark, data_dir, keep))

@@ -1,12 +1,13 @@
 """Balancing, sampling and splitting. Every draw is repeatable, whatever the partitioning."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashgauge.functions.chance import DEFAULT_SEED
-from crashgauge.functions.severity import LABEL
+from crashgauge.functions.severity import binary_label
 from crashgauge.jobs.preparation import balance_history, prepare_sample, split_and_balance
 from crashgauge.operators.balancing import DEFAULT_SAMPLE_SIZE, classified, oversample, with_class_sizes
-from crashgauge.operators.basics import aggregate
+from crashgauge.operators.basics import null_unless, row_count_column
 from crashgauge.operators.sampling import sample_exactly
 from crashgauge.operators.splits import ACCIDENT_KEY, with_fold, with_side
 from crashgauge.plans.inputs import IS_COMPLETE_SQL, restored_csv
@@ -24,7 +25,7 @@ def prepare_balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def severity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete accidents as mild majority and severe minority, with the size of each class."""
     members = with_class_sizes(load_table(spark, data_dir, "accidents"))
-    return members.selectExpr("accident_id", "severity", "severity_class", "class_size")
+    return members.select("accident_id", "severity", "severity_class", "class_size")
 
 
 SEVERITY_CLASSES_SQL = f"""
@@ -37,25 +38,19 @@ FROM accidents WHERE {IS_COMPLETE_SQL} AND severity BETWEEN 1 AND 4
 def oversample_severe(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each severe accident comes up in as many draws as there are mild ones."""
     balanced = oversample(classified(load_table(spark, data_dir, "accidents")))
-    total = f"{balanced.mild_count}L AS total_draws"
-    return balanced.severe.selectExpr("accident_id", "severity", total, "copies AS draws")
+    total = row_count_column("total_draws", balanced.mild_count)
+    return balanced.severe.select("accident_id", "severity", total, F.col("copies").alias("draws"))
 
 
 def balanced_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole balanced training set: all mild accidents, and equally many oversampled severe ones."""
     balanced = balance_history(load_table(spark, data_dir, "accidents"), scratch_folder(spark, "balanced"))
-    return balanced.selectExpr("accident_id", "copy_no", *REPORT_COLUMNS)
+    return balanced.select("accident_id", "copy_no", *REPORT_COLUMNS)
 
 
 def balance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per severity level: the rows before and after balancing, and the accidents that were never drawn."""
-    return aggregate(
-        oversample(classified(load_table(spark, data_dir, "accidents"))).counted(),
-        ["severity"],
-        "count(*) AS rows_before",
-        "sum(copies) AS rows_after",
-        "count_if(copies = 0) AS left_out",
-    )
+    return oversample(classified(load_table(spark, data_dir, "accidents"))).per_severity()
 
 
 def sample_fixed_size(
@@ -67,13 +62,12 @@ def sample_fixed_size(
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accident's side of the 80/20 split."""
-    return with_side(load_table(spark, data_dir, "accidents").selectExpr("accident_id", f"{LABEL} AS label"))
+    return with_side(load_table(spark, data_dir, "accidents").select("accident_id", binary_label().alias("label")))
 
 
 def cv_fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accident's side and, on the training side, which of three folds it is in."""
-    folded = with_fold(train_test_split(spark, data_dir))
-    return folded.selectExpr("accident_id", "label", "side", "if(side = 'train', fold_no, NULL) AS fold_no")
+    return null_unless(with_fold(train_test_split(spark, data_dir)), F.col("side") == "train", ["fold_no"])
 
 
 def balance_then_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +78,4 @@ def balance_then_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_then_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accident's side and copies if only the training side is balanced, so that nothing leaks."""
     counted = split_and_balance(load_table(spark, data_dir, "accidents"), scratch_folder(spark, "split"))
-    return counted.selectExpr("accident_id", "label", "side", "copies")
+    return counted.select("accident_id", "label", "side", "copies")

@@ -49,7 +49,7 @@ def stream_daily_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of mild and severe accidents per weather group, corrected by late reports."""
     work = scratch_folder(spark, "stream")
     accidents, weather_groups = history_and_rule(spark, data_dir)
-    needed = accidents.selectExpr("severity", "start_time", "weather_condition", "received_at")
+    needed = accidents.select("severity", "start_time", "weather_condition", "received_at")
     job = monitors.daily_class_balance(replay(needed, "received_at", f"{work}/inbox"), weather_groups, work)
     return job.catch_up(_state_partitions(accidents))
 
@@ -66,7 +66,7 @@ def stream_unmapped_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather spellings in incoming reports that the grouping rule does not know."""
     work = scratch_folder(spark, "stream")
     reports, weather_groups = new_reports_and_rule(spark, data_dir)
-    needed = reports.selectExpr("accident_id", "weather_condition", "received_at")
+    needed = reports.select("accident_id", "weather_condition", "received_at")
     job = monitors.unmapped_weather(replay(needed, "received_at", f"{work}/inbox"), weather_groups, work)
     return job.catch_up(_state_partitions(reports))
 
@@ -83,7 +83,7 @@ def stream_revised_severity_counts(spark: SparkSession, data_dir: str) -> DataFr
     """Accidents per state and severity, kept right while revisions regrade, add and withdraw them."""
     work = scratch_folder(spark, "stream")
     accidents, updates = load_table(spark, data_dir, "accidents"), load_table(spark, data_dir, "accident_updates")
-    needed = updates.selectExpr(*VERSION_COLUMNS, "state_code", "severity", "received_at")
+    needed = updates.select(*VERSION_COLUMNS, "state_code", "severity", "received_at")
     return revisions.revised_severity_counts(accidents, replay(needed, "received_at", f"{work}/inbox"), work).catch_up()
 
 

@@ -82,3 +82,8 @@ def in_parallel(
     with ThreadPoolExecutor(at_once) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
         return {item: future.result() for item, future in futures.items()}
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent steps of a job at the same time, and return their results in order."""
+    return list(in_parallel(spark, lambda action: action(), actions, len(actions)).values())

@@ -4,9 +4,11 @@ import math
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 DELIVERIES = 3
+CUT_ACCURACY = 100
 
 
 def read_inbox(
@@ -21,15 +23,18 @@ def split_by_arrival(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES
     """Cut a table into deliveries of similar size along ``arrival``, a time or number that is never null."""
     if deliveries == 1:
         return [rows]
-    shares = ", ".join(f"{number / deliveries}D" for number in range(1, deliveries))
-    cuts = rows.selectExpr(f"percentile_approx(bigint({arrival}), array({shares}), 100)").first()[0] or []
-    kind = dict(rows.dtypes)[arrival]
-    arrived = ["false", *(f"{arrival} < cast({cut}L AS {kind})" for cut in cuts), "true"]
-    return [rows.where(f"NOT ({earlier}) AND {by_now}") for earlier, by_now in pairwise(arrived)]
+    moment, kind = F.col(arrival), rows.schema[arrival].dataType
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = rows.select(F.percentile_approx(moment.cast("bigint"), shares, CUT_ACCURACY)).first()[0] or []
+    arrived = [F.lit(False), *(moment < F.lit(cut).cast(kind) for cut in cuts), F.lit(True)]
+    return [rows.where(~earlier & by_now) for earlier, by_now in pairwise(arrived)]
 
 
 def replay(rows: DataFrame, arrival: str, inbox: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Deliver an archived table into a new inbox, and read that as a stream of about ``deliveries`` batches."""
+    """Deliver an archived table into a new inbox, and read that as a stream of about ``deliveries`` batches.
+
+    This is how a new stream is brought up to date with the past.
+    """
     spark = rows.sparkSession
     for delivery in split_by_arrival(rows, arrival, deliveries):
         delivery.write.mode("append").parquet(inbox)

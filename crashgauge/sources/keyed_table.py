@@ -1,10 +1,12 @@
-"""A Parquet table that takes upserts at a cost set by the batch, not by the table."""
+"""Upserts into plain Parquet, which write what a batch changes rather than the whole table."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashgauge.session import small_table
@@ -12,6 +14,14 @@ from crashgauge.sources.folders import finished_versions, new_version
 from crashgauge.sources.tables import save_table
 
 
+class _Parts(NamedTuple):
+    """The last batch that a snapshot includes, the snapshot's folder, and the folders of the batches since."""
+
+    included: int
+    snapshot: str | None
+    batches: dict[int, str]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A snapshot plus numbered batches of rows that replace those with the same key.
@@ -28,52 +38,43 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store the first snapshot, unless an earlier run did."""
-        if not finished_versions(self.spark, self._snapshots):
-            self._write(self._snapshots, 0, rows)
+        if self._parts().snapshot is None:
+            self._write("snapshots", 0, rows)
 
     def next_batch(self) -> int:
         """The number after that of the last stored batch; batches count from 1."""
-        stored = [*finished_versions(self.spark, self._snapshots), *finished_versions(self.spark, self._batches)]
-        return max(stored, default=0) + 1
+        parts = self._parts()
+        return max(parts.batches, default=parts.included) + 1
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows``, at most one per key, as batch number ``batch``. Returns them as stored."""
-        stored = self._write(self._batches, batch, rows)
-        if len(self._parts(batch + 1)[1]) >= self.compact_after:
-            self._write(self._snapshots, batch, self.read(batch + 1))
+        earlier = self._parts(batch)
+        stored = self._write(f"batches-after-{earlier.included}", batch, rows)
+        if len(earlier.batches) + 1 >= self.compact_after:
+            self._write("snapshots", batch, self.read(batch + 1))
         return stored
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
-        snapshot, batches = self._parts(before)
+        _, snapshot, batches = self._parts(before)
         base = self._read(snapshot) if snapshot else small_table(self.spark, [], self.schema)
         if not batches:
             return base
-        changes = reduce(
-            DataFrame.union,
-            (self._read(path).selectExpr("*", f"{number} AS _batch") for number, path in batches.items()),
-        )
-        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _batch DESC) AS _age"
-        newest = changes.selectExpr(*self.schema.names, age).where("_age = 1").drop("_age")
+        numbered = (self._read(path).withColumn("_batch", F.lit(number)) for number, path in batches.items())
+        changes = reduce(DataFrame.union, numbered)
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
+        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "_batch")
         return newest.unionByName(base.join(changes, list(self.key), "left_anti"))
 
-    @property
-    def _snapshots(self) -> str:
-        return f"{self.folder}/snapshots"
-
-    @property
-    def _batches(self) -> str:
-        return f"{self.folder}/batches"
-
-    def _parts(self, before: int | None) -> tuple[str | None, dict[int, str]]:
-        snapshots = finished_versions(self.spark, self._snapshots, before)
-        start = max(snapshots, default=0)
-        batches = finished_versions(self.spark, self._batches, before)
-        return snapshots.get(start), {number: path for number, path in batches.items() if number > start}
+    def _parts(self, before: int | None = None) -> _Parts:
+        snapshots = finished_versions(self.spark, f"{self.folder}/snapshots", before)
+        included = max(snapshots, default=0)
+        batches = finished_versions(self.spark, f"{self.folder}/batches-after-{included}", before)
+        return _Parts(included, snapshots.get(included), batches)
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def _write(self, output: str, number: int, rows: DataFrame) -> DataFrame:
-        with new_version(self.spark, output, number) as folder:
-            return save_table(rows.selectExpr(*self.schema.names), folder)
+    def _write(self, subfolder: str, number: int, rows: DataFrame) -> DataFrame:
+        with new_version(self.spark, f"{self.folder}/{subfolder}", number) as folder:
+            return save_table(rows.select(*self.schema.names), folder)

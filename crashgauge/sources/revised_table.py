@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashgauge.schema import VERSION_COLUMNS, ddl
@@ -12,10 +13,10 @@ from crashgauge.sources.keyed_table import KeyedTable
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Per accident, the version with the greatest ``revised_at``, ties to the greatest ``update_id``.
 
-    Spark applies the limit of one row per accident before the shuffle, so an accident may have any number of versions.
+    Spark keeps one row per accident before the shuffle too, so an accident may have any number of versions.
     """
-    age = "row_number() OVER (PARTITION BY accident_id ORDER BY revised_at DESC, update_id DESC) AS _age"
-    return versions.selectExpr("*", age).where("_age = 1").drop("_age")
+    newest_first = Window.partitionBy("accident_id").orderBy(F.desc("revised_at"), F.desc("update_id"))
+    return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
 class RevisedTable:
@@ -26,13 +27,13 @@ class RevisedTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, str]) -> None:
-        self._columns = list(columns)
-        self._table = KeyedTable(spark, folder, StructType.fromDDL(ddl({**VERSION_COLUMNS, **columns})), ["accident_id"])
+        schema = StructType.fromDDL(ddl({**VERSION_COLUMNS, **columns}))
+        self._table = KeyedTable(spark, folder, schema, ["accident_id"])
 
     def create(self, accidents: DataFrame) -> None:
         """Store the unrevised accidents, unless an earlier run did."""
-        unrevised = ("bigint(NULL) AS update_id", "timestamp(NULL) AS revised_at", "false AS withdrawn")
-        self._table.create(accidents.selectExpr("accident_id", *unrevised, *self._columns))
+        no_version = {name: F.lit(None).cast(VERSION_COLUMNS[name]) for name in ("update_id", "revised_at")}
+        self._table.create(accidents.withColumns({**no_version, "withdrawn": F.lit(False)}))
 
     def next_batch(self) -> int:
         """The number that a new batch gets."""
@@ -47,13 +48,13 @@ class RevisedTable:
 
         Any version outranks an unrevised accident, so Parquet statistics let the scan skip those.
         """
+        rank, stored_rank = F.struct("revised_at", "update_id"), F.col("_stored_rank")
         revised = self._table.read(batch).where("update_id IS NOT NULL")
-        stored = revised.selectExpr("accident_id", "struct(revised_at, update_id) AS _stored")
-        candidates = latest_versions(versions.selectExpr(*VERSION_COLUMNS, *self._columns))
         return (
-            candidates.join(stored, "accident_id", "left")
-            .where("_stored IS NULL OR struct(revised_at, update_id) > _stored")
-            .drop("_stored")
+            latest_versions(versions)
+            .join(revised.select("accident_id", rank.alias("_stored_rank")), "accident_id", "left")
+            .where(stored_rank.isNull() | (rank > stored_rank))
+            .drop("_stored_rank")
         )
 
     def replaced_by(self, newer: DataFrame, batch: int) -> DataFrame:

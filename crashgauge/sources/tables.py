@@ -1,17 +1,34 @@
 """Parquet tables."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crashgauge.functions.times import as_utc
 from crashgauge.schema import TABLES, require_columns
 from crashgauge.session import in_parallel
 from crashgauge.sources.folders import new_version
 
+# Stored type and declared type, where other writers commonly choose another width for the same numbers.
+_CASTS = {("int", "bigint"), ("bigint", "int"), ("smallint", "int"), ("tinyint", "int"), ("float", "double")}
+
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the Parquet files at ``path`` as the input table ``name``, checking its columns and types."""
+    """Read the Parquet files at ``path`` as the input table ``name``, checking its columns and types.
+
+    Numbers of another width are cast, and timestamps without a zone are taken as UTC.
+    """
+    declared = TABLES[name]
     rows = spark.read.parquet(path)
-    require_columns(rows, TABLES[name], f"{name} at {path}")
-    return rows.selectExpr(*TABLES[name])
+    for column, stored in rows.dtypes:
+        kinds = (stored, declared.get(column))
+        if kinds in _CASTS:
+            rows = rows.withColumn(column, F.col(column).cast(declared[column]))
+        elif kinds == ("timestamp_ntz", "timestamp"):
+            rows = rows.withColumn(column, as_utc(F.col(column)))
+    require_columns(rows, declared, f"{name} at {path}")
+    return rows if rows.columns == list(declared) else rows.select(*declared)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,14 +36,19 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet", name)
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
+def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a new folder and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def publish_tables(output: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace a job's output with these tables, all at once, and return them as stored."""
+def save_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write several tables at the same time, each to ``<folder>/<name>``, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
-    with new_version(spark, output) as folder:
-        return in_parallel(spark, lambda name: save_table(tables[name], f"{folder}/{name}"), tables)
+    return in_parallel(spark, lambda name: save_table(tables[name], f"{folder}/{name}"), tables)
+
+
+def publish_table(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Replace a job's output with one table, and return it as stored."""
+    with new_version(rows.sparkSession, output) as folder:
+        return save_table(rows, f"{folder}/{name}")

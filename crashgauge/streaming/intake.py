@@ -3,14 +3,16 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashgauge.models.classifiers import load_model
-from crashgauge.operators.basics import compute_once
-from crashgauge.operators.model_input import UNUSABLE_REASON, scoring_input, with_model_columns
-from crashgauge.operators.records import parse_lines, with_bad_field
+from crashgauge.operators.basics import compute_once, null_unless
+from crashgauge.operators.model_input import scoring_input, unusable_reason, with_model_columns
+from crashgauge.operators.records import origin_columns, parse_lines
 from crashgauge.schema import MODEL_COLUMNS
 from crashgauge.sources.folders import finish_once, require_version
 from crashgauge.streaming.job import StreamJob, append_rows
+from crashgauge.streaming.repeats import first_deliveries
 
 
 def csv_model_input(lines: DataFrame, weather_groups: DataFrame, folder: str) -> StreamJob:
@@ -18,26 +20,14 @@ def csv_model_input(lines: DataFrame, weather_groups: DataFrame, folder: str) ->
 
     The two are partitions of one sink. A line is parsed once and committed to one of them, never to both or neither.
     """
-    origin = [name for name in lines.columns if name != "line_text"]
-    parsed = with_bad_field(parse_lines(lines).where("status != 'skipped'"))
-    judged = compute_once(
-        with_model_columns(parsed, weather_groups), reason=f"if(status = 'accepted', {UNUSABLE_REASON}, status)"
-    )
-    routed = judged.selectExpr(
-        *origin,
-        "report_id",
-        *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in MODEL_COLUMNS),
-        "reason",
-        "bad_field",
-        "if(reason IS NULL, NULL, line_text) AS line_text",
-        "if(reason IS NULL, 'model_input', 'quarantine') AS destination",
-    )
+    kept = [*origin_columns(lines), "report_id", *MODEL_COLUMNS]
+    parsed = parse_lines(lines).where("status != 'skipped'").withColumnRenamed("reason", "rejection")
+    judged = compute_once(with_model_columns(parsed, weather_groups), reason=F.coalesce("rejection", unusable_reason()))
+    set_aside = F.isnotnull("reason")
+    destination = F.when(set_aside, "quarantine").otherwise("model_input").alias("destination")
+    routed = null_unless(judged, set_aside, ["line_text"]).select(*kept, "reason", "bad_field", "line_text", destination)
     job = append_rows(routed, folder, ["destination"])
-
-    def usable_rows() -> DataFrame:
-        return job.result().where("destination = 'model_input'").selectExpr(*origin, "report_id", *MODEL_COLUMNS)
-
-    return replace(job, result=usable_rows)
+    return replace(job, result=lambda: job.result().where("destination = 'model_input'").select(*kept))
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +39,7 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def severity_scoring(reports: DataFrame, weather_groups: DataFrame, models: str, folder: str) -> StreamJob:
     """Score each accident once with the logistic model that is published in ``models``.
 
-    The first start copies that model into the job's folder, so a resumed stream goes on with it even after
-    retraining. A report may be delivered again at any time, so the state keeps every id.
+    The first start copies that model into the job's folder, so a resumed stream goes on with it even after retraining.
     """
     spark = reports.sparkSession
 
@@ -58,10 +47,8 @@ def severity_scoring(reports: DataFrame, weather_groups: DataFrame, models: str,
         load_model(spark, f"{require_version(spark, models)}/logistic").save(spark, target)
 
     model = load_model(spark, finish_once(spark, f"{folder}/model", copy_model))
-    scores = model.predict(scoring_input(reports, weather_groups)).selectExpr(
-        "accident_id",
-        "scorable",
-        "if(scorable, score, NULL) AS probability",
-        "if(scorable, prediction, NULL) AS prediction",
+    scored = model.predict(scoring_input(reports, weather_groups)).select(
+        "accident_id", "scorable", F.col("score").alias("probability"), "prediction"
     )
-    return append_rows(scores, folder)
+    scores = null_unless(scored, F.col("scorable"), ["probability", "prediction"])
+    return append_rows(first_deliveries(scores), folder)

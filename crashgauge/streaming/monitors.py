@@ -5,45 +5,47 @@ the watch for unknown weather also keeps the ids of the reports that it has coun
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crashgauge.functions.times import SECONDS_PER_DAY, as_utc, utc_date
-from crashgauge.operators.basics import aggregate
 from crashgauge.operators.confusion import count_outcomes, with_metrics
 from crashgauge.operators.score_log import logged_predictions
 from crashgauge.operators.weather import only_unmapped
 from crashgauge.operators.weather_effects import labelled_weather, with_valid_start
 from crashgauge.streaming.job import StreamJob, upsert_rows
+from crashgauge.streaming.repeats import first_deliveries
 
 LATE_AFTER_MICROS = SECONDS_PER_DAY * 1_000_000
 
 
 def daily_class_balance(accidents: DataFrame, weather_groups: DataFrame, folder: str) -> StreamJob:
-    """Mild, severe and late accidents per start date and weather group."""
-    counts = aggregate(
-        with_valid_start(labelled_weather(accidents, weather_groups)),
-        ["date(started) AS start_date", "weather_group"],
-        "count_if(label = 0) AS mild_count",
-        "count_if(label = 1) AS severe_count",
-        f"count_if(unix_micros(received_at) - unix_micros({as_utc('started')}) > {LATE_AFTER_MICROS}) AS late_count",
+    """Mild and severe accidents per start date and weather group, and those that arrived over 24 hours late."""
+    label, delay = F.col("label"), F.unix_micros("received_at") - F.unix_micros(as_utc(F.col("started")))
+    counts = (
+        with_valid_start(labelled_weather(accidents, weather_groups))
+        .groupBy(F.to_date("started").alias("start_date"), "weather_group")
+        .agg(
+            F.count_if(label == 0).alias("mild_count"),
+            F.count_if(label == 1).alias("severe_count"),
+            F.count_if(delay > LATE_AFTER_MICROS).alias("late_count"),
+        )
     )
     return upsert_rows(counts, folder, ["start_date", "weather_group"])
 
 
 def unmapped_weather(reports: DataFrame, weather_groups: DataFrame, folder: str) -> StreamJob:
     """The weather spellings that the rule does not list: in how many reports, and since when."""
-    unmapped = only_unmapped(reports, weather_groups).selectExpr("accident_id", "weather_condition", "received_at")
-    spellings = aggregate(
-        unmapped.dropDuplicates(["accident_id"]),
-        ["weather_condition"],
-        "count(*) AS report_count",
-        "min(received_at) AS first_seen",
-        "max(received_at) AS last_seen",
+    unmapped = only_unmapped(reports, weather_groups).select("accident_id", "weather_condition", "received_at")
+    spellings = first_deliveries(unmapped).groupBy("weather_condition").agg(
+        F.count("*").alias("report_count"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
     )
     return upsert_rows(spellings, folder, ["weather_condition"])
 
 
 def daily_model_metrics(score_log: DataFrame, runs: DataFrame, folder: str) -> StreamJob:
     """Confusion counts and metrics per run and UTC date of scoring."""
-    predictions = logged_predictions(score_log, runs)
-    outcomes = count_outcomes(predictions, ["run_id", f"{utc_date('scored_at')} AS score_date"])
-    return upsert_rows(with_metrics(outcomes), folder, ["run_id", "score_date"])
+    key = ["run_id", "score_date"]
+    predictions = logged_predictions(score_log, runs).withColumn("score_date", utc_date("scored_at"))
+    return upsert_rows(with_metrics(count_outcomes(predictions, key)), folder, key)

@@ -1,8 +1,8 @@
 """Severity counts that follow a stream of revisions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crashgauge.operators.basics import aggregate
 from crashgauge.schema import ddl
 from crashgauge.sources.folders import current_version, new_version
 from crashgauge.sources.revised_table import RevisedTable
@@ -11,6 +11,10 @@ from crashgauge.streaming.job import StreamJob
 _CELL = {"state_code": "string", "severity": "int"}
 
 
+def _each_as(accidents: DataFrame, row_count: int) -> DataFrame:
+    return accidents.select(*_CELL, F.lit(row_count).alias("row_count"))
+
+
 def revised_severity_counts(accidents: DataFrame, updates: DataFrame, folder: str) -> StreamJob:
     """Accidents per state and severity, starting from the history and corrected by each batch of ``updates``.
 
@@ -27,17 +31,17 @@ def revised_severity_counts(accidents: DataFrame, updates: DataFrame, folder: st
         return spark.read.schema(schema).parquet(current_version(spark, counts_folder, before))
 
     def write_counts(parts: DataFrame, batch: int) -> None:
+        totals = parts.groupBy(*_CELL).agg(F.sum("row_count").alias("row_count"))
         with new_version(spark, counts_folder, batch) as target:
-            aggregate(parts, list(_CELL), "sum(row_count) AS row_count").where("row_count != 0").write.parquet(target)
+            totals.where("row_count != 0").write.parquet(target)
 
     def correct(delivery: DataFrame, batch_id: int) -> None:
         batch = batch_id + 1
         newer = versions.apply(delivery, batch)
-        gained = newer.where("NOT withdrawn").selectExpr(*_CELL, "1L AS row_count")
-        lost = versions.replaced_by(newer, batch).selectExpr(*_CELL, "-1L AS row_count")
+        gained, lost = _each_as(newer.where("NOT withdrawn"), 1), _each_as(versions.replaced_by(newer, batch), -1)
         write_counts(read_counts(batch).union(gained).union(lost), batch)
 
     versions.create(accidents)
     if current_version(spark, counts_folder) is None:
-        write_counts(versions.read().selectExpr(*_CELL, "1L AS row_count"), 0)
+        write_counts(_each_as(versions.read(), 1), 0)
     return StreamJob(spark, updates.writeStream.foreachBatch(correct), folder, read_counts)

@@ -26,6 +26,8 @@ from crashgauge.streaming import intake, monitors
 from crashgauge.streaming.job import StreamJob
 from crashgauge.streaming.revisions import revised_severity_counts
 
+SHOWN_ROWS = 40
+
 _ARGUMENTS = {
     "csv": {"help": "a CSV file, folder or pattern; <output>/@current/<table> names what another job wrote last"},
     "accidents": {"help": "the history, as Parquet"},
@@ -87,7 +89,7 @@ def _follow(job: StreamJob, given: Namespace) -> None:
     if given.every:
         job.start(processingTime=given.every).awaitTermination()
     else:
-        job.catch_up()
+        report("Result so far", job.catch_up(), limit=SHOWN_ROWS)
 
 
 def _load(spark: SparkSession, given: Namespace) -> None:
@@ -203,7 +205,7 @@ def _stream_metrics(spark: SparkSession, given: Namespace) -> None:
 def _query(spark: SparkSession, given: Namespace) -> None:
     """Run a named query over a folder of tables."""
     rows = named_queries()[given.name](spark, given.data_dir)
-    report(given.name, publish_table(rows, given.output, given.name) if given.output else rows)
+    report(given.name, publish_table(rows, given.output, given.name) if given.output else rows, limit=SHOWN_ROWS)
 
 
 _COMMANDS = {

@@ -6,11 +6,12 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from crashgauge.plans.inputs import usable_history
+from crashgauge.operators.model_input import model_input
 from crashgauge.operators.weather import standard_weather_groups
+from crashgauge.plans.inputs import usable_history
 from crashgauge.schema import TABLES
 from crashgauge.session import checkpoint
-from tests.invented import odd_tables, write_tables
+from tests.invented import frame, odd_tables, varied_accidents, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -64,6 +65,12 @@ def history(spark, medium_dir):
     return checkpoint(usable_history(spark, medium_dir))
 
 
+@pytest.fixture(scope="session")
+def few_rows(spark, rule):
+    """Model input of 400 rows, in which distance and snow predict the label."""
+    return checkpoint(model_input(frame(spark, "accidents", varied_accidents(400)), rule).coalesce(1))
+
+
 @pytest.fixture
 def job_log(caplog):
     caplog.set_level(logging.INFO, "crashgauge")

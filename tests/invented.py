@@ -39,7 +39,7 @@ ODD_TIMES = [
     "2021-11-07 01:30:00",
     "1969-12-31 23:59:59",
 ]
-ODD_WEATHER = [None, "", "N/A", "N/A Precipitation", "clear", "Fair ", "T Storm", "Tornado", "Brumé", "Brumé", "😀"]
+ODD_WEATHER = [None, "", "N/A", "N/A Precipitation", "clear", "Fair ", "T Storm", "Tornado", "\u00e9", "e\u0301", "😀"]
 ODD_TEXTS = [None, "", "N/A", " padded ", 'said "stop", then', "back\\", '\\"', "a\nb", "a\r\nb", "#1", "é" * 30_000]
 
 _ARROW_TYPES = {

@@ -50,6 +50,7 @@ _ARGUMENTS = {
     "--folds": {"type": int, "default": STANDARD_GRID.folds, "help": "cross-validation folds (default %(default)s)"},
     "--keep-copies-together": {"action": "store_true", "help": "put equal rows on the same side of the split"},
     "--kinds": {"nargs": "+", "choices": STANDARD_MODELS, "default": STANDARD_MODELS, "help": "which models"},
+    "--tuned": {"action": "store_true", "help": "use the forest in the output folder of the command tune"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, say every '1 minute', instead of catching up once"},
 }
 
@@ -152,8 +153,8 @@ def _train(spark: SparkSession, given: Namespace) -> None:
 
 def _score(spark: SparkSession, given: Namespace) -> None:
     """Score new reports with stored models."""
-    reports = _table(spark, given, "new_accidents")
-    scoring.score_reports(reports, _rule(spark, given), given.models, given.output, given.kinds)
+    kinds = [modelling.TUNED_FOREST] if given.tuned else given.kinds
+    scoring.score_reports(_table(spark, given, "new_accidents"), _rule(spark, given), given.models, given.output, kinds)
 
 
 def _merge(spark: SparkSession, given: Namespace) -> None:
@@ -219,7 +220,7 @@ _COMMANDS = {
     "split": (_split, "accidents", "output", "--seed"),
     "tune": (_tune, "accidents", "output", *_TUNING),
     "train": (_train, "accidents", "output", "--kinds", "--seed", "--weather-groups"),
-    "score": (_score, "new_accidents", "models", "output", "--kinds", "--weather-groups"),
+    "score": (_score, "new_accidents", "models", "output", "--kinds", "--tuned", "--weather-groups"),
     "merge": (_merge, "accidents", "accident_updates", "output"),
     "refresh": (_refresh, "accidents", "accident_updates", "output", "--weather-groups"),
     "stream-csv": (_stream_csv, "inbox", "output", "--weather-groups", "--every"),

@@ -1,9 +1,10 @@
 """Fitted classifiers, each together with the encoding that it was fitted on.
 
-``predict`` takes batch or streaming rows with the model columns, and adds ``score`` and ``prediction``.
+``predict`` takes rows with the model columns, and adds ``score`` and ``prediction``.
 """
 
 import json
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crashgauge.functions.metrics import logistic
 from crashgauge.models.encoding import FeatureEncoding
-from crashgauge.session import in_parallel
+from crashgauge.models.votes import SavedGrove, with_votes
 from crashgauge.sources.folders import read_text, write_text
 
 
@@ -22,6 +23,11 @@ def _prediction(score: str, threshold: float) -> Column:
     return (F.col(score) > threshold).cast("int")
 
 
+def _describe(spark: SparkSession, folder: str, encoding: FeatureEncoding, **fields: object) -> None:
+    encoding.save(spark, folder)
+    write_text(spark, f"{folder}/model.json", json.dumps(fields, indent=1))
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """A 'logistic' or 'svm' model, with a weight per unscaled unit of each feature.
@@ -55,61 +61,84 @@ class LinearModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a new folder."""
-        self.encoding.save(spark, folder)
-        fields = {"kind": self.kind, "weights": self.weights, "intercept": self.intercept}
-        write_text(spark, f"{folder}/model.json", json.dumps(fields, indent=1))
+        _describe(spark, folder, self.encoding, kind=self.kind, weights=self.weights, intercept=self.intercept)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest whose trees were grown in groves: independent MLlib forests that vote together.
-
-    There are no groves if there was nothing to learn; every score is then the severe rate of the training rows.
-    """
+    """An MLlib random forest. It has no ``trees`` if there was nothing to learn, and then scores the severe rate."""
 
     encoding: FeatureEncoding
-    groves: tuple[RandomForestClassificationModel, ...]
+    trees: RandomForestClassificationModel | None
 
     kind = "forest"
     threshold = 0.5
 
-    @property
-    def tree_count(self) -> int:
-        """The trees of all groves."""
-        return sum(grove.getNumTrees for grove in self.groves)
-
     def predict(self, rows: DataFrame) -> DataFrame:
         """The score is the mean, over all trees, of the severe share in the row's leaf."""
-        votes, voted = F.col("_votes"), rows.select("*", self.encoding.vector(), F.lit(0.0).alias("_votes"))
-        for grove in self.groves:
-            counted = grove.transform(voted).withColumn("_votes", votes + vector_to_array("rawPrediction")[1])
-            voted = counted.select(*voted.columns)
-        score = votes / self.tree_count if self.groves else F.lit(self.encoding.severe_rate)
-        scored = voted.select(*rows.columns, score.alias("score"))
+        if self.trees is None:
+            scored = rows.withColumn("score", F.lit(self.encoding.severe_rate))
+        else:
+            voted = self.trees.transform(rows.select("*", self.encoding.vector()))
+            scored = voted.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
         return scored.withColumn("prediction", _prediction("score", self.threshold))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model in a new folder, with each grove in MLlib's own format."""
-        groves = dict(enumerate(self.groves))
-        in_parallel(spark, lambda at: groves[at].write().session(spark).save(f"{folder}/grove-{at}"), groves)
-        self.encoding.save(spark, folder)
-        write_text(spark, f"{folder}/model.json", json.dumps({"kind": self.kind, "groves": len(groves)}))
+        """Store the model in a new folder, with the trees in MLlib's own format."""
+        if self.trees is not None:
+            self.trees.write().session(spark).save(f"{folder}/trees")
+        _describe(spark, folder, self.encoding, kind=self.kind, has_trees=self.trees is not None)
 
 
-SeverityModel = LinearModel | Forest
+@dataclass(frozen=True)
+class LargeForest:
+    """A random forest that stays in storage as groves; see ``groves``. It scores as a ``Forest`` does."""
+
+    encoding: FeatureEncoding
+    groves: tuple[SavedGrove, ...]
+    tree_count: int
+    depth: int
+
+    kind = "large_forest"
+    threshold = 0.5
+
+    def score_settings(self, rows: DataFrame, settings: Sequence[tuple[int, int]]) -> DataFrame:
+        """Each row once per setting, with the ``score`` of the first ``num_trees`` trees cut off at ``max_depth``."""
+        voted = with_votes(rows, self.encoding.array(), self.groves, settings)
+        scores = []
+        for position, (trees, depth) in enumerate(settings):
+            score = F.get("votes", position) / trees if self.groves else F.lit(self.encoding.severe_rate)
+            scores += [F.lit(trees), F.lit(depth), score]
+        per_setting = F.stack(F.lit(len(settings)), *scores).alias("num_trees", "max_depth", "score")
+        return voted.select(*rows.columns, per_setting)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Score with all trees at their full depth."""
+        scored = self.score_settings(rows, [(self.tree_count, self.depth)]).drop("num_trees", "max_depth")
+        return scored.withColumn("prediction", _prediction("score", self.threshold))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Describe the model in a new folder. The groves stay where they are, and are found relative to it."""
+        groves = [grove._replace(folder=posixpath.relpath(grove.folder, folder)) for grove in self.groves]
+        _describe(spark, folder, self.encoding, kind=self.kind, groves=groves, trees=self.tree_count, depth=self.depth)
+
+
+SeverityModel = LinearModel | Forest | LargeForest
 
 
 def load_model(spark: SparkSession, folder: str) -> SeverityModel:
     """The model of any kind that was saved in a folder."""
-    fields = json.loads(read_text(spark, f"{folder}/model.json"))
     encoding = FeatureEncoding.load(spark, folder)
-    if fields["kind"] != Forest.kind:
-        return LinearModel(fields["kind"], encoding, fields["weights"], fields["intercept"])
-
-    def load_grove(at: int) -> RandomForestClassificationModel:
-        return RandomForestClassificationModel.read().session(spark).load(f"{folder}/grove-{at}")
-
-    return Forest(encoding, tuple(in_parallel(spark, load_grove, range(fields["groves"])).values()))
+    match json.loads(read_text(spark, f"{folder}/model.json")):
+        case {"kind": kind, "weights": weights, "intercept": intercept}:
+            return LinearModel(kind, encoding, weights, intercept)
+        case {"kind": Forest.kind, "has_trees": has_trees}:
+            reader = RandomForestClassificationModel.read().session(spark)
+            return Forest(encoding, reader.load(f"{folder}/trees") if has_trees else None)
+        case {"kind": LargeForest.kind, "groves": groves, "trees": trees, "depth": depth}:
+            saved = tuple(SavedGrove(f"{folder}/{relative}", end, nodes) for relative, end, nodes in groves)
+            return LargeForest(encoding, saved, trees, depth)
+    raise ValueError(f"{folder} holds no model of a known kind")
 
 
 def predict_each(models: Mapping[str, SeverityModel], rows: DataFrame, keep: Sequence[str]) -> DataFrame:

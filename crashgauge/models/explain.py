@@ -1,6 +1,5 @@
 """What a fitted model says about severity."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +38,8 @@ def effects(model: LinearModel) -> dict[str, float]:
 def importances(forest: Forest) -> dict[str, float]:
     """Each feature's share of the impurity that a forest's splits remove, greatest first."""
     features = [slot.feature for slot in forest.encoding.slots]
-    shares = np.zeros(len(features))
-    for grove in forest.groves:
-        shares += grove.featureImportances.toArray() * grove.getNumTrees / forest.tree_count
-    return dict(sorted(zip(features, shares.tolist(), strict=True), key=lambda item: -item[1]))
+    shares = [0.0] * len(features) if forest.trees is None else forest.trees.featureImportances.toArray().tolist()
+    return dict(sorted(zip(features, shares, strict=True), key=lambda item: -item[1]))
 
 
 def fit_per_weather(model: LinearModel, rows: DataFrame) -> DataFrame:

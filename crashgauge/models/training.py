@@ -3,15 +3,9 @@
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
-from typing import NamedTuple, Self
-
-from pyspark.ml.classification import (
-    LinearSVC,
-    LogisticRegression,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from typing import Self
+
+from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +14,7 @@ from crashgauge.models.classifiers import Forest, LinearModel, SeverityModel
 from crashgauge.models.encoding import FeatureEncoding, fit_encoding
 from crashgauge.operators.splits import ACCIDENT_KEY
 from crashgauge.schema import MODEL_COLUMNS
-from crashgauge.session import checkpoint, in_parallel
+from crashgauge.session import checkpoint
 
 STANDARD_MODELS = ("logistic", "svm", "forest")
 
@@ -30,23 +24,17 @@ FOREST_TREES = 100
 FOREST_DEPTH = 5
 FOREST_BINS = 32
 
-# A linear fit runs a job per iteration, in which this many rows take about as long as scheduling their task.
-LINEAR_PARTITION_ROWS = 150_000
-# From this size on, the partitions of the input are full enough as they are, and a linear fit shuffles nothing.
-LINEAR_REGROUP_LIMIT = 2_000_000
+# A linear fit runs a job per iteration. Below this many rows, scheduling outweighs the work, so they are regrouped
+# into so few partitions that an iteration is a single stage. Larger inputs are not shuffled.
+LINEAR_REGROUP_LIMIT = 1_000_000
+SMALL_LINEAR_PARTITIONS = 4
 
 # Every partition sends a histogram for every tree node, which costs as much as sending this many rows down the tree.
 ROWS_PER_HISTOGRAM = 50
-FOREST_PARTITION_ROWS = 250_000
+FOREST_PARTITION_ROWS = 1_000_000
 SMALL_FOREST_PARTITIONS = 8
 MAX_FOREST_PARTITIONS = 100_000
 
-# MLlib keeps all growing trees in the application's memory and handles their nodes in one thread. A deep forest is
-# therefore grown in groves, of which as many run side by side as hold this many rows between them.
-GROVE_TREES = 25
-SIDE_BY_SIDE_ROWS = 3_000_000
-SIDE_BY_SIDE_GROVES = 12
-
 # The log odds of a logistic model that saw one label only: certainty, to double precision.
 _SURE_MARGIN = 40.0
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -105,7 +93,7 @@ def _fit_linear(kind: str, estimator: LogisticRegression | LinearSVC, training:
     if training.size >= LINEAR_REGROUP_LIMIT:
         fitted = estimator.fit(training.vectors())
     else:
-        fitted = estimator.fit(training.arranged_vectors(math.ceil(training.size / LINEAR_PARTITION_ROWS)))
+        fitted = estimator.fit(training.arranged_vectors(SMALL_LINEAR_PARTITIONS))
     for slot, per_deviation in zip(encoding.slots, fitted.coefficients.toArray().tolist(), strict=True):
         if slot.deviation:
             weights[slot.feature] = per_deviation / slot.deviation
@@ -125,37 +113,16 @@ def fit_svm(training: TrainingSet, max_iterations: int = MAX_ITERATIONS) -> Line
     return _fit_linear("svm", LinearSVC(maxIter=max_iterations, tol=TOLERANCE), training)
 
 
-class Grove(NamedTuple):
-    """The trees of a forest from number ``start`` up to, but not including, ``end``."""
-
-    start: int
-    end: int
-    depth: int
-
-    def fit(self, vectors: DataFrame, seed: int) -> RandomForestClassificationModel:
-        """Grow the trees: bootstrap samples, Gini impurity, and the square root of the features tried per split."""
-        estimator = RandomForestClassifier(
-            numTrees=self.end - self.start,
-            maxDepth=self.depth,
-            maxBins=FOREST_BINS,
-            featureSubsetStrategy="sqrt",
-            # MLlib adds the partition number to the seed, so the seeds of two groves have to lie far apart.
-            seed=seed ^ (self.start << 32),
-            cacheNodeIds=self.depth > FOREST_DEPTH,
-        )
-        return estimator.fit(vectors)
-
-
-def plan_groves(tree_counts: Collection[int], depth: int) -> list[Grove]:
-    """Groves of which the first ones make up a forest of each of the sizes."""
-    step = GROVE_TREES if depth > FOREST_DEPTH else max(tree_counts)
-    edges = sorted({*range(0, max(tree_counts), step), *tree_counts})
-    return [Grove(start, end, depth) for start, end in pairwise(edges)]
-
-
-def groves_at_once(training: TrainingSet) -> int:
-    """How many groves may grow side by side; one alone fills the cluster if the rows are many."""
-    return min(SIDE_BY_SIDE_GROVES, math.ceil(SIDE_BY_SIDE_ROWS / max(training.size, 1)))
+def forest_estimator(trees: int, depth: int, seed: int) -> RandomForestClassifier:
+    """Trees on bootstrap samples, with Gini impurity and the square root of the features tried per split."""
+    return RandomForestClassifier(
+        numTrees=trees,
+        maxDepth=depth,
+        maxBins=FOREST_BINS,
+        featureSubsetStrategy="sqrt",
+        seed=seed,
+        cacheNodeIds=depth > FOREST_DEPTH,
+    )
 
 
 def forest_vectors(training: TrainingSet, depth: int) -> DataFrame:
@@ -170,11 +137,8 @@ def fit_forest(
 ) -> Forest:
     """A random forest, which depends on the rows and the seed but not on the cluster or the input's partitioning."""
     if not training.encoding.can_tell_labels_apart:
-        return Forest(training.encoding, ())
-    vectors = forest_vectors(training, depth)
-    groves = plan_groves([trees], depth)
-    grown = in_parallel(vectors.sparkSession, lambda grove: grove.fit(vectors, seed), groves, groves_at_once(training))
-    return Forest(training.encoding, tuple(grown.values()))
+        return Forest(training.encoding, None)
+    return Forest(training.encoding, forest_estimator(trees, depth, seed).fit(forest_vectors(training, depth)))
 
 
 def fit_standard(kind: str, training: TrainingSet, seed: int = DEFAULT_SEED) -> SeverityModel:

@@ -1,0 +1,126 @@
+"""The votes of saved groves, for a whole forest or for the smaller forests that lie inside it.
+
+Trees are independent, and each is grown from the top without regard to how deep it may get. The first 50 trees of a
+large forest, cut off at depth 5, therefore are a forest of 50 trees of depth 5, and one fit serves a whole grid.
+
+MLlib cannot score a tree that is cut off, and it unpacks the whole forest again in every task. So the saved nodes are
+broadcast as flat arrays instead, and the rows are sent down them in Arrow batches.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crashgauge.session import checkpoint, in_parallel
+
+# No grove has more nodes than this, and no broadcast holds more. A node takes about 40 bytes there.
+NODE_LIMIT = 2**24
+
+
+class SavedGrove(NamedTuple):
+    """Where MLlib saved some trees, the number of trees in the forest up to and including them, and their nodes."""
+
+    folder: str
+    end: int
+    nodes: int
+
+
+class _Trees(NamedTuple):
+    """The nodes of several trees in flat arrays. A leaf is both of its own children."""
+
+    roots: np.ndarray
+    children: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    severe_share: np.ndarray
+
+
+def _read_trees(spark: SparkSession, grove: SavedGrove) -> _Trees:
+    mild, severe = F.get("impurityStats", 0), F.get("impurityStats", 1)
+    nodes = (
+        spark.read.parquet(f"{grove.folder}/data")
+        .select("treeID", "nodeData.*")
+        .select(
+            "treeID",
+            "id",
+            F.greatest("leftChild", "id").alias("left"),
+            F.greatest("rightChild", "id").alias("right"),
+            F.greatest("split.featureIndex", F.lit(0)).alias("feature"),
+            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+            F.try_divide(severe, mild + severe).alias("severe_share"),
+        )
+    )
+    ordered = nodes.fillna(0).toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    _, ids, left, right, *facts = (column.to_numpy() for column in ordered.columns)
+    own_root = np.arange(len(ids), dtype=np.int32) - ids
+    return _Trees(own_root[ids == 0], np.column_stack([own_root + left, own_root + right]), *facts)
+
+
+def _shares_when_cut(trees: _Trees, depth: int) -> np.ndarray:
+    """For each node, the severe share of the leaf that it belongs to once the trees are cut off at ``depth``."""
+    left, right = trees.children.T
+    levels = [trees.roots]
+    while (splits := levels[-1][left[levels[-1]] != levels[-1]]).size:
+        levels.append(trees.children[splits].ravel())
+
+    # MLlib merges two leaves that predict the same class, so a cut can remove splits above it as well.
+    severe = trees.severe_share > 0.5
+    in_leaf = np.ones(len(severe), dtype=bool)
+    for level in reversed(levels[:depth]):
+        in_leaf[level] = in_leaf[left[level]] & in_leaf[right[level]] & (severe[left[level]] == severe[right[level]])
+
+    shares = trees.severe_share.copy()
+    for level in levels:
+        ended = level[in_leaf[level]]
+        shares[left[ended]] = shares[right[ended]] = shares[ended]
+    return shares
+
+
+def _add_votes(rows: DataFrame, groves: Sequence[SavedGrove], settings: Sequence[tuple[int, int]]) -> DataFrame:
+    spark = rows.sparkSession
+    tree_counts = np.array([trees for trees, _ in settings])
+    depths, depth_of_setting = np.unique([depth for _, depth in settings], return_inverse=True)
+
+    def flatten(grove: SavedGrove) -> tuple:
+        trees = _read_trees(spark, grove)
+        shares = np.column_stack([_shares_when_cut(trees, depth) for depth in depths])
+        return (*trees._replace(severe_share=shares), grove.end <= tree_counts)
+
+    forest = spark.sparkContext.broadcast(list(in_parallel(spark, flatten, groves, len(groves)).values()))
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, row_starts = batch["_features"].values.to_numpy(), batch["_features"].offsets.to_numpy()[:-1]
+            votes = batch["votes"].flatten().to_numpy().reshape(-1, len(tree_counts))
+            for roots, children, feature, threshold, shares, takes_part in forest.value:
+                totals = np.zeros((len(batch), len(depths)))
+                for root in roots:
+                    at = np.full(len(batch), root)
+                    for _ in range(depths[-1]):
+                        at = children.take(2 * at + (values.take(row_starts + feature.take(at)) > threshold.take(at)))
+                    totals += shares.take(at, axis=0)
+                votes = votes + totals[:, depth_of_setting] * takes_part
+            counted = pa.FixedSizeListArray.from_arrays(votes.ravel(), len(tree_counts)).cast(batch["votes"].type)
+            yield batch.set_column(batch.schema.get_field_index("votes"), "votes", counted)
+
+    return rows.mapInArrow(vote, rows.schema.toNullable())
+
+
+def with_votes(
+    rows: DataFrame, features: Column, groves: Sequence[SavedGrove], settings: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Add the array ``votes``: per setting of (trees, depth), the summed severe shares of the row's leaves.
+
+    A forest of more than ``NODE_LIMIT`` nodes votes in several passes, with a checkpoint between them.
+    """
+    voted = rows.withColumns({"_features": features, "votes": F.array_repeat(F.lit(0.0), len(settings))})
+    waiting: list[SavedGrove] = []
+    for grove in groves:
+        if waiting and sum(other.nodes for other in waiting) + grove.nodes > NODE_LIMIT:
+            voted, waiting = checkpoint(_add_votes(voted, waiting, settings)), []
+        waiting.append(grove)
+    return (_add_votes(voted, waiting, settings) if waiting else voted).drop("_features")

@@ -1,7 +1,5 @@
 """Inputs that several named queries start from, in Spark and as the DuckDB definitions that their SQL shares."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from crashgauge.operators.basics import spread_if_small
@@ -21,9 +19,15 @@ def new_reports_and_rule(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return load_table(spark, data_dir, "new_accidents"), load_table(spark, data_dir, "weather_groups")
 
 
-def usable_history(spark: SparkSession, data_dir: str, keep: Sequence[Column | str] = ("accident_id",)) -> DataFrame:
+def usable_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as model input."""
-    return model_input(*history_and_rule(spark, data_dir), keep)
+    return model_input(*history_and_rule(spark, data_dir))
+
+
+def training_history(spark: SparkSession, data_dir: str, *keep: Column) -> DataFrame:
+    """The history as model input, with any further columns, ready to be scored on all cores."""
+    accidents, weather_groups = history_and_rule(spark, data_dir)
+    return model_input(spread_if_small(accidents, "accident_id"), weather_groups, ["accident_id", *keep])
 
 
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,16 @@ from crashgauge.jobs.modelling import compare_models, sample_and_compare, train_
 from crashgauge.jobs.scoring import publish_models, score_reports
 from crashgauge.models import experiments, explain
 from crashgauge.models.training import TrainingSet, fit_forest, fit_logistic
-from crashgauge.plans.inputs import new_reports_and_rule, restored_csv, usable_history
+from crashgauge.plans.inputs import new_reports_and_rule, restored_csv, training_history
 from crashgauge.session import checkpoint, small_table
 from crashgauge.sources.folders import scratch_folder
 from crashgauge.sources.tables import load_table
 
 
+def _whole_history(spark: SparkSession, data_dir: str) -> TrainingSet:
+    return TrainingSet.of(checkpoint(training_history(spark, data_dir)))
+
+
 def severity_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling job: logistic regression, SVM, forest and tuned forest, trained on the raw CSV and compared."""
     work = scratch_folder(spark, "report")
@@ -30,50 +34,50 @@ def sample_then_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable accident's chance of being severe, by logistic regression on the training side."""
-    scored = train_and_predict("logistic", usable_history(spark, data_dir))
+    scored = train_and_predict("logistic", training_history(spark, data_dir))
     return scored.select("accident_id", "label", "side", "margin", F.col("score").alias("probability"), "prediction")
 
 
 def svm_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable accident's margin and class, by a linear SVM on the training side."""
-    scored = train_and_predict("svm", usable_history(spark, data_dir))
+    scored = train_and_predict("svm", training_history(spark, data_dir))
     return scored.select("accident_id", "label", "side", "margin", "prediction")
 
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable accident's chance of being severe, by a forest of 100 trees on the training side."""
-    scored = train_and_predict("forest", usable_history(spark, data_dir))
+    scored = train_and_predict("forest", training_history(spark, data_dir))
     return scored.select("accident_id", "label", "side", F.col("score").alias("probability"), "prediction")
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated ROC areas of nine forest settings; the best is refitted and tested."""
-    return tune_forest(usable_history(spark, data_dir), scratch_folder(spark, "tuning")).leaderboard
+    return tune_forest(training_history(spark, data_dir), scratch_folder(spark, "tuning")).leaderboard
 
 
 def score_new_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """New reports as scored by the three standard models, which are trained on the whole history and stored."""
     work = scratch_folder(spark, "scoring")
-    publish_models(usable_history(spark, data_dir), f"{work}/models")
+    publish_models(training_history(spark, data_dir), f"{work}/models")
     return score_reports(*new_reports_and_rule(spark, data_dir), f"{work}/models", f"{work}/output")
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's effect on the log odds of a severe accident, in the feature's own unit."""
-    model = fit_logistic(TrainingSet.of(usable_history(spark, data_dir)))
+    model = fit_logistic(_whole_history(spark, data_dir))
     rows = [(term, model.encoding.row_count, weight) for term, weight in explain.effects(model).items()]
     return small_table(spark, rows, "term string, train_rows bigint, weight double")
 
 
 def logistic_fit_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibration and log loss of a logistic fit within each weather group."""
-    rows = usable_history(spark, data_dir)
-    return explain.fit_per_weather(fit_logistic(TrainingSet.of(rows)), rows)
+    training = _whole_history(spark, data_dir)
+    return explain.fit_per_weather(fit_logistic(training), training.rows)
 
 
 def weather_ablation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much weather adds to predicting severity, beyond distance and duration."""
-    training = TrainingSet.of(checkpoint(usable_history(spark, data_dir)))
+    training = _whole_history(spark, data_dir)
     losses = explain.least_log_losses(training) if training.size else {}
     rows = [(name, training.size, loss) for name, loss in losses.items()]
     return small_table(spark, rows, "feature_set string, train_rows bigint, log_loss double")
@@ -81,22 +85,21 @@ def weather_ablation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures, weather groups and duration, ranked by their importance in a forest of 100 trees."""
-    shares = explain.importances(fit_forest(TrainingSet.of(usable_history(spark, data_dir))))
+    shares = explain.importances(fit_forest(_whole_history(spark, data_dir)))
     rows = [(place, feature, share) for place, (feature, share) in enumerate(shares.items(), start=1)]
     return small_table(spark, rows, "place int, feature string, importance double")
 
 
 def balancing_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What oversampling does to precision and recall on test accidents that keep their true class mix."""
-    return experiments.balancing_effect(usable_history(spark, data_dir))
+    return experiments.balancing_effect(training_history(spark, data_dir))
 
 
 def sample_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a forest gains from the whole history over samples of 1,000 to 100,000 rows."""
-    return experiments.learning_curve(usable_history(spark, data_dir))
+    return experiments.learning_curve(training_history(spark, data_dir))
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a model of earlier years predicts the next year's accidents."""
-    keep = ("accident_id", F.year(wall_clock("start_time")).alias("year"))
-    return experiments.backtest(usable_history(spark, data_dir, keep))
+    return experiments.backtest(training_history(spark, data_dir, F.year(wall_clock("start_time")).alias("year")))

@@ -11,9 +11,10 @@ from crashgauge.plans.inputs import (
     DESCRIBED_HISTORY_SQL,
     LOGGED_PREDICTIONS_SQL,
     OUTCOMES_AND_METRICS_SQL,
+    archived_lines,
     history_and_rule,
     new_reports_and_rule,
-    usable_history,
+    training_history,
     usable_sql,
 )
 from crashgauge.plans.revisions import MERGE_ACCIDENT_UPDATES_SQL
@@ -35,7 +36,7 @@ def _state_partitions(table: DataFrame) -> int:
 def stream_csv_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input that was appended from CSV deliveries as they arrived, each line once."""
     work = scratch_folder(spark, "stream")
-    lines = replay(load_table(spark, data_dir, "accident_lines"), "line_id", f"{work}/inbox")
+    lines = replay(archived_lines(spark, data_dir), "line_id", f"{work}/inbox")
     job = intake.csv_model_input(lines, load_table(spark, data_dir, "weather_groups"), work)
     return job.catch_up().drop("file_name")
 
@@ -95,7 +96,7 @@ SELECT state_code, severity, count(*) AS row_count FROM ({MERGE_ACCIDENT_UPDATES
 def stream_severity_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming reports, each scored once by a stored logistic model of the history."""
     work = scratch_folder(spark, "stream")
-    publish_models(usable_history(spark, data_dir), f"{work}/published", ["logistic"])
+    publish_models(training_history(spark, data_dir), f"{work}/published", ["logistic"])
     reports, weather_groups = new_reports_and_rule(spark, data_dir)
     arriving = replay(reports, "received_at", f"{work}/inbox")
     job = intake.severity_scoring(arriving, weather_groups, f"{work}/published", work)

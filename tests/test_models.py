@@ -8,7 +8,7 @@ from crashgauge.jobs.modelling import train_and_predict
 from crashgauge.models import training
 from crashgauge.models.classifiers import load_model, predict_each
 from crashgauge.models.scorecard import scorecard
-from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_forest, fit_logistic, fit_standard
+from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_logistic, fit_standard
 from crashgauge.operators.model_input import model_input
 from crashgauge.operators.splits import ACCIDENT_KEY, goes_to_train
 from crashgauge.plans import modelling as queries
@@ -22,8 +22,7 @@ from tests.invented import accident, frame, varied_accidents
 @pytest.fixture(scope="module")
 def models(spark, few_rows):
     fitted_on = TrainingSet.of(few_rows)
-    standard = in_parallel(spark, lambda kind: fit_standard(kind, fitted_on), STANDARD_MODELS)
-    return standard | {"deep": fit_forest(fitted_on, trees=30, depth=6)}
+    return in_parallel(spark, lambda kind: fit_standard(kind, fitted_on), STANDARD_MODELS)
 
 
 def sides(predictions, history):
@@ -79,10 +78,9 @@ def test_a_large_linear_fit_without_regrouping_finds_the_same_model(few_rows, mo
     assert fit_logistic(TrainingSet.of(few_rows)).weights == pytest.approx(models["logistic"].weights, abs=1e-4)
 
 
-def test_forests_have_the_size_and_depth_asked_for(models):
-    for name, trees, depth, groves in [("forest", 100, 5, 1), ("deep", 30, 6, 2)]:
-        assert (models[name].tree_count, len(models[name].groves)) == (trees, groves)
-        assert max(tree.depth for grove in models[name].groves for tree in grove.trees) == depth
+def test_the_standard_forest_has_a_hundred_trees_of_depth_five(models):
+    depths = [tree.depth for tree in models["forest"].trees.trees]
+    assert (len(depths), max(depths)) == (100, 5)
 
 
 def test_saved_models_score_as_before(spark, few_rows, models, tmp_path):

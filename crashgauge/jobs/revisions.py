@@ -10,9 +10,8 @@ from crashgauge.operators.basics import null_unless
 from crashgauge.operators.model_input import is_usable, model_input, with_model_columns
 from crashgauge.schema import MODEL_COLUMNS, REPORT_COLUMNS, VERSION_COLUMNS
 from crashgauge.sources.deliveries import DELIVERIES, split_by_arrival
-from crashgauge.sources.folders import scratch_folder
 from crashgauge.sources.revised_table import RevisedTable
-from crashgauge.sources.tables import publish_table, save_table
+from crashgauge.sources.tables import publish_table, scratch_table
 
 
 def merge_updates(accidents: DataFrame, updates: DataFrame, folder: str, batches: int = DELIVERIES) -> DataFrame:
@@ -53,13 +52,11 @@ def update_model_input(accidents: DataFrame, updates: DataFrame, weather_groups:
     Only revised accidents are derived again; ``accidents`` is read only by the first run. The table ``changes`` is
     published in ``folder`` before the model input moves on, so that a stop cannot lose it.
     """
-    spark = accidents.sparkSession
-    table = RevisedTable(spark, f"{folder}/model_input", MODEL_COLUMNS)
+    table = RevisedTable(accidents.sparkSession, f"{folder}/model_input", MODEL_COLUMNS)
     table.create(model_input(accidents, weather_groups))
 
     batch = table.next_batch()
-    newer = table.newer_versions(_model_versions(updates, weather_groups), batch)
-    newer = save_table(newer, f"{scratch_folder(spark, 'refresh')}/newer")
+    newer = scratch_table(table.newer_versions(_model_versions(updates, weather_groups), batch))
     changes = publish_table(_differences(newer, table.replaced_by(newer, batch)), folder, "changes")
     table.store(newer, batch)
     return changes

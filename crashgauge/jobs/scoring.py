@@ -11,9 +11,9 @@ from crashgauge.models.encoding import FeatureEncoding, fit_encoding
 from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_standard
 from crashgauge.operators.basics import null_unless
 from crashgauge.operators.model_input import scoring_input
-from crashgauge.session import checkpoint, in_parallel
+from crashgauge.session import in_parallel
 from crashgauge.sources.folders import new_version, require_version
-from crashgauge.sources.tables import publish_table
+from crashgauge.sources.tables import publish_table, scratch_table
 
 
 def publish_encoding(rows: DataFrame, output: str) -> None:
@@ -35,7 +35,7 @@ def publish_models(
 ) -> None:
     """Fit standard models on all of the model input, and store each with its encoding."""
     spark = rows.sparkSession
-    training = TrainingSet.of(checkpoint(rows))
+    training = TrainingSet.of(scratch_table(rows))
     with new_version(spark, output) as folder:
         in_parallel(spark, lambda kind: fit_standard(kind, training, seed).save(spark, f"{folder}/{kind}"), kinds)
 

@@ -1,6 +1,6 @@
 """Experiments on the choices behind the training job: balancing, sampling, and learning from past years.
 
-Each takes model input, stores it once with a checkpoint, and runs its fits side by side.
+Each takes model input, stores it once, and runs its fits side by side.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,8 @@ from crashgauge.operators.basics import row_count_column
 from crashgauge.operators.ranking import area_under_steps, score_steps
 from crashgauge.operators.sampling import sample_exactly
 from crashgauge.operators.splits import ACCIDENT_KEY, train_and_test, with_side
-from crashgauge.session import checkpoint, in_parallel, small_table
+from crashgauge.session import in_parallel, small_table
+from crashgauge.sources.tables import scratch_table
 
 SAMPLE_SIZES = (1_000, 10_000, 100_000)
 
@@ -30,13 +31,13 @@ _BACKTEST_SCHEMA = (
 
 def balancing_effect(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Logistic regression on the plain and on the balanced training side, judged on the same untouched test rows."""
-    rows = checkpoint(rows)
+    rows = scratch_table(rows)
     train, test = train_and_test(with_side(rows, seed=seed))
 
     def fit(name: str) -> SeverityModel:
         if name == "plain":
             return fit_logistic(TrainingSet.of(train))
-        return fit_logistic(TrainingSet.of(checkpoint(oversample(train, seed=seed).rows()), _COPY_KEY))
+        return fit_logistic(TrainingSet.of(scratch_table(oversample(train, seed=seed).rows()), _COPY_KEY))
 
     return scorecard(in_parallel(rows.sparkSession, fit, ["plain", "balanced"]), test).select(
         F.col("model").alias("training_set"), row_count_column("input_rows", rows.count()), *SCORECARD_COLUMNS
@@ -45,7 +46,7 @@ def balancing_effect(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def learning_curve(rows: DataFrame, sizes: Sequence[int] = SAMPLE_SIZES, seed: int = DEFAULT_SEED) -> DataFrame:
     """The test ROC area of forests fitted on nested samples of the training side, and on all of it."""
-    rows = checkpoint(with_side(rows, seed=seed))
+    rows = scratch_table(with_side(rows, seed=seed))
     train, test = train_and_test(rows)
     input_rows, train_rows = rows.select(F.count("*"), F.count_if(F.col("side") == "train")).first()
 
@@ -67,7 +68,7 @@ def backtest(rows: DataFrame) -> DataFrame:
     The mean probability and the ROC area are null if those earlier years lack a label.
     """
     spark, year = rows.sparkSession, F.col("year")
-    rows = checkpoint(rows)
+    rows = scratch_table(rows)
 
     def score_year(test_year: int) -> DataFrame:
         model = fit_logistic(TrainingSet.of(rows.where(year < test_year)))

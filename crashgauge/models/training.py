@@ -28,6 +28,7 @@ FOREST_BINS = 32
 # into so few partitions that an iteration is a single stage. Larger inputs are not shuffled.
 LINEAR_REGROUP_LIMIT = 1_000_000
 SMALL_LINEAR_PARTITIONS = 4
+LEAST_LINEAR_PARTITION_ROWS = 25_000
 
 # Every partition sends a histogram for every tree node, which costs as much as sending this many rows down the tree.
 ROWS_PER_HISTOGRAM = 50
@@ -91,9 +92,11 @@ def _fit_linear(kind: str, estimator: LogisticRegression | LinearSVC, training:
         return LinearModel(kind, encoding, weights, _best_constant_margin(kind, encoding.severe_rate))
 
     if training.size >= LINEAR_REGROUP_LIMIT:
-        fitted = estimator.fit(training.vectors())
+        vectors = training.vectors()
     else:
-        fitted = estimator.fit(training.arranged_vectors(SMALL_LINEAR_PARTITIONS))
+        worthwhile = math.ceil(training.size / LEAST_LINEAR_PARTITION_ROWS)
+        vectors = training.arranged_vectors(min(worthwhile, SMALL_LINEAR_PARTITIONS))
+    fitted = estimator.fit(vectors)
     for slot, per_deviation in zip(encoding.slots, fitted.coefficients.toArray().tolist(), strict=True):
         if slot.deviation:
             weights[slot.feature] = per_deviation / slot.deviation

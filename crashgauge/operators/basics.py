@@ -6,6 +6,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashgauge.session import shuffle_partitions
+
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 SMALLEST_SHARE_BYTES = 2**19
@@ -78,10 +80,9 @@ def repeat_rows(rows: DataFrame, key: Sequence[str], times: Column, largest: int
     if largest <= COPIES_IN_PLACE:
         return wanted.withColumn("copy_no", F.explode(F.sequence(one, times)))
     run, first = max(COPIES_IN_PLACE, math.isqrt(largest)), F.col("_first")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         wanted.withColumn("_first", F.explode(F.sequence(one, times, F.lit(run))))
-        .repartition(partitions, *key, "_first")
+        .repartition(shuffle_partitions(rows.sparkSession), *key, "_first")
         .withColumn("copy_no", F.explode(F.sequence(first, F.least(first + (run - 1), times))))
         .drop("_first")
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashgauge.session import checkpoint
+from crashgauge.session import checkpoint, shuffle_partitions
 
 
 def running_totals(
@@ -38,6 +38,7 @@ def running_totals(
         )
     )
 
+    # Each range goes to a task of its own. Hashing would give some tasks several, and others none.
     so_far = (
         Window.partitionBy(*by, "_range")
         .orderBy(F.asc_nulls_last("_opening"), *order)
@@ -45,6 +46,7 @@ def running_totals(
     )
     return (
         ranged.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_range")
         .select(
             *rows.columns,
             "_opening",

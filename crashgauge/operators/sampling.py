@@ -17,6 +17,7 @@ from crashgauge.session import small_table
 HISTOGRAM_BITS = 12
 SORTABLE_ROWS = 50_000
 POOL_BUCKETS = 2**14
+DRAWS_PER_TASK = 20_000_000
 
 
 def histogram(rows: DataFrame, bin_number: Column) -> dict[int | None, int]:
@@ -93,8 +94,9 @@ def draw_with_replacement(
     # At most POOL_BUCKETS rows.
     offsets = F.broadcast(small_table(spark, zip(sizes, starts, strict=True), "_bucket bigint, _start bigint"))
     position = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key)) - 1
+    tasks = max(spark.sparkContext.defaultParallelism, draws // DRAWS_PER_TASK)
     hits = (
-        spark.range(draws)
+        spark.range(draws, numPartitions=tasks)
         .groupBy(random_below(pool_size, "draw", seed, ["id"]).alias("_number"))
         .agg(F.count("*").alias("draws"))
     )

@@ -1,5 +1,7 @@
 """Grouping free weather text into a few categories."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +58,8 @@ def only_unmapped(reports: DataFrame, weather_groups: DataFrame) -> DataFrame:
 
 def suggest_groups(reports: DataFrame, weather_groups: DataFrame) -> DataFrame:
     """Count the unlisted spellings, and suggest a group for those with the same letters as a listed one."""
-    loose_form = F.lower(F.regexp_replace("weather_condition", "[^A-Za-z]+", "")).alias("loose_form")
+    letters = F.regexp_replace("weather_condition", "[^A-Za-z]+", "")
+    loose_form = F.translate(letters, ascii_uppercase, ascii_lowercase).alias("loose_form")
     suggestions = weather_groups.groupBy(loose_form).agg(F.min("weather_group").alias("suggested_group"))
     return (
         only_unmapped(count_conditions(reports), weather_groups)

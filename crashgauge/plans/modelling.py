@@ -9,13 +9,13 @@ from crashgauge.jobs.scoring import publish_models, score_reports
 from crashgauge.models import experiments, explain
 from crashgauge.models.training import TrainingSet, fit_forest, fit_logistic
 from crashgauge.plans.inputs import new_reports_and_rule, restored_csv, training_history
-from crashgauge.session import checkpoint, small_table
+from crashgauge.session import small_table
 from crashgauge.sources.folders import scratch_folder
-from crashgauge.sources.tables import load_table
+from crashgauge.sources.tables import load_table, scratch_table
 
 
 def _whole_history(spark: SparkSession, data_dir: str) -> TrainingSet:
-    return TrainingSet.of(checkpoint(training_history(spark, data_dir)))
+    return TrainingSet.of(scratch_table(training_history(spark, data_dir)))
 
 
 def severity_model_report(spark: SparkSession, data_dir: str) -> DataFrame:

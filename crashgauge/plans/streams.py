@@ -19,18 +19,19 @@ from crashgauge.plans.inputs import (
 )
 from crashgauge.plans.revisions import MERGE_ACCIDENT_UPDATES_SQL
 from crashgauge.schema import VERSION_COLUMNS
+from crashgauge.session import shuffle_partitions
 from crashgauge.sources.deliveries import replay
 from crashgauge.sources.folders import scratch_folder
 from crashgauge.sources.tables import load_table
 from crashgauge.streaming import intake, monitors, revisions
 
-INPUT_BYTES_PER_STATE_PARTITION = 4 * 2**20
+INPUT_BYTES_PER_STATE_PARTITION = 2**18
 
 
 def _state_partitions(table: DataFrame) -> int:
     """Adaptive execution cannot merge the partitions of a stream's state, so their number follows the table's size."""
-    most = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(most, math.ceil(size_in_bytes(table) / INPUT_BYTES_PER_STATE_PARTITION))
+    wanted = math.ceil(size_in_bytes(table) / INPUT_BYTES_PER_STATE_PARTITION)
+    return min(wanted, shuffle_partitions(table.sparkSession))
 
 
 def stream_csv_model_input(spark: SparkSession, data_dir: str) -> DataFrame:

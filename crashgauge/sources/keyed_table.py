@@ -54,17 +54,25 @@ class KeyedTable:
             self._write("snapshots", batch, self.read(batch + 1))
         return stored
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given batch."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was before the given batch.
+
+        Given ``keys``, only their rows are returned, and the others are left out before anything is merged.
+        """
+        key = list(self.key)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, key, "left_semi")
+
         _, snapshot, batches = self._parts(before)
-        base = self._read(snapshot) if snapshot else small_table(self.spark, [], self.schema)
+        base = wanted(self._read(snapshot) if snapshot else small_table(self.spark, [], self.schema))
         if not batches:
             return base
         numbered = (self._read(path).withColumn("_batch", F.lit(number)) for number, path in batches.items())
-        changes = reduce(DataFrame.union, numbered)
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
+        changes = wanted(reduce(DataFrame.union, numbered))
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_batch")))
         newest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "_batch")
-        return newest.unionByName(base.join(changes, list(self.key), "left_anti"))
+        return newest.unionByName(base.join(changes, key, "left_anti"))
 
     def _parts(self, before: int | None = None) -> _Parts:
         snapshots = finished_versions(self.spark, f"{self.folder}/snapshots", before)

@@ -39,9 +39,9 @@ class RevisedTable:
         """The number that a new batch gets."""
         return self._table.next_batch()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The accidents that are not withdrawn; ``update_id`` is null for those never revised."""
-        return self._table.read(before).where("NOT withdrawn").drop("revised_at", "withdrawn")
+    def read(self, before: int | None = None, ids: DataFrame | None = None) -> DataFrame:
+        """The accidents that are not withdrawn, or those of them in ``ids``; ``update_id`` is null for those never revised."""
+        return self._table.read(before, ids).where("NOT withdrawn").drop("revised_at", "withdrawn")
 
     def newer_versions(self, versions: DataFrame, batch: int) -> DataFrame:
         """The versions that outrank what was stored before ``batch``, at most one per accident.
@@ -59,7 +59,7 @@ class RevisedTable:
 
     def replaced_by(self, newer: DataFrame, batch: int) -> DataFrame:
         """The rows of ``read(batch)`` that the given versions take the place of."""
-        return self.read(batch).join(newer.select("accident_id"), "accident_id", "left_semi")
+        return self.read(batch, newer.select("accident_id"))
 
     def store(self, newer: DataFrame, batch: int) -> DataFrame:
         """Store the result of ``newer_versions``, and return it as stored."""

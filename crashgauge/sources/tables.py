@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashgauge.functions.times import as_utc
 from crashgauge.schema import TABLES, require_columns
 from crashgauge.session import in_parallel
-from crashgauge.sources.folders import new_version
+from crashgauge.sources.folders import new_version, scratch_folder
 
 # Stored type and declared type, where other writers commonly choose another width for the same numbers.
 _CASTS = {("int", "bigint"), ("bigint", "int"), ("smallint", "int"), ("tinyint", "int"), ("float", "double")}
@@ -42,6 +42,14 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Store rows that are read many times in the shared folder, for as long as the application runs.
+
+    Parquet is smaller than a checkpoint, and several times faster to read.
+    """
+    return save_table(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
+
+
 def save_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Write several tables at the same time, each to ``<folder>/<name>``, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession

@@ -9,12 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from crashgauge.session import settings
 from crashgauge.sources.keyed_table import KeyedTable
 
-# State lies on the executors' disks rather than their heaps, and a batch uploads only what it changed.
+# State lies on the executors' disks rather than their heaps, a batch uploads only what it changed, and a write is
+# not preceded by a read just to count rows. Settings of the session come first.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -41,6 +41,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "a folder of input tables, each as <table>.parquet"},
     "--output": {"help": "write the result to this folder, besides showing its first rows"},
     "--weather-groups": {"metavar": "PATH", "help": "a grouping rule, as Parquet, in place of the standard one"},
+    "--merged": {"action": "store_true", "help": "the history is the output folder of the command merge"},
     "--infer-schema": {"action": "store_true", "help": "take the fields from the header instead of the standard 17"},
     "--multi-line": {"action": "store_true", "help": "records may span lines, as in the output of the command export"},
     "--size": {"type": int, "default": DEFAULT_SAMPLE_SIZE, "help": "rows in the sample (default %(default)s)"},
@@ -54,6 +55,7 @@ _ARGUMENTS = {
     "--every": {"metavar": "INTERVAL", "help": "keep running, say every '1 minute', instead of catching up once"},
 }
 
+_HISTORY = ("accidents", "--merged")
 _LAYOUT = ("--infer-schema", "--multi-line")
 _TUNING = ("--weather-groups", "--seed", "--trees", "--depths", "--folds")
 _COMPARING = (*_LAYOUT, *_TUNING, "--keep-copies-together")
@@ -71,8 +73,12 @@ def _rule(spark: SparkSession, given: Namespace) -> DataFrame:
     return _table(spark, given, "weather_groups") if given.weather_groups else standard_weather_groups(spark)
 
 
+def _history(spark: SparkSession, given: Namespace) -> DataFrame:
+    return revisions.merged_history(spark, given.accidents) if given.merged else _table(spark, given, "accidents")
+
+
 def _model_input(spark: SparkSession, given: Namespace) -> DataFrame:
-    return model_input(_table(spark, given, "accidents"), _rule(spark, given))
+    return model_input(_history(spark, given), _rule(spark, given))
 
 
 def _csv(spark: SparkSession, given: Namespace) -> tuple[str, Layout]:
@@ -101,7 +107,7 @@ def _load(spark: SparkSession, given: Namespace) -> None:
 
 def _export(spark: SparkSession, given: Namespace) -> None:
     """Export the history as CSV."""
-    ingest.export_history(_table(spark, given, "accidents"), given.output)
+    ingest.export_history(_history(spark, given), given.output)
 
 
 def _prepare(spark: SparkSession, given: Namespace) -> None:
@@ -128,17 +134,17 @@ def _prepare_and_compare(spark: SparkSession, given: Namespace) -> None:
 
 def _build_model_input(spark: SparkSession, given: Namespace) -> None:
     """Turn the history into the table that models train on."""
-    ingest.build_model_input(_table(spark, given, "accidents"), _rule(spark, given), given.output)
+    ingest.build_model_input(_history(spark, given), _rule(spark, given), given.output)
 
 
 def _balance(spark: SparkSession, given: Namespace) -> None:
     """Write all mild accidents and equally many oversampled severe ones."""
-    preparation.balance_history(_table(spark, given, "accidents"), given.output, given.seed)
+    preparation.balance_history(_history(spark, given), given.output, given.seed)
 
 
 def _split(spark: SparkSession, given: Namespace) -> None:
     """Split the history 80/20, and balance the training side only."""
-    preparation.split_and_balance(_table(spark, given, "accidents"), given.output, given.seed)
+    preparation.split_and_balance(_history(spark, given), given.output, given.seed)
 
 
 def _tune(spark: SparkSession, given: Namespace) -> None:
@@ -211,15 +217,15 @@ def _query(spark: SparkSession, given: Namespace) -> None:
 
 _COMMANDS = {
     "load": (_load, "csv", "output", *_LAYOUT),
-    "export": (_export, "accidents", "output"),
+    "export": (_export, *_HISTORY, "output"),
     "prepare": (_prepare, "csv", "output", "--size", "--seed", *_LAYOUT),
     "compare": (_compare, "csv", "output", *_COMPARING),
     "prepare-and-compare": (_prepare_and_compare, "csv", "output", "--size", *_COMPARING),
-    "model-input": (_build_model_input, "accidents", "output", "--weather-groups"),
-    "balance": (_balance, "accidents", "output", "--seed"),
-    "split": (_split, "accidents", "output", "--seed"),
-    "tune": (_tune, "accidents", "output", *_TUNING),
-    "train": (_train, "accidents", "output", "--kinds", "--seed", "--weather-groups"),
+    "model-input": (_build_model_input, *_HISTORY, "output", "--weather-groups"),
+    "balance": (_balance, *_HISTORY, "output", "--seed"),
+    "split": (_split, *_HISTORY, "output", "--seed"),
+    "tune": (_tune, *_HISTORY, "output", *_TUNING),
+    "train": (_train, *_HISTORY, "output", "--kinds", "--seed", "--weather-groups"),
     "score": (_score, "new_accidents", "models", "output", "--kinds", "--tuned", "--weather-groups"),
     "merge": (_merge, "accidents", "accident_updates", "output"),
     "refresh": (_refresh, "accidents", "accident_updates", "output", "--weather-groups"),

@@ -3,7 +3,7 @@
 Applying a version that is already stored changes nothing, so after a stop these jobs are simply run again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashgauge.operators.basics import null_unless
@@ -26,6 +26,16 @@ def merge_updates(accidents: DataFrame, updates: DataFrame, folder: str, batches
     return history.read()
 
 
+def merged_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history as ``merge_updates`` left it in a folder, for the jobs that balance, train and export."""
+    return RevisedTable(spark, folder, REPORT_COLUMNS).read().drop("update_id")
+
+
+def refreshed_model_input(spark: SparkSession, folder: str) -> DataFrame:
+    """The model input as ``update_model_input`` left it in a folder."""
+    return RevisedTable(spark, f"{folder}/model_input", MODEL_COLUMNS).read().drop("update_id")
+
+
 def _model_versions(updates: DataFrame, weather_groups: DataFrame) -> DataFrame:
     """Updates as versions of model input. For training, a report that is no longer usable is as good as withdrawn."""
     rows = with_model_columns(updates, weather_groups).withColumn("withdrawn", F.col("withdrawn") | ~is_usable())

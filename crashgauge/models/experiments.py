@@ -1,4 +1,4 @@
-"""Experiments on the choices behind the training job: balancing, sampling, and learning from past years.
+"""Experiments on the choices behind the training job: the model, balancing, sampling, and learning from past years.
 
 Each takes model input, stores it once, and runs its fits side by side.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crashgauge.functions.chance import DEFAULT_SEED
 from crashgauge.models.classifiers import SeverityModel
 from crashgauge.models.scorecard import SCORECARD_COLUMNS, scorecard
-from crashgauge.models.training import TrainingSet, fit_forest, fit_logistic
+from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_forest, fit_logistic, fit_standard
 from crashgauge.operators.balancing import oversample
 from crashgauge.operators.basics import row_count_column
 from crashgauge.operators.ranking import area_under_steps, score_steps
@@ -29,6 +29,14 @@ _BACKTEST_SCHEMA = (
 )
 
 
+def compare_standard_models(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The three standard models, fitted on the same training side and judged on the same test rows."""
+    train, test = train_and_test(with_side(scratch_table(rows), seed=seed))
+    training = TrainingSet.of(train)
+    models = in_parallel(rows.sparkSession, lambda kind: fit_standard(kind, training, seed), STANDARD_MODELS)
+    return scorecard(models, test)
+
+
 def balancing_effect(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Logistic regression on the plain and on the balanced training side, judged on the same untouched test rows."""
     rows = scratch_table(rows)
@@ -57,8 +65,9 @@ def learning_curve(rows: DataFrame, sizes: Sequence[int] = SAMPLE_SIZES, seed: i
     # Samples that would hold the whole training side share one fit.
     actual = {**{str(size): min(size, train_rows) for size in sizes}, "all": train_rows}
     forests = in_parallel(rows.sparkSession, fit, set(actual.values()))
-    return scorecard({name: forests[size] for name, size in actual.items()}, test).select(
-        F.col("model").alias("sample_name"), row_count_column("input_rows", input_rows), "train_rows", "test_rows", "auc"
+    card = scorecard({name: forests[size] for name, size in actual.items()}, test)
+    return card.withColumnRenamed("model", "sample_name").select(
+        "sample_name", row_count_column("input_rows", input_rows), "train_rows", "test_rows", "auc"
     )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashgauge.session import checkpoint, shuffle_partitions
+from crashgauge.session import checkpoint
 
 
 def running_totals(
@@ -39,6 +39,7 @@ def running_totals(
     )
 
     # Each range goes to a task of its own. Hashing would give some tasks several, and others none.
+    tasks = max(ranged.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
     so_far = (
         Window.partitionBy(*by, "_range")
         .orderBy(F.asc_nulls_last("_opening"), *order)
@@ -46,7 +47,7 @@ def running_totals(
     )
     return (
         ranged.unionByName(openings, allowMissingColumns=True)
-        .repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+        .repartitionById(tasks, "_range")
         .select(
             *rows.columns,
             "_opening",

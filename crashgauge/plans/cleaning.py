@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from crashgauge.jobs.ingest import build_model_input
 from crashgauge.operators import cleaning, profiling, weather
 from crashgauge.operators.model_input import unusable_reports
-from crashgauge.plans.inputs import (
+from crashgauge.plans.inputs import history_and_rule
+from crashgauge.plans.shared_sql import (
     DESCRIBED_HISTORY_SQL,
     IS_COMPLETE_SQL,
     LABEL_SQL,
     USABLE_HISTORY_SQL,
-    history_and_rule,
     missing_sql,
 )
 from crashgauge.schema import MEASURES, REPORT_COLUMNS
@@ -73,7 +73,8 @@ def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLEANING_LOSS_REPORT_SQL = f"""
 SELECT year(started_at)::INT AS start_year,
-       CASE WHEN severity IN (1, 2) THEN 'mild' WHEN severity IN (3, 4) THEN 'severe' ELSE 'other' END AS severity_class,
+       CASE WHEN severity IN (1, 2) THEN 'mild' WHEN severity IN (3, 4) THEN 'severe' ELSE 'other' END
+           AS severity_class,
        count(*) AS row_count, count(*) FILTER ({IS_COMPLETE_SQL}) AS kept_count, kept_count / row_count AS kept_share
 FROM {DESCRIBED_HISTORY_SQL} GROUP BY start_year, severity_class
 """

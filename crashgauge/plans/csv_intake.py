@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crashgauge.functions.csv_text import MISSING_TOKENS
 from crashgauge.jobs.ingest import export_history, load_csv, quarantine_lines
 from crashgauge.operators.records import audit_files, infer_field_types
-from crashgauge.plans.inputs import archived_lines, restored_csv, valid_time_sql
+from crashgauge.plans.inputs import archived_lines, restored_csv
+from crashgauge.plans.shared_sql import valid_time_sql
 from crashgauge.schema import REPORT_COLUMNS
 from crashgauge.sources.csv_files import STANDARD_LAYOUT
 from crashgauge.sources.folders import scratch_folder

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashgauge.models.tuning import STANDARD_GRID
 from crashgauge.operators import confusion, ranking, score_log
-from crashgauge.plans.inputs import (
+from crashgauge.plans.inputs import history_and_rule
+from crashgauge.plans.shared_sql import (
     DESCRIBED_HISTORY_SQL,
     JUDGED_SCORES_SQL,
     LOGGED_PREDICTIONS_SQL,
     OUTCOMES_AND_METRICS_SQL,
-    history_and_rule,
 )
 from crashgauge.sources.tables import load_table
 

@@ -4,13 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashgauge.models.training import FOREST_BINS
 from crashgauge.operators import feature_stats, weather_effects
-from crashgauge.plans.inputs import (
-    DESCRIBED_HISTORY_SQL,
-    USABLE_HISTORY_SQL,
-    history_and_rule,
-    usable_history,
-    usable_sql,
-)
+from crashgauge.plans.inputs import history_and_rule, usable_history
+from crashgauge.plans.shared_sql import DESCRIBED_HISTORY_SQL, USABLE_HISTORY_SQL, usable_sql
 from crashgauge.schema import MEASURES, NUMERIC_FEATURES
 from crashgauge.sources.tables import load_table
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crashgauge.jobs.scoring import encode_reports, publish_encoding
 from crashgauge.models.encoding import WEATHER, fit_encoding
 from crashgauge.operators.vocabulary import index_conditions
-from crashgauge.plans.inputs import USABLE_HISTORY_SQL, new_reports_and_rule, usable_history, usable_sql
+from crashgauge.plans.inputs import new_reports_and_rule, usable_history
+from crashgauge.plans.shared_sql import USABLE_HISTORY_SQL, usable_sql
 from crashgauge.schema import MEASURES
 from crashgauge.session import small_table
 from crashgauge.sources.folders import scratch_folder

@@ -1,10 +1,9 @@
-"""Inputs that several named queries start from, in Spark and as the DuckDB definitions that their SQL shares."""
+"""Inputs that several named queries start from."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from crashgauge.operators.basics import spread_if_small
 from crashgauge.operators.model_input import model_input
-from crashgauge.schema import MEASURES, REPORT_COLUMNS
 from crashgauge.sources.csv_files import write_lines
 from crashgauge.sources.tables import load_table
 
@@ -38,57 +37,3 @@ def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def restored_csv(spark: SparkSession, data_dir: str, work: str) -> str:
     """The path of the archived CSV lines, restored as files in a work folder."""
     return write_lines(load_table(spark, data_dir, "accident_lines"), f"{work}/csv")
-
-
-def valid_time_sql(column: str) -> str:
-    """The time in a text column, or null."""
-    return (
-        f"CASE WHEN regexp_matches({column}, '^[0-9]{{4}}-[0-9][0-9]-[0-9][0-9] ([01][0-9]|2[0-3])(:[0-5][0-9]){{2}}') "
-        f"AND {column} NOT LIKE '0000%' THEN try_strptime({column}[:19], '%Y-%m-%d %H:%M:%S') END"
-    )
-
-
-def missing_sql(column: str) -> str:
-    """Whether a report column is null or NaN."""
-    return f"coalesce(isnan({column}), true)" if REPORT_COLUMNS[column] == "double" else f"({column} IS NULL)"
-
-
-def described_sql(reports: str) -> str:
-    """Reports with label, weather group, parsed times and duration."""
-    return f"""(
-    SELECT r.*, {LABEL_SQL} AS label, coalesce(g.weather_group, 'Unknown') AS weather_group,
-           {valid_time_sql("start_time")} AS started_at, {valid_time_sql("end_time")} AS ended_at,
-           date_diff('second', started_at, ended_at) / 60 AS duration_minutes
-    FROM {reports} r LEFT JOIN weather_groups g ON g.weather_condition = r.weather_condition)"""
-
-
-def usable_sql(reports: str, keep: str) -> str:
-    """Reports as model input."""
-    return f"""(
-    SELECT {keep}, label, distance_mi AS distance, humidity_pct AS humidity, pressure_in AS pressure,
-           temperature_f AS temperature, visibility_mi AS visibility, wind_speed_mph AS wind_speed,
-           precipitation_in AS precipitation, weather_group, duration_minutes
-    FROM {described_sql(reports)}
-    WHERE severity IS NOT NULL AND duration_minutes IS NOT NULL
-      AND {" AND ".join(f"isfinite({measure})" for measure in MEASURES)})"""
-
-
-def _half_up_sql(top: str, bottom: str) -> str:
-    return f"coalesce((20000 * ({top}) + ({bottom})) // nullif(2 * ({bottom}), 0) / 10000, 0)"
-
-
-LABEL_SQL = "CASE WHEN severity IN (1, 2) THEN 0 ELSE 1 END"
-IS_COMPLETE_SQL = "NOT (" + " OR ".join(map(missing_sql, REPORT_COLUMNS)) + ")"
-DESCRIBED_HISTORY_SQL = described_sql("accidents")
-USABLE_HISTORY_SQL = usable_sql("accidents", "accident_id")
-
-JUDGED_SCORES_SQL = f"(SELECT *, {LABEL_SQL} AS label FROM score_log WHERE severity IS NOT NULL AND isfinite(score))"
-LOGGED_PREDICTIONS_SQL = (
-    f"(SELECT *, (score > threshold)::INT AS prediction FROM {JUDGED_SCORES_SQL} JOIN score_runs USING (run_id))"
-)
-
-OUTCOMES_AND_METRICS_SQL = f"""
-    count(*) FILTER (label = 0 AND prediction = 0) AS tn, count(*) FILTER (label = 0 AND prediction = 1) AS fp,
-    count(*) FILTER (label = 1 AND prediction = 0) AS fn, count(*) FILTER (label = 1 AND prediction = 1) AS tp,
-    {_half_up_sql("tp + tn", "tp + tn + fp + fn")} AS accuracy, {_half_up_sql("tp", "tp + fp")} AS "precision",
-    {_half_up_sql("tp", "tp + fn")} AS recall, {_half_up_sql("2 * tp", "2 * tp + fp + fn")} AS f1"""

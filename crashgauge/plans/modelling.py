@@ -32,6 +32,11 @@ def sample_then_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_and_compare(spark, restored_csv(spark, data_dir, work), weather_groups, f"{work}/output")
 
 
+def standard_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression, SVM and forest, trained on 80% of the history without tuning and compared on the rest."""
+    return experiments.compare_standard_models(training_history(spark, data_dir))
+
+
 def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable accident's chance of being severe, by logistic regression on the training side."""
     scored = train_and_predict("logistic", training_history(spark, data_dir))

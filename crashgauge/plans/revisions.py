@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crashgauge.jobs.revisions import merge_updates, update_model_input
-from crashgauge.plans.inputs import USABLE_HISTORY_SQL, history_and_rule, usable_sql
+from crashgauge.plans.inputs import history_and_rule
+from crashgauge.plans.shared_sql import USABLE_HISTORY_SQL, usable_sql
 from crashgauge.schema import REPORT_COLUMNS
 from crashgauge.sources.folders import scratch_folder
 from crashgauge.sources.tables import load_table

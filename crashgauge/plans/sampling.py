@@ -10,7 +10,8 @@ from crashgauge.operators.balancing import DEFAULT_SAMPLE_SIZE, classified, over
 from crashgauge.operators.basics import null_unless, row_count_column
 from crashgauge.operators.sampling import sample_exactly
 from crashgauge.operators.splits import ACCIDENT_KEY, with_fold, with_side
-from crashgauge.plans.inputs import IS_COMPLETE_SQL, restored_csv
+from crashgauge.plans.inputs import restored_csv
+from crashgauge.plans.shared_sql import IS_COMPLETE_SQL
 from crashgauge.schema import REPORT_COLUMNS
 from crashgauge.sources.folders import scratch_folder
 from crashgauge.sources.tables import load_table

@@ -7,17 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from crashgauge.jobs.scoring import publish_models
 from crashgauge.operators.basics import size_in_bytes
 from crashgauge.plans.csv_intake import PARSED_LINES_SQL
-from crashgauge.plans.inputs import (
+from crashgauge.plans.inputs import archived_lines, history_and_rule, new_reports_and_rule, training_history
+from crashgauge.plans.revisions import MERGE_ACCIDENT_UPDATES_SQL
+from crashgauge.plans.shared_sql import (
     DESCRIBED_HISTORY_SQL,
     LOGGED_PREDICTIONS_SQL,
     OUTCOMES_AND_METRICS_SQL,
-    archived_lines,
-    history_and_rule,
-    new_reports_and_rule,
-    training_history,
     usable_sql,
 )
-from crashgauge.plans.revisions import MERGE_ACCIDENT_UPDATES_SQL
 from crashgauge.schema import VERSION_COLUMNS
 from crashgauge.session import shuffle_partitions
 from crashgauge.sources.deliveries import replay

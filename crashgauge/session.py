@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 4
 
+_CHANGING_SESSION = RLock()
+
 
 def build_session(name: str = "crashgauge") -> SparkSession:
     """A session for the command line. Master, memory and partition counts are left to spark-submit."""
@@ -31,18 +34,19 @@ def build_session(name: str = "crashgauge") -> SparkSession:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Change session settings for the length of a short block. Threads take turns, so none restores another's."""
+    with _CHANGING_SESSION:
+        earlier = {name: spark.conf.get(name, None) for name in values}
+        try:
+            for name, value in values.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -50,20 +54,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def application_memory(spark: SparkSession) -> int:
+    """The bytes of heap that the application itself may use, as opposed to its executors."""
+    return getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="crashgauge-")
-    if not in_use:
-        context.setCheckpointDir(folder)
+    with _CHANGING_SESSION:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="crashgauge-")
+        if not in_use:
+            context.setCheckpointDir(folder)
     return folder
 
 

@@ -65,7 +65,7 @@ class KeyedTable:
             return rows if keys is None else rows.join(keys, key, "left_semi")
 
         _, snapshot, batches = self._parts(before)
-        base = wanted(self._read(snapshot) if snapshot else small_table(self.spark, [], self.schema))
+        base = wanted(self._read(snapshot))
         if not batches:
             return base
         numbered = (self._read(path).withColumn("_batch", F.lit(number)) for number, path in batches.items())
@@ -74,14 +74,19 @@ class KeyedTable:
         newest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "_batch")
         return newest.unionByName(base.join(changes, key, "left_anti"))
 
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` together with some that they have replaced, which takes no shuffle."""
+        _, snapshot, batches = self._parts(before)
+        return reduce(DataFrame.union, map(self._read, [snapshot, *batches.values()]))
+
     def _parts(self, before: int | None = None) -> _Parts:
         snapshots = finished_versions(self.spark, f"{self.folder}/snapshots", before)
         included = max(snapshots, default=0)
         batches = finished_versions(self.spark, f"{self.folder}/batches-after-{included}", before)
         return _Parts(included, snapshots.get(included), batches)
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path)
+    def _read(self, path: str | None) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path) if path else small_table(self.spark, [], self.schema)
 
     def _write(self, subfolder: str, number: int, rows: DataFrame) -> DataFrame:
         with new_version(self.spark, f"{self.folder}/{subfolder}", number) as folder:

@@ -40,7 +40,7 @@ class RevisedTable:
         return self._table.next_batch()
 
     def read(self, before: int | None = None, ids: DataFrame | None = None) -> DataFrame:
-        """The accidents that are not withdrawn, or those of them in ``ids``; ``update_id`` is null for those never revised."""
+        """The accidents, or those in ``ids``, that are not withdrawn. ``update_id`` is null if never revised."""
         return self._table.read(before, ids).where("NOT withdrawn").drop("revised_at", "withdrawn")
 
     def newer_versions(self, versions: DataFrame, batch: int) -> DataFrame:
@@ -48,14 +48,11 @@ class RevisedTable:
 
         Any version outranks an unrevised accident, so Parquet statistics let the scan skip those.
         """
-        rank, stored_rank = F.struct("revised_at", "update_id"), F.col("_stored_rank")
-        revised = self._table.read(batch).where("update_id IS NOT NULL")
-        return (
-            latest_versions(versions)
-            .join(revised.select("accident_id", rank.alias("_stored_rank")), "accident_id", "left")
-            .where(stored_rank.isNull() | (rank > stored_rank))
-            .drop("_stored_rank")
-        )
+        rank = F.struct("revised_at", "update_id")
+        revised = self._table.unmerged(batch).where("update_id IS NOT NULL")
+        stored = revised.select(F.col("accident_id").alias("_stored_id"), rank.alias("_stored_rank"))
+        outranked = (F.col("_stored_id") == F.col("accident_id")) & (F.col("_stored_rank") >= rank)
+        return latest_versions(versions).join(stored, outranked, "left_anti")
 
     def replaced_by(self, newer: DataFrame, batch: int) -> DataFrame:
         """The rows of ``read(batch)`` that the given versions take the place of."""

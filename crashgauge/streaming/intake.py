@@ -25,7 +25,8 @@ def csv_model_input(lines: DataFrame, weather_groups: DataFrame, folder: str) ->
     judged = compute_once(with_model_columns(parsed, weather_groups), reason=F.coalesce("rejection", unusable_reason()))
     set_aside = F.isnotnull("reason")
     destination = F.when(set_aside, "quarantine").otherwise("model_input").alias("destination")
-    routed = null_unless(judged, set_aside, ["line_text"]).select(*kept, "reason", "bad_field", "line_text", destination)
+    line_text = F.when(set_aside, F.col("line_text")).alias("line_text")
+    routed = judged.select(*kept, "reason", "bad_field", line_text, destination)
     job = append_rows(routed, folder, ["destination"])
     return replace(job, result=lambda: job.result().where("destination = 'model_input'").select(*kept))
 

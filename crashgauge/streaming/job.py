@@ -34,7 +34,7 @@ class StreamJob:
 
         The first start fixes the number of state partitions for good; by default it is that of shuffle partitions.
         """
-        values = {name: value for name, value in _STATE_STORE.items() if self.spark.conf.get(name, None) is None}
+        values = {name: self.spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
         if state_partitions:
             values["spark.sql.shuffle.partitions"] = str(state_partitions)
         # A query copies the session's settings when it starts.

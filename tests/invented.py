@@ -166,11 +166,12 @@ def _odd_reports(first_id):
 
 def _odd_lines():
     plain = accident(0)
-    numbers = ["calm", "10 mi", '"29,91"', " 1", "1 ", "1d", "0x1", "Infinity", "+.5e-3", "7.", '"3"', '""', "٣", "1e999"]
+    numbers = ["+.5e-3", "7.", '"3"', '""', "1e999"]
+    no_numbers = ["calm", "10 mi", '"29,91"', " 1", "1 ", "1d", "0x1", "Infinity", "٣"]
     levels = ["2.0", "+3", "007", "2147483647", "2147483648", "99999999999999999999"]
     texts = ['"a, ""b"""', '"open', 'in"side', '"a"b', ' "a"', "back\\", '"back\\"', " pad ", '"NA"', "x" * 30_000]
     damaged = [
-        *(csv_line(plain, pressure_in=text) for text in [*numbers, *MISSING_TOKENS]),
+        *(csv_line(plain, pressure_in=text) for text in [*numbers, *no_numbers, *MISSING_TOKENS]),
         *(csv_line(plain, severity=text) for text in levels),
         *(csv_line(plain, **{name: text}) for name in ("report_id", "city", "weather_condition") for text in texts),
         *(csv_line(plain, start_time=text) for text in ODD_TIMES),
@@ -189,7 +190,7 @@ def _odd_lines():
         **{f"single_{number}.csv": [line] for number, line in enumerate(damaged)},
     }
     lines = [(name, text) for name, texts in files.items() for text in texts]
-    return [{"line_id": number, "file_name": name, "line_text": text} for number, (name, text) in enumerate(lines)][::-1]
+    return [{"line_id": at, "file_name": name, "line_text": text} for at, (name, text) in enumerate(lines)][::-1]
 
 
 def _odd_updates():

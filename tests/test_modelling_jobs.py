@@ -56,7 +56,7 @@ def test_a_restart_redraws_a_half_written_sample_and_reuses_what_was_finished(sp
 
     with stopped_before_finishing("/samples/"):
         run()
-    with stopped_before_finishing("/forest-4x"):
+    with stopped_before_finishing("/depth-"):
         run()
     assert len(list(tmp_path.glob("work/samples/*/v*"))) == 2
 

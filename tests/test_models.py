@@ -16,7 +16,7 @@ from crashgauge.plans.sampling import train_test_split
 from crashgauge.session import in_parallel
 from tests import by_hand
 from tests.comparing import assert_rows, reshuffled
-from tests.invented import accident, frame, varied_accidents
+from tests.invented import accident, frame
 
 
 @pytest.fixture(scope="module")
@@ -114,4 +114,4 @@ def test_with_nothing_to_learn_every_model_predicts_the_commoner_label(spark, ru
 
 def test_an_unknown_kind_of_model_is_an_error(few_rows):
     with pytest.raises(ValueError, match="choose from logistic, svm, forest"):
-        fit_standard("oracle", TrainingSet.of(few_rows))
+        fit_standard("perceptron", TrainingSet.of(few_rows))

@@ -46,7 +46,8 @@ def test_a_hot_group_is_spread_over_the_tasks(skewed):
 def test_quantiles_count_repeats(spark):
     groups = {"even": [1, 2, 2, 3, 8, 9], "odd": [5, 5, 7], "single": [-4], "long": list(range(1, 201))}
     rows = small_table(spark, [(name, x) for name, values in groups.items() for x in values], "name string, x double")
-    found = ranked_values(rows, ["name"], "x").groupBy("name").agg(median("x"), percentile("x", 50), percentile("x", 99))
+    ranked = ranked_values(rows, ["name"], "x")
+    found = ranked.groupBy("name").agg(median("x"), percentile("x", 50), percentile("x", 99))
     by_rank = {"even": (2, 9), "odd": (5, 7), "single": (-4, -4), "long": (100, 198)}
     expected = [(name, *map(float, (statistics.median(groups[name]), *by_rank[name]))) for name in groups]
     assert_rows(found, expected)

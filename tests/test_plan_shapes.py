@@ -49,7 +49,8 @@ def test_counting_labels_reads_one_column_and_aggregates_before_the_shuffle(spar
 
 
 def test_null_tests_reach_the_scan(spark, small_dir, plan_of):
-    assert re.search(r"PushedFilters:.*IsNotNull\(wind_chill_f\)", plan_of(cleaning.complete_accidents(spark, small_dir)))
+    plan = plan_of(cleaning.complete_accidents(spark, small_dir))
+    assert re.search(r"PushedFilters:.*IsNotNull\(wind_chill_f\)", plan)
 
 
 def test_model_input_skips_free_text_and_parses_each_time_once(spark, small_dir, plan_of):

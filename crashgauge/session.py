@@ -23,13 +23,15 @@ _CHANGING_SESSION = RLock()
 
 def build_session(name: str = "crashgauge") -> SparkSession:
     """A session for the command line. Master, memory and partition counts are left to spark-submit."""
-    return (
+    spark = (
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
+    spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "WARN"))
+    return spark
 
 
 @contextmanager

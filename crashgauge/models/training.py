@@ -32,8 +32,10 @@ LEAST_LINEAR_PARTITION_ROWS = 25_000
 
 # Every partition sends a histogram for every tree node, which costs as much as sending this many rows down the tree.
 ROWS_PER_HISTOGRAM = 50
-FOREST_PARTITION_ROWS = 1_000_000
+# A small input is cut into a few partitions of at most this many rows, a large one into as many as it needs.
+SMALL_FOREST_PARTITION_ROWS = 100_000
 SMALL_FOREST_PARTITIONS = 8
+FOREST_PARTITION_ROWS = 1_000_000
 MAX_FOREST_PARTITIONS = 100_000
 
 # The log odds of a logistic model that saw one label only: certainty, to double precision.
@@ -130,7 +132,8 @@ def forest_estimator(trees: int, depth: int, seed: int) -> RandomForestClassifie
 
 def forest_vectors(training: TrainingSet, depth: int) -> DataFrame:
     """The vectors in partitions of bounded size, or in smaller ones where those are worth their histograms."""
-    worthwhile = min(training.size // (ROWS_PER_HISTOGRAM * 2**depth), SMALL_FOREST_PARTITIONS)
+    small_partition = min(ROWS_PER_HISTOGRAM * 2**depth, SMALL_FOREST_PARTITION_ROWS)
+    worthwhile = min(math.ceil(training.size / small_partition), SMALL_FOREST_PARTITIONS)
     needed = min(math.ceil(training.size / FOREST_PARTITION_ROWS), MAX_FOREST_PARTITIONS)
     return training.arranged_vectors(max(worthwhile, needed))
 

@@ -95,10 +95,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_ACTIONS
 ) -> dict[Item, Result]:
-    """Submit one Spark action per item at the same time, so that short stages fill the cluster together."""
-    with ThreadPoolExecutor(at_once) as pool:
+    """Submit one Spark action per item at the same time, so that short stages fill the cluster together.
+
+    If one fails, those that are running finish, and the others are not started.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
         futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
         return {item: future.result() for item, future in futures.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -1,12 +1,15 @@
 """A streaming query that is ready to start, and the two kinds of sink that the streams write to."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from crashgauge.session import settings
+from crashgauge.sources.folders import finish_once, read_text, require_version, write_text
 from crashgauge.sources.keyed_table import KeyedTable
 
 # State lies on the executors' disks rather than their heaps, a batch uploads only what it changed, and a write is
@@ -56,9 +59,17 @@ def append_rows(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
 
 def upsert_rows(totals: DataFrame, folder: str, key: Sequence[str]) -> StreamJob:
     """Keep a streaming aggregate in the keyed table ``<folder>/table``; each batch writes only what it changed."""
-    table = KeyedTable(totals.sparkSession, f"{folder}/table", totals.schema, key)
+    spark, layout = totals.sparkSession, json.dumps({"schema": totals.schema.jsonValue(), "key": key})
+    finish_once(spark, f"{folder}/layout", lambda target: write_text(spark, f"{target}/layout.json", layout))
+    table = KeyedTable(spark, f"{folder}/table", totals.schema, key)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, batch_id + 1)
 
-    return StreamJob(table.spark, totals.writeStream.outputMode("update").foreachBatch(store), folder, table.read)
+    return StreamJob(spark, totals.writeStream.outputMode("update").foreachBatch(store), folder, table.read)
+
+
+def read_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of ``upsert_rows`` as of its last finished batch, for a reader in any application."""
+    layout = json.loads(read_text(spark, f"{require_version(spark, f'{folder}/layout')}/layout.json"))
+    return KeyedTable(spark, f"{folder}/table", StructType.fromJson(layout["schema"]), layout["key"]).read()

@@ -6,9 +6,10 @@ import pytest
 from crashgauge.jobs import modelling, resumable
 from crashgauge.jobs.modelling import compare_models, sample_and_compare
 from crashgauge.jobs.resumable import ResumableTraining
-from crashgauge.models.tuning import Grid
+from crashgauge.models.tuning import STANDARD_GRID, Grid
 from crashgauge.operators.splits import ACCIDENT_KEY
-from crashgauge.plans.modelling import severity_model_report
+from crashgauge.plans.modelling import forest_grid_search, sample_then_train_report, severity_model_report
+from crashgauge.session import in_parallel
 from crashgauge.sources.folders import resolve
 from tests.comparing import assert_binomial, assert_rows, reshuffled
 from tests.invented import accident, csv_line, varied_accidents, write_csv_file
@@ -18,8 +19,28 @@ SMALL_GRID = Grid((4,), (2, 3), folds=2)
 MODELS = ["forest", "logistic", "svm", "tuned_forest"]
 
 
-def test_all_four_models_predict_held_out_rows_with_the_standard_grid(spark, small_dir):
-    comparison = severity_model_report(spark, small_dir).toPandas()
+@pytest.fixture(scope="module")
+def with_standard_grid(spark, small_dir):
+    queries = [severity_model_report, sample_then_train_report, forest_grid_search]
+    return in_parallel(spark, lambda query: query(spark, small_dir).toPandas(), queries)
+
+
+def test_every_setting_of_the_standard_grid_predicts_its_held_out_folds(with_standard_grid):
+    board = with_standard_grid[forest_grid_search].set_index(["num_trees", "max_depth"])
+    assert sorted(board.index) == STANDARD_GRID.settings
+    assert list(board.index[board["best"]]) == [board["mean_auc"].idxmax()]
+    assert board["mean_auc"].min() > 0.75
+
+
+def test_training_on_the_balanced_sample_tests_on_as_many_severe_rows_as_mild_ones(with_standard_grid):
+    for row in with_standard_grid[sample_then_train_report].itertuples():
+        assert_binomial(row.tp + row.fn, row.input_rows - row.train_rows, 0.5)
+        assert 0.9 * row.sample_rows < row.input_rows <= row.sample_rows
+
+
+@pytest.mark.parametrize("query", [severity_model_report, sample_then_train_report])
+def test_all_four_models_predict_held_out_rows(with_standard_grid, query):
+    comparison = with_standard_grid[query]
     (input_rows,), (train_rows,) = set(comparison["input_rows"]), set(comparison["train_rows"])
 
     assert sorted(comparison["model"]) == MODELS

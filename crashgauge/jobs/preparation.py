@@ -1,6 +1,5 @@
 """Jobs that write balanced training data."""
 
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +7,12 @@ from pyspark.sql import functions as F
 
 from crashgauge.functions.chance import DEFAULT_SEED
 from crashgauge.jobs.ingest import store_csv
-from crashgauge.operators.balancing import DEFAULT_SAMPLE_SIZE, balanced_sample, classified, oversample
+from crashgauge.operators.balancing import DEFAULT_SAMPLE_SIZE, balanced_sample, class_register, classified, oversample
 from crashgauge.operators.cleaning import drop_incomplete
 from crashgauge.operators.profiling import PREVIEW_ROWS, count_severities, table_shape
 from crashgauge.operators.splits import train_and_test, with_side
 from crashgauge.reporting import report
-from crashgauge.session import checkpoint, together
+from crashgauge.session import together
 from crashgauge.sources.csv_files import STANDARD_LAYOUT, Layout, read_csv, write_csv
 from crashgauge.sources.folders import new_version, scratch_folder
 from crashgauge.sources.tables import save_table, save_tables
@@ -67,13 +66,11 @@ def prepare_sample(
 
 def balance_history(accidents: DataFrame, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write the whole balanced set as the table ``balanced``, and return it."""
-    spark, labelled = accidents.sparkSession, classified(accidents)
-    with new_version(spark, output) as folder:
-        _, balanced = together(
-            spark,
-            lambda: report("Severity counts before balancing", count_severities(labelled), folder),
-            lambda: save_table(oversample(labelled, seed=seed).rows().drop("label"), f"{folder}/balanced"),
-        )
+    register = class_register(accidents)
+    rows = oversample(register, seed=seed).rows(classified(accidents)).drop("label")
+    with new_version(accidents.sparkSession, output) as folder:
+        report("Severity counts before balancing", count_severities(register), folder)
+        balanced = save_table(rows, f"{folder}/balanced")
         report("Severity counts after balancing", count_severities(balanced), folder)
     return balanced
 
@@ -81,12 +78,11 @@ def balance_history(accidents: DataFrame, output: str, seed: int = DEFAULT_SEED)
 def split_and_balance(accidents: DataFrame, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write the tables ``train``, balanced, and ``test``, untouched, so that no accident is in both.
 
-    Returns each mild or severe accident with its ``label``, ``side`` and number of ``copies``.
+    Returns the id of each mild or severe accident with its ``label``, ``side`` and number of ``copies``.
     """
+    train_register, test_register = train_and_test(with_side(class_register(accidents), seed=seed))
+    balanced = oversample(train_register, seed=seed)
     train, test = train_and_test(with_side(classified(accidents), seed=seed))
-    balanced = oversample(train, seed=seed)
-    balanced = replace(balanced, severe=checkpoint(balanced.severe))
     with new_version(accidents.sparkSession, output) as folder:
-        stored = save_tables(folder, {"train": balanced.rows(), "test": test})
-    taken_once = stored["train"].where("label = 0").drop("copy_no").unionByName(stored["test"])
-    return balanced.severe.unionByName(taken_once.withColumn("copies", F.lit(1)))
+        save_tables(folder, {"train": balanced.rows(train), "test": test})
+    return balanced.counted().unionByName(test_register.withColumn("copies", F.lit(1)))

@@ -45,7 +45,7 @@ def balancing_effect(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     def fit(name: str) -> SeverityModel:
         if name == "plain":
             return fit_logistic(TrainingSet.of(train))
-        return fit_logistic(TrainingSet.of(scratch_table(oversample(train, seed=seed).rows()), _COPY_KEY))
+        return fit_logistic(TrainingSet.of(scratch_table(oversample(train, seed=seed).rows(train)), _COPY_KEY))
 
     return scorecard(in_parallel(rows.sparkSession, fit, ["plain", "balanced"]), test).select(
         F.col("model").alias("training_set"), row_count_column("input_rows", rows.count()), *SCORECARD_COLUMNS

@@ -14,6 +14,7 @@ from crashgauge.operators.cleaning import drop_incomplete
 from crashgauge.operators.sampling import draw_with_replacement, histogram, pool_bucket, sample_exactly
 from crashgauge.operators.splits import ACCIDENT_KEY, CONTENT_KEY, goes_to_train
 from crashgauge.session import checkpoint
+from crashgauge.sources.tables import scratch_table
 
 DEFAULT_SAMPLE_SIZE = 10_000
 BROADCAST_LIMIT_ROWS = 250_000
@@ -28,9 +29,17 @@ def classified(reports: DataFrame) -> DataFrame:
     return drop_incomplete(reports).where(has_class()).withColumn("label", binary_label())
 
 
-def with_class_sizes(reports: DataFrame) -> DataFrame:
-    """The ``classified`` reports with their ``severity_class`` and its ``class_size``."""
-    members = classified(reports).withColumn("severity_class", severity_class())
+def class_register(accidents: DataFrame) -> DataFrame:
+    """The id, severity and label of the ``classified`` accidents, as a stored table.
+
+    Telling whether an accident is complete takes all its columns. Counting and drawing then read only these three.
+    """
+    return scratch_table(classified(accidents).select("accident_id", "severity", "label"))
+
+
+def with_class_sizes(register: DataFrame) -> DataFrame:
+    """Add ``severity_class`` and its ``class_size`` to mild and severe rows."""
+    members = register.withColumn("severity_class", severity_class())
     two_sizes = members.groupBy("severity_class").agg(F.count("*").alias("class_size"))
     return members.join(F.broadcast(two_sizes), "severity_class")
 
@@ -49,10 +58,15 @@ class Oversampling:
         """Every input row once. ``copies`` is 1 for a mild row, and 0 or more for a severe one."""
         return self.mild.unionByName(self.severe)
 
-    def rows(self) -> DataFrame:
-        """The 2m rows of the balanced set; ``copy_no`` numbers those of one input row from 1."""
-        severe = self._severe_copies(F.col("copies")).drop("copies")
-        return self.mild.withColumnRenamed("copies", "copy_no").unionByName(severe)
+    def rows(self, labelled: DataFrame) -> DataFrame:
+        """The 2m rows of the balanced set; ``copy_no`` numbers those of one input row from 1.
+
+        ``labelled`` is the input again, with whatever columns are wanted. Only its severe rows are shuffled.
+        """
+        mild = labelled.where("label = 0").withColumn("copy_no", F.lit(1))
+        drawn = self.severe.where("copies > 0").select(*self.key, "copies")
+        severe = labelled.where("label = 1").join(drawn, list(self.key))
+        return mild.unionByName(self._repeat(severe, F.col("copies")).drop("copies"))
 
     def per_severity(self) -> DataFrame:
         """Per severity level: the rows before and after balancing, and those that were never drawn."""
@@ -71,15 +85,15 @@ class Oversampling:
         )
         # A row that was never drawn gets one stand-in copy, which counts on neither side.
         severe = (
-            self._severe_copies(F.greatest(copies, F.lit(1)))
+            self._repeat(self.severe, F.greatest(copies, F.lit(1)))
             .groupBy(*self.key, "label")
             .agg(*(F.count_if(on_side).alias(name) for name, on_side in sides.items()))
         )
         return mild.unionByName(severe).withColumn("leaked", F.least(*sides) > 0)
 
-    def _severe_copies(self, times: Column) -> DataFrame:
+    def _repeat(self, severe: DataFrame, times: Column) -> DataFrame:
         # Uniform draws leave every count close to the mean.
-        return repeat_rows(self.severe, self.key, times, self.mild_count // max(self.severe_count, 1))
+        return repeat_rows(severe, self.key, times, self.mild_count // max(self.severe_count, 1))
 
 
 def oversample(labelled: DataFrame, key: Sequence[str] = ACCIDENT_KEY, seed: int = DEFAULT_SEED) -> Oversampling:

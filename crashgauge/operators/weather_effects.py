@@ -12,7 +12,7 @@ from crashgauge.functions.severity import binary_label
 from crashgauge.functions.times import duration_minutes, wall_clock
 from crashgauge.operators.basics import broadcast_if_small, compute_once
 from crashgauge.operators.model_input import model_input
-from crashgauge.operators.ordered import median, percentile, ranked_values
+from crashgauge.operators.ordered import median, percentile, ranked_values, running_totals
 from crashgauge.operators.weather import with_weather_group
 from crashgauge.session import checkpoint
 
@@ -31,8 +31,12 @@ def with_valid_start(accidents: DataFrame) -> DataFrame:
     return compute_once(accidents, started=wall_clock("start_time")).where("started IS NOT NULL")
 
 
+def _severe_counts() -> list[Column]:
+    return [F.count("*").alias("row_count"), F.sum("label").alias("severe_count")]
+
+
 def _count_severe(labelled: DataFrame, *by: Column | str) -> DataFrame:
-    return labelled.groupBy(*by).agg(F.count("*").alias("row_count"), F.sum("label").alias("severe_count"))
+    return labelled.groupBy(*by).agg(*_severe_counts())
 
 
 def _pooled_rate(window: WindowSpec) -> Column:
@@ -100,9 +104,15 @@ def monthly_trend(accidents: DataFrame, weather_groups: DataFrame) -> DataFrame:
 def city_risk(accidents: DataFrame, weather_groups: DataFrame) -> DataFrame:
     """Per city: severe accidents against the number that its mix of weather explains, and the median duration."""
     place, has_place = ["state_code", "city"], F.isnotnull("state_code") & F.isnotnull("city")
-    rows = model_input(accidents, weather_groups, keep=place)
+    details = ["weather_group", "duration_minutes"]
+    # One scan counts each place's rows both by weather group and by duration.
+    counts = checkpoint(
+        model_input(accidents, weather_groups, keep=place)
+        .groupingSets([[*place, detail] for detail in details], *place, *details)
+        .agg(*_severe_counts())
+    )
 
-    cells = checkpoint(_count_severe(rows, *place, "weather_group"))
+    cells = counts.where("weather_group IS NOT NULL")
     rates = cells.groupBy("weather_group").agg((F.sum("severe_count") / F.sum("row_count")).alias("rate"))
     risks = (
         cells.where(has_place)
@@ -116,5 +126,6 @@ def city_risk(accidents: DataFrame, weather_groups: DataFrame) -> DataFrame:
         .withColumn("risk_ratio", F.try_divide("severe_count", "expected_count"))
     )
 
-    durations = ranked_values(rows.where(has_place), place, "duration_minutes")
-    return risks.join(durations.groupBy(*place).agg(median("duration_minutes").alias("median_minutes")), place)
+    durations = counts.where(has_place & F.isnull("weather_group")).withColumnRenamed("row_count", "rows")
+    ranked = running_totals(durations.select(*place, "duration_minutes", "rows"), place, ["duration_minutes"], ["rows"])
+    return risks.join(ranked.groupBy(*place).agg(median("duration_minutes").alias("median_minutes")), place)

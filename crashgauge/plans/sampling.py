@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crashgauge.functions.chance import DEFAULT_SEED
 from crashgauge.functions.severity import binary_label
 from crashgauge.jobs.preparation import balance_history, prepare_sample, split_and_balance
-from crashgauge.operators.balancing import DEFAULT_SAMPLE_SIZE, classified, oversample, with_class_sizes
+from crashgauge.operators.balancing import DEFAULT_SAMPLE_SIZE, class_register, oversample, with_class_sizes
 from crashgauge.operators.basics import null_unless, row_count_column
 from crashgauge.operators.sampling import sample_exactly
 from crashgauge.operators.splits import ACCIDENT_KEY, with_fold, with_side
@@ -17,6 +17,10 @@ from crashgauge.sources.folders import scratch_folder
 from crashgauge.sources.tables import load_table
 
 
+def _register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return class_register(load_table(spark, data_dir, "accidents"))
+
+
 def prepare_balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preparation job: 10,000 complete, class-balanced records of the raw CSV, as read from the written sample."""
     work = scratch_folder(spark, "prepare")
@@ -25,7 +29,7 @@ def prepare_balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete accidents as mild majority and severe minority, with the size of each class."""
-    members = with_class_sizes(load_table(spark, data_dir, "accidents"))
+    members = with_class_sizes(_register(spark, data_dir))
     return members.select("accident_id", "severity", "severity_class", "class_size")
 
 
@@ -38,7 +42,7 @@ FROM accidents WHERE {IS_COMPLETE_SQL} AND severity BETWEEN 1 AND 4
 
 def oversample_severe(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each severe accident comes up in as many draws as there are mild ones."""
-    balanced = oversample(classified(load_table(spark, data_dir, "accidents")))
+    balanced = oversample(_register(spark, data_dir))
     total = row_count_column("total_draws", balanced.mild_count)
     return balanced.severe.select("accident_id", "severity", total, F.col("copies").alias("draws"))
 
@@ -51,7 +55,7 @@ def balanced_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per severity level: the rows before and after balancing, and the accidents that were never drawn."""
-    return oversample(classified(load_table(spark, data_dir, "accidents"))).per_severity()
+    return oversample(_register(spark, data_dir)).per_severity()
 
 
 def sample_fixed_size(
@@ -73,7 +77,7 @@ def cv_fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_then_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which accidents leak into both sides if the classes are balanced before the split."""
-    return oversample(classified(load_table(spark, data_dir, "accidents"))).split_copies()
+    return oversample(_register(spark, data_dir)).split_copies()
 
 
 def split_then_balance(spark: SparkSession, data_dir: str) -> DataFrame:

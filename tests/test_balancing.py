@@ -48,7 +48,8 @@ def test_the_balanced_set_holds_each_accident_unchanged_as_often_as_it_was_drawn
 
 def test_a_severe_majority_is_drawn_down(spark):
     accidents = frame(spark, "accidents", [accident(number, severity=1 if number < 3 else 4) for number in range(40)])
-    assert_rows(oversample(classified(accidents)).rows().groupBy("label").count(), [(0, 3), (1, 3)])
+    labelled = classified(accidents)
+    assert_rows(oversample(labelled).rows(labelled).groupBy("label").count(), [(0, 3), (1, 3)])
 
 
 def test_mild_accidents_without_a_severe_one_are_an_error(spark):
@@ -62,7 +63,7 @@ def test_mild_accidents_without_a_severe_one_are_an_error(spark):
 def test_without_mild_accidents_nothing_is_drawn(spark):
     accidents = frame(spark, "accidents", [accident(1, severity=3)])
     balanced = oversample(classified(accidents))
-    assert balanced.rows().isEmpty() and balanced_sample(accidents).isEmpty()
+    assert balanced.rows(classified(accidents)).isEmpty() and balanced_sample(accidents).isEmpty()
     assert_rows(balanced.split_copies(), [(1, 1, 0, 0, False)])
 
 

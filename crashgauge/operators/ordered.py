@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashgauge.session import checkpoint
+from crashgauge.session import checkpoint, shuffle_partitions
 
 
 def running_totals(
@@ -39,7 +39,7 @@ def running_totals(
     )
 
     # Each range goes to a task of its own. Hashing would give some tasks several, and others none.
-    tasks = max(ranged.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = shuffle_partitions(rows.sparkSession)
     so_far = (
         Window.partitionBy(*by, "_range")
         .orderBy(F.asc_nulls_last("_opening"), *order)

@@ -30,18 +30,28 @@ def _glob(spark: SparkSession, pattern: str) -> list:
     return list(files.globStatus(location) or [])
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
     files, location = _locate(spark, path)
     with closing(files.create(location, False)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     files, location = _locate(spark, path)
     with closing(files.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    return read_bytes(spark, path).decode()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

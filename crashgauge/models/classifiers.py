@@ -7,6 +7,7 @@ import json
 import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
@@ -15,8 +16,12 @@ from pyspark.sql import functions as F
 
 from crashgauge.functions.metrics import logistic
 from crashgauge.models.encoding import FeatureEncoding
-from crashgauge.models.votes import SavedGrove, with_votes
+from crashgauge.session import in_parallel
 from crashgauge.sources.folders import read_text, write_text
+from crashgauge.sources.tables import scratch_table
+
+# The tree nodes that are in memory together: those of ten full trees of depth 20.
+NODE_LIMIT = 10 * 2**21
 
 
 def _prediction(score: str, threshold: float) -> Column:
@@ -28,6 +33,10 @@ def _describe(spark: SparkSession, folder: str, encoding: FeatureEncoding, **fie
     write_text(spark, f"{folder}/model.json", json.dumps(fields, indent=1))
 
 
+def _description(spark: SparkSession, folder: str) -> dict:
+    return json.loads(read_text(spark, f"{folder}/model.json"))
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """A 'logistic' or 'svm' model, with a weight per unscaled unit of each feature.
@@ -87,40 +96,46 @@ class Forest:
         """Store the model in a new folder, with the trees in MLlib's own format."""
         if self.trees is not None:
             self.trees.write().session(spark).save(f"{folder}/trees")
-        _describe(spark, folder, self.encoding, kind=self.kind, has_trees=self.trees is not None)
+        nodes = 0 if self.trees is None else self.trees.totalNumNodes
+        _describe(spark, folder, self.encoding, kind=self.kind, has_trees=self.trees is not None, nodes=nodes)
 
 
 @dataclass(frozen=True)
 class LargeForest:
-    """A random forest that stays in storage as groves; see ``groves``. It scores as a ``Forest`` does."""
+    """A random forest that stays in storage. ``groves`` has the folder of each saved ``Forest`` and its tree count."""
 
     encoding: FeatureEncoding
-    groves: tuple[SavedGrove, ...]
-    tree_count: int
-    depth: int
+    groves: Mapping[str, int]
 
     kind = "large_forest"
     threshold = 0.5
 
-    def score_settings(self, rows: DataFrame, settings: Sequence[tuple[int, int]]) -> DataFrame:
-        """Each row once per setting, with the ``score`` of the first ``num_trees`` trees cut off at ``max_depth``."""
-        voted = with_votes(rows, self.encoding.array(), self.groves, settings)
-        scores = []
-        for position, (trees, depth) in enumerate(settings):
-            score = F.get("votes", position) / trees if self.groves else F.lit(self.encoding.severe_rate)
-            scores += [F.lit(trees), F.lit(depth), score]
-        per_setting = F.stack(F.lit(len(settings)), *scores).alias("num_trees", "max_depth", "score")
-        return voted.select(*rows.columns, per_setting)
+    def _passes(self, spark: SparkSession) -> list[list[str]]:
+        passes, room = [], -1
+        for folder in self.groves:
+            nodes = _description(spark, folder)["nodes"]
+            if nodes > room:
+                passes, room = [*passes, []], NODE_LIMIT
+            passes[-1].append(folder)
+            room -= nodes
+        return passes
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Score with all trees at their full depth."""
-        scored = self.score_settings(rows, [(self.tree_count, self.depth)]).drop("num_trees", "max_depth")
+        """The groves' scores, weighted by their tree counts. More than ``NODE_LIMIT`` nodes take several passes."""
+        spark, voted = rows.sparkSession, rows.withColumn("_votes", F.lit(0.0))
+        for number, folders in enumerate(self._passes(spark)):
+            if number:
+                voted = scratch_table(voted)
+            for folder, grove in in_parallel(spark, partial(load_model, spark), folders).items():
+                votes = F.col("_votes") + F.col("score") * self.groves[folder]
+                voted = grove.predict(voted).select(*rows.columns, votes.alias("_votes"))
+        scored = voted.select(*rows.columns, (F.col("_votes") / sum(self.groves.values())).alias("score"))
         return scored.withColumn("prediction", _prediction("score", self.threshold))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Describe the model in a new folder. The groves stay where they are, and are found relative to it."""
-        groves = [grove._replace(folder=posixpath.relpath(grove.folder, folder)) for grove in self.groves]
-        _describe(spark, folder, self.encoding, kind=self.kind, groves=groves, trees=self.tree_count, depth=self.depth)
+        groves = {posixpath.relpath(path, folder): trees for path, trees in self.groves.items()}
+        _describe(spark, folder, self.encoding, kind=self.kind, groves=groves)
 
 
 SeverityModel = LinearModel | Forest | LargeForest
@@ -129,15 +144,14 @@ SeverityModel = LinearModel | Forest | LargeForest
 def load_model(spark: SparkSession, folder: str) -> SeverityModel:
     """The model of any kind that was saved in a folder."""
     encoding = FeatureEncoding.load(spark, folder)
-    match json.loads(read_text(spark, f"{folder}/model.json")):
+    match _description(spark, folder):
         case {"kind": kind, "weights": weights, "intercept": intercept}:
             return LinearModel(kind, encoding, weights, intercept)
         case {"kind": Forest.kind, "has_trees": has_trees}:
             reader = RandomForestClassificationModel.read().session(spark)
             return Forest(encoding, reader.load(f"{folder}/trees") if has_trees else None)
-        case {"kind": LargeForest.kind, "groves": groves, "trees": trees, "depth": depth}:
-            saved = tuple(SavedGrove(f"{folder}/{relative}", end, nodes) for relative, end, nodes in groves)
-            return LargeForest(encoding, saved, trees, depth)
+        case {"kind": LargeForest.kind, "groves": groves}:
+            return LargeForest(encoding, {f"{folder}/{relative}": trees for relative, trees in groves.items()})
     raise ValueError(f"{folder} holds no model of a known kind")
 
 

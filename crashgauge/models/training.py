@@ -5,14 +5,21 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import (
+    LinearSVC,
+    LinearSVCModel,
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassifier,
+)
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashgauge.functions.chance import DEFAULT_SEED
 from crashgauge.models.classifiers import Forest, LinearModel, SeverityModel
 from crashgauge.models.encoding import FeatureEncoding, fit_encoding
 from crashgauge.operators.splits import ACCIDENT_KEY
+from crashgauge.reporting import log
 from crashgauge.schema import MODEL_COLUMNS
 from crashgauge.session import checkpoint
 
@@ -24,19 +31,9 @@ FOREST_TREES = 100
 FOREST_DEPTH = 5
 FOREST_BINS = 32
 
-# A linear fit runs a job per iteration. Below this many rows, scheduling outweighs the work, so they are regrouped
-# into so few partitions that an iteration is a single stage. Larger inputs are not shuffled.
-LINEAR_REGROUP_LIMIT = 1_000_000
-SMALL_LINEAR_PARTITIONS = 4
-LEAST_LINEAR_PARTITION_ROWS = 25_000
-
-# Every partition sends a histogram for every tree node, which costs as much as sending this many rows down the tree.
-ROWS_PER_HISTOGRAM = 50
-# A small input is cut into a few partitions of at most this many rows, a large one into as many as it needs.
-SMALL_FOREST_PARTITION_ROWS = 100_000
-SMALL_FOREST_PARTITIONS = 8
-FOREST_PARTITION_ROWS = 1_000_000
-MAX_FOREST_PARTITIONS = 100_000
+# Every fit gets its rows in partitions of this size, as far as one stage can have that many tasks.
+PARTITION_ROWS = 25_000
+MAX_PARTITIONS = 100_000
 
 # The log odds of a logistic model that saw one label only: certainty, to double precision.
 _SURE_MARGIN = 40.0
@@ -70,11 +67,12 @@ class TrainingSet:
         label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
         return self.rows.select(label, self.encoding.vector())
 
-    def arranged_vectors(self, partitions: int) -> DataFrame:
+    def arranged_vectors(self) -> DataFrame:
         """The vectors in partitions and an order that follow from the keys, so that a fit ignores the input's layout.
 
         The checkpoint lets a replaced executor read its share back, and keeps the query out of every iteration's tasks.
         """
+        partitions = min(math.ceil(max(self.size, 1) / PARTITION_ROWS), MAX_PARTITIONS)
         arranged = self.rows.repartition(partitions, *self.key).sortWithinPartitions(*self.key)
         return checkpoint(replace(self, rows=arranged).vectors())
 
@@ -87,35 +85,57 @@ def _best_constant_margin(kind: str, severe_rate: float) -> float:
     return math.log(severe_rate / (1 - severe_rate))
 
 
-def _fit_linear(kind: str, estimator: LogisticRegression | LinearSVC, training: TrainingSet) -> LinearModel:
-    encoding = training.encoding
+def _constant_model(kind: str, encoding: FeatureEncoding) -> LinearModel:
     weights = {slot.feature: 0.0 for slot in encoding.slots}
-    if not encoding.can_tell_labels_apart:
-        return LinearModel(kind, encoding, weights, _best_constant_margin(kind, encoding.severe_rate))
-
-    if training.size >= LINEAR_REGROUP_LIMIT:
-        vectors = training.vectors()
-    else:
-        worthwhile = math.ceil(training.size / LEAST_LINEAR_PARTITION_ROWS)
-        vectors = training.arranged_vectors(min(worthwhile, SMALL_LINEAR_PARTITIONS))
-    fitted = estimator.fit(vectors)
-    for slot, per_deviation in zip(encoding.slots, fitted.coefficients.toArray().tolist(), strict=True):
-        if slot.deviation:
-            weights[slot.feature] = per_deviation / slot.deviation
+    return LinearModel(kind, encoding, weights, _best_constant_margin(kind, encoding.severe_rate))
+
+
+def _unscaled(kind: str, fitted: LogisticRegressionModel | LinearSVCModel, encoding: FeatureEncoding) -> LinearModel:
+    per_deviation = zip(encoding.slots, fitted.coefficients.toArray().tolist(), strict=True)
+    weights = {slot.feature: weight / slot.deviation if slot.deviation else 0.0 for slot, weight in per_deviation}
     return LinearModel(kind, encoding, weights, fitted.intercept)
 
 
+def _logistic_estimator(max_iterations: int, tolerance: float = TOLERANCE) -> LogisticRegression:
+    return LogisticRegression(maxIter=max_iterations, tol=tolerance, family="binomial")
+
+
 def fit_logistic(
     training: TrainingSet, max_iterations: int = MAX_ITERATIONS, tolerance: float = TOLERANCE
 ) -> LinearModel:
     """Logistic regression with an intercept and no penalty."""
-    estimator = LogisticRegression(maxIter=max_iterations, tol=tolerance, family="binomial")
-    return _fit_linear("logistic", estimator, training)
+    if not training.encoding.can_tell_labels_apart:
+        return _constant_model("logistic", training.encoding)
+    fitted = _logistic_estimator(max_iterations, tolerance).fit(training.arranged_vectors())
+    return _unscaled("logistic", fitted, training.encoding)
+
+
+def _hinge_loss(model: LinearModel) -> Column:
+    return F.avg(F.greatest(F.lit(0.0), 1 - model.margin() * (2 * F.col("label") - 1)))
 
 
 def fit_svm(training: TrainingSet, max_iterations: int = MAX_ITERATIONS) -> LinearModel:
-    """A linear support vector machine with hinge loss, an intercept and no penalty."""
-    return _fit_linear("svm", LinearSVC(maxIter=max_iterations, tol=TOLERANCE), training)
+    """A linear support vector machine with hinge loss, an intercept and no penalty.
+
+    MLlib's optimiser can use up its iterations far from the least loss, notably where a plane separates the classes.
+    The logistic weights find such a plane, so they are then tried as well, and the lower hinge loss wins.
+    """
+    if not training.encoding.can_tell_labels_apart:
+        return _constant_model("svm", training.encoding)
+    vectors = training.arranged_vectors()
+    fitted = LinearSVC(maxIter=max_iterations, tol=TOLERANCE).fit(vectors)
+    model = _unscaled("svm", fitted, training.encoding)
+    if fitted.summary().totalIterations < max_iterations:
+        return model
+    other = _unscaled("svm", _logistic_estimator(max_iterations).fit(vectors), training.encoding)
+    loss, other_loss = training.rows.select(_hinge_loss(model), _hinge_loss(other)).first()
+    log.warning(
+        "The SVM did not converge in %d iterations. Its mean hinge loss is %.4f; that of the logistic weights %.4f.",
+        max_iterations,
+        loss,
+        other_loss,
+    )
+    return other if other_loss < loss else model
 
 
 def forest_estimator(trees: int, depth: int, seed: int) -> RandomForestClassifier:
@@ -130,21 +150,13 @@ def forest_estimator(trees: int, depth: int, seed: int) -> RandomForestClassifie
     )
 
 
-def forest_vectors(training: TrainingSet, depth: int) -> DataFrame:
-    """The vectors in partitions of bounded size, or in smaller ones where those are worth their histograms."""
-    small_partition = min(ROWS_PER_HISTOGRAM * 2**depth, SMALL_FOREST_PARTITION_ROWS)
-    worthwhile = min(math.ceil(training.size / small_partition), SMALL_FOREST_PARTITIONS)
-    needed = min(math.ceil(training.size / FOREST_PARTITION_ROWS), MAX_FOREST_PARTITIONS)
-    return training.arranged_vectors(max(worthwhile, needed))
-
-
 def fit_forest(
     training: TrainingSet, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = DEFAULT_SEED
 ) -> Forest:
     """A random forest, which depends on the rows and the seed but not on the cluster or the input's partitioning."""
     if not training.encoding.can_tell_labels_apart:
         return Forest(training.encoding, None)
-    return Forest(training.encoding, forest_estimator(trees, depth, seed).fit(forest_vectors(training, depth)))
+    return Forest(training.encoding, forest_estimator(trees, depth, seed).fit(training.arranged_vectors()))
 
 
 def fit_standard(kind: str, training: TrainingSet, seed: int = DEFAULT_SEED) -> SeverityModel:

@@ -7,10 +7,14 @@ from crashgauge.jobs import modelling, resumable
 from crashgauge.jobs.modelling import compare_models, sample_and_compare
 from crashgauge.jobs.resumable import ResumableTraining
 from crashgauge.models.tuning import STANDARD_GRID, Grid
+from crashgauge.operators.model_input import model_input
 from crashgauge.operators.splits import ACCIDENT_KEY
+from crashgauge.plans.csv_intake import csv_typed_load
+from crashgauge.plans.inputs import usable_history
 from crashgauge.plans.modelling import forest_grid_search, sample_then_train_report, severity_model_report
-from crashgauge.session import in_parallel
+from crashgauge.plans.sampling import prepare_balanced_sample
 from crashgauge.sources.folders import resolve
+from tests import by_hand
 from tests.comparing import assert_binomial, assert_rows, reshuffled
 from tests.invented import accident, csv_line, varied_accidents, write_csv_file
 from tests.stopping import stopped_before_finishing
@@ -20,16 +24,33 @@ MODELS = ["forest", "logistic", "svm", "tuned_forest"]
 
 
 @pytest.fixture(scope="module")
-def with_standard_grid(spark, small_dir):
+def with_standard_grid(spark, medium_dir):
     queries = [severity_model_report, sample_then_train_report, forest_grid_search]
-    return in_parallel(spark, lambda query: query(spark, small_dir).toPandas(), queries)
+    return {query: query(spark, medium_dir).toPandas() for query in queries}
 
 
-def test_every_setting_of_the_standard_grid_predicts_its_held_out_folds(with_standard_grid):
+@pytest.fixture(scope="module")
+def least_area(spark, medium_dir, rule):
+    """Per query, 0.06 less than the ROC area of a NumPy logistic fit to all its input, which is 5,000 rows or more."""
+    inputs = {
+        severity_model_report: model_input(csv_typed_load(spark, medium_dir), rule, keep=()),
+        sample_then_train_report: model_input(prepare_balanced_sample(spark, medium_dir), rule, keep=()),
+        forest_grid_search: usable_history(spark, medium_dir),
+    }
+
+    def bound(rows):
+        assert len(rows) >= 5_000
+        design = by_hand.design_matrix(rows)
+        return by_hand.roc_area(design @ by_hand.best_logistic_weights(design, rows["label"]), rows["label"]) - 0.06
+
+    return {query: bound(rows.toPandas()) for query, rows in inputs.items()}
+
+
+def test_every_setting_of_the_standard_grid_predicts_its_held_out_folds(with_standard_grid, least_area):
     board = with_standard_grid[forest_grid_search].set_index(["num_trees", "max_depth"])
     assert sorted(board.index) == STANDARD_GRID.settings
     assert list(board.index[board["best"]]) == [board["mean_auc"].idxmax()]
-    assert board["mean_auc"].min() > 0.75
+    assert board["mean_auc"].min() >= least_area[forest_grid_search]
 
 
 def test_training_on_the_balanced_sample_tests_on_as_many_severe_rows_as_mild_ones(with_standard_grid):
@@ -39,7 +60,7 @@ def test_training_on_the_balanced_sample_tests_on_as_many_severe_rows_as_mild_on
 
 
 @pytest.mark.parametrize("query", [severity_model_report, sample_then_train_report])
-def test_all_four_models_predict_held_out_rows(with_standard_grid, query):
+def test_all_four_models_predict_held_out_rows(with_standard_grid, least_area, query):
     comparison = with_standard_grid[query]
     (input_rows,), (train_rows,) = set(comparison["input_rows"]), set(comparison["train_rows"])
 
@@ -48,7 +69,7 @@ def test_all_four_models_predict_held_out_rows(with_standard_grid, query):
     assert set(comparison.eval("tn + fp + fn + tp")) == {input_rows - train_rows}
     assert comparison.eval("tp + fn").nunique() == 1
     np.testing.assert_allclose(comparison["recall"], comparison.eval("tp / (tp + fn)"), atol=5e-5)
-    assert comparison["auc"].min() > 0.75
+    assert comparison["auc"].min() >= least_area[query]
 
 
 def test_every_line_is_used_or_set_aside_and_copies_can_stay_together(spark, rule, tmp_path, job_log):
@@ -77,7 +98,7 @@ def test_a_restart_redraws_a_half_written_sample_and_reuses_what_was_finished(sp
 
     with stopped_before_finishing("/samples/"):
         run()
-    with stopped_before_finishing("/depth-"):
+    with stopped_before_finishing("/refitted/"):
         run()
     assert len(list(tmp_path.glob("work/samples/*/v*"))) == 2
 

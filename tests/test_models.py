@@ -8,10 +8,11 @@ from crashgauge.jobs.modelling import train_and_predict
 from crashgauge.models import training
 from crashgauge.models.classifiers import load_model, predict_each
 from crashgauge.models.scorecard import scorecard
-from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_logistic, fit_standard
+from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_standard
 from crashgauge.operators.model_input import model_input
 from crashgauge.operators.splits import ACCIDENT_KEY, goes_to_train
 from crashgauge.plans import modelling as queries
+from crashgauge.plans.inputs import usable_history
 from crashgauge.plans.sampling import train_test_split
 from crashgauge.session import in_parallel
 from tests import by_hand
@@ -65,17 +66,22 @@ def test_the_forest_ranks_held_out_rows_about_as_well_as_logistic_regression(spa
     assert (test["prediction"] == (test["probability"] > 0.5)).all()
 
 
-@pytest.mark.parametrize("kind", ["logistic", "forest"])
-def test_neither_test_rows_nor_partitioning_influence_a_model(few_rows, kind):
+@pytest.mark.parametrize("kind", STANDARD_MODELS)
+def test_neither_test_rows_nor_partitioning_influence_a_model_of_several_partitions(few_rows, kind, monkeypatch):
+    monkeypatch.setattr(training, "PARTITION_ROWS", 120)
     in_train = goes_to_train(ACCIDENT_KEY)
     spoilt = {"label": 1, "distance": 1e6, "weather_group": "Ash"}
     changed = few_rows.withColumns({name: F.when(in_train, F.col(name)).otherwise(x) for name, x in spoilt.items()})
     assert_rows(*(train_and_predict(kind, rows).where(in_train) for rows in (reshuffled(changed), few_rows)))
 
 
-def test_a_large_linear_fit_without_regrouping_finds_the_same_model(few_rows, models, monkeypatch):
-    monkeypatch.setattr(training, "LINEAR_REGROUP_LIMIT", 0)
-    assert fit_logistic(TrainingSet.of(few_rows)).weights == pytest.approx(models["logistic"].weights, abs=1e-4)
+@pytest.mark.parametrize(("start", "end"), [(300, 370), (500, 600)])
+def test_the_svm_reaches_the_least_hinge_loss_where_mllib_runs_out_of_iterations(spark, small_dir, job_log, start, end):
+    rows = usable_history(spark, small_dir).orderBy("accident_id").offset(start).limit(end - start)
+    train = train_and_predict("svm", rows).where("side = 'train'").toPandas()
+    least = by_hand.least_hinge_loss(by_hand.design_matrix(train), train["label"])
+    assert by_hand.mean_hinge_loss(train["margin"], train["label"]) == pytest.approx(least, abs=0.01)
+    assert "did not converge in 100 iterations" in job_log.text
 
 
 def test_the_standard_forest_has_a_hundred_trees_of_depth_five(models):

@@ -61,6 +61,18 @@ def application_memory(spark: SparkSession) -> int:
     return getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
 
 
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that the library has just made removed when the Spark application ends."""
+    files, location = locate(spark, own_folder)
+    files.deleteOnExit(location)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 
@@ -74,15 +86,18 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="crashgauge-")
+            remove_on_exit(spark, folder)
         if not in_use:
             context.setCheckpointDir(folder)
     return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor but not the application."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    remove_on_exit(rows.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -12,7 +12,7 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
-from crashgauge.session import shared_folder
+from crashgauge.session import locate, remove_on_exit, shared_folder
 
 FINISHED = "_FINISHED"
 CURRENT = "@current"
@@ -20,26 +20,21 @@ CURRENT = "@current"
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]{8}")
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def _glob(spark: SparkSession, pattern: str) -> list:
-    files, location = _locate(spark, pattern)
+    files, location = locate(spark, pattern)
     return list(files.globStatus(location) or [])
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     with closing(files.create(location, False)) as stream:
         stream.write(bytearray(content))
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read a small file."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     with closing(files.open(location)) as stream:
         return bytes(stream.readAllBytes())
 
@@ -57,15 +52,27 @@ def read_text(spark: SparkSession, path: str) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one. It is removed when the Spark application ends."""
     path = f"{shared_folder(spark)}/crashgauge-{purpose}-{uuid.uuid4().hex}"
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     files.mkdirs(location)
-    files.deleteOnExit(location)
+    remove_on_exit(spark, path)
     return path
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root."""
+    files, location = locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything under a path."""
+    files, location = locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def describe_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
     """Path, time of last change and total size of each match: enough to notice that an input is another one."""
-    files, _ = _locate(spark, pattern)
+    files, _ = locate(spark, pattern)
     return sorted(
         (match.getPath().toString(), match.getModificationTime(), files.getContentSummary(match.getPath()).getLength())
         for match in _glob(spark, pattern)

@@ -1,5 +1,7 @@
 """Upserts into plain Parquet, which write what a batch changes rather than the whole table."""
 
+import json
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -9,25 +11,31 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crashgauge.session import small_table
-from crashgauge.sources.folders import finished_versions, new_version
+from crashgauge.session import shuffle_partitions, small_table
+from crashgauge.sources.buckets import MAX_BUCKETS, Buckets
+from crashgauge.sources.folders import finished_versions, folder_bytes, new_version, read_text, write_text
 from crashgauge.sources.tables import save_table
 
+# The snapshot is written anew only once the changes have this share of its size.
+REWRITE_SHARE = 0.125
+
 
 class _Parts(NamedTuple):
-    """The last batch that a snapshot includes, the snapshot's folder, and the folders of the batches since."""
+    """The last compacted batch, the snapshot, and the folders of the changes to it by the number of their batch."""
 
-    included: int
+    compacted: int
     snapshot: str | None
-    batches: dict[int, str]
+    buckets: Buckets
+    changes: dict[int, str]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot plus numbered batches of rows that replace those with the same key.
+    """A snapshot, bucketed by key, plus numbered batches of rows that replace those with the same key.
 
-    Keys are never null, and there is one writer at a time. After ``compact_after`` batches a new snapshot is
-    written, so that a read never has to merge more than that many.
+    Once stored, the snapshot is never shuffled: changes and lookups go to its buckets. After ``compact_after``
+    batches these are merged into one, or into the snapshot if they have grown large. Keys are never null, and there is
+    one writer at a time. There are as many buckets as the session that creates the table has shuffle partitions.
     """
 
     spark: SparkSession
@@ -38,56 +46,87 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store the first snapshot, unless an earlier run did."""
-        if self._parts().snapshot is None:
-            self._write("snapshots", 0, rows)
+        parts = self._parts()
+        if parts.snapshot is None:
+            self._write_snapshot(parts.buckets.align(rows), parts.buckets, 0)
 
     def next_batch(self) -> int:
         """The number after that of the last stored batch; batches count from 1."""
         parts = self._parts()
-        return max(parts.batches, default=parts.included) + 1
+        return max(parts.changes, default=parts.compacted) + 1
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows``, at most one per key, as batch number ``batch``. Returns them as stored."""
-        earlier = self._parts(batch)
-        stored = self._write(f"batches-after-{earlier.included}", batch, rows)
-        if len(earlier.batches) + 1 >= self.compact_after:
-            self._write("snapshots", batch, self.read(batch + 1))
+        compacted = self._parts(batch).compacted
+        with new_version(self.spark, f"{self.folder}/batches-after-{compacted}", batch) as folder:
+            stored = save_table(rows.select(*self.schema.names), folder)
+        if batch - compacted >= self.compact_after:
+            self._compact(batch)
         return stored
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch.
 
-        Given ``keys``, only their rows are returned, and the others are left out before anything is merged.
+        Given distinct ``keys``, only their rows are returned. Of the snapshot, only the buckets and the range of keys
+        that they touch are then read.
         """
-        key = list(self.key)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, key, "left_semi")
-
-        _, snapshot, batches = self._parts(before)
-        base = wanted(self._read(snapshot))
-        if not batches:
-            return base
-        numbered = (self._read(path).withColumn("_batch", F.lit(number)) for number, path in batches.items())
-        changes = wanted(reduce(DataFrame.union, numbered))
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_batch")))
-        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "_batch")
-        return newest.unionByName(base.join(changes, key, "left_anti"))
-
-    def unmerged(self, before: int | None = None) -> DataFrame:
-        """The rows of ``read`` together with some that they have replaced, which takes no shuffle."""
-        _, snapshot, batches = self._parts(before)
-        return reduce(DataFrame.union, map(self._read, [snapshot, *batches.values()]))
+        key, (_, snapshot, buckets, changes) = list(self.key), self._parts(before)
 
-    def _parts(self, before: int | None = None) -> _Parts:
-        snapshots = finished_versions(self.spark, f"{self.folder}/snapshots", before)
-        included = max(snapshots, default=0)
-        batches = finished_versions(self.spark, f"{self.folder}/batches-after-{included}", before)
-        return _Parts(included, snapshots.get(included), batches)
+        def filtered(rows: DataFrame, by: DataFrame | None, how: str) -> DataFrame:
+            return rows if by is None else rows.join(buckets.align(by.select(*key)), key, how)
+
+        def unchanged() -> DataFrame:
+            if snapshot is None:
+                return small_table(self.spark, [], self.schema)
+            if keys is None:
+                return buckets.read(self.spark, snapshot, self.schema)
+            touched, least, greatest = keys.agg(F.collect_set(buckets.number()), F.min(key[0]), F.max(key[0])).first()
+            near = buckets.read(self.spark, snapshot, self.schema, touched)
+            return filtered(near.where(F.col(key[0]).between(least, greatest)), keys, "left_semi")
 
-    def _read(self, path: str | None) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path) if path else small_table(self.spark, [], self.schema)
+        if not changes:
+            return unchanged()
+        changed = filtered(self._changes(changes), keys, "left_semi")
+        return self._newest(changed, buckets).unionByName(filtered(unchanged(), changed, "left_anti"))
 
-    def _write(self, subfolder: str, number: int, rows: DataFrame) -> DataFrame:
-        with new_version(self.spark, f"{self.folder}/{subfolder}", number) as folder:
-            return save_table(rows.select(*self.schema.names), folder)
+    def _changes(self, folders: dict[int, str]) -> DataFrame:
+        read = self.spark.read.schema(self.schema).parquet
+        return reduce(DataFrame.union, (read(path).withColumn("_batch", F.lit(n)) for n, path in folders.items()))
+
+    def _newest(self, changes: DataFrame, buckets: Buckets) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
+        return buckets.align(changes).withColumn("_age", age).where("_age = 1").select(*self.schema.names)
+
+    def _parts(self, before: int | None = None) -> _Parts:
+        compactions = finished_versions(self.spark, f"{self.folder}/snapshots", before)
+        last = max(compactions, default=0)
+        batches = finished_versions(self.spark, f"{self.folder}/batches-after-{last}", before)
+        if not compactions:
+            return _Parts(last, None, Buckets(self.key, min(shuffle_partitions(self.spark), MAX_BUCKETS)), batches)
+        layout = json.loads(read_text(self.spark, f"{compactions[last]}/layout.json"))
+        carried = {last: f"{compactions[last]}/changes"} if layout["has_changes"] else {}
+        snapshot = f"{self.folder}/snapshots/{layout['snapshot']}/rows"
+        return _Parts(last, snapshot, Buckets(self.key, layout["buckets"]), carried | batches)
+
+    def _compact(self, batch: int) -> None:
+        _, snapshot, buckets, changes = self._parts(batch + 1)
+        changed_bytes = sum(folder_bytes(self.spark, path) for path in changes.values())
+        if snapshot is None or changed_bytes > REWRITE_SHARE * folder_bytes(self.spark, snapshot):
+            self._write_snapshot(self.read(batch + 1), buckets, batch)
+        elif changes:
+            with new_version(self.spark, f"{self.folder}/snapshots", batch) as folder:
+                save_table(self._newest(self._changes(changes), buckets), f"{folder}/changes")
+                self._describe(folder, posixpath.dirname(snapshot), buckets)
+
+    def _write_snapshot(self, rows: DataFrame, buckets: Buckets, batch: int) -> None:
+        with new_version(self.spark, f"{self.folder}/snapshots", batch) as folder:
+            buckets.write(rows.select(*self.schema.names), f"{folder}/rows")
+            self._describe(folder, folder, buckets)
+
+    def _describe(self, folder: str, snapshot_folder: str, buckets: Buckets) -> None:
+        layout = {
+            "snapshot": posixpath.basename(snapshot_folder),
+            "buckets": buckets.size,
+            "has_changes": folder != snapshot_folder,
+        }
+        write_text(self.spark, f"{folder}/layout.json", json.dumps(layout))

@@ -49,7 +49,7 @@ class RevisedTable:
         Any version outranks an unrevised accident, so Parquet statistics let the scan skip those.
         """
         rank = F.struct("revised_at", "update_id")
-        revised = self._table.unmerged(batch).where("update_id IS NOT NULL")
+        revised = self._table.read(batch, versions.select("accident_id").distinct()).where("update_id IS NOT NULL")
         stored = revised.select(F.col("accident_id").alias("_stored_id"), rank.alias("_stored_rank"))
         outranked = (F.col("_stored_id") == F.col("accident_id")) & (F.col("_stored_rank") >= rank)
         return latest_versions(versions).join(stored, outranked, "left_anti")

@@ -1,5 +1,8 @@
 """Input tables, output versions, keyed tables and the shared folder."""
 
+import os
+import subprocess
+import sys
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -11,6 +14,7 @@ from pyspark.sql.types import StructType
 from crashgauge.reporting import report
 from crashgauge.schema import TABLES, SchemaError
 from crashgauge.session import settings, shared_folder, small_table, together
+from crashgauge.sources import keyed_table
 from crashgauge.sources.folders import new_version, read_text, resolve, scratch_folder, write_text
 from crashgauge.sources.keyed_table import KeyedTable
 from crashgauge.sources.tables import read_table
@@ -50,10 +54,15 @@ def test_only_a_finished_version_becomes_current_and_earlier_ones_stay(spark, tm
     assert read_text(spark, f"{first}/note") == "first"
 
 
-def test_a_keyed_table_follows_its_upserts_through_compactions_and_repeated_batches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("key int, value string"), ["key"], compact_after=2)
+@pytest.mark.parametrize(("rewrite_share", "snapshots", "folders_read"), [(0, 3, 2), (100, 1, 3)])
+def test_a_keyed_table_follows_its_upserts_through_compactions_and_repeated_batches(
+    spark, tmp_path, monkeypatch, rewrite_share, snapshots, folders_read
+):
+    monkeypatch.setattr(keyed_table, "REWRITE_SHARE", rewrite_share)
+    schema = StructType.fromDDL("key int, value string")
+    table = KeyedTable(spark, f"{tmp_path}/it's here", schema, ["key"], compact_after=2)
     assert table.read().isEmpty()
-    expected = {0: "start", 1: "start"}
+    expected = dict.fromkeys(range(-20, 2), "start")
     table.create(small_table(spark, expected.items(), table.schema))
 
     for number, batch in enumerate([{1: "a", 2: "a"}, {2: None, 3: "b"}, {}, {1: "d"}, {3: "e"}], start=1):
@@ -63,7 +72,27 @@ def test_a_keyed_table_follows_its_upserts_through_compactions_and_repeated_batc
         assert_rows(table.read(before=number), list(expected.items()))
         expected |= batch
     assert_rows(table.read(), list(expected.items()))
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    keys = small_table(spark, [(-7,), (2,), (3,), (9,)], "key int")
+    assert_rows(table.read(keys=keys), [(-7, "start"), (2, None), (3, "e")])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == folders_read
+    assert len(list(tmp_path.glob("*/snapshots/*/rows"))) == snapshots
+
+
+@pytest.mark.parametrize("named", [True, False], ids=["named folder", "temporary folder"])
+def test_checkpoints_and_scratch_tables_go_when_the_application_ends(tmp_path, named):
+    program = f"""
+from pyspark.sql import SparkSession
+from crashgauge.session import checkpoint
+from crashgauge.sources.tables import scratch_table
+options = {{"spark.ui.enabled": "false"}} | {({"spark.checkpoint.dir": str(tmp_path)} if named else {})}
+spark = SparkSession.builder.master("local[1]").config(map=options).getOrCreate()
+assert scratch_table(checkpoint(spark.range(5))).count() == 5
+"""
+    (tmp_path / "not ours").write_text("stays")
+    environment = os.environ | {"TMPDIR": str(tmp_path)}
+    root = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", program], cwd=root, env=environment, check=True, capture_output=True)
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["not ours"]
 
 
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):

@@ -1,6 +1,6 @@
 """Numbering free text by frequency. Unlike ``StringIndexer``, the vocabulary stays a table and may have any size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashgauge.operators.basics import BROADCAST_LIMIT_BYTES
@@ -14,12 +14,23 @@ COMMON_SPELLINGS = 10_000
 _SPELLING = "weather_condition"
 
 
-def _join_large_vocabulary(reports: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _row_bytes() -> Column:
+    return F.octet_length(_SPELLING) + ROW_OVERHEAD_BYTES
+
+
+def commonest_spellings(reports: DataFrame, byte_limit: int) -> DataFrame:
+    """The most frequent spellings, as many as fit into the given number of bytes."""
+    order = (F.desc("row_count"), F.col(_SPELLING))
+    leading = count_conditions(reports.where(_row_bytes() <= byte_limit)).orderBy(*order).limit(COMMON_SPELLINGS)
+    so_far = F.sum(_row_bytes()).over(Window.orderBy(*order))
+    return leading.withColumn("bytes", so_far).where(F.col("bytes") <= byte_limit).select(_SPELLING)
+
+
+def _join_large_vocabulary(reports: DataFrame, vocabulary: DataFrame, broadcast_limit: int) -> DataFrame:
     """A left join in which the reports' commonest spellings are broadcast, so that no shuffled spelling is hot."""
     reports = checkpoint(reports)
     spelled = reports.where(F.isnotnull(_SPELLING))
-    commonest = count_conditions(spelled).orderBy(F.desc("row_count"), _SPELLING).limit(COMMON_SPELLINGS)
-    common = F.broadcast(checkpoint(commonest.select(_SPELLING).join(vocabulary, _SPELLING, "left")))
+    common = F.broadcast(checkpoint(commonest_spellings(spelled, broadcast_limit).join(vocabulary, _SPELLING, "left")))
     return (
         spelled.join(common, _SPELLING)
         .unionByName(spelled.join(common, _SPELLING, "left_anti").join(vocabulary, _SPELLING, "left"))
@@ -35,7 +46,7 @@ def index_conditions(
     The k spellings count from 0, most frequent first, ties by code point. Null and unseen spellings get k.
     """
     spellings = checkpoint(count_conditions(history.where(F.isnotnull(_SPELLING))).withColumn("spellings", F.lit(1)))
-    known, size = spellings.select(F.count("*"), F.sum(F.octet_length(_SPELLING) + ROW_OVERHEAD_BYTES)).first()
+    known, size = spellings.select(F.count("*"), F.sum(_row_bytes())).first()
     vocabulary = running_totals(spellings, [], [F.desc("row_count"), _SPELLING], ["spellings"]).select(
         _SPELLING, (F.col("spellings_so_far") - 1).cast("int").alias("number")
     )
@@ -44,7 +55,7 @@ def index_conditions(
     if (size or 0) <= broadcast_limit:
         numbered = reports.join(F.broadcast(vocabulary), _SPELLING, "left")
     else:
-        numbered = _join_large_vocabulary(reports, vocabulary)
+        numbered = _join_large_vocabulary(reports, vocabulary, broadcast_limit)
     return numbered.select(
         "accident_id",
         _SPELLING,

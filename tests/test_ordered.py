@@ -57,7 +57,14 @@ def test_curves_are_exact_across_ranges(spark, medium_dir):
     assert_matches_sql(evaluation.roc_curve_points(spark, medium_dir), evaluation.ROC_CURVE_POINTS_SQL, medium_dir)
 
 
-def test_a_vocabulary_too_large_to_broadcast_gives_the_same_index(spark, odd_dir, monkeypatch):
+@pytest.mark.parametrize("limit", [0, 200])
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_index(spark, odd_dir, monkeypatch, limit):
     monkeypatch.setattr(vocabulary, "COMMON_SPELLINGS", 3)
     tables = (load_table(spark, odd_dir, name) for name in ("accidents", "new_accidents"))
-    assert_matches_sql(index_conditions(*tables, broadcast_limit=0), features.NEW_CONDITION_INDEX_SQL, odd_dir)
+    assert_matches_sql(index_conditions(*tables, broadcast_limit=limit), features.NEW_CONDITION_INDEX_SQL, odd_dir)
+
+
+def test_only_as_many_common_spellings_are_broadcast_as_fit_the_bytes(spark):
+    spellings = ["huge" * 100] * 9 + ["é" * 30] * 3 + ["b" * 60] * 2 + ["c" * 60]
+    reports = small_table(spark, [(spelling,) for spelling in spellings], "weather_condition string")
+    assert_rows(vocabulary.commonest_spellings(reports, 250), [("é" * 30,), ("b" * 60,)])

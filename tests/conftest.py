@@ -14,6 +14,11 @@ from crashgauge.session import checkpoint
 from tests.invented import frame, odd_tables, varied_accidents, write_tables
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds the data folders sf0.001 and sf0.01")
+
+
 @pytest.fixture(scope="session")
 def spark():
     """The time zone has daylight saving, so that any dependence on it shows."""

@@ -28,7 +28,7 @@ class Sample(NamedTuple):
 def write_sample(spark: SparkSession, csv_path: str, folder: str, size: int, seed: int, layout: Layout) -> None:
     """Write ``sample`` (CSV) and ``rejected_lines`` into a new folder, reporting the class mix before and after."""
     # Sampling reads the records several times, which is cheaper from Parquet than from text.
-    records, rejected = store_csv(spark, csv_path, f"{scratch_folder(spark, 'sample')}/records", layout)
+    records, rejected, _ = store_csv(spark, csv_path, f"{scratch_folder(spark, 'sample')}/records", layout)
     together(
         spark,
         lambda: report("Severity counts before balancing", count_severities(drop_incomplete(records)), folder),

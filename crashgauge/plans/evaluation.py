@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashgauge.jobs.calibration import recalibrate
 from crashgauge.models.tuning import STANDARD_GRID
 from crashgauge.operators import confusion, ranking, score_log
 from crashgauge.plans.inputs import history_and_rule
@@ -11,6 +12,7 @@ from crashgauge.plans.shared_sql import (
     LOGGED_PREDICTIONS_SQL,
     OUTCOMES_AND_METRICS_SQL,
 )
+from crashgauge.sources.folders import scratch_folder
 from crashgauge.sources.tables import load_table
 
 _RUN = ["run_id"]
@@ -184,3 +186,8 @@ SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) FILTER (a.hit AND b.hit) A
        pow(only_a_right - only_b_right, 2) / nullif(only_a_right + only_b_right, 0) AS mcnemar
 FROM kept a JOIN kept b ON a.accident_id = b.accident_id AND a.run_id < b.run_id GROUP BY run_a, run_b
 """
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's distinct scores as chances of a severe accident that match the observed rates."""
+    return recalibrate(load_table(spark, data_dir, "score_log"), scratch_folder(spark, "calibration"))

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from crashgauge.functions.times import wall_clock
 from crashgauge.jobs.modelling import compare_models, sample_and_compare, train_and_predict, tune_forest
+from crashgauge.jobs.promotion import retrain, start_serving
+from crashgauge.jobs.revisions import merge_updates
 from crashgauge.jobs.scoring import publish_models, score_reports
 from crashgauge.models import experiments, explain
 from crashgauge.models.training import TrainingSet, fit_forest, fit_logistic
-from crashgauge.plans.inputs import new_reports_and_rule, restored_csv, training_history
-from crashgauge.session import small_table
+from crashgauge.operators.model_input import model_input
+from crashgauge.plans.inputs import history_and_rule, new_reports_and_rule, restored_csv, training_history
+from crashgauge.session import small_table, together
 from crashgauge.sources.folders import scratch_folder
 from crashgauge.sources.tables import load_table, scratch_table
 
@@ -67,6 +70,17 @@ def score_new_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_reports(*new_reports_and_rule(spark, data_dir), f"{work}/models", f"{work}/output")
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving model against three that are fitted on the revised history; the best one goes into service."""
+    work, (accidents, weather_groups) = scratch_folder(spark, "retraining"), history_and_rule(spark, data_dir)
+    _, revised = together(
+        spark,
+        lambda: start_serving(training_history(spark, data_dir), f"{work}/models"),
+        lambda: merge_updates(accidents, load_table(spark, data_dir, "accident_updates"), f"{work}/history"),
+    )
+    return retrain(model_input(revised, weather_groups), f"{work}/models")
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's effect on the log odds of a severe accident, in the feature's own unit."""
     model = fit_logistic(_whole_history(spark, data_dir))

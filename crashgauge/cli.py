@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from crashgauge.functions.chance import DEFAULT_SEED
-from crashgauge.jobs import ingest, modelling, preparation, revisions, scoring
+from crashgauge.jobs import calibration, ingest, modelling, preparation, promotion, revisions, scoring
 from crashgauge.models.training import STANDARD_MODELS
 from crashgauge.models.tuning import STANDARD_GRID, Grid
 from crashgauge.operators.balancing import DEFAULT_SAMPLE_SIZE
@@ -35,6 +35,8 @@ _ARGUMENTS = {
     "new_accidents": {"help": "reports that await a severity, as Parquet"},
     "score_runs": {"help": "the scoring runs and their thresholds, as Parquet"},
     "models": {"help": "the output folder of the command train"},
+    "score_log": {"help": "scores of earlier runs, as Parquet"},
+    "calibrations": {"help": "the output folder of the command calibrate"},
     "inbox": {"help": "the folder in which deliveries arrive"},
     "output": {"help": "the job's own folder"},
     "name": {"choices": list(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -43,7 +45,7 @@ _ARGUMENTS = {
     "--weather-groups": {"metavar": "PATH", "help": "a grouping rule, as Parquet, in place of the standard one"},
     "--merged": {"action": "store_true", "help": "the history is the output folder of the command merge"},
     "--infer-schema": {"action": "store_true", "help": "take the fields from the header instead of the standard 17"},
-    "--multi-line": {"action": "store_true", "help": "records may span lines, as in the output of the command export"},
+    "--multi-line": {"action": "store_true", "help": "quoted fields may hold line breaks"},
     "--size": {"type": int, "default": DEFAULT_SAMPLE_SIZE, "help": "rows in the sample (default %(default)s)"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of all draws (default %(default)s)"},
     "--trees": {"type": int, "nargs": "+", "default": STANDARD_GRID.tree_counts, "help": "forest sizes to try"},
@@ -52,6 +54,7 @@ _ARGUMENTS = {
     "--keep-copies-together": {"action": "store_true", "help": "put equal rows on the same side of the split"},
     "--kinds": {"nargs": "+", "choices": STANDARD_MODELS, "default": STANDARD_MODELS, "help": "which models"},
     "--tuned": {"action": "store_true", "help": "use the forest in the output folder of the command tune"},
+    "--serving": {"action": "store_true", "help": "use the model that first-model or retrain put into service"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, say every '1 minute', instead of catching up once"},
 }
 
@@ -105,6 +108,11 @@ def _load(spark: SparkSession, given: Namespace) -> None:
     ingest.load_csv(spark, path, given.output, layout)
 
 
+def _load_mixed(spark: SparkSession, given: Namespace) -> None:
+    """Load CSV files with extra, absent and reordered fields into one typed table."""
+    ingest.load_mixed_csv(spark, resolve(spark, given.csv), given.output)
+
+
 def _export(spark: SparkSession, given: Namespace) -> None:
     """Export the history as CSV."""
     ingest.export_history(_history(spark, given), given.output)
@@ -157,9 +165,29 @@ def _train(spark: SparkSession, given: Namespace) -> None:
     scoring.publish_models(_model_input(spark, given), given.output, given.kinds, given.seed)
 
 
+def _first_model(spark: SparkSession, given: Namespace) -> None:
+    """Put a first model into service: logistic regression on the training side of the history."""
+    promotion.start_serving(_model_input(spark, given), given.output, given.seed)
+
+
+def _retrain(spark: SparkSession, given: Namespace) -> None:
+    """Fit the standard models anew, and replace the model in service if one ranks the test accidents better."""
+    promotion.retrain(_model_input(spark, given), given.output, given.seed)
+
+
+def _calibrate(spark: SparkSession, given: Namespace) -> None:
+    """Fit and store each run's calibration, and correct its logged scores into chances."""
+    calibration.recalibrate(_table(spark, given, "score_log"), given.output)
+
+
+def _correct_scores(spark: SparkSession, given: Namespace) -> None:
+    """Correct scores into chances by stored calibrations."""
+    calibration.apply_calibration(_table(spark, given, "score_log"), given.calibrations, given.output)
+
+
 def _score(spark: SparkSession, given: Namespace) -> None:
     """Score new reports with stored models."""
-    kinds = [modelling.TUNED_FOREST] if given.tuned else given.kinds
+    kinds = [modelling.TUNED_FOREST] if given.tuned else [promotion.SERVING] if given.serving else given.kinds
     scoring.score_reports(_table(spark, given, "new_accidents"), _rule(spark, given), given.models, given.output, kinds)
 
 
@@ -217,6 +245,7 @@ def _query(spark: SparkSession, given: Namespace) -> None:
 
 _COMMANDS = {
     "load": (_load, "csv", "output", *_LAYOUT),
+    "load-mixed": (_load_mixed, "csv", "output"),
     "export": (_export, *_HISTORY, "output"),
     "prepare": (_prepare, "csv", "output", "--size", "--seed", *_LAYOUT),
     "compare": (_compare, "csv", "output", *_COMPARING),
@@ -226,7 +255,11 @@ _COMMANDS = {
     "split": (_split, *_HISTORY, "output", "--seed"),
     "tune": (_tune, *_HISTORY, "output", *_TUNING),
     "train": (_train, *_HISTORY, "output", "--kinds", "--seed", "--weather-groups"),
-    "score": (_score, "new_accidents", "models", "output", "--kinds", "--tuned", "--weather-groups"),
+    "first-model": (_first_model, *_HISTORY, "output", "--seed", "--weather-groups"),
+    "retrain": (_retrain, *_HISTORY, "output", "--seed", "--weather-groups"),
+    "score": (_score, "new_accidents", "models", "output", "--kinds", "--tuned", "--serving", "--weather-groups"),
+    "calibrate": (_calibrate, "score_log", "output"),
+    "correct-scores": (_correct_scores, "score_log", "calibrations", "output"),
     "merge": (_merge, "accidents", "accident_updates", "output"),
     "refresh": (_refresh, "accidents", "accident_updates", "output", "--weather-groups"),
     "stream-csv": (_stream_csv, "inbox", "output", "--weather-groups", "--every"),

@@ -137,6 +137,88 @@ behind them, and I was in no hurry to be cured.
 <p><a href=/e>Other essays</a>
 """
 
+_ENCYCLOPEDIA = """
+<div>Please consider a small donation</div><div>From the free guide to rivers that anyone may improve</div>
+<article><header><h1>¶The upper course of the Marl and its tributaries</h1></header>
+<p>¶The Marl rises on <a href=/h>Heather Moor</a> and joins the <a href=/o>Great Ouzel</a> below <a href=/k>Kilnby</a>.
+<p>¶Its mills once ground <a href=/f>flint for the potteries</a> of the <a href=/l>lower valley</a>, and later corn.
+<p>¶It is <a href=/n>not navigable</a> above the weir.
+<p>¶Otters returned after the <a href=/t>tannery at Kilnby</a> closed.
+<ul><li><a href=/r>List of rivers</a><li><a href=/m>List of mills</a></ul></article>
+<div>Text is available to all</div><div>This page was last changed by a volunteer some days ago.</div>
+"""
+
+_REVIEW = """
+<div class=consent>We and our partners store information on your device to show you offers that match your interests
+and to learn how our pages are used. You decide what we may do.</div>
+<header><h1>Gear Weekly</h1></header><div>Sale ends at midnight</div>
+<div>Hand-picked offers from shops that we trust, updated daily</div><div>Advertisement</div>
+<article><header><h1>¶A tent for people who hate putting up tents</h1><p>Five minutes to read</header>
+<p>¶It opens by itself.<p>¶Folding it away again took two adults, a video and most of a Sunday morning.</article>
+<div>Prices may have changed</div><div>We earn a little when you buy through our links.</div>
+"""
+
+_DIARY = """
+<div>Postcards from a narrow boat</div><div><a href=/>Home</a></div><div><a href=/a>Archive</a></div>
+<div>¶We left the mooring at seven and had the first nine locks to ourselves, with mist on the water and a heron that
+kept flying one bridge ahead of us.</div>
+<div>¶Then the engine stopped.</div><div>¶Rope again.</div>
+<div>¶I spent an hour with my arm in the weed hatch, sawing at somebody's old washing line with the bread knife, while a
+queue of very polite holidaymakers formed behind us.</div><div>¶We had toast for supper.</div>
+<div><a href=/o>Older entries</a></div><div><a href=/n>Newer entries</a></div>
+<div>All words and pictures belong to the crew, so please ask before you copy them.</div>
+<div><a href=/f>Feed</a></div>
+"""
+
+_COUNCIL = """
+<div>This site works best with cookies, which you accept by reading on.</div><div><a href=/ok>Accept</a></div>
+<div><a href=/b>Bins</a> <a href=/p>Parking</a> <a href=/s>Schools</a></div>
+<div>Our offices are open from nine to five on every working day.</div><div><a href=/c>Contact us</a></div>
+<h1>¶Changes to garden waste</h1>
+<p>¶From April the brown bin will be emptied every second week instead of every third, on the same day as your
+recycling. There is no extra charge, and you do not need to register again.
+<p>¶Soil and stones still do not belong in it.
+<p>¶If your bin is damaged, leave it out with the lid open and the crew will replace it within ten days.
+<p>¶Thank you for your help.
+<div><a href=/a>Accessibility</a> <a href=/j>Jobs</a></div>
+<div>Published by the borough council, Market Square, on behalf of all its services.</div>
+"""
+
+_LETTER = """
+<nav><a href=/>Letters</a></nav><article><header><h1>¶More benches, please</h1></header>
+<p>¶There is nowhere to sit between the station and the hospital, and it is uphill all the way.</article>
+"""
+
+_ROUND_UP = """
+<div><a href=/>All issues</a></div>
+<article><p>¶What we read this week.<p><a href=/1>The secret life of moss</a><p>¶Short and odd.
+<p><a href=/2>Mending nets</a><p>¶A long portrait of the last three people in the harbour who can still do it by hand,
+and of the apprentice that they share.<p><a href=/3>Night trains</a><p>¶Enjoy!<p><a href=/4>Last week</a></article>
+"""
+
+_SHOP_WINDOW = """
+<div>Millbrook Hardware</div><div>Open today until six</div><div>Basket: 0 items</div><div>Welcome, guest</div>
+<div>Search</div><div><a href=/t>Tools</a> <a href=/p>Paint</a> <a href=/g>Garden</a></div>
+<div>¶A wooden handle lasts for decades if it is rubbed with linseed oil every autumn and never left lying in wet grass,
+and when it does break, a new one can be fitted in ten minutes.</div>
+<div><a href=/m>More advice</a></div><div>Opening hours</div><div>Monday to Saturday</div><div>Find us</div>
+<div>12 Mill Lane, behind the church</div><div>Cards accepted</div><div>Family owned since 1962</div>
+"""
+
+_SHORT_PAGES = (
+    "<main><p>¶Sold out.</main>",
+    "<main><p>¶We have moved.<p><a href=/n>Go to the new site</a></main>",
+    "<article><p>¶The results of the spring raffle are in.<p><a href=/w>See the winners</a><p>¶Well done.</article>",
+    "<article><p>¶Dear members,<p>¶the spring concert has moved to the school hall.<p>¶Bring a cushion.</article>",
+    """<p>¶The meeting agreed to repaint the boathouse in its old colours, to buy two second-hand oars, and to leave the
+    fees as they are for another year.""",
+    """<p>¶To whoever took a green umbrella from the reading room on Friday: it leaks, but it was my grandfather's and I
+    would be glad to have it back.<p>¶You can leave it with the librarian at any time, and nobody will ask you a single
+    question about it, least of all me.""",
+    """<p>¶The old footpath along the quarry edge is open again, now that the loose rock has been cleared and a handrail
+    runs the whole way down.<p><a href=/m>Map</a>""",
+)
+
 LABELLED_PAGES = (
     _NEWS,
     _BLOG,
@@ -150,4 +232,12 @@ LABELLED_PAGES = (
     _BRIEF,
     _NOT_FOUND,
     _ESSAY,
+    _ENCYCLOPEDIA,
+    _REVIEW,
+    _DIARY,
+    _COUNCIL,
+    _LETTER,
+    _ROUND_UP,
+    _SHOP_WINDOW,
+    *_SHORT_PAGES,
 )

@@ -25,9 +25,8 @@ from crashgauge.session import small_table
 TREE_DEPTH = 8
 BLOCK_SEPARATOR = "\n\n"
 FEATURES = (
-    "furniture_share",
+    "outside_share",
     "article_share",
-    "page_has_article",
     "headline",
     "link_density",
     "words",
@@ -46,7 +45,8 @@ _BLOCKS = (
 def text_blocks(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """One row per block of ``html``: the struct ``page`` of the kept columns, ``block_no``, ``text`` and ``FEATURES``.
 
-    A page without text has one row in which only ``page`` and ``page_has_article`` are set.
+    ``outside_share`` is the part of a block that the markup sets apart from the article: as furniture, or by marking
+    other blocks as the article. A page without text has one row, in which only ``page`` is set.
     """
     blocks = F.col("blocks")
 
@@ -59,6 +59,8 @@ def text_blocks(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFra
         return F.struct(block.alias("own"), F.struct(*around).alias("around"))
 
     has_article = F.exists(blocks, lambda block: block["article_share"] > block["furniture_share"])
+    own = F.col("block.own")
+    outside = F.greatest(own["furniture_share"], F.when(F.col("page_has_article"), 1 - own["article_share"]))
     parsed = per_row(page_blocks, _BLOCKS, text_or_empty("html"))
     return (
         pages.select(F.struct(*keep).alias("page"), parsed.alias("blocks"))
@@ -68,7 +70,7 @@ def text_blocks(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFra
             "page_has_article",
             F.posexplode_outer(F.transform(blocks, with_neighbours)).alias("block_no", "block"),
         )
-        .select("page", "block_no", "block.own.*", "block.around.*", "page_has_article")
+        .select("page", "block_no", "block.own.*", "block.around.*", outside.alias("outside_share"))
     )
 
 

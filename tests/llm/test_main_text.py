@@ -1,5 +1,6 @@
 """Main text extraction, on pages that the tree was not trained on. The pages here are made up."""
 
+import random
 import re
 import time
 from html import unescape
@@ -31,6 +32,11 @@ LAYOUTS = {
     f"<ul>{MENU}</ul><div>{A}</div><div>{B}</div><ul>{MENU}</ul><div>Made in 1999</div>": [A, B],
     f"<form><nav>{MENU}</nav><main><p>{A} <a href=/x>link</a></p><p hidden>{C}</p></main></form>": [f"{A} link"],
     f"<nav>{MENU}</nav><footer>{C}</footer>": [],
+    f"<div>Buy now</div><article><header><h1>{C}</h1></header><p>As told in <a>our report</a> today.</article>": [
+        C,
+        "As told in our report today.",
+    ],
+    f"<ul>{MENU}</ul><p>{A}<p>Short.<p>Shorter.<p>{B}<p>End.<ul>{MENU}</ul>": [A, "Short.", "Shorter.", B, "End."],
     f"<p>{B}</p>": [B],
     "<article><p>One": ["One"],
 }
@@ -87,6 +93,23 @@ def test_unseen_layouts_give_their_articles(spark, tree, tiny_batches):
     assert [found[n]["text"] for n in range(len(LAYOUTS))] == ["\n\n".join(blocks) for blocks in LAYOUTS.values()]
 
 
+def test_no_length_or_neighbour_overrules_clear_markup(spark, tree):
+    chance, expected = random.Random(1), {}
+
+    def texts():
+        return [prose(chance.random(), chance.choice([1, 2, 5, 12, 25, 90])) for _ in range(chance.randrange(4))]
+
+    def furniture():
+        wrappers = ["<aside>{}</aside>", "<div class=ad>{}</div>", "<li><a href=/>{}</a></li>", "<form>{}</form>"]
+        return "".join(chance.choice(wrappers).format(text) for text in texts())
+
+    for _ in range(1000):
+        blocks = texts()
+        article = "".join(f"<p>{block}</p>{furniture()}" for block in blocks)
+        expected[f"{furniture()}<article>{article}</article>{furniture()}"] = "\n\n".join(blocks)
+    assert [text for _, text in sorted(main_text(pages(spark, expected), tree).collect())] == list(expected.values())
+
+
 def test_the_labels_decide_what_is_kept(spark):
     footers_only = [re.sub("<footer>(<p>)?", r"\g<0>¶", page.replace("¶", "")) for page in LABELLED_PAGES]
     tree = fit_block_tree(labelled_blocks(spark, footers_only))

@@ -100,7 +100,7 @@ class QualityModel:
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> list[tuple[str, int]]:
     """Whole labelled texts in a seeded order, as many as the bounds allow."""
-    chosen = (
+    chosen = scratch_table(
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min(F.col("label").cast("int")).alias("label"))

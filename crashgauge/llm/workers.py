@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,17 @@ from crashgauge.sources.folders import scratch_folder, write_bytes
 SLICE_BYTES = 2**20
 SLICE_ROWS = 64
 
+_PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = "crashgauge-workers.zip"
+_SHIPPING = Lock()
+
+
+def _zipped_sources() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -26,16 +37,11 @@ def ship_library(spark: SparkSession) -> None:
 
     An archive that was passed with ``--py-files`` has reached them already.
     """
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
+            write_bytes(spark, path, _zipped_sources())
+            spark.sparkContext.addPyFile(path)
 
 
 def per_batch(function: Callable[..., pa.Array], returns: str, *inputs: Column) -> Column:

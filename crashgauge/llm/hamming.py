@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from crashgauge.llm.workers import map_runs
 from crashgauge.operators.basics import broadcast_if_small
-from crashgauge.session import small_table
 from crashgauge.sources.tables import scratch_table
 
 BITS = 64
@@ -45,13 +44,10 @@ def _buckets(fingerprints: DataFrame, radius: int, limit: int) -> DataFrame:
     bucket, settled = ["free", "fixed"], []
     members, masks = fingerprints.select("fingerprint", F.lit(-1).cast("bigint").alias("free")), [-1]
     while True:
-        cuts = [(mask, narrower) for mask in masks for narrower in _narrower_masks(mask, radius)]
-        cut_table = small_table(fingerprints.sparkSession, cuts, "free bigint, narrower bigint")
-        members = members.join(broadcast_if_small(cut_table), "free").select(
-            "fingerprint",
-            F.col("narrower").alias("free"),
-            F.col("fingerprint").bitwiseAND(F.bitwise_not("narrower")).alias("fixed"),
-        )
+        cuts = F.lit([_narrower_masks(mask, radius) for mask in masks]).cast("array<array<bigint>>")
+        narrower = F.element_at(cuts, F.array_position(F.lit(masks), F.col("free")).cast("int"))
+        members = members.select("fingerprint", F.explode(narrower).alias("free"))
+        members = members.withColumn("fixed", F.col("fingerprint").bitwiseAND(F.bitwise_not("free")))
         too_large = (F.col("count") > limit) & (F.bit_count("free") >= radius + 2)
         large = scratch_table(members.groupBy(*bucket).count().where(too_large))
         masks = [mask for (mask,) in large.select("free").distinct().collect()]

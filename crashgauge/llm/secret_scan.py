@@ -149,7 +149,7 @@ class Ledger:
             due = save_table(due.where(F.size("rule_versions") > 0), f"{run}/scanned")
             # One path stands for each blob, and the join key tells copies apart, so they do not meet in one task.
             texts = versions.select(blob_id().alias("blob_id"), _holder(path), text_or_empty().alias("text"))
-            blobs = texts.join(broadcast_if_small(due), ["blob_id", "holder"])
+            blobs = texts.join(due, ["blob_id", "holder"])
             save_table(_scan(blobs, self._rules), f"{run}/findings")
         return addresses
 

@@ -81,6 +81,7 @@ def _hits(docs: DataFrame, index: _Index, reach: int) -> DataFrame:
         for length in index.gram_lengths
     ]
     first_nearby = F.greatest(at - reach, F.lit(0))
+    # These steps compile into one loop, in which the rows of a text share its array of words instead of copying it.
     return (
         worded.withColumn("at", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)))
         .withColumn("gram", F.explode_outer(F.when(at >= 0, F.array(*hashes))))

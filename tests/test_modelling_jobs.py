@@ -1,6 +1,7 @@
 """The jobs that go from CSV files to a comparison of four classifiers."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from crashgauge.jobs import modelling, resumable
@@ -24,18 +25,27 @@ MODELS = ["forest", "logistic", "svm", "tuned_forest"]
 
 
 @pytest.fixture(scope="module")
-def with_standard_grid(spark, medium_dir):
+def data_dir(medium_dir, tmp_path_factory):
+    """Just enough rows for areas to be close to those of logistic regression, as the deep forests are slow."""
+    folder = tmp_path_factory.mktemp("grid")
+    for name in ("accidents", "accident_lines", "weather_groups"):
+        pq.write_table(pq.read_table(f"{medium_dir}/{name}.parquet")[:6_500], folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def with_standard_grid(spark, data_dir):
     queries = [severity_model_report, sample_then_train_report, forest_grid_search]
-    return {query: query(spark, medium_dir).toPandas() for query in queries}
+    return {query: query(spark, data_dir).toPandas() for query in queries}
 
 
 @pytest.fixture(scope="module")
-def least_area(spark, medium_dir, rule):
+def least_area(spark, data_dir, rule):
     """Per query, 0.06 less than the ROC area of a NumPy logistic fit to all its input, which is 5,000 rows or more."""
     inputs = {
-        severity_model_report: model_input(csv_typed_load(spark, medium_dir), rule, keep=()),
-        sample_then_train_report: model_input(prepare_balanced_sample(spark, medium_dir), rule, keep=()),
-        forest_grid_search: usable_history(spark, medium_dir),
+        severity_model_report: model_input(csv_typed_load(spark, data_dir), rule, keep=()),
+        sample_then_train_report: model_input(prepare_balanced_sample(spark, data_dir), rule, keep=()),
+        forest_grid_search: usable_history(spark, data_dir),
     }
 
     def bound(rows):

@@ -73,7 +73,8 @@ class KeyedTable:
         key, (_, snapshot, buckets, changes) = list(self.key), self._parts(before)
 
         def filtered(rows: DataFrame, by: DataFrame | None, how: str) -> DataFrame:
-            return rows if by is None else rows.join(buckets.align(by.select(*key)), key, how)
+            # Hashing the few keys of each bucket spares sorting its many wide rows.
+            return rows if by is None else rows.join(buckets.align(by.select(*key)).hint("shuffle_hash"), key, how)
 
         def unchanged() -> DataFrame:
             if snapshot is None:

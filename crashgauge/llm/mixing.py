@@ -108,11 +108,12 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row, with all its columns, as often as the plan has copies of its document."""
     planned, copy = spare_name(docs, "planned"), spare_name(docs, "copy")
-    taken = scratch_table(plan.where("copies > 0").select(F.struct("doc_id", "source", "copies").alias(planned)))
+    taken = plan.where("copies > 0").select(F.struct("doc_id", "source", "copies").alias(planned))
     entry = F.col(planned)
     same = F.col("doc_id").eqNullSafe(entry["doc_id"]) & F.col("source").cast("string").eqNullSafe(entry["source"])
+    # The plan grows with the corpus, so it is never broadcast. Hashing its narrow rows spares sorting the texts.
     return (
-        docs.join(broadcast_if_small(taken), same)
+        docs.join(taken.hint("shuffle_hash"), same)
         .withColumn(copy, F.explode(F.sequence(F.lit(1), entry["copies"])))
         .drop(planned, copy)
     )

@@ -2,9 +2,10 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html import unescape
+from itertools import chain
 from typing import NamedTuple
 
 # Tags that do not end a block, that have no content, that may stay unclosed, and whose content is not read as text.
@@ -25,6 +26,8 @@ FURNITURE_WORDS = frozenset(
     "subscribe toolbar widget".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# Those of the words that are still telling when they are run together with others, as in 'topnav' or 'commentlist'.
+_WORD_WITHIN = re.compile(r"advert|breadcrumb|comment(?!a)|cookie|footer|newsletter|sidebar|(?:content|menu|nav)\b")
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -54,32 +57,48 @@ class Block(NamedTuple):
 
 
 class _Place(NamedTuple):
+    """``around`` has the furniture marks outside the innermost article element, and ``furniture`` all others."""
+
     tag: str = ""
     link: bool = False
     article: bool = False
-    furniture: bool = False
+    around: frozenset[str] = frozenset()
+    furniture: frozenset[str] = frozenset()
     headline: bool = False
     unread: bool = False
 
 
-def _hints(attributes: str) -> tuple[bool, bool]:
-    """Whether an element's attributes mark it as the article, and as furniture."""
+def _hints(attributes: str) -> tuple[bool, frozenset[str]]:
+    """Whether an element's attributes mark it as the article, and the words that mark it as furniture."""
+    if not attributes:
+        return False, frozenset()
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
-    words = set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return not words.isdisjoint(ARTICLE_WORDS), hidden or not words.isdisjoint(FURNITURE_WORDS)
+    spaced = " ".join(_NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))).lower()
+    words = {*spaced.split(), *_WORD_WITHIN.findall(spaced)}
+    marks = FURNITURE_WORDS & words
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        marks |= {"hidden"}
+    return not words.isdisjoint(ARTICLE_WORDS), marks
 
 
 @lru_cache(maxsize=4096)
-def _inside(outer: _Place, tag: str, article: bool, furniture: bool) -> _Place:
+def _inside(outer: _Place, tag: str, article: bool, marks: frozenset[str]) -> _Place:
     if tag in ("html", "body"):
         return outer._replace(tag=tag)
+    article, marks = article or tag in ("article", "main"), marks | (FURNITURE_TAGS & {tag})
+    if tag == "main":
+        around = furniture = frozenset()
+    elif article:
+        around, furniture = outer.around | outer.furniture, marks
+    else:
+        around, furniture = outer.around, outer.furniture | marks
     return _Place(
         tag,
         outer.link or tag == "a",
-        outer.article or article or tag in ("article", "main"),
-        tag != "main" and (outer.furniture or furniture or tag in FURNITURE_TAGS),
+        outer.article or article,
+        around,
+        furniture,
         outer.headline or tag == "h1",
         outer.unread or tag in UNREAD,
     )
@@ -115,16 +134,36 @@ def _runs(page: str) -> Iterator[list[tuple[str, _Place]]]:
         if closing or (tag in CLOSED_BY_NEXT and places[-1].tag == tag):
             close(tag)
         if not (closing or tag in VOID or (tag in UNREAD and attributes.endswith("/"))):
-            places.append(_inside(places[-1], tag, *(_hints(attributes) if attributes else (False, False))))
+            places.append(_inside(places[-1], tag, *_hints(attributes)))
             open_tags[tag] += 1
     yield [*pieces, (page[read:], places[-1])]
 
 
+def _wrappers(pieces: Iterable[tuple[str, _Place]]) -> frozenset[str]:
+    """The furniture marks that merely enclose the article: a form around the whole page, or a header left unclosed.
+
+    There are none if the page has an article outside all furniture. Otherwise they have to enclose a headline, and
+    more text than lies outside of them.
+    """
+    amounts, around_headlines = Counter({frozenset(): 0}), set()
+    for text, place in pieces:
+        if place.headline:
+            around_headlines |= place.around
+        if not (place.furniture or place.link) and (length := len(text.strip())):
+            if place.article and not place.around:
+                return frozenset()
+            amounts[place.around] += length
+    return max((marks for marks in amounts if marks <= around_headlines), key=amounts.get)
+
+
 def page_blocks(page: str | None) -> list[Block]:
     """The blocks that have words, in page order, with references decoded and white space as single spaces."""
-    blocks = []
-    for run in _runs(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", page or "")):
-        pieces = [(unescape(text), place) for text, place in run if not place.unread]
+    runs = [
+        [(unescape(text), place) for text, place in run if not place.unread]
+        for run in _runs(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", page or ""))
+    ]
+    blocks, wrappers = [], _wrappers(chain.from_iterable(runs))
+    for pieces in runs:
         words = "".join(text for text, _ in pieces).split()
         if not words:
             continue
@@ -134,7 +173,7 @@ def page_blocks(page: str | None) -> list[Block]:
             total += length
             link += length * place.link
             article += length * place.article
-            furniture += length * place.furniture
+            furniture += length * bool(place.furniture or place.around - wrappers)
             headline += length * place.headline
         shares = (link / total, article / total, furniture / total)
         blocks.append(Block(" ".join(words), len(words), *shares, headline > 0))

@@ -93,6 +93,34 @@ def test_unseen_layouts_give_their_articles(spark, tree, tiny_batches):
     assert [found[n]["text"] for n in range(len(LAYOUTS))] == ["\n\n".join(blocks) for blocks in LAYOUTS.values()]
 
 
+def test_furniture_that_encloses_the_article_does_not_hide_it(spark, tree):
+    story = f"<h1>Title</h1><p>{A}<p>Yes.<form>{C}</form><p>{B}"
+    comments = f"<div id=comments><article><p>{C} {C} {C} {C}</article></div>"
+    enclosed = [
+        f"<form><nav>{MENU}</nav><article>{story}</article>{comments}<footer>{C}</footer></form>",
+        f"<form><div class=menu>{MENU}</div><div id=content>{story}</div></form>",
+        f"<div class='layout sidebar-left'><article>{story}</article><div class=sidebar>{C}</div></div>{comments}",
+        f"<div class=header><ul>{MENU}</ul><article>{story}</article><footer>{C}</footer>",
+    ]
+    assert [row["text"] for row in main_text(pages(spark, enclosed), tree).collect()] == [
+        f"Title\n\n{A}\n\nYes.\n\n{B}"
+    ] * len(enclosed)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><p>{A}</article><aside><article><h1>Also</h1><p>{B} {C}</article></aside>",
+        f"<header><div class=content><h1>Site</h1></div></header><div>{A}</div>",
+        f"<div>{A}</div><div id=comments><article><p>{B} {C}</article></div>",
+        f"<div id=topnav>{C}</div><div class=commentary>{A}</div><ol class=commentlist>{B}</ol><p id=sitefooter>{C}",
+    ],
+    ids=["teaser", "site name", "long comment", "names run together"],
+)
+def test_furniture_beside_the_article_stays_furniture(page):
+    assert [block.text for block in page_blocks(page) if not block.furniture_share] == [A]
+
+
 def test_no_length_or_neighbour_overrules_clear_markup(spark, tree):
     chance, expected = random.Random(1), {}
 

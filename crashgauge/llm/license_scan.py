@@ -100,29 +100,36 @@ def _hits(docs: DataFrame, index: _Index, reach: int) -> DataFrame:
 
 
 def _bands(hits: DataFrame, index: _Index) -> DataFrame:
-    """Merged diagonals with enough votes, and the words from ``first_word`` to before ``end_word`` that they span."""
+    """Merged diagonals with enough votes, and the words from ``first_word`` to before ``end_word`` that they span.
+
+    A band is a diagonal that outvotes all within ``max_edits`` of it, together with those. Its size thus follows from
+    the template, and no chain of stray fragments can stretch it beyond a notice.
+    """
+    place = F.col("at") - F.col("diagonal")
     diagonals = hits.groupBy("document", "template", "n_words", "diagonal").agg(
         F.count("*").alias("votes"),
-        F.min("at").alias("first_hit"),
-        F.max("at").alias("last_hit"),
+        F.min(place).alias("first_place"),
+        F.max(place).alias("last_place"),
         F.collect_list(F.struct("first_nearby", "nearby")).alias("seen"),
     )
-    in_order = Window.partitionBy("document", "template").orderBy("diagonal")
-    gap = F.col("diagonal") - F.lag("diagonal").over(in_order)
-    start = F.min_by("diagonal", F.struct("first_hit", -F.col("votes"), "diagonal"))
-    end = F.max_by("diagonal", F.struct("last_hit", "votes", "diagonal")) + F.length("spelling")
+    # A frame has one width for all rows, so the diagonals are measured in their template's allowance.
+    in_allowances = F.col("diagonal") / (F.col("max_edits") + 0.5)
+    neighbours = Window.partitionBy("document", "template").orderBy(in_allowances).rangeBetween(-1, 1)
+
+    def best(*merits: Column | str) -> Column:
+        return F.max_by("diagonal", F.struct(*merits, -F.col("diagonal"))).over(neighbours)
+
     return (
         diagonals.join(index.templates, "template")
-        .withColumn("opens", gap > F.col("max_edits"))
-        .withColumn("band", F.count_if("opens").over(in_order))
-        .groupBy(*_BAND, "band", "least_votes", "n_words")
-        .agg(
-            F.sum("votes").alias("votes"),
-            F.greatest(start, F.lit(0)).alias("first_word"),
-            F.least(end, "n_words").alias("end_word"),
-            F.flatten(F.collect_list("seen")).alias("seen"),
+        .select(
+            *_BAND,
+            (F.col("diagonal") == best("votes")).alias("peak"),
+            (F.sum("votes").over(neighbours) >= F.col("least_votes")).alias("elected"),
+            F.greatest(best(-F.col("first_place"), "votes"), F.lit(0)).alias("first_word"),
+            F.least(best("last_place", "votes") + F.length("spelling"), "n_words").alias("end_word"),
+            F.flatten(F.collect_list("seen").over(neighbours)).alias("seen"),
         )
-        .where("votes >= least_votes")
+        .where("peak AND elected")
     )
 
 

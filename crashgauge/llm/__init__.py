@@ -2,5 +2,6 @@
 
 The rest of the library does not depend on this package. A document is a row with ``doc_id`` and ``text``. Unless an
 operator says otherwise, a null text is an empty one, an empty table gives an empty result, and a column that the
-operator adds replaces an input column of the same name.
+operator adds replaces an input column of the same name. Bytes that are not UTF-8 stop no operator; those that need
+characters read them as U+FFFD.
 """

@@ -192,12 +192,14 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns, with ``mark`` in place of each secret; secrets that overlap or touch share one.
 
-    A text without findings stays as it is, and null stays null.
+    A text without findings stays as it is, and null stays null. In the others, bytes that are not UTF-8 become U+FFFD,
+    which is how the patterns saw them.
     """
     ledger.update(versions, path)
     address, findings = spare_name(versions, "blob_id"), spare_name(versions, "findings")
     found = broadcast_if_small(ledger.findings()).toDF(address, findings)
-    redacted = F.when(F.col(findings).isNotNull(), _without_secrets(text_or_empty(), F.col(findings), mark))
+    as_scanned = F.make_valid_utf8(text_or_empty())
+    redacted = F.when(F.col(findings).isNotNull(), _without_secrets(as_scanned, F.col(findings), mark))
     return (
         versions.join(found, blob_id() == F.col(address), "left")
         .withColumn("text", redacted.otherwise(F.col("text")))

@@ -44,11 +44,21 @@ def ship_library(spark: SparkSession) -> None:
             spark.sparkContext.addPyFile(path)
 
 
+def _readable(array: pa.Array) -> pa.Array:
+    """Spark lets a string hold any bytes, which Python refuses. Those that are not UTF-8 become U+FFFD."""
+    try:
+        array.validate(full=True)
+    except pa.ArrowInvalid:
+        contents = array.cast(pa.large_binary()).to_pylist()
+        return pa.array([content and content.decode(errors="replace") for content in contents], array.type)
+    return array
+
+
 def per_batch(function: Callable[..., pa.Array], returns: str, *inputs: Column) -> Column:
     """A column that ``function`` computes from the inputs, one Arrow batch at a time."""
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        return function(*map(_readable, arrays))
 
     ship_library(SparkSession.active())
     return F.arrow_udf(apply, returns)(*inputs)

@@ -5,7 +5,8 @@ scanned with, and where they matched. A run scans only the pairs that are missin
 back to all paths. A new or changed rule thus costs one pass of that rule alone. The ledger never holds a secret.
 
 Everything is DataFrame functions on whole texts. Copies are reduced before any shuffle by blob, and the join back
-reads two stored tables, so that adaptive execution can split a blob that lies under very many paths.
+reads two stored tables, so that adaptive execution can split a blob that lies under very many paths. A sieve keeps
+old texts out of a later scan's shuffle, and clean texts out of the redaction's.
 """
 
 import hashlib
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashgauge.llm.columns import spare_name, text_or_empty
+from crashgauge.llm.sieve import sift
 from crashgauge.operators.basics import broadcast_if_small
 from crashgauge.sources.folders import finished_versions, new_version
 from crashgauge.sources.tables import save_table, scratch_table
@@ -147,6 +149,8 @@ class Ledger:
 
         with new_version(self._spark, self._folder) as run:
             due = save_table(due.where(F.size("rule_versions") > 0), f"{run}/scanned")
+            if scanned is not None:
+                versions, _ = sift(versions, _holder(path), due.select("holder"))
             # One path stands for each blob, and the join key tells copies apart, so they do not meet in one task.
             texts = versions.select(blob_id().alias("blob_id"), _holder(path), text_or_empty().alias("text"))
             blobs = texts.join(due, ["blob_id", "holder"])
@@ -197,11 +201,13 @@ def redact_secrets(
     """
     ledger.update(versions, path)
     address, findings = spare_name(versions, "blob_id"), spare_name(versions, "findings")
-    found = broadcast_if_small(ledger.findings()).toDF(address, findings)
+    found = ledger.findings().toDF(address, findings)
+    suspects, clean = sift(versions, blob_id(), found.select(address))
     as_scanned = F.make_valid_utf8(text_or_empty())
     redacted = F.when(F.col(findings).isNotNull(), _without_secrets(as_scanned, F.col(findings), mark))
     return (
-        versions.join(found, blob_id() == F.col(address), "left")
+        suspects.join(broadcast_if_small(found), blob_id() == F.col(address), "left")
         .withColumn("text", redacted.otherwise(F.col("text")))
         .drop(address, findings)
+        .union(clean)
     )

@@ -2,11 +2,11 @@
 
 The hash of every word k-gram of every text is joined to the places of that k-gram in the templates. A hit votes for
 its diagonal: the word at which the template would start. An inserted or missing word moves the later votes to a
-neighbouring diagonal, so neighbours are merged into bands. A band with enough votes is verified by the edit distance
-between its words and the template's.
+neighbouring diagonal, so neighbours are merged into bands. A band with enough votes is joined back to its text, and
+verified by the least edit distance between the template and a stretch of its words.
 
-Texts are read once and never shuffled, since each hit takes along the few words around it. Everything is DataFrame
-functions, and every group lies within one document.
+Texts are read twice, and a sieve spares those without such a band the shuffle. Everything is DataFrame functions, and
+hits and bands are grouped only within one document.
 """
 
 import math
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from crashgauge.llm.columns import ascii_lower, text_or_empty
 from crashgauge.llm.license_texts import STANDARD_TEMPLATES
+from crashgauge.llm.sieve import sift
+from crashgauge.operators.basics import compute_once
 from crashgauge.session import small_table
 from crashgauge.sources.tables import scratch_table
 
@@ -26,18 +28,13 @@ from crashgauge.sources.tables import scratch_table
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 4
 LEAST_SIMILARITY = 0.8
-# The templates are broadcast, in about two rows per word.
+# The templates are broadcast: their words, and a row per k-gram.
 MAX_TEMPLATE_BYTES = 4 * 2**20
 
-# For the edit distance, each distinct word of a template is one character from here on, and any other word is "?".
-_FIRST_SYMBOL = 0x10000
-_BAND = ("document", "template", "label", "spelling", "max_edits")
-
 
 class _Index(NamedTuple):
     gram_lengths: list[int]
     grams: DataFrame
-    symbols: DataFrame
     templates: DataFrame
 
 
@@ -45,42 +42,39 @@ def _index(spark: SparkSession, templates: Sequence[tuple[str, str]], gram_words
     worded = [re.findall(WORD, text.encode().lower().decode()) for _, text in templates]
     if not (worded and all(worded)) or sum(len(text.encode()) for _, text in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"there must be templates, each with a word, and of {MAX_TEMPLATE_BYTES} bytes at most")
-    # Templates that are shorter than a k-gram share one smaller k, as every k costs a hash per word of the corpus.
-    lengths = [gram_words if len(words) >= gram_words else min(map(len, worded)) for words in worded]
-    grams, symbols, described = [], [], []
+    allowances = [math.floor(len(words) * (1 - similarity) + 1e-9) for words in worded]
+    # However the allowed edits fall, they leave a run of this many words.
+    intact = [max(1, len(words) // (max_edits + 1)) for words, max_edits in zip(worded, allowances, strict=True)]
+    # Templates that may be left without a k-gram share one smaller k, as every k costs a hash per word of the corpus.
+    lengths = [gram_words if run >= gram_words else min(intact) for run in intact]
+    grams, described = [], []
     for number, ((label, _), words, length) in enumerate(zip(templates, worded, lengths, strict=True)):
-        places = range(len(words) - length + 1)
+        places, max_edits = range(len(words) - length + 1), allowances[number]
         grams += [(number, place, words[place : place + length]) for place in places]
-        symbol = {word: chr(_FIRST_SYMBOL + at) for at, word in enumerate(dict.fromkeys(words))}
-        symbols += [(number, *pair) for pair in symbol.items()]
-        max_edits = math.floor(len(words) * (1 - similarity) + 1e-9)
         # An edit spoils at most k of the template's k-grams.
         least_votes = max(1, len(places) - length * max_edits)
-        described.append((number, label, "".join(map(symbol.get, words)), max_edits, least_votes))
+        described.append((number, label, words, max_edits, least_votes))
 
     hashed = small_table(spark, grams, "template int, place int, words array<string>")
+    layout = "template int, label string, wording array<string>, max_edits int, least_votes int"
     return _Index(
         sorted(set(lengths)),
         F.broadcast(hashed.select("template", "place", F.xxhash64(F.size("words"), "words").alias("gram"))),
-        F.broadcast(small_table(spark, symbols, "template int, word string, symbol string")),
-        F.broadcast(
-            small_table(spark, described, "template int, label string, spelling string, max_edits int, least_votes int")
-        ),
+        F.broadcast(small_table(spark, described, layout)),
     )
 
 
-def _hits(docs: DataFrame, index: _Index, reach: int) -> DataFrame:
-    """Each k-gram that a template has, with the words ``nearby``; and per input row one without a template."""
-    text, at = text_or_empty(), F.col("at")
-    worded = docs.select(
-        F.struct("doc_id", F.xxhash64(text).alias("content")).alias("document"),
-        F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0).alias("words"),
-    )
+def _words() -> Column:
+    return F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0).alias("words")
+
+
+def _hits(texts: DataFrame, index: _Index) -> DataFrame:
+    """Each k-gram that a template has; and per input row one without a template."""
+    worded, at = texts.select("document", _words()), F.col("at")
     hashes = [
         F.xxhash64(F.lit(length), *(F.get("words", at + step) for step in range(length)))
         for length in index.gram_lengths
     ]
-    first_nearby = F.greatest(at - reach, F.lit(0))
     # These steps compile into one loop, in which the rows of a text share its array of words instead of copying it.
     return (
         worded.withColumn("at", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)))
@@ -93,69 +87,97 @@ def _hits(docs: DataFrame, index: _Index, reach: int) -> DataFrame:
             "template",
             "at",
             (at - F.col("place")).alias("diagonal"),
-            first_nearby.alias("first_nearby"),
-            F.when(at >= 0, F.slice("words", first_nearby + 1, at - first_nearby + 2 * reach)).alias("nearby"),
         )
     )
 
 
 def _bands(hits: DataFrame, index: _Index) -> DataFrame:
-    """Merged diagonals with enough votes, and the words from ``first_word`` to before ``end_word`` that they span.
+    """Merged diagonals with enough votes: the ``lowest``, and the word before which the highest ends (``limit``).
 
     A band is a diagonal that outvotes all within ``max_edits`` of it, together with those. Its size thus follows from
     the template, and no chain of stray fragments can stretch it beyond a notice.
     """
-    place = F.col("at") - F.col("diagonal")
-    diagonals = hits.groupBy("document", "template", "n_words", "diagonal").agg(
-        F.count("*").alias("votes"),
-        F.min(place).alias("first_place"),
-        F.max(place).alias("last_place"),
-        F.collect_list(F.struct("first_nearby", "nearby")).alias("seen"),
-    )
+    diagonals = hits.groupBy("document", "template", "diagonal").agg(F.count("*").alias("votes"))
     # A frame has one width for all rows, so the diagonals are measured in their template's allowance.
     in_allowances = F.col("diagonal") / (F.col("max_edits") + 0.5)
     neighbours = Window.partitionBy("document", "template").orderBy(in_allowances).rangeBetween(-1, 1)
-
-    def best(*merits: Column | str) -> Column:
-        return F.max_by("diagonal", F.struct(*merits, -F.col("diagonal"))).over(neighbours)
-
+    best = F.max_by("diagonal", F.struct("votes", -F.col("diagonal"))).over(neighbours)
     return (
         diagonals.join(index.templates, "template")
         .select(
-            *_BAND,
-            (F.col("diagonal") == best("votes")).alias("peak"),
+            "document",
+            "template",
+            (F.col("diagonal") == best).alias("peak"),
             (F.sum("votes").over(neighbours) >= F.col("least_votes")).alias("elected"),
-            F.greatest(best(-F.col("first_place"), "votes"), F.lit(0)).alias("first_word"),
-            F.least(best("last_place", "votes") + F.length("spelling"), "n_words").alias("end_word"),
-            F.flatten(F.collect_list("seen").over(neighbours)).alias("seen"),
+            (F.col("diagonal") - F.col("max_edits")).alias("lowest"),
+            (F.col("diagonal") + F.col("max_edits") + F.size("wording")).alias("limit"),
         )
         .where("peak AND elected")
     )
 
 
-def _spelled(known: Column) -> Column:
-    """A band's words as symbols, from the sorted array of those that the template has."""
+def _passages(bands: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each band once, with all the words that it covers: the ``passage`` that begins at word ``offset`` of its text."""
+    listed = F.collect_list(F.struct("template", "lowest", "limit")).alias("bands")
+    wanted = scratch_table(bands.groupBy("document").agg(listed))
+    suspects, _ = sift(texts, F.col("document"), wanted.select("document"))
+    offset = F.greatest("lowest", F.lit(0))
+    passage = F.slice("words", offset + 1, F.col("limit") - offset)
+    return (
+        suspects.join(wanted, "document")
+        .select("document", "bands", _words())
+        .select("document", "words", F.inline("bands"))
+        .select("document", "template", "lowest", offset.alias("offset"), passage.alias("passage"))
+        .distinct()
+    )
+
+
+def _alignment() -> Column:
+    """The fewest ``edits`` that turn the template into a stretch of the band, from word ``start`` to before ``end``.
+
+    Of equally good stretches, that with the fewest ``shifts`` (added or missing words) wins, and then the first. It may
+    overhang the text, where no word matches. The edit table is kept as one cell per diagonal of the band. Even and odd
+    diagonals take turns to advance by a word, as each builds on both its neighbours.
+    """
+    size, max_edits, lowest, offset = F.size("wording"), F.col("max_edits"), F.col("lowest"), F.col("offset")
+
+    def cell(edits: Column, shifts: Column, start: Column) -> Column:
+        return F.struct(edits.alias("edits"), shifts.alias("shifts"), start.alias("start"))
+
+    def opened(lane: Column) -> Column:
+        return cell(F.lit(0), F.lit(0), lowest + lane)
+
+    def closed(last: Column, lane: Column) -> Column:
+        return last.withField("end", lowest + lane + size)
+
+    def advance(cells: Column, turn: Column) -> Column:
+        def advanced(own: Column, lane: Column) -> Column:
+            place = F.shiftright(turn - lane, 1)
+            same = F.get("passage", lowest + lane + place - offset).eqNullSafe(F.get("wording", place))
+            beside = F.least(F.get(cells, lane - 1), F.get(cells, lane + 1))
+            best = F.least(
+                cell(own["edits"] + (~same).cast("int"), own["shifts"], own["start"]),
+                F.when(max_edits > 0, cell(beside["edits"] + 1, beside["shifts"] + 1, beside["start"])),
+            )
+            return F.when(((turn - lane) % 2 == 0) & place.between(0, size - 1), best).otherwise(own)
 
-    def others_before(at: Column, number: Column) -> Column:
-        return F.repeat(F.lit("?"), at - F.coalesce(F.get(known, number - 1)["at"] + 1, "first_word"))
+        return F.transform(cells, advanced)
 
-    padded = F.transform(known, lambda word, number: F.concat(others_before(word["at"], number), word["symbol"]))
-    return F.concat(F.array_join(padded, ""), others_before(F.col("end_word"), F.size(known)))
+    lanes, turns = F.sequence(F.lit(0), 2 * max_edits), F.sequence(F.lit(0), 2 * (size - 1 + max_edits))
+    closest = F.array_min(F.transform(F.aggregate(turns, F.transform(lanes, opened), advance), closed))
+    # A verbatim copy on the band's middle diagonal needs no table.
+    middle = lowest + max_edits - offset
+    verbatim = F.when(middle >= 0, F.slice("passage", middle + 1, size) == F.col("wording"))
+    return F.when(verbatim, closed(opened(max_edits), max_edits)).otherwise(closest)
 
 
-def _verified(bands: DataFrame, index: _Index) -> DataFrame:
-    span = (*_BAND, "first_word", "end_word")
+def _verified(passages: DataFrame, index: _Index) -> DataFrame:
     return (
-        bands.select(*span, F.inline("seen"))
-        .select(*span, "first_nearby", F.posexplode("nearby").alias("step", "word"))
-        .withColumn("at", F.col("first_nearby") + F.col("step"))
-        .where("at >= first_word AND at < end_word")
-        .join(index.symbols, ["template", "word"])
-        .groupBy(*span)
-        .agg(F.sort_array(F.collect_set(F.struct("at", "symbol"))).alias("known"))
-        .withColumn("edits", F.levenshtein(_spelled(F.col("known")), "spelling"))
-        .where("edits <= max_edits")
-        .withColumn("similarity", 1 - F.col("edits") / F.length("spelling"))
+        compute_once(passages.join(index.templates, "template"), best=_alignment())
+        .where("best.edits <= max_edits")
+        .withColumn("first_word", F.greatest("best.start", "offset"))
+        .withColumn("end_word", F.least("best.end", F.col("offset") + F.size("passage")))
+        .withColumn("similarity", 1 - F.col("best.edits") / F.size("wording"))
     )
 
 
@@ -168,14 +190,17 @@ def scan_licenses(
     """Per input row, repeated ones and null ids included: ``doc_id``, ``n_words``, and its ``spans`` in text order.
 
     A span has ``first_word`` (from 0), ``end_word`` (exclusive), the number of its ``template``, the ``label`` and a
-    ``similarity``: 1 less the word edits per template word. A word that is more than ``gram_words`` from any hit
-    counts as an edit. A null or empty text has no words and no spans. Other columns are ignored.
+    ``similarity``: 1 less the word edits per template word. A null or empty text has no words and no spans. Other
+    columns are ignored. ``docs`` must give the same rows each time it is read.
     """
     index = _index(docs.sparkSession, templates, gram_words, least_similarity)
-    rows = scratch_table(_hits(docs, index, gram_words))
+    text = text_or_empty()
+    texts = docs.select(F.struct("doc_id", F.xxhash64(text).alias("content")).alias("document"), text.alias("text"))
+    rows = scratch_table(_hits(texts, index))
     hits = rows.where(F.col("template").isNotNull()).distinct().repartition("document")
     span = F.struct("first_word", "end_word", "template", "label", "similarity")
-    found = _verified(_bands(hits, index), index).groupBy("document").agg(F.collect_list(span).alias("spans"))
+    passages = _passages(_bands(hits, index), texts)
+    found = _verified(passages, index).groupBy("document").agg(F.collect_set(span).alias("spans"))
     return (
         rows.where(F.col("template").isNull())
         .join(found, "document", "left")

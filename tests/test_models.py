@@ -1,5 +1,7 @@
 """The three classifiers, against optima found with NumPy and on held-out rows."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +86,15 @@ def test_the_svm_reaches_the_least_hinge_loss_where_mllib_runs_out_of_iterations
     assert "did not converge in 100 iterations" in job_log.text
 
 
+def test_fits_of_one_training_set_arrange_its_rows_once(spark, few_rows, monkeypatch):
+    checkpoints = Mock(wraps=training.checkpoint)
+    monkeypatch.setattr(training, "checkpoint", checkpoints)
+    fitted_on = TrainingSet.of(few_rows)
+    in_parallel(spark, lambda kind: fit_standard(kind, fitted_on), ["logistic", "forest"])
+    assert checkpoints.call_count == 1
+    assert len(fitted_on.only(["distance"]).arranged_vectors().first()["features"]) == 1
+
+
 def test_the_standard_forest_has_a_hundred_trees_of_depth_five(models):
     depths = [tree.depth for tree in models["forest"].trees.trees]
     assert (len(depths), max(depths)) == (100, 5)

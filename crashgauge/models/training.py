@@ -38,6 +38,9 @@ MAX_PARTITIONS = 100_000
 # Very deep trees get partitions of up to this many times that size, as long as they keep a few tasks.
 DEEP_WIDENING = 16
 FEWEST_DEEP_TASKS = 4
+# A task of a linear fit takes up to this many partitions, as long as that leaves enough tasks.
+LINEAR_WIDENING = 32
+FEWEST_LINEAR_TASKS = 24
 
 # The log odds of a logistic model that saw one label only: certainty, to double precision.
 _SURE_MARGIN = 40.0
@@ -96,6 +99,14 @@ class TrainingSet:
                 self._arranged[partitions] = checkpoint(replace(self, rows=arranged).vectors())
             return self._arranged[partitions]
 
+    def merged_vectors(self) -> DataFrame:
+        """The arranged vectors, several partitions to a task.
+
+        A linear fit makes a hundred passes or more, and a pass over one partition takes less than starting its task.
+        """
+        tasks = max(math.ceil(self.partitions() / LINEAR_WIDENING), FEWEST_LINEAR_TASKS)
+        return self.arranged_vectors().coalesce(tasks)
+
 
 def _best_constant_margin(kind: str, severe_rate: float) -> float:
     if kind == "svm":
@@ -126,7 +137,7 @@ def fit_logistic(
     """Logistic regression with an intercept and no penalty."""
     if not training.encoding.can_tell_labels_apart:
         return _constant_model("logistic", training.encoding)
-    fitted = _logistic_estimator(max_iterations, tolerance).fit(training.arranged_vectors())
+    fitted = _logistic_estimator(max_iterations, tolerance).fit(training.merged_vectors())
     return _unscaled("logistic", fitted, training.encoding)
 
 
@@ -142,7 +153,7 @@ def fit_svm(training: TrainingSet, max_iterations: int = MAX_ITERATIONS) -> Line
     """
     if not training.encoding.can_tell_labels_apart:
         return _constant_model("svm", training.encoding)
-    vectors = training.arranged_vectors()
+    vectors = training.merged_vectors()
     fitted = LinearSVC(maxIter=max_iterations, tol=TOLERANCE).fit(vectors)
     model = _unscaled("svm", fitted, training.encoding)
     if fitted.summary().totalIterations < max_iterations:

@@ -4,13 +4,14 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from crashgauge.jobs.modelling import train_and_predict
 from crashgauge.models import training
 from crashgauge.models.classifiers import load_model, predict_each
 from crashgauge.models.scorecard import scorecard
-from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_standard
+from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_logistic, fit_standard, fit_svm
 from crashgauge.operators.model_input import model_input
 from crashgauge.operators.splits import ACCIDENT_KEY, goes_to_train
 from crashgauge.plans import modelling as queries
@@ -95,6 +96,21 @@ def test_fits_of_one_training_set_arrange_its_rows_once(spark, few_rows, monkeyp
     assert len(fitted_on.only(["distance"]).arranged_vectors().first()["features"]) == 1
 
 
+@pytest.mark.parametrize("fit_linear", [fit_logistic, fit_svm])
+def test_a_linear_fit_takes_several_partitions_per_task_and_finds_the_same_weights(few_rows, fit_linear, monkeypatch):
+    expected = fit_linear(TrainingSet.of(few_rows), max_iterations=3)
+    tasks, fit = set(), Estimator.fit
+
+    def fit_and_watch(estimator, vectors):
+        tasks.add(vectors.rdd.getNumPartitions())
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(Estimator, "fit", fit_and_watch)
+    monkeypatch.setattr(training, "PARTITION_ROWS", 8)
+    assert fit_linear(TrainingSet.of(few_rows), max_iterations=3).weights == pytest.approx(expected.weights)
+    assert tasks == {24}
+
+
 def test_the_standard_forest_has_a_hundred_trees_of_depth_five(models):
     depths = [tree.depth for tree in models["forest"].trees.trees]
     assert (len(depths), max(depths)) == (100, 5)

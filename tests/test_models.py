@@ -1,5 +1,6 @@
 """The three classifiers, against optima found with NumPy and on held-out rows."""
 
+from contextlib import ExitStack
 from unittest.mock import Mock
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crashgauge.jobs.modelling import train_and_predict
 from crashgauge.models import training
-from crashgauge.models.classifiers import load_model, predict_each
+from crashgauge.models.classifiers import Forest, load_model, predict_each
 from crashgauge.models.scorecard import scorecard
 from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_logistic, fit_standard, fit_svm
 from crashgauge.operators.model_input import model_input
@@ -17,7 +18,7 @@ from crashgauge.operators.splits import ACCIDENT_KEY, goes_to_train
 from crashgauge.plans import modelling as queries
 from crashgauge.plans.inputs import usable_history
 from crashgauge.plans.sampling import train_test_split
-from crashgauge.session import in_parallel
+from crashgauge.session import in_parallel, one_reducer_per_core
 from tests import by_hand
 from tests.comparing import assert_rows, reshuffled
 from tests.invented import accident, frame
@@ -111,6 +112,35 @@ def test_a_linear_fit_takes_several_partitions_per_task_and_finds_the_same_weigh
     assert tasks == {24}
 
 
+def test_a_forest_of_many_partitions_has_one_reducer_per_core_and_stays_the_same(spark, few_rows, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(training, "PARTITION_ROWS", max(200 // cores, 1))
+    fitted_on, reducers, fit = TrainingSet.of(few_rows), [], Estimator.fit
+    plain = Forest(fitted_on.encoding, training.forest_estimator(5, 3, seed=1).fit(fitted_on.arranged_vectors()))
+
+    def fit_and_watch(estimator, vectors):
+        reducers.append(vectors._jdf.toJavaRDD().zipWithUniqueId().groupByKey().getNumPartitions())
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(Estimator, "fit", fit_and_watch)
+    assert_rows(training.fit_forest(fitted_on, 5, 3, seed=1).predict(few_rows), plain.predict(few_rows))
+    assert reducers == [cores]
+
+
+@pytest.mark.parametrize("chosen", [None, "3"])
+def test_the_parallelism_is_restored_after_the_last_of_overlapping_fits(spark, request, chosen):
+    name, conf = "spark.default.parallelism", spark.sparkContext._conf
+    request.addfinalizer(lambda: conf._jconf.remove(name))
+    if chosen:
+        conf.set(name, chosen)
+    with ExitStack() as first:
+        first.enter_context(one_reducer_per_core(spark))
+        with one_reducer_per_core(spark):
+            first.close()
+            assert conf.get(name) == (chosen or str(spark.sparkContext.defaultParallelism))
+    assert conf.get(name) == chosen
+
+
 def test_the_standard_forest_has_a_hundred_trees_of_depth_five(models):
     depths = [tree.depth for tree in models["forest"].trees.trees]
     assert (len(depths), max(depths)) == (100, 5)

@@ -11,10 +11,10 @@ from crashgauge.functions.chance import DEFAULT_SEED
 from crashgauge.jobs.scoring import load_models
 from crashgauge.models.classifiers import SeverityModel
 from crashgauge.models.scorecard import scorecard
-from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_logistic, fit_standard
+from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_each, fit_logistic, fit_standard
 from crashgauge.operators.splits import train_and_test, with_side
 from crashgauge.reporting import log, report
-from crashgauge.session import in_parallel, small_table
+from crashgauge.session import small_table
 from crashgauge.sources.folders import new_version
 from crashgauge.sources.tables import save_table, scratch_table
 
@@ -50,7 +50,7 @@ def retrain(rows: DataFrame, output: str, seed: int = DEFAULT_SEED) -> DataFrame
     models = load_models(spark, output, [SERVING])
     train, test = train_and_test(with_side(scratch_table(rows), seed=seed))
     training = TrainingSet.of(train)
-    models |= in_parallel(spark, lambda kind: fit_standard(kind, training, seed), STANDARD_MODELS)
+    models |= fit_each(training, lambda kind: fit_standard(kind, training, seed), STANDARD_MODELS)
 
     card, changed = scorecard(models, test), _changed_counts(models, test)
     results = {result["model"]: result for result in card.select("model", "train_rows", "test_rows", "auc").collect()}

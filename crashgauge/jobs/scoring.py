@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashgauge.functions.chance import DEFAULT_SEED
 from crashgauge.models.classifiers import SeverityModel, load_model, predict_each
 from crashgauge.models.encoding import FeatureEncoding, fit_encoding
-from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_standard
+from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_each, fit_standard
 from crashgauge.operators.basics import null_unless
 from crashgauge.operators.model_input import scoring_input
 from crashgauge.session import in_parallel
@@ -37,7 +37,7 @@ def publish_models(
     spark = rows.sparkSession
     training = TrainingSet.of(scratch_table(rows))
     with new_version(spark, output) as folder:
-        in_parallel(spark, lambda kind: fit_standard(kind, training, seed).save(spark, f"{folder}/{kind}"), kinds)
+        fit_each(training, lambda kind: fit_standard(kind, training, seed).save(spark, f"{folder}/{kind}"), kinds)
 
 
 def load_models(spark: SparkSession, models: str, kinds: Sequence[str] = STANDARD_MODELS) -> dict[str, SeverityModel]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crashgauge.functions.chance import DEFAULT_SEED
 from crashgauge.models.classifiers import SeverityModel
 from crashgauge.models.scorecard import SCORECARD_COLUMNS, scorecard
-from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_forest, fit_logistic, fit_standard
+from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_each, fit_forest, fit_logistic, fit_standard
 from crashgauge.operators.balancing import oversample
 from crashgauge.operators.basics import row_count_column
 from crashgauge.operators.ranking import area_under_steps, score_steps
@@ -33,7 +33,7 @@ def compare_standard_models(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFr
     """The three standard models, fitted on the same training side and judged on the same test rows."""
     train, test = train_and_test(with_side(scratch_table(rows), seed=seed))
     training = TrainingSet.of(train)
-    models = in_parallel(rows.sparkSession, lambda kind: fit_standard(kind, training, seed), STANDARD_MODELS)
+    models = fit_each(training, lambda kind: fit_standard(kind, training, seed), STANDARD_MODELS)
     return scorecard(models, test)
 
 

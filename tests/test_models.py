@@ -1,6 +1,7 @@
 """The three classifiers, against optima found with NumPy and on held-out rows."""
 
 from contextlib import ExitStack
+from threading import Barrier, Event
 from unittest.mock import Mock
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from crashgauge.jobs.modelling import train_and_predict
-from crashgauge.models import training
+from crashgauge.models import experiments, training
 from crashgauge.models.classifiers import Forest, load_model, predict_each
 from crashgauge.models.scorecard import scorecard
 from crashgauge.models.training import STANDARD_MODELS, TrainingSet, fit_logistic, fit_standard, fit_svm
@@ -141,6 +142,30 @@ def test_the_parallelism_is_restored_after_the_last_of_overlapping_fits(spark, r
     assert conf.get(name) == chosen
 
 
+def test_a_forest_that_fills_the_cluster_waits_for_the_linear_fits(few_rows, models, monkeypatch):
+    forest_begun, overlaps = Event(), {}
+
+    def fit(kind, *_):
+        if kind == "forest":
+            forest_begun.set()
+        else:
+            overlaps[kind] = forest_begun.wait(1)
+        return models[kind]
+
+    monkeypatch.setattr(training, "PARTITION_ROWS", 1)
+    monkeypatch.setattr(experiments, "fit_standard", fit)
+    report = experiments.compare_standard_models(few_rows)
+    assert overlaps == {"logistic": False, "svm": False}
+    assert_rows(report.select("model"), [(kind,) for kind in STANDARD_MODELS])
+    assert list(training.fit_each(TrainingSet.of(few_rows), str, ["forest", "svm"])) == ["forest", "svm"]
+
+
+def test_fits_of_few_rows_all_run_side_by_side(few_rows):
+    all_begun = Barrier(len(STANDARD_MODELS), timeout=60)
+    places = training.fit_each(TrainingSet.of(few_rows), lambda _: all_begun.wait(), STANDARD_MODELS)
+    assert sorted(places.values()) == [0, 1, 2]
+
+
 def test_the_standard_forest_has_a_hundred_trees_of_depth_five(models):
     depths = [tree.depth for tree in models["forest"].trees.trees]
     assert (len(depths), max(depths)) == (100, 5)

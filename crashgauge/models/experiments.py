@@ -18,7 +18,7 @@ from crashgauge.operators.basics import row_count_column
 from crashgauge.operators.ranking import area_under_steps, score_steps
 from crashgauge.operators.sampling import sample_exactly
 from crashgauge.operators.splits import ACCIDENT_KEY, train_and_test, with_side
-from crashgauge.session import in_parallel, small_table
+from crashgauge.session import checkpoint, in_parallel, small_table
 from crashgauge.sources.tables import scratch_table
 
 SAMPLE_SIZES = (1_000, 10_000, 100_000)
@@ -58,8 +58,12 @@ def learning_curve(rows: DataFrame, sizes: Sequence[int] = SAMPLE_SIZES, seed: i
     train, test = train_and_test(rows)
     input_rows, train_rows = rows.select(F.count("*"), F.count_if(F.col("side") == "train")).first()
 
+    # Samples are nested, so only the largest has to be searched for in the whole training side.
+    drawn = [size for size in sizes if size < train_rows]
+    largest = checkpoint(sample_exactly(train, ACCIDENT_KEY, max(drawn), seed)) if drawn else train
+
     def fit(size: int) -> SeverityModel:
-        sample = sample_exactly(train, ACCIDENT_KEY, size, seed) if size < train_rows else train
+        sample = sample_exactly(largest, ACCIDENT_KEY, size, seed) if size < train_rows else train
         return fit_forest(TrainingSet.of(sample), seed=seed)
 
     # Samples that would hold the whole training side share one fit.

csv_mixed_layout_load: stop the header search at the header

Symptom: Loading a folder of mixed exports parsed every file to its end once more, only to find its header.
Evidence: On 2,000,000 records in 18 files, the header stage read 2,000,018 of the query's 8,400,118 rows and kept 18.
Fix: Search each file in a task of its own, which stops at the first record that names a known field. The rule for what is a header is unchanged.
Effect: at 1 GB of input CPU 841 -> 728 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.89 -> 5.54 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4026 -> 3951 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 53.35 -> 33.11 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 989 -> 804 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.89 -> 5.53 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -65,6 +65,18 @@ def merge_splits(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MAX_SKETCHING_TASKS)
 
 
+def first_of_each_partition(rows: DataFrame) -> DataFrame:
+    """The first row of each partition. A task stops reading as soon as it has one.
+
+    This is the first of the two steps of ``limit``, which DataFrames do not offer by itself.
+    """
+    spark = rows.sparkSession
+    sql = spark._jvm.org.apache.spark.sql
+    one = sql.catalyst.expressions.Literal(1, sql.types.DataTypes.IntegerType)
+    plan = sql.catalyst.plans.logical.LocalLimit(one, rows._jdf.logicalPlan())
+    return DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, plan), spark)
+
+
 def with_content_hash(rows: DataFrame) -> DataFrame:
     """Add ``CONTENT_HASH``: 128 bits that are the same for equal rows without nulls, and differ for any others."""
     return rows.select("*", *(F.xxhash64(F.lit(name), "*").alias(name) for name in CONTENT_HASH))

@@ -4,13 +4,14 @@ import re
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashgauge.functions.csv_text import is_missing, is_record, parse_value, record_fields, unquoted, written_fields
-from crashgauge.operators.basics import broadcast_if_small, compute_once
+from crashgauge.operators.basics import broadcast_if_small, compute_once, first_of_each_partition
 from crashgauge.operators.records import FIELDS_PER_STEP, type_fields
 from crashgauge.schema import SchemaError
+from crashgauge.session import settings
 from crashgauge.sources.csv_files import STANDARD_LAYOUT, Field, Layout
 from crashgauge.sources.tables import scratch_table
 
@@ -22,6 +23,13 @@ MAX_NAMED_FILES = 10_000
 _INFERRED_KINDS = ("bigint", "double", "boolean", "timestamp")
 _OWN_COLUMNS = ("file_name", "line_text", "is_header", "bad_field", "reason", "status", "field_count", "complete")
 
+# Opening a file counts as a full partition, so Spark packs no two files into one.
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.openCostInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+
 
 class MixedRecords(NamedTuple):
     """The layout that has every file's fields, and the records in it."""
@@ -30,20 +38,33 @@ class MixedRecords(NamedTuple):
     parsed: DataFrame
 
 
+def _names_a_field(line: Column) -> Column:
+    known = "|".join(map(re.escape, STANDARD_LAYOUT.headers))
+    initials = re.escape("".join(header[0] for header in STANDARD_LAYOUT.headers))
+    return F.concat(F.lit(","), line, F.lit(",")).rlike(f',"?(?=[{initials}])(?:{known})"?,') & is_record(line)
+
+
 def _headers(records: DataFrame) -> DataFrame:
     """Per ``file_path``: as ``header``, the first record that names a known field, and the ``names`` in it."""
-    line, known = F.col("line_text"), "|".join(map(re.escape, STANDARD_LAYOUT.headers))
-    initials = re.escape("".join(header[0] for header in STANDARD_LAYOUT.headers))
-    names_a_field = F.concat(F.lit(","), line, F.lit(",")).rlike(f',"?(?=[{initials}])(?:{known})"?,')
+    line = F.col("line_text")
     return (
         records.withColumn("place", F.monotonically_increasing_id())
-        .where(names_a_field & is_record(line))
+        .where(_names_a_field(line))
         .groupBy("file_path")
         .agg(F.min_by(line, "place").alias("header"))
         .withColumn("names", record_fields(F.col("header")))
     )
 
 
+def read_headers(records: DataFrame) -> DataFrame:
+    """Find the headers for ``parse_mixed``, reading each file only as far as its own.
+
+    The records must come straight from ``read_records``. Once stored or repartitioned, files share their tasks.
+    """
+    with settings(records.sparkSession, _ONE_FILE_PER_TASK):
+        return scratch_table(_headers(first_of_each_partition(records.where(_names_a_field(F.col("line_text"))))))
+
+
 def _extra_headers(headers: DataFrame) -> list[str]:
     names = headers.select(F.explode("names")).distinct().take(MAX_FIELDS + 1)
     if len(names) > MAX_FIELDS:
@@ -97,14 +118,17 @@ def _widened_layout(extras: Iterable[tuple[str, str]]) -> Layout:
     return Layout(tuple(fields), multi_line=True)
 
 
-def parse_mixed(records: DataFrame) -> MixedRecords:
+def parse_mixed(records: DataFrame, headers: DataFrame | None = None) -> MixedRecords:
     """Type the result of ``read_records`` as ``parse_lines`` would, each record by the header of its own file.
 
     Fields that a file lacks are null. Fields beyond the standard ones follow those in the order of their names, with a
     type that fits their values in all files. ``field_count`` is the width of the record's file, and ``complete`` says
     that none of that file's fields is null. All records of a file without a header are rejected.
+
+    Without the ``headers`` from ``read_headers``, it takes a pass over all records to find them.
     """
-    headers = scratch_table(_headers(records))
+    if headers is None:
+        headers = scratch_table(_headers(records))
     extras = _extra_headers(headers)
     layout = _widened_layout(zip(extras, _inferred_kinds(records, headers, extras) if extras else [], strict=True))
     aligned = _aligned(records, headers, layout.headers, "left")
